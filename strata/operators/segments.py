@@ -1,0 +1,100 @@
+"""K-means segments, learned from all rows by one aggregate per pass."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+Centres = Mapping[int, Sequence[float]]
+
+# Differences up to this size are floating-point noise from taking a mean.
+_NOISE = 1e-12
+_MAX_PASSES = 100
+
+
+def standardized(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Add each feature scaled to mean 0 and deviation 1, or as 0 if it is constant.
+
+    NaN and infinity, which rank above all numbers, stand in as the greatest finite value.
+    """
+    finite = {name: F.when(F.abs(value) < float("inf"), value) for name, value in features.items()}
+    moments = rows.agg(
+        *[F.array(F.avg(value), F.stddev_pop(value), F.max(value)) for value in finite.values()]
+    ).first()
+    scaled = {
+        name: (F.coalesce(value, F.lit(greatest)) - mean) / deviation
+        if deviation and deviation > _NOISE
+        else F.lit(0.0)
+        for (name, value), (mean, deviation, greatest) in zip(finite.items(), moments)
+    }
+    return rows.withColumns(scaled)
+
+
+def k_means(
+    points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.02
+) -> Column:
+    """The expression that gives a point its segment, refined from the segments in ``start``.
+
+    No pass makes the segments less tight than before. It stops when at most ``tolerance`` of the
+    points lie nearer to another segment's mean than to their own. Only the means leave the cluster.
+    """
+    labels = start
+    means, _ = _measure(points, features, labels, labels)
+    for _ in range(_MAX_PASSES):
+        if not means:
+            return labels
+        centres = _refilled(points, features, means, k)
+        nearest = _nearest(features, centres)["label"]
+        next_means, moved_share = _measure(points, features, nearest, labels)
+        if moved_share <= tolerance and len(centres) == len(means) == len(next_means):
+            return labels
+        labels, means = nearest, next_means
+    log.warning("segments were still moving after %d passes", _MAX_PASSES)
+    return labels
+
+
+def _measure(
+    points: DataFrame, features: Sequence[str], labels: Column, earlier: Column
+) -> tuple[Centres, float]:
+    """The mean of each segment, and the share of points that were in another one earlier."""
+    segments = (
+        points.select(*features, labels.alias("label"), earlier.alias("earlier"))
+        .groupBy("label")
+        .agg(
+            F.array(*map(F.avg, features)).alias("mean"),
+            F.count("*").alias("points"),
+            F.count_if(F.col("label") != F.col("earlier")).alias("moved"),
+        )
+        .collect()
+    )
+    moved_share = sum(s.moved for s in segments) / max(1, sum(s.points for s in segments))
+    return {segment.label: segment.mean for segment in segments}, moved_share
+
+
+def _refilled(points: DataFrame, features: Sequence[str], means: Centres, k: int) -> Centres:
+    """Restart each empty segment at the point farthest from all centres, while there is one."""
+    centres = dict(means)
+    for label in sorted(set(range(k)) - set(means)):
+        gap = _nearest(features, centres)["distance"]
+        distance, point = points.agg(F.max(F.struct(gap, F.array(*features)))).first()[0]
+        if distance <= _NOISE**2:
+            break
+        centres[label] = point
+    return centres
+
+
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
+    """The squared ``distance`` to the nearest centre, and its ``label``."""
+    candidates = [
+        F.struct(
+            sum((F.col(name) - at) ** 2 for name, at in zip(features, centre)).alias("distance"),
+            F.lit(label).alias("label"),
+        )
+        for label, centre in centres.items()
+    ]
+    return F.least(*candidates) if len(candidates) > 1 else candidates[0]
