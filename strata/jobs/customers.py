@@ -46,17 +46,31 @@ _CHANGE_FIELDS = {
 }
 
 
-def run_change_feed(spark: SparkSession, source: str, target: str) -> ChangeTables:
+def run_change_feed(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    scd_types: Collection[int] = (1, 2),
+    name: str | None = None,
+    max_files: int | None = None,
+) -> ChangeTables:
     """Apply the Parquet files of change events that have landed in ``source``, and stop."""
-    return capture_changes(stream_rows(spark, source, CDC_EVENTS.schema), target, CUSTOMER_CHANGES)
+    events = stream_rows(spark, source, CDC_EVENTS.schema, max_files)
+    return capture_changes(events, target, CUSTOMER_CHANGES, scd_types, name=name)
 
 
 def run_change_files(
-    spark: SparkSession, source: str, target: str, scd_types: Collection[int] = (1, 2)
+    spark: SparkSession,
+    source: str,
+    target: str,
+    scd_types: Collection[int] = (1, 2),
+    name: str | None = None,
+    max_files: int | None = None,
 ) -> ChangeTables:
     """The same for JSON files. Unusable lines are kept apart, with the reason."""
-    changes = parse_changes(stream_lines(spark, source))
-    return capture_changes(changes, target, JSON_CHANGES, scd_types, F.col("problem").isNull())
+    events = parse_changes(stream_lines(spark, source, max_files))
+    usable = F.col("problem").isNull()
+    return capture_changes(events, target, JSON_CHANGES, scd_types, usable, name)
 
 
 def parse_changes(lines: DataFrame) -> DataFrame:

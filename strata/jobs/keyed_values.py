@@ -20,22 +20,28 @@ CLOCK = "sent_at"
 LAST_SENT = (CLOCK, "value")
 
 
-def run_upserts(spark: SparkSession, source: str, target: str) -> KeyedTable:
+def run_upserts(
+    spark: SparkSession, source: str, target: str, name: str | None = None
+) -> KeyedTable:
     """Merge each delivery that has landed in ``source`` as one commit, and stop."""
-    table = values_table(spark, target)
+    table = values_table(spark, target, name=name)
     updates = stream_rows(spark, source, KEYED_UPDATES.schema)
     merge_stream(updates, table, f"{target}/checkpoint", set_value, LAST_SENT, CLOCK)
     return table
 
 
-def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
+def backfill(initial: DataFrame, updates: DataFrame, target: str) -> KeyedTable:
     """The same for stored updates. Deliveries that an earlier call merged are left out."""
+    table = values_table(initial.sparkSession, target, initial)
     table.merge_deliveries(updates, set_value, LAST_SENT, write_id=WriteId("updates"), clock=CLOCK)
+    return table
 
 
-def values_table(spark: SparkSession, target: str, initial: DataFrame | None = None) -> KeyedTable:
+def values_table(
+    spark: SparkSession, target: str, initial: DataFrame | None = None, name: str | None = None
+) -> KeyedTable:
     """Open the table. If it is missing it starts empty, or with rows that predate all updates."""
-    table = KeyedTable(spark, f"{target}/values", KEYED_TARGET.schema, ["id"])
+    table = KeyedTable(spark, f"{target}/values", KEYED_TARGET.schema, ["id"], name=name)
     rows = literal_rows(spark, [], KEYED_TARGET.schema) if initial is None else initial
     table.create_if_missing(rows, committed_at=datetime.min)
     return table

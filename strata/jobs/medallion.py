@@ -9,71 +9,136 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.rows import sum_or_zero, union_labelled
 from strata.jobs import orders
+from strata.operators.expectations import DROP, WARN
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import ORDER_FEED
 from strata.sources.landing import stream_lines, stream_rows, with_source_file
+from strata.storage import Location
 from strata.streaming.runs import run_in_batches, run_to_files
+from strata.tables import catalog
+from strata.tables.maintenance import auto_compact
 from strata.tables.quality_gate import ExpectationFailed, QualityGate
-from strata.tables.versioned import VersionedTable, replace_table
-
-
-def run_order_feed(spark: SparkSession, source: str, target: str) -> None:
-    """Take the Parquet files of orders that have landed in ``source`` through all three layers."""
-    run_layers(with_source_file(stream_rows(spark, source, ORDER_FEED.schema)), target)
-
-
-def run_order_files(spark: SparkSession, source: str, target: str) -> None:
-    """The same for JSON files. Broken lines are kept in bronze and go no further."""
-    run_layers(orders.parse_orders(stream_lines(spark, source)), target)
-
-
-def run_layers(stream: DataFrame, target: str) -> None:
-    """Take any stream of orders through the layers below ``target``.
-
-    A delivery that breaks the key rule raises :class:`ExpectationFailed`, once gold agrees with
-    the deliveries before it.
+from strata.tables.segments import measure_files
+from strata.tables.versioned import VersionedTable
+
+_SILVER_COLUMNS = f"""order_id bigint, order_time timestamp_ntz, customer_id bigint, amount double,
+    region string, {DELIVERY} int, silver_processed_at timestamp"""
+
+# The name and description of each layer's table in the catalog.
+_LISTINGS = {
+    "bronze": ("bronze_orders", "Every order as it was received."),
+    "silver": ("silver_orders", "Completed orders that passed the quality rules."),
+    "gold": ("gold_customer_revenue", "Revenue and tier per customer and region."),
+}
+
+
+class OrderLayers:
+    """The three layers below ``target``; with a ``schema_name`` the catalog lists them too."""
+
+    def __init__(self, spark: SparkSession, target: str, schema_name: str | None = None) -> None:
+        self._spark = spark
+        self._root = Location(spark, target)
+        self._schema_name = schema_name
+        self.silver = self._table("silver", _SILVER_COLUMNS)
+        self.gold = self._table("gold", orders.GOLD_COLUMNS)
+        self.gate = QualityGate(self.silver, orders.SILVER_RULES, self._path("silver_rule_counts"))
+
+    def run(self, stream: DataFrame) -> None:
+        """Take a stream of orders through all layers.
+
+        A delivery that breaks the key rule raises :class:`ExpectationFailed`, once gold agrees
+        with the deliveries before it.
+        """
+        bronze = self.ingest_bronze(stream)
+        new_in_bronze = self._spark.readStream.schema(bronze.schema).parquet(self._path("bronze"))
+        try:
+            self.refine_silver(new_in_bronze)
+        except ExpectationFailed:
+            self.rebuild_gold(self.silver.read())
+            raise
+        self.rebuild_gold(self.silver.read())
+
+    def ingest_bronze(self, stream: DataFrame) -> DataFrame:
+        """Append every row as it came, with the time it did. Returns the whole bronze table."""
+        stamped = stream.withColumn("bronze_ingested_at", F.current_timestamp())
+        run_to_files(stamped, self._path("bronze"), self._path("checkpoints/bronze"))
+        if self._schema_name:
+            catalog.publish_folder(self._root / "bronze", stamped.schema, **self._listing("bronze"))
+        return self._spark.read.schema(stamped.schema).parquet(self._path("bronze"))
+
+    def refine_silver(self, bronze: DataFrame) -> None:
+        """Load the completed orders of a stream of bronze rows through the quality gate."""
+        candidates = bronze.where(orders.is_completed()).select(
+            *orders.ORDER_COLUMNS, DELIVERY, F.current_timestamp().alias("silver_processed_at")
+        )
+        run_in_batches(candidates, self._path("checkpoints/silver"), self.gate.load)
+        auto_compact(self.silver)
+        auto_compact(self.gate.counts)
+
+    def rebuild_gold(self, silver: DataFrame) -> None:
+        """Replace gold in one commit, so that readers never see it half written."""
+        self.gold.overwrite(orders.customer_revenue(silver))
+
+    def report(self) -> DataFrame:
+        """Per layer, its rows, files and bytes, and the rows that its rules dropped or flagged."""
+        bronze = self._spark.read.schema(f"{DELIVERY} int").parquet(self._path("bronze"))
+        violations = self.gate.latest_counts().where("loaded").select("on_violation", "failed")
+        facts = {
+            "bronze": measure_files(bronze, ()),
+            "silver": self.silver.files().unionByName(violations, allowMissingColumns=True),
+            "gold": self.gold.files(),
+        }
+        action = F.col("on_violation")
+        return (
+            union_labelled("layer", facts)
+            .groupBy("layer")
+            .agg(
+                sum_or_zero("row_count").alias("row_count"),
+                sum_or_zero(F.when(action == DROP, F.col("failed"))).alias("dropped_rows"),
+                sum_or_zero(F.when(action == WARN, F.col("failed"))).alias("flagged_rows"),
+                F.count("file_name").alias("num_files"),
+                sum_or_zero("size_bytes").alias("size_bytes"),
+            )
+        )
+
+    def _table(self, layer: str, columns: str) -> VersionedTable:
+        listing = self._listing(layer) if self._schema_name else {}
+        return VersionedTable(self._spark, self._path(layer), columns, quality=layer, **listing)
+
+    def _listing(self, layer: str) -> dict[str, str]:
+        table, comment = _LISTINGS[layer]
+        return {catalog.NAME: f"{self._schema_name}.{table}", catalog.COMMENT: comment}
+
+    def _path(self, name: str) -> str:
+        return (self._root / name).path
+
+
+def run_order_feed(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema_name: str | None = None,
+    max_files: int | None = None,
+) -> OrderLayers:
+    """Take the Parquet files of orders that have landed in ``source`` through all three layers.
+
+    With ``max_files``, bronze saves its progress after that many files.
     """
-    bronze = ingest_bronze(stream, target)
-    new_in_bronze = stream.sparkSession.readStream.schema(bronze.schema).parquet(f"{target}/bronze")
-    gate = silver_gate(new_in_bronze, target)
-    try:
-        refine_silver(new_in_bronze, gate, target)
-    except ExpectationFailed:
-        rebuild_gold(gate.table.read(), target)
-        raise
-    rebuild_gold(gate.table.read(), target)
-
-
-def ingest_bronze(stream: DataFrame, target: str) -> DataFrame:
-    """Append every row as it came, with the time it did. Returns the whole bronze table."""
-    stamped = stream.withColumn("bronze_ingested_at", F.current_timestamp())
-    run_to_files(stamped, f"{target}/bronze", f"{target}/checkpoints/bronze")
-    return stream.sparkSession.read.schema(stamped.schema).parquet(f"{target}/bronze")
-
-
-def silver_gate(bronze: DataFrame, target: str) -> QualityGate:
-    """The silver table behind its rules; ``bronze`` only lends its schema."""
-    schema = _silver_candidates(bronze).schema
-    silver = VersionedTable(bronze.sparkSession, f"{target}/silver", schema, quality="silver")
-    return QualityGate(silver, orders.SILVER_RULES, f"{target}/silver_rule_counts")
-
-
-def refine_silver(bronze: DataFrame, gate: QualityGate, target: str) -> None:
-    """Load the completed orders of a stream of bronze rows through the gate."""
-    run_in_batches(_silver_candidates(bronze), f"{target}/checkpoints/silver", gate.load)
-
-
-def rebuild_gold(silver: DataFrame, target: str) -> VersionedTable:
-    """Replace gold in one commit, so that readers never see it half written."""
-    return replace_table(orders.customer_revenue(silver), f"{target}/gold", quality="gold")
-
-
-def gold_table(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, f"{target}/gold")
-
-
-def _silver_candidates(bronze: DataFrame) -> DataFrame:
-    return bronze.where(orders.is_completed()).select(
-        *orders.ORDER_COLUMNS, DELIVERY, F.current_timestamp().alias("silver_processed_at")
-    )
+    layers = OrderLayers(spark, target, schema_name)
+    layers.run(with_source_file(stream_rows(spark, source, ORDER_FEED.schema, max_files)))
+    return layers
+
+
+def run_order_files(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema_name: str | None = None,
+    max_files: int | None = None,
+) -> OrderLayers:
+    """The same for JSON files. Broken lines are kept in bronze and go no further."""
+    layers = OrderLayers(spark, target, schema_name)
+    layers.run(orders.parse_orders(stream_lines(spark, source, max_files)))
+    return layers

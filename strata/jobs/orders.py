@@ -33,6 +33,8 @@ ORDER_FIELDS = {
 
 ORDER_COLUMNS = ("order_id", "order_time", "customer_id", "amount", "region")
 GOLD_KEYS = ("customer_id", "region")
+GOLD_COLUMNS = """customer_id bigint, region string, total_revenue double, total_orders bigint,
+    avg_order_value double, customer_tier string, gold_computed_at timestamp"""
 
 NOT_COMPLETED, REJECTED, SILVER = FATES = ("not_completed", "rejected", "silver")
 

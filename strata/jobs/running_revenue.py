@@ -12,15 +12,13 @@ from strata.streaming.runs import run_in_batches
 from strata.tables.commits import WriteId
 from strata.tables.keyed import KeyedTable
 
-_GOLD = """customer_id bigint, region string, total_revenue double, total_orders bigint,
-    avg_order_value double, customer_tier string, gold_computed_at timestamp"""
 _CITY_REVENUE = "order_month date, city string, orders bigint, revenue double"
 
 _REFRESH = WriteId("gold-refresh")
 
 
 def incremental_gold(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _GOLD, orders.GOLD_KEYS)
+    return KeyedTable(spark, path, orders.GOLD_COLUMNS, orders.GOLD_KEYS)
 
 
 def add_to_gold(gold: KeyedTable, silver: DataFrame) -> None:

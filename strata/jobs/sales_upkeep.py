@@ -13,8 +13,9 @@ from strata.tables.versioned import VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
 
-# The columns that sales are usually filtered by.
+# The columns that sales are usually filtered by, and the values with which layouts are tried out.
 LOOKUP_COLUMNS = ("region", "customer_id")
+REGION, CUSTOMER = "APAC", 42
 
 
 def upkeep_stages(
@@ -39,8 +40,10 @@ def upkeep_stages(
     maintenance.z_order(table, LOOKUP_COLUMNS)
     yield "zorder", table
 
-    log.info("%d files are past the usual retention", cleanup.expired_files(table).count())
-    cleanup.vacuum(table, retention)
+    dry_run = cleanup.expired_files(table, cleanup.DEFAULT_RETENTION)
+    log.info("%d files are past the usual retention", dry_run.count())
+    cleanup.set_retention(table, retention)
+    cleanup.vacuum(table)
     yield "vacuum", table
 
     yield "cluster", maintenance.create_clustered(

@@ -22,12 +22,13 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 UPSERT = "upsert"
 # A delete of an absent key: no row changes, but older events must stay blocked.
 IGNORE = "ignore"
-ACTIONS = (INSERT, UPDATE, UPSERT, DELETE, IGNORE)
+
+_LIVE_ACTIONS = (INSERT, UPDATE, UPSERT)
 
 
 def is_live(action: Column) -> Column:
     """Whether a key is present after this action; false if there was none."""
-    return holds(action.isin(INSERT, UPDATE, UPSERT))
+    return holds(action.isin(*_LIVE_ACTIONS))
 
 
 def latest_entries(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,6 +41,14 @@ def live_rows(entries: DataFrame) -> DataFrame:
     return entries.where(is_live(F.col(ACTION))).drop(ACTION, VERSION)
 
 
+def live_rows_sql(log: str, keys: Sequence[str], columns: Sequence[str]) -> str:
+    """A Spark SQL query for the live rows at the end of a log, which is itself given as a query."""
+    return f"""SELECT {", ".join(f"entry.`{name}` AS `{name}`" for name in columns)}
+        FROM (SELECT max_by(struct(*), {VERSION}) AS entry FROM ({log})
+              GROUP BY {", ".join(f"`{key}`" for key in keys)})
+        WHERE entry.{ACTION} IN {_LIVE_ACTIONS}"""
+
+
 def row_changes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each entry that changed its key's row, as ``_version`` and structs ``old`` and ``new``.
 
@@ -70,6 +79,18 @@ def change_kind() -> Column:
     )
 
 
+def as_inserts(rows: DataFrame) -> DataFrame:
+    """The entries that fill an empty table with rows."""
+    return rows.withColumn(ACTION, F.lit(INSERT))
+
+
+def as_entries(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries that turn each ``old`` row into its ``new`` one."""
+    return changes.withColumns({ACTION: change_kind(), "row": F.coalesce("new", "old")}).select(
+        *keys, "row.*", ACTION
+    )
+
+
 def as_change_feed(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Flatten :func:`row_changes`: one row per insert or delete, and two per update."""
 

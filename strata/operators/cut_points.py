@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,21 +58,32 @@ class CutPoints:
             ascending.select(*[evenly_spaced(F.col(name)) for name in ascending.columns])
         )
 
+    @property
+    def has_repeats(self) -> bool:
+        """Whether one value is so common that it fills a whole range."""
+        return any(point == following for point, following in pairwise(self.points))
+
+    def as_array(self) -> Column:
+        """The points as a constant array of structs."""
+        return F.from_json(F.lit(json.dumps(self.points)), ArrayType(self.schema), _EXACT_TIMES)
+
     def with_range(self, rows: DataFrame, name: str, values: Sequence[Column]) -> DataFrame:
         """Add how many cut points lie below a row's ``values``.
 
         The binary search is unrolled into one projection per step, so it stays in generated code
         and needs neither a join nor a shuffle.
         """
-        cuts = F.from_json(F.lit(json.dumps(self.points)), ArrayType(self.schema), _EXACT_TIMES)
-        fields = [value.alias(field) for value, field in zip(values, self.schema.names)]
-        ranked = rows.withColumns({"_sought": F.struct(*fields), name: F.lit(0)})
-        below = F.col(name)
+        cuts = self.as_array()
+        sought = F.struct(*[value.alias(field) for value, field in zip(values, self.schema.names)])
+        if len(values) == 1 and all(self.points):
+            # Bare values compare much faster than structs, but cannot rank a null cut point.
+            cuts, sought = cuts[self.schema.names[0]], values[0]
+        ranked = rows.withColumns({"_cuts": cuts, "_sought": sought, "_below": F.lit(0)})
         for bit in reversed(range(len(self.points).bit_length())):
             step = 1 << bit
-            passed = F.get(cuts, below + (step - 1)) < F.col("_sought")
-            ranked = ranked.withColumn(name, below + F.when(passed, step).otherwise(0))
-        return ranked.drop("_sought")
+            narrowed = f"if(get(_cuts, _below | {step - 1}) < _sought, _below | {step}, _below)"
+            ranked = ranked.withColumn("_below", F.expr(narrowed))
+        return ranked.drop("_cuts", "_sought").withColumnRenamed("_below", name)
 
     @classmethod
     def _from_arrays(cls, arrays: DataFrame) -> list[CutPoints]:

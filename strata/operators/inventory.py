@@ -16,14 +16,27 @@ from strata.operators.scans import KeyedScan
 SMALL_FILE_KB = 10240
 
 
+def files_needed(size_bytes: Column) -> Column:
+    """How many files of the target size hold this much data; at least one."""
+    return F.greatest(F.ceil(size_bytes / TARGET_FILE_BYTES), F.lit(1))
+
+
+def average_kb(size_bytes: Column, files: Column) -> Column:
+    return F.try_divide(size_bytes, files) / 1024
+
+
+def are_small(size_bytes: Column, files: Column) -> Column:
+    return average_kb(size_bytes, files) < SMALL_FILE_KB
+
+
 def size_summary(verdict: str) -> list[Column]:
     """Aggregates for the number, size and average size of files, and whether that is too small."""
-    avg_kb = F.try_divide(F.sum("size_bytes"), F.count("*")) / 1024
+    files, size = F.count("*"), sum_or_zero("size_bytes")
     return [
-        F.count("*").alias("num_files"),
-        sum_or_zero("size_bytes").alias("size_bytes"),
-        avg_kb.alias("avg_kb"),
-        (avg_kb < SMALL_FILE_KB).alias(verdict),
+        files.alias("num_files"),
+        size.alias("size_bytes"),
+        average_kb(size, files).alias("avg_kb"),
+        are_small(size, files).alias(verdict),
     ]
 
 
@@ -86,7 +99,8 @@ def range_overlap(files: DataFrame, keys: Sequence[str], column: str) -> DataFra
     def end(point: Column, opens: bool) -> Column:
         return F.struct(point.alias("point"), F.lit(opens).alias("opens"))
 
-    ends = files.where(low <= high).select(*keys, F.inline(F.array(end(low, True), end(high, False))))
+    both_ends = F.array(end(low, True), end(high, False))
+    ends = files.where(low <= high).select(*keys, F.inline(both_ends))
     points = ends.groupBy(*keys, "point").agg(
         F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed")
     )

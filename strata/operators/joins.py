@@ -30,6 +30,11 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows
 
 
+def is_small_beside(rows: DataFrame, row_count: int, table_rows: int) -> bool:
+    """Whether rows fit a broadcast, and are so much fewer than a table's that one pays off."""
+    return table_rows > _NARROWING_RATIO * row_count and fits_broadcast(rows, row_count)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -53,6 +58,6 @@ def narrow_to_batch(
     exact match. With a large batch all stored rows do.
     """
     hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
-    if stored_rows <= _NARROWING_RATIO * batch_rows or not fits_broadcast(hashes, batch_rows):
+    if not is_small_beside(hashes, batch_rows, stored_rows):
         return stored
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.functions.rows import salt
 from strata.operators.cut_points import CutPoints
@@ -24,6 +23,7 @@ MIN_CLUSTERED_FILES = 16
 
 Z_KEY = "z_key"
 _BUCKET_BITS = 8
+_BUCKETS = 1 << _BUCKET_BITS
 
 
 def files_for(size_bytes: int, at_least: int = 1, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -57,20 +57,18 @@ class ZCurve:
         if not 0 < len(columns) * _BUCKET_BITS < 64:
             raise ValueError(f"cannot Z-order by {len(columns)} columns")
         total = rows.count() if row_count is None else row_count
-        quantiles = CutPoints.quantiles(rows, total, [[c] for c in columns], 1 << _BUCKET_BITS)
-        return cls(columns, [_centred(cuts) for cuts in quantiles])
+        return cls(columns, CutPoints.quantiles(rows, total, [[c] for c in columns], _BUCKETS))
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_bucket`` for each column, and ``z_key``, which interleaves their bits."""
-        buckets = [f"{column}_bucket" for column in self.columns]
-        for column, bucket, cuts in zip(self.columns, buckets, self.cuts):
-            rows = cuts.with_range(rows, bucket, [F.col(column), F.lit(0)])
-        bits = [
-            f"shiftleft(bigint(getbit(`{bucket}`, {bit})), {bit * len(buckets) + place})"
-            for place, bucket in enumerate(reversed(buckets))
-            for bit in range(_BUCKET_BITS)
+        for column, cuts in zip(self.columns, self.cuts):
+            rows = _with_bucket(rows, column, cuts)
+        spread = _numbers(_spread_bits(bucket, len(self.columns)) for bucket in range(_BUCKETS))
+        lanes = [
+            F.shiftleft(F.get(spread, f"{column}_bucket").cast("bigint"), place)
+            for place, column in enumerate(reversed(self.columns))
         ]
-        return rows.withColumn(Z_KEY, F.expr(" | ".join(bits)))
+        return rows.withColumn(Z_KEY, sum(lanes))
 
     def arrange(self, rows: DataFrame, files: int) -> DataFrame:
         """Sort rows along the curve across ``files`` even partitions."""
@@ -78,16 +76,35 @@ class ZCurve:
         return range_clustered(placed, [Z_KEY, *self.columns], files).drop(Z_KEY)
 
 
-def _centred(cuts: CutPoints) -> CutPoints:
-    """Put a value that fills many buckets in the middle one.
+def _with_bucket(rows: DataFrame, column: str, cuts: CutPoints) -> DataFrame:
+    """Add a column's bucket: 0 for null, and the middle one for a value that fills several.
 
     Otherwise sampling noise would decide the leading bits of a column with few values.
     """
-    points = []
+    # Buckets alternate: that of the values below a cut point, then that of the point itself.
+    points, buckets, passed = [], [], 0
     for point, run in groupby(cuts.points):
         repeats = len(list(run))
-        points += [{**point, "_side": -1 if n < repeats // 2 else 1} for n in range(repeats)]
-    return CutPoints(points, StructType(list(cuts.schema)).add("_side", "integer"))
+        if point:
+            points.append(point)
+            buckets += [passed, passed + repeats // 2]
+        passed += repeats
+    distinct, value = CutPoints(points, cuts.schema), F.col(column)
+    on_point = F.get(distinct.as_array()[column], "_rank").eqNullSafe(value).cast("int")
+    bucket = F.get(_numbers([*buckets, passed]), 2 * F.col("_rank") + on_point)
+    return (
+        distinct.with_range(rows, "_rank", [value])
+        .withColumn(f"{column}_bucket", F.nvl2(value, bucket, F.lit(0)))
+        .drop("_rank")
+    )
+
+
+def _spread_bits(bucket: int, stride: int) -> int:
+    return sum((bucket >> bit & 1) << (bit * stride) for bit in range(_BUCKET_BITS))
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
 
 
 def write_partitioned(
@@ -96,22 +113,22 @@ def write_partitioned(
     """Write a new table with one sorted folder per value of a column.
 
     A folder is one file unless its share of ``size_bytes``, the size of all rows, is more than the
-    target size; then several tasks write it. The list of those folders is stored first, so that
-    the planner can check its size and join it without a shuffle.
+    target size; then several tasks write one range of it each. The list of those folders is stored
+    first, so that the planner can check its size and join it without a shuffle.
     """
     files = files_for(size_bytes)
-    pieces = rows.withColumn("_piece", F.lit(0))
-    if files > 1:
-        rows_per_file = math.ceil(rows.count() * TARGET_FILE_BYTES / size_bytes)
-        sizes = rows.groupBy(partition_by).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-        large = materialize(sizes.where(F.col("_files") > 1), "large-folders")
-        piece = F.pmod(salt(rows), F.coalesce("_files", F.lit(1)))
-        pieces = join_on(rows, large, [partition_by], "left").withColumn("_piece", piece)
     tasks = max(files, shuffle_tasks(rows.sparkSession))
-    (
-        pieces.repartition(tasks, partition_by, "_piece")
-        .select(*rows.columns)
-        .sortWithinPartitions(partition_by, *sort_by)
-        .write.partitionBy(partition_by)
-        .parquet(path)
-    )
+    if files == 1:
+        placed = rows.repartition(tasks, partition_by)
+    else:
+        rows_per_file = rows.count() * TARGET_FILE_BYTES / size_bytes
+        sizes = rows.groupBy(partition_by).agg((F.count("*") > rows_per_file).alias("_is_large"))
+        large = materialize(sizes.where("_is_large"), "large-folders")
+        place = F.when(F.col("_is_large"), F.struct(*sort_by, "_salt"))
+        placed = (
+            join_on(rows.withColumn("_salt", salt(rows)), large, [partition_by], "left")
+            .repartitionByRange(tasks, partition_by, place)
+            .select(*rows.columns)
+        )
+    in_order = placed.sortWithinPartitions(partition_by, *sort_by)
+    in_order.write.partitionBy(partition_by).parquet(path)

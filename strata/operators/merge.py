@@ -109,7 +109,8 @@ def merge_in_turn(
     step = _step(log, keys, rule)
 
     def take_turn(entries: Column, incoming: Column) -> Column:
-        return F.concat(entries, F.array_compact(F.array(step(F.element_at(entries, -1), incoming))))
+        entry = step(F.element_at(entries, -1), incoming)
+        return F.concat(entries, F.array_compact(F.array(entry)))
 
     turns = _pair_up(log, source, keys, order_by, group_by=[*keys, F.col("_incoming")[VERSION]])
     entries = F.aggregate(F.sort_array("_turns"), F.array("_stored"), take_turn)

@@ -1,10 +1,11 @@
-"""Everything that can be reached from each node of a directed graph."""
+"""What can be reached by following the links of a directed graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.winners import least_per_key
 from strata.workspace import materialize
 
 
@@ -30,3 +31,20 @@ def shortest_paths(links: DataFrame, source: str, target: str) -> DataFrame:
         known = materialize(shortest, "paths")
         reach *= 2
     return known
+
+
+def spread_from(origins: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
+    """One row per node reached from the ``origins``, which name their own node in ``target``.
+
+    A node gets its fewest ``hops`` and the other columns of its nearest origin, the least of them
+    on a tie. Each pass follows only the links of newly reached nodes, so each link is used once.
+    """
+    edges = materialize(links.select(source, target).dropna().distinct(), "links")
+    reached = frontier = materialize(origins.withColumn("hops", F.lit(0)), "frontier")
+    while not frontier.isEmpty():
+        arrivals = frontier.withColumnRenamed(target, source).join(edges, source)
+        nearest = least_per_key(arrivals.select(*frontier.columns), [target], ())
+        new_nodes = nearest.join(reached, target, "left_anti").withColumn("hops", F.col("hops") + 1)
+        frontier = materialize(new_nodes, "frontier")
+        reached = reached.unionByName(frontier)
+    return reached

@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strata.functions.rows import look_up
+from strata.functions.rows import look_up, other_columns
 from strata.operators.cut_points import SAMPLE_SEED, CutPoints
 from strata.operators.joins import join_on
+from strata.operators.winners import greatest_per_key
 from strata.session import min_hot_key_rows, shuffle_tasks
 
 _SLICE = "_slice"
@@ -32,7 +33,7 @@ _SAMPLES_PER_SLICE = 16
 class KeyedScan:
     """Scans each key's rows in ascending ``order``, which should be unique within the key.
 
-    Every method adds one column. It may also leave a helper column behind, which lets a following
+    Every scan adds one column. It may also leave a helper column behind, which lets a following
     scan run without another shuffle, so select the wanted columns at the end.
     """
 
@@ -72,12 +73,29 @@ class KeyedScan:
         )
         return cls(keys, order, cuts if cuts.points else None)
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Let a grouping within keys share its shuffle with the scans after it.
+    def group_ties(self, rows: DataFrame) -> GroupedData:
+        """Group the rows of equal key and order, on the shuffle that the scans after it use.
 
-        With hot keys the grouping keeps its own shuffle, before which it merges copies.
+        If one such group is hot itself, the grouping gets a shuffle of its own instead, because
+        only then are a task's rows merged before they are sent.
         """
-        return rows if self.cuts else rows.repartition(*self.keys)
+        if self._has_hot_ties:
+            return rows.groupBy(*self.keys, *self.order)
+        placed = self._sliced(rows).repartition(*self._slice_keys)
+        return placed.groupBy(*self._slice_keys, *self.order)
+
+    def break_ties(self, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        """Keep the greatest of the rows of equal key and order, shuffling as :meth:`group_ties`."""
+        if self._has_hot_ties:
+            return greatest_per_key(rows, [*self.keys, *self.order], order_by)
+        ranking = [*self.order, *order_by]
+        window = Window.partitionBy(*self._slice_keys).orderBy(
+            *ranking, *other_columns(rows, *self.keys, *ranking)
+        )
+        place = F.struct(*self.order)
+        is_beaten = F.lead(place).over(window).eqNullSafe(place)
+        ranked = self._sliced(rows).withColumn("_beaten", is_beaten)
+        return ranked.where(~F.col("_beaten")).drop("_beaten")
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the value of the row before, or null for a key's first row."""
@@ -179,15 +197,13 @@ class KeyedScan:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         """Scan ``within`` each slice, and ``combine`` that with what the other slices ``carry``."""
+        rows = self._sliced(rows)
+        window = Window.partitionBy(*self._slice_keys).orderBy(*self.order)
+        scanned = rows.withColumn(name, within(window))
         if not self.cuts:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumn(name, within(window))
+            return scanned
 
-        if _SLICE not in rows.columns:
-            rows = self.cuts.with_range(rows, _SLICE, [self._key_hash, *map(F.col, self.order)])
         carried = carry(rows.where(self._key_hash.isin(*self._last_slices)))
-        window = Window.partitionBy(*self._slice_keys).orderBy(*self.order)
-        scanned = rows.withColumn(name, within(window))
         # The broadcast has one row per slice of a hot key: at most two per cut point.
         return (
             join_on(scanned, F.broadcast(carried), self._slice_keys, "left")
@@ -195,6 +211,15 @@ class KeyedScan:
             .drop(_CARRIED)
         )
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if not self.cuts or _SLICE in rows.columns:
+            return rows
+        return self.cuts.with_range(rows, _SLICE, [self._key_hash, *map(F.col, self.order)])
+
+    @property
+    def _has_hot_ties(self) -> bool:
+        return self.cuts is not None and self.cuts.has_repeats
+
     @property
     def _key_hash(self) -> Column:
         return F.xxhash64(*self.keys)
@@ -206,7 +231,7 @@ class KeyedScan:
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self.keys, _SLICE]
+        return [*self.keys, _SLICE] if self.cuts else list(self.keys)
 
     @property
     def _slices(self) -> WindowSpec:

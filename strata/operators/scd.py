@@ -105,6 +105,23 @@ def current_rows_log(events: DataFrame, spec: ChangeSpec, version: Column) -> Da
     )
 
 
+def current_rows_changed(events: DataFrame, spec: ChangeSpec, is_earlier: Column) -> DataFrame:
+    """The keys whose type 1 row differs between the earlier events (``old``) and all (``new``)."""
+    changes = spec.changes(events, is_earlier.alias("_earlier"))
+    values = spec.values(events)
+    ranked = F.struct(*PRECEDENCE, *values)
+
+    def row_of(winner: Column) -> Column:
+        return F.when(~winner[DELETED], F.struct(*[winner[name].alias(name) for name in values]))
+
+    return (
+        changes.groupBy(*spec.keys)
+        .agg(F.max(F.when(F.col("_earlier"), ranked)).alias("old"), F.max(ranked).alias("new"))
+        .withColumns({side: row_of(F.col(side)) for side in ("old", "new")})
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+
+
 def history(events: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Type 2: one row per version, in force from ``__START_AT`` until before ``__END_AT``."""
     return versions(spec.changes(events), spec)
@@ -115,7 +132,7 @@ def versions(changes: DataFrame, spec: ChangeSpec, row_count: int | None = None)
     scan = spec.scan(changes, row_count)
     values = spec.values(changes)
     state = F.when(~F.col(DELETED), F.struct(*(spec.tracked or values)))
-    in_order = scan.previous(counted(scan.colocate(changes), spec), "_state_before", state)
+    in_order = scan.previous(scan.break_ties(changes, [DELETED]), "_state_before", state)
     turning_points = in_order.where(~state.eqNullSafe(F.col("_state_before")))
     return (
         scan.following(turning_points, END_AT, F.col(SEQUENCE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.metrics import count_metric
 from strata.functions.rows import sum_or_zero
 from strata.functions.times import period_start
-from strata.operators.reachability import shortest_paths
+from strata.operators.reachability import shortest_paths, spread_from
 from strata.operators.scans import KeyedScan
 from strata.sources.feeds import COMMIT_LOG, RUN_EVENTS
 
@@ -120,15 +120,37 @@ def event_log_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table fed, at any depth, by each table: what has to run again after a bad write."""
-    links = (
-        RUN_EVENTS.read(spark, data_dir)
-        .where(F.col("event_type") == "flow_definition")
-        .select("input_table_id", "table_id")
-        .toDF("table_id", "downstream_table_id")
-    )
+    links = _lineage_links(spark, data_dir).toDF("table_id", "downstream_table_id")
     return shortest_paths(links, *links.columns)
 
 
+def failed_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that are stale because their own last load, or one upstream of them, failed.
+
+    Each names the nearest failed table, which is where to start the repair, and how many ``hops``
+    away it is; a failed table names itself.
+    """
+    last_event = F.max(F.struct("logged_at", "event_id", "run_id", "status"))
+    failed = (
+        _progress_events(spark, data_dir)
+        .groupBy("table_id")
+        .agg(last_event.alias("last"))
+        .where(F.col("last.status") == "FAILED")
+        .select(
+            "table_id",
+            F.col("table_id").alias("failed_table_id"),
+            F.col("last.run_id").alias("failed_run_id"),
+            F.col("last.logged_at").alias("failed_at"),
+        )
+    )
+    return spread_from(failed, _lineage_links(spark, data_dir), "input_table_id", "table_id")
+
+
+def _lineage_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    definitions = RUN_EVENTS.read(spark, data_dir).where(F.col("event_type") == "flow_definition")
+    return definitions.select("input_table_id", "table_id")
+
+
 def _progress_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return RUN_EVENTS.read(spark, data_dir).where(
         (F.col("event_type") == "flow_progress") & F.col("table_id").isNotNull()

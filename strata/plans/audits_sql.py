@@ -81,3 +81,18 @@ paths (source, target, hops) AS (
 SELECT source AS table_id, target AS downstream_table_id, min(hops) AS hops
 FROM paths WHERE source <> target GROUP BY ALL
 """
+
+FAILED_RUN_IMPACT = f"""
+WITH failed AS (
+    SELECT table_id AS failed_table_id, run_id AS failed_run_id, logged_at AS failed_at
+    FROM {_PROGRESS}
+    QUALIFY row_number() OVER (PARTITION BY table_id ORDER BY logged_at DESC, event_id DESC) = 1
+        AND status = 'FAILED'),
+stale AS (
+    SELECT failed_table_id AS table_id, *, 0 AS hops FROM failed
+    UNION ALL
+    SELECT downstream_table_id, failed.*, hops
+    FROM failed JOIN ({LINEAGE_DOWNSTREAM}) ON table_id = failed_table_id)
+SELECT * FROM stale
+QUALIFY row_number() OVER (PARTITION BY table_id ORDER BY hops, failed_table_id) = 1
+"""

@@ -76,7 +76,7 @@ def scd2_late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     history.apply(earlier, all_events=earlier)
     history.apply(events.where(is_newest), all_events=events)
     kind = look_up({INSERT: "added", UPDATE: "modified", DELETE: "removed"}, F.col(ACTION))
-    return history.written_by(history.version).select(
+    return history.entries(first=history.version).select(
         "customer_id", START_AT, kind.alias("change_kind"), "name", "city", END_AT
     )
 

@@ -47,7 +47,7 @@ def city_changes_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = CUSTOMER_CHANGES.scan(changes)
     home = F.when(~F.col(DELETED), F.col("city"))
     return (
-        scan.previous(scd.counted(scan.colocate(changes), CUSTOMER_CHANGES), "earlier_home", home)
+        scan.previous(scan.break_ties(changes, [DELETED]), "earlier_home", home)
         .where(home != F.col("earlier_home"))
         .groupBy(period_start("event_time", "quarter").alias("quarter_start"))
         .agg(F.count("*").alias("moves"), F.count_distinct("customer_id").alias("customers"))
@@ -89,7 +89,7 @@ def cdc_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", F.bitwise_not("sequence_num").alias("newest_first"), DELIVERY
     )
     scan = KeyedScan.fit(events, ["customer_id"], ["newest_first", DELIVERY])
-    arrivals = scan.colocate(events).groupBy(*events.columns).agg(F.count("*").alias("rows"))
+    arrivals = scan.group_ties(events).agg(F.count("*").alias("rows"))
     arrivals = scan.previous(arrivals, "change_before", F.col("newest_first"))
     arrivals = scan.running_min(arrivals, "first_delivery_since", F.col(DELIVERY))
     first_arrival = ~F.col("newest_first").eqNullSafe(F.col("change_before"))
@@ -110,13 +110,9 @@ def cdc_operation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation by the state it found its customer in, and whether that is to be expected."""
     changes = _changes(spark, data_dir, F.col("operation"))
     scan = CUSTOMER_CHANGES.scan(changes)
-    steps = (
-        scan.colocate(changes)
-        .groupBy("customer_id", SEQUENCE)
-        .agg(
-            F.collect_set(F.struct("operation")).alias("operations"),
-            F.when(F.bool_or(DELETED), "deleted").otherwise("live").alias("state"),
-        )
+    steps = scan.group_ties(changes).agg(
+        F.collect_set(F.struct("operation")).alias("operations"),
+        F.when(F.bool_or(DELETED), "deleted").otherwise("live").alias("state"),
     )
     operation, was_live = F.col("operation"), F.col("prior_state") == "live"
     expected = F.when(was_live, operation.isin("UPDATE", "DELETE")).otherwise(operation == "INSERT")

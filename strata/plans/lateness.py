@@ -73,7 +73,9 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(still_open, "turn", "left")
         .fillna(0, ["late_rows", "open_groups"])
         .withColumn("lag_seconds", seconds_between(F.col("watermark_after"), F.col("last_arrival")))
-        .select(DELIVERY, "input_rows", "late_rows", "watermark_after", "lag_seconds", "open_groups")
+        .select(
+            DELIVERY, "input_rows", "late_rows", "watermark_after", "lag_seconds", "open_groups"
+        )
     )
 
 

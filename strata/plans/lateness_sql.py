@@ -39,7 +39,8 @@ by_event AS (
            count(*) FILTER (arrival = window_start) AS same
     FROM events GROUP BY window_start),
 by_arrival AS (
-    SELECT arrival AS window_start, count(*) AS n, sum(amount) AS total FROM events GROUP BY arrival)
+    SELECT arrival AS window_start, count(*) AS n, sum(amount) AS total
+    FROM events GROUP BY arrival)
 SELECT window_start, coalesce(by_event.n, 0) AS event_rows,
        coalesce(by_event.total, 0) AS event_amount, coalesce(by_arrival.n, 0) AS arrival_rows,
        coalesce(by_arrival.total, 0) AS arrival_amount, coalesce(same, 0) AS same_window_rows

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rows import holds, look_up, sum_or_zero, union_labelled
 from strata.jobs import medallion, orders
+from strata.jobs.medallion import OrderLayers
 from strata.operators.winners import greatest_per_key
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import ORDER_FEED, ORDER_LANDING
@@ -28,11 +29,12 @@ log = logging.getLogger(__name__)
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed through all three layers, and return gold."""
-    target = new_path(spark, "orders")
-    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            medallion.run_order_feed(spark, landing, target)
-    return medallion.gold_table(spark, target).read().drop("gold_computed_at")
+    return _streamed_layers(spark, data_dir).gold.read().drop("gold_computed_at")
+
+
+def medallion_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the same runs, what each layer holds and how many rows its rules dropped or flagged."""
+    return _streamed_layers(spark, data_dir).report()
 
 
 def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +46,16 @@ def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
                 medallion.run_order_files(spark, landing, target)
         except ExpectationFailed as failure:
             log.warning("the order job stopped: %s", failure)
-    return medallion.gold_table(spark, target).read().drop("gold_computed_at")
+    return OrderLayers(spark, target).gold.read().drop("gold_computed_at")
 
 
 def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed lines into bronze: each line as it was, beside its typed fields."""
-    target = new_path(spark, "bronze-lines")
+    layers = OrderLayers(spark, new_path(spark, "bronze-lines"))
     with Replay(ORDER_LANDING.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
             lines = with_source_file(stream_rows(spark, landing, ORDER_LANDING.schema))
-            bronze = medallion.ingest_bronze(orders.parse_orders(lines), target)
+            bronze = layers.ingest_bronze(orders.parse_orders(lines))
     return bronze.select("line_id", "file_name", LINE, CORRUPT, *orders.ORDER_FIELDS)
 
 
@@ -76,14 +78,12 @@ def landed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream orders through the quality gate; return silver with unknown regions flagged."""
-    target = new_path(spark, "silver")
+    layers = OrderLayers(spark, new_path(spark, "silver"))
     with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
-            bronze = stream_rows(spark, landing, ORDER_FEED.schema)
-            gate = medallion.silver_gate(bronze, target)
-            medallion.refine_silver(bronze, gate, target)
+            layers.refine_silver(stream_rows(spark, landing, ORDER_FEED.schema))
     region_known = orders.REGION_RULE.passes.alias("region_known")
-    return gate.table.read().select(*orders.ORDER_COLUMNS, region_known)
+    return layers.silver.read().select(*orders.ORDER_COLUMNS, region_known)
 
 
 def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +133,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("silver_rows") > 0).alias("gold_groups"),
         )
     )
+
+
+def _streamed_layers(spark: SparkSession, data_dir: str) -> OrderLayers:
+    target = new_path(spark, "orders")
+    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
+        for landing in feed.in_two_halves():
+            layers = medallion.run_order_feed(spark, landing, target)
+    return layers

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.metrics import count_metric
@@ -16,7 +16,6 @@ from strata.sources.feeds import CDC_EVENTS, KEYED_TARGET, KEYED_UPDATES, SALES_
 from strata.sources.landing import Replay
 from strata.tables.cleanup import delete_keys
 from strata.tables.dimensions import CurrentTable
-from strata.tables.keyed import KeyedTable
 from strata.tables.versioned import replace_table
 from strata.workspace import new_path
 
@@ -33,7 +32,8 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all updates as one commit; return the table with what happened to each row."""
-    table = _stored_values(spark, data_dir)
+    target = new_path(spark, "keyed-values")
+    table = keyed_values.values_table(spark, target, KEYED_TARGET.read(spark, data_dir))
     updates = KEYED_UPDATES.read(spark, data_dir).drop(DELIVERY)
     rows, last_sent = updates.agg(F.count("*"), F.max(CLOCK)).first()
     table.merge(updates, set_value, LAST_SENT, committed_at=last_sent, source_rows=rows)
@@ -73,21 +73,21 @@ def merge_with_deletes(spark: SparkSession, data_dir: str, stored_through: int =
 
 def upsert_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merges in the upserted table's history, with the rows each read, added and updated."""
-    inserted = count_metric("numInsertedRows")
-    return (
-        upserted_values(spark, data_dir)
-        .history()
-        .select(
-            "version",
-            DELIVERY,
-            "committed_at",
-            "operation",
-            count_metric("numSourceRows").alias("source_rows"),
-            inserted.alias("inserted_rows"),
-            count_metric("numUpdatedRows").alias("updated_rows"),
-            F.sum(inserted).over(Window.orderBy("version")).alias("table_rows"),
-        )
-        .where(F.col("operation") == "MERGE")
+    table = keyed_values.backfill(
+        KEYED_TARGET.read(spark, data_dir),
+        KEYED_UPDATES.read(spark, data_dir),
+        new_path(spark, "keyed-values"),
+    )
+    merges = table.history().where(F.col("operation") == "MERGE")
+    return merges.select(
+        "version",
+        DELIVERY,
+        "committed_at",
+        "operation",
+        count_metric("numSourceRows").alias("source_rows"),
+        count_metric("numInsertedRows").alias("inserted_rows"),
+        count_metric("numUpdatedRows").alias("updated_rows"),
+        count_metric("numTableRows").alias("table_rows"),
     )
 
 
@@ -96,15 +96,3 @@ def delete_erased_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = replace_table(SALES_RAW.read(spark, data_dir), new_path(spark, "sales"))
     delete_keys(sales, scd.deleted_keys(CDC_EVENTS.read(spark, data_dir), CUSTOMER_CHANGES))
     return sales.read()
-
-
-def upserted_values(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """The stored values after one merge per delivery of the updates."""
-    table = _stored_values(spark, data_dir)
-    keyed_values.merge_updates(table, KEYED_UPDATES.read(spark, data_dir))
-    return table
-
-
-def _stored_values(spark: SparkSession, data_dir: str) -> KeyedTable:
-    target = new_path(spark, "keyed-values")
-    return keyed_values.values_table(spark, target, KEYED_TARGET.read(spark, data_dir))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rows import look_up
-from strata.jobs import medallion, orders, running_revenue
+from strata.jobs import orders, running_revenue
 from strata.jobs.customers import CUSTOMER_CHANGES
+from strata.jobs.medallion import OrderLayers
 from strata.operators import scd
 from strata.operators.as_of import as_of_join
 from strata.operators.cut_points import CutPoints
@@ -27,8 +28,9 @@ SEGMENTS = 4
 def gold_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold from the whole order feed in one batch, with every rule enforced."""
     completed = ORDER_FEED.read(spark, data_dir).where(orders.is_completed())
-    gold = medallion.rebuild_gold(enforce(completed, orders.SILVER_RULES), new_path(spark, "orders"))
-    return gold.read().drop("gold_computed_at")
+    layers = OrderLayers(spark, new_path(spark, "orders"))
+    layers.rebuild_gold(enforce(completed, orders.SILVER_RULES))
+    return layers.gold.read().drop("gold_computed_at")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

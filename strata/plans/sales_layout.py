@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.rows import union_labelled
-from strata.jobs.sales_upkeep import LOOKUP_COLUMNS, upkeep_stages
+from strata.jobs.sales_upkeep import CUSTOMER, LOOKUP_COLUMNS, REGION, upkeep_stages
 from strata.operators.inventory import may_hold, size_summary, skipping_summary
 from strata.operators.layouts import Z_KEY, ZCurve, write_partitioned
 from strata.sources.deliveries import DELIVERY
@@ -20,10 +20,6 @@ from strata.tables.segments import measure_files
 from strata.tables.versioned import VersionedTable
 from strata.workspace import new_path
 
-# The filter values with which layouts are tried out.
-REGION = "APAC"
-CUSTOMER = 42
-
 
 def table_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the sales table through its whole upkeep, measuring rows and files after each stage."""
@@ -97,7 +93,8 @@ def cluster_incremental(spark: SparkSession, data_dir: str, first_load: int = 14
         1: read_with_file_numbers(table, table.head.segments[:untouched]),
         2: read_with_file_numbers(table, table.head.segments[untouched:]),
     }
-    return union_labelled("generation", generations).select(*sales.columns, "generation", "file_num")
+    both = union_labelled("generation", generations)
+    return both.select(*sales.columns, "generation", "file_num")
 
 
 def partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

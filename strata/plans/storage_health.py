@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.rows import holds
+from strata.functions.rows import holds, sum_or_zero
 from strata.functions.times import moment
+from strata.jobs.sales_upkeep import CUSTOMER, REGION
 from strata.operators import inventory
 from strata.operators.joins import join_on
-from strata.operators.layouts import TARGET_FILE_BYTES
-from strata.plans.sales_layout import CUSTOMER, REGION
 from strata.sources.feeds import COMMIT_LOG, DATA_FILES
 from strata.tables.cleanup import DEFAULT_RETENTION
 
@@ -21,15 +20,85 @@ INVENTORY_TAKEN_AT = datetime(2024, 9, 1)
 
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's live files, whether they are too small, and how many it should have."""
-    target_files = F.greatest(F.ceil(F.col("size_bytes") / TARGET_FILE_BYTES), F.lit(1))
     return (
         _live_files(spark, data_dir)
         .groupBy("table_id")
         .agg(*inventory.size_summary("small_file_problem"))
-        .withColumn("target_files", target_files)
+        .withColumn("target_files", inventory.files_needed(F.col("size_bytes")))
     )
 
 
+def over_partitioning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table with folders, whether the folders themselves force its files to be small.
+
+    Compaction cannot merge across folders. A table is ``over_partitioned`` if it has several and
+    would have a small-file problem even with as few files as they allow; it should be clustered
+    instead.
+    """
+    size, fewest = F.col("size_bytes"), F.col("fewest_files")
+    still_small = inventory.are_small(size, fewest)
+    return (
+        _live_files(spark, data_dir)
+        .where(F.col("partition_dir").isNotNull())
+        .groupBy("table_id", "partition_dir")
+        .agg(F.sum(size).alias("size_bytes"))
+        .groupBy("table_id")
+        .agg(
+            F.count("*").alias("folders"),
+            F.sum(size).alias("size_bytes"),
+            F.max(size).alias("largest_folder_bytes"),
+            F.sum(inventory.files_needed(size)).alias("fewest_files"),
+        )
+        .withColumn("files_without_folders", inventory.files_needed(size))
+        .withColumn("over_partitioned", (F.col("folders") > 1) & still_small)
+    )
+
+
+def maintenance_due(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = INVENTORY_TAKEN_AT,
+    retention: timedelta = DEFAULT_RETENTION,
+) -> DataFrame:
+    """The tables that tonight's upkeep should compact or clean, and what it would gain by that.
+
+    ``files_saved`` counts the files that compaction would take out of folders with a small-file
+    problem, and ``bytes_freed`` is what a clean-up would delete. Each comes with the time at which
+    that job last ran on the table.
+    """
+    is_live, size = _is_live(), F.col("size_bytes")
+    live_files, live_bytes = F.col("live_files"), F.col("live_bytes")
+    surplus = live_files - inventory.files_needed(live_bytes)
+    is_expired = _unused_since() < moment(now - retention)
+    gains = (
+        DATA_FILES.read(spark, data_dir)
+        .groupBy("table_id", "partition_dir")
+        .agg(
+            F.count_if(is_live).alias("live_files"),
+            F.sum(F.when(is_live, size)).alias("live_bytes"),
+            F.sum(F.when(is_expired, size)).alias("expired_bytes"),
+        )
+        .withColumn("surplus", F.when(inventory.are_small(live_bytes, live_files), surplus))
+        .groupBy("table_id")
+        .agg(
+            sum_or_zero("surplus").alias("files_saved"),
+            sum_or_zero("expired_bytes").alias("bytes_freed"),
+        )
+        .where((F.col("files_saved") > 0) | (F.col("bytes_freed") > 0))
+    )
+
+    def last_run(operation: str) -> Column:
+        return F.max(F.when(F.col("operation") == operation, F.col("committed_at")))
+
+    last_runs = (
+        COMMIT_LOG.read(spark, data_dir)
+        .where(F.col("operation").isin("OPTIMIZE", "VACUUM"))
+        .groupBy("table_id")
+        .agg(last_run("OPTIMIZE").alias("compacted_at"), last_run("VACUUM").alias("cleaned_at"))
+    )
+    return gains.join(last_runs, "table_id", "left")
+
+
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's small files in groups that would each become one file of the target size."""
     folder = ["table_id", "partition_dir"]
@@ -42,7 +111,8 @@ def file_skipping_plan(
 ) -> DataFrame:
     """How much of each table a lookup by region and customer would read and skip."""
     is_read = inventory.may_hold({"region": region, "customer_id": customer_id})
-    return _live_files(spark, data_dir).groupBy("table_id").agg(*inventory.skipping_summary(is_read))
+    tables = _live_files(spark, data_dir).groupBy("table_id")
+    return tables.agg(*inventory.skipping_summary(is_read))
 
 
 def clustering_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +127,17 @@ def vacuum_dry_run(
     retention: timedelta = DEFAULT_RETENTION,
 ) -> DataFrame:
     """The replaced files and leftovers of failed writes that are older than the retention."""
-    replaced = F.col("removed_version").isNotNull()
-    uncommitted = F.col("added_version").isNull()
-    unused_since = F.when(replaced, F.col("removed_at")).when(uncommitted, F.col("written_at"))
+    reason = F.when(F.col("removed_version").isNull(), "uncommitted").otherwise("replaced")
     return (
         DATA_FILES.read(spark, data_dir)
-        .where(unused_since < moment(now - retention))
+        .where(_unused_since() < moment(now - retention))
         .select(
             "file_id",
             "table_id",
             "file_path",
             "size_bytes",
-            F.when(replaced, "replaced").otherwise("uncommitted").alias("reason"),
-            unused_since.alias("unused_since"),
+            reason.alias("reason"),
+            _unused_since().alias("unused_since"),
         )
     )
 
@@ -80,7 +148,7 @@ def vacuum_time_travel_loss(
     now: datetime = INVENTORY_TAKEN_AT,
     retention: timedelta = DEFAULT_RETENTION,
 ) -> DataFrame:
-    """Per table, the versions that a clean-up would make unreadable, and the space it would free."""
+    """Per table, the versions that a clean-up would make unreadable, and the space it frees."""
     commits = COMMIT_LOG.read(spark, data_dir).select("table_id", "version")
     expired = (
         DATA_FILES.read(spark, data_dir)
@@ -108,6 +176,14 @@ def vacuum_time_travel_loss(
 
 
 def _live_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DATA_FILES.read(spark, data_dir).where(
-        F.col("added_version").isNotNull() & F.col("removed_version").isNull()
-    )
+    return DATA_FILES.read(spark, data_dir).where(_is_live())
+
+
+def _is_live() -> Column:
+    return F.col("added_version").isNotNull() & F.col("removed_version").isNull()
+
+
+def _unused_since() -> Column:
+    """When a file was replaced, or written by a write that never committed; null if it is live."""
+    replaced, uncommitted = F.col("removed_version").isNotNull(), F.col("added_version").isNull()
+    return F.when(replaced, F.col("removed_at")).when(uncommitted, F.col("written_at"))

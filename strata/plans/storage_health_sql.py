@@ -3,14 +3,30 @@
 _LIVE = "(SELECT * FROM data_files WHERE added_version IS NOT NULL AND removed_version IS NULL)"
 _CUTOFF = "TIMESTAMP '2024-08-25 00:00:00'"
 
+
+def _files_needed(size_bytes: str) -> str:
+    return f"greatest(1, ({size_bytes} + 134217727) // 134217728)"
+
+
 SMALL_FILE_REPORT = f"""
 SELECT table_id, num_files, total AS size_bytes, total / num_files / 1024 AS avg_kb,
        avg_kb < 10240 AS small_file_problem,
-       greatest(1, (total + 134217727) // 134217728) AS target_files
+       {_files_needed("total")} AS target_files
 FROM (SELECT table_id, count(*) AS num_files, sum(size_bytes)::BIGINT AS total
       FROM {_LIVE} GROUP BY table_id)
 """
 
+OVER_PARTITIONING_REPORT = f"""
+WITH folders AS (
+    SELECT table_id, sum(size_bytes)::BIGINT AS bytes FROM {_LIVE}
+    WHERE partition_dir IS NOT NULL GROUP BY table_id, partition_dir)
+SELECT table_id, count(*) AS folders, sum(bytes)::BIGINT AS size_bytes,
+       max(bytes) AS largest_folder_bytes, sum({_files_needed("bytes")})::BIGINT AS fewest_files,
+       {_files_needed("size_bytes")} AS files_without_folders,
+       count(*) > 1 AND size_bytes / fewest_files / 1024 < 10240 AS over_partitioned
+FROM folders GROUP BY table_id
+"""
+
 FILE_SKIPPING_PLAN = f"""
 WITH files AS (
     SELECT *, (min_region > 'APAC' OR max_region < 'APAC'
@@ -46,6 +62,19 @@ SELECT file_id, table_id, file_path, size_bytes, 'uncommitted', written_at
 FROM data_files WHERE added_version IS NULL AND removed_version IS NULL AND written_at < {_CUTOFF}
 """
 
+MAINTENANCE_DUE = f"""
+WITH gains AS (
+    SELECT table_id, count(*) - {_files_needed("sum(size_bytes)")} AS files, 0 AS bytes
+    FROM {_LIVE} GROUP BY table_id, partition_dir HAVING avg(size_bytes) / 1024 < 10240
+    UNION ALL SELECT table_id, 0, size_bytes FROM ({VACUUM_DRY_RUN}))
+SELECT table_id, sum(files)::BIGINT AS files_saved, sum(bytes)::BIGINT AS bytes_freed,
+       (SELECT max(committed_at) FROM commit_log
+        WHERE table_id = gains.table_id AND operation = 'OPTIMIZE') AS compacted_at,
+       (SELECT max(committed_at) FROM commit_log
+        WHERE table_id = gains.table_id AND operation = 'VACUUM') AS cleaned_at
+FROM gains GROUP BY table_id HAVING files_saved > 0 OR bytes_freed > 0
+"""
+
 VACUUM_TIME_TRAVEL_LOSS = f"""
 WITH expired AS (
     SELECT * FROM data_files

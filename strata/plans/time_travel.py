@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rows import holds, union_labelled
 from strata.functions.times import earlier, moment
-from strata.jobs import orders, recovery
+from strata.jobs import keyed_values, orders, recovery
 from strata.jobs.customers import CUSTOMER_CHANGES, NAME_AND_CITY_ONLY
 from strata.jobs.keyed_values import CLOCK, LAST_SENT
 from strata.operators import change_log, scd
@@ -19,14 +19,14 @@ from strata.operators.change_log import VERSION
 from strata.operators.joins import join_on
 from strata.operators.merge import Clause, insert_unmatched, update_matched
 from strata.operators.winners import greatest_per_key
-from strata.plans.merges import upserted_values
 from strata.sources.deliveries import DELIVERY, high_water_marks, list_deliveries
-from strata.sources.feeds import CDC_EVENTS, KEYED_UPDATES, ORDER_FEED, SPEND_EVENTS
+from strata.sources.feeds import CDC_EVENTS, KEYED_TARGET, KEYED_UPDATES, ORDER_FEED, SPEND_EVENTS
 from strata.sources.literals import literal_rows
 from strata.tables.cleanup import DEFAULT_RETENTION
 from strata.tables.commits import NO_VERSION, VersionUnavailable, WriteId
 from strata.tables.dimensions import CurrentTable
 from strata.tables.keyed import COMMIT_TIME, KeyedTable
+from strata.tables.replicas import sync_replica
 from strata.tables.versioned import VersionedTable
 from strata.workspace import new_path
 
@@ -70,7 +70,11 @@ def state_as_of_timestamp(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 8, 26, 12)
 ) -> DataFrame:
     """The upserted values as they stood at a time."""
-    table = upserted_values(spark, data_dir)
+    table = keyed_values.backfill(
+        KEYED_TARGET.read(spark, data_dir),
+        KEYED_UPDATES.read(spark, data_dir),
+        new_path(spark, "keyed-values"),
+    )
     return table.read(table.version_at(time))
 
 
@@ -128,21 +132,26 @@ def pinned_revenue_restatement(spark: SparkSession, data_dir: str, delivery: int
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert, update and delete in the customer table, by the delivery that made it."""
-    table = _versioned_customers(spark, data_dir)
-    feed = table.change_feed()
-    commits = table.history().select(F.col("version").alias("_commit_version"), DELIVERY)
     return (
-        feed.join(commits, "_commit_version")
-        .withColumn("_commit_version", F.col(DELIVERY).cast("bigint"))
-        .select(*feed.columns)
+        _versioned_customers(spark, data_dir)
+        .change_feed()
+        .withColumn("_commit_version", F.col("_commit_batch").cast("bigint"))
+        .drop("_commit_timestamp", "_commit_batch")
     )
 
 
+def change_feed_replica(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
+    """A copy of the customer table, made after a delivery and then caught up from its changes."""
+    customers = _versioned_customers(spark, data_dir)
+    replica = new_path(spark, "customer-replica")
+    sync_replica(customers, replica, until=customers.version_after_delivery(delivery))
+    return sync_replica(customers, replica).read()
+
+
 def version_diff(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
     """The customers whose name or city differs between a delivery and the end of the feed."""
-    came_later = (F.col(DELIVERY) > delivery).cast("int")
-    entries = scd.current_rows_log(CDC_EVENTS.read(spark, data_dir), NAME_AND_CITY_ONLY, came_later)
-    return change_log.net_changes(entries, ["customer_id"], since=0).select(
+    events = CDC_EVENTS.read(spark, data_dir)
+    return scd.current_rows_changed(events, NAME_AND_CITY_ONLY, F.col(DELIVERY) <= delivery).select(
         "customer_id",
         change_log.change_kind().alias("change_kind"),
         *[F.col(s)[name].alias(f"{s}_{name}") for s in ("old", "new") for name in ("name", "city")],

@@ -11,7 +11,8 @@ from strata.plans.shared_sql import (
 
 APPEND_TIME_TRAVEL_COUNTS = """
 WITH versions AS (
-    SELECT row_number() OVER so_far - 1 AS version, max(max(arrived_at)) OVER so_far AS committed_at,
+    SELECT row_number() OVER so_far - 1 AS version,
+           max(max(arrived_at)) OVER so_far AS committed_at,
            (sum(count(*)) OVER so_far)::BIGINT AS row_count
     FROM spend_events GROUP BY batch_num WINDOW so_far AS (ORDER BY batch_num)),
 reads AS (
@@ -36,7 +37,8 @@ RESTORE_VERSION = "SELECT * FROM " + live_customers(
 BAD_WRITE_RECOVERY = f"""
 WITH loaded AS (
     SELECT batch_num, count(*) AS all_rows, sum(amount) AS all_amount,
-           count(*) FILTER (amount > 0) AS good_rows, sum(amount) FILTER (amount > 0) AS good_amount,
+           count(*) FILTER (amount > 0) AS good_rows,
+           sum(amount) FILTER (amount > 0) AS good_amount,
            (all_rows - good_rows) * 10 > all_rows AS is_bad
     FROM {COMPLETED_ORDERS} GROUP BY batch_num),
 judged AS (SELECT *, bool_or(is_bad) OVER (ORDER BY batch_num) AS reloaded FROM loaded)
@@ -71,6 +73,8 @@ SELECT customer_id, name, city, event_time,
 FROM images
 """
 
+CHANGE_FEED_REPLICA = f"SELECT * FROM {live_customers()}"
+
 VERSION_DIFF = f"""
 SELECT customer_id,
        CASE WHEN old.customer_id IS NULL THEN 'insert' WHEN new.customer_id IS NULL THEN 'delete'

@@ -18,6 +18,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every run of a stream gets a new class loader and compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -36,7 +39,7 @@ def min_hot_key_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest join side that the library asks Spark to broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

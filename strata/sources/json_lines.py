@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -53,12 +54,14 @@ def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
     """Add the line's object, or null.
 
     Spark stops reading at the end of the first value and would accept ``{} junk``. Placing the
-    line inside a larger document makes it read to the end of the line.
+    line inside a larger document makes it read to the end of the line. That document closes with a
+    random token, so that no line can pass by closing the document itself.
     """
-    document = F.concat(F.lit('{"values":['), F.col(LINE), F.lit(',null],"whole":true}'))
-    schema = f"values array<{object_type}>, whole boolean, unreadable string"
+    token = uuid.uuid4().hex
+    document = F.concat(F.lit('{"values":['), F.col(LINE), F.lit(f',null],"end":"{token}"}}'))
+    schema = f"values array<{object_type}>, end string, unreadable string"
     parsed = F.col(_OBJECT)
-    one_value = parsed["whole"] & parsed["unreadable"].isNull() & (F.size(parsed["values"]) == 2)
+    is_whole = (parsed["end"] == token) & parsed["unreadable"].isNull()
     return lines.withColumn(_OBJECT, F.from_json(document, schema, _STRICT_JSON)).withColumn(
-        _OBJECT, F.when(one_value, parsed["values"][0])
+        _OBJECT, F.when(is_whole & (F.size(parsed["values"]) == 2), parsed["values"][0])
     )

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from strata.sources.deliveries import DELIVERY
 from strata.workspace import new_folder
@@ -13,18 +14,33 @@ from strata.workspace import new_folder
 LINE = "raw_line"
 SOURCE_FILE = "source_file"
 
+# A file keeps its modification time when it is moved into a landing folder, and by default Spark
+# silently skips one that is a week older than the newest it has read.
+_NEVER_TOO_OLD = "36500d"
 
-def stream_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stream the Parquet files of a landing folder with a declared schema."""
-    return spark.readStream.schema(schema).parquet(folder)
 
+def stream_rows(
+    spark: SparkSession, folder: str, schema: str, max_files: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a landing folder with a declared schema.
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    ``max_files`` cuts a backlog into micro-batches, each of which saves its progress. That can
+    split a delivery, so it is only for flows to which the order of arrival does not matter.
+    """
+    return _reader(spark, schema, max_files).parquet(folder)
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the text files of a landing folder: every line, with its file and delivery."""
-    lines = spark.readStream.schema(f"{LINE} string, {DELIVERY} int").text(folder, lineSep="\n")
+    lines = _reader(spark, f"{LINE} string, {DELIVERY} int", max_files).text(folder, lineSep="\n")
     return with_source_file(lines)
 
 
+def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def with_source_file(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 

@@ -28,6 +28,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the path is on a disk or mount of the machine, not on a storage service."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

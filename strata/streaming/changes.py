@@ -12,8 +12,8 @@ from strata.operators.scd import ChangeSpec
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches
 from strata.tables.commits import WriteId
 from strata.tables.dimensions import CurrentTable, HistoryTable
+from strata.tables.maintenance import auto_compact
 from strata.tables.versioned import VersionedTable
-from strata.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -30,32 +30,40 @@ def capture_changes(
     spec: ChangeSpec,
     scd_types: Collection[int] = (1, 2),
     usable: Column | None = None,
+    name: str | None = None,
 ) -> ChangeTables:
     """Keep the tables below ``target`` up to date with the events that have arrived.
 
-    Events are appended to ``events`` as they are and applied to ``current`` (type 1), ``history``
-    (type 2) or both. Rows that are not ``usable`` go to ``rejected`` and have no other effect.
+    Every row is appended to ``events`` as it is, and applied from there to ``current`` (type 1),
+    ``history`` (type 2) or both. Rows that are not ``usable`` are copied to ``rejected`` instead.
+    With a ``name`` such as ``crm.customers`` the catalog lists ``crm.customers_current`` and so on.
     """
+
+    def place(table: str) -> dict[str, str | None]:
+        return {"path": f"{target}/{table}", "name": name and f"{name}_{table}"}
+
     spark = stream.sparkSession
     tables = ChangeTables(
-        events=VersionedTable(spark, f"{target}/events", stream.schema),
-        rejected=VersionedTable(spark, f"{target}/rejected", stream.schema),
-        current=CurrentTable(f"{target}/current", stream, spec),
-        history=HistoryTable(f"{target}/history", stream, spec),
+        events=VersionedTable(spark, schema=stream.schema, **place("events")),
+        rejected=VersionedTable(spark, schema=stream.schema, **place("rejected")),
+        current=CurrentTable(events=stream, spec=spec, **place("current")),
+        history=HistoryTable(events=stream, spec=spec, **place("history")),
     )
 
     def apply(batch: DataFrame, write_id: WriteId) -> None:
-        with cached(batch) as events:
-            if usable is not None:
-                unusable, events = batch.where(~holds(usable)), batch.where(usable)
-                tables.rejected.append(unusable, STREAMING_UPDATE, write_id=write_id)
-            tables.events.append(events, STREAMING_UPDATE, write_id=write_id)
-            count = events.count()
-            if 1 in scd_types:
-                tables.current.apply(events, write_id=write_id, event_count=count)
-            if 2 in scd_types:
-                all_events = tables.events.read()
-                tables.history.apply(events, all_events, write_id=write_id, event_count=count)
+        events = tables.events.append(batch, STREAMING_UPDATE, write_id=write_id)
+        all_events = tables.events.read()
+        if usable is not None:
+            unusable = events.where(~holds(usable))
+            tables.rejected.append(unusable, STREAMING_UPDATE, write_id=write_id)
+            events, all_events = events.where(usable), all_events.where(usable)
+        count = events.count()
+        if 1 in scd_types:
+            tables.current.apply(events, write_id=write_id, event_count=count)
+        if 2 in scd_types:
+            tables.history.apply(events, all_events, write_id=write_id, event_count=count)
 
     run_in_batches(stream, f"{target}/checkpoint", apply)
+    auto_compact(tables.events)
+    auto_compact(tables.rejected)
     return tables

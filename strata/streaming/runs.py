@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strata.session import overridden
 from strata.storage import Location
 from strata.tables.commits import WriteId
 
+log = logging.getLogger(__name__)
+
 # The operation under which a stream's appends appear in a table's history.
 STREAMING_UPDATE = "STREAMING UPDATE"
 
 BatchHandler = Callable[[DataFrame, WriteId], None]
 
+# On a local disk or mount, where a plain rename is atomic already, Spark's usual way to commit a
+# checkpoint file starts several shell processes.
+_CHECKPOINT_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once; other streams can follow that folder."""
-    return _run(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return _run(writer, Location(stream.sparkSession, checkpoint))
 
 
 def run_in_batches(
@@ -32,29 +44,48 @@ def run_in_batches(
     not its path, so a stream that starts over with a new checkpoint is not taken for a repeat.
     An error in the function reaches the caller as it was raised.
     """
+    saved_progress = Location(stream.sparkSession, checkpoint)
     errors: list[Exception] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        query = json.loads((Location(stream.sparkSession, checkpoint) / "metadata").read_text())
+        query = json.loads((saved_progress / "metadata").read_text())
         try:
             handle(batch, WriteId(query["id"], (batch_id,)))
         except Exception as error:
             errors.append(error)
             raise
 
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     try:
-        return _run(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), checkpoint)
+        return _run(writer, saved_progress)
     except StreamingQueryException:
         if errors:
             raise errors[0] from None
         raise
 
 
-def _run(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        if query.isActive:
-            query.stop()
+def _run(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
+    spark = checkpoint.spark
+    use_plain_renames = checkpoint.is_local and not spark.conf.get(_CHECKPOINT_WRITER, None)
+    with overridden(spark, {_CHECKPOINT_WRITER: _PLAIN_RENAMES} if use_plain_renames else {}):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
+        try:
+            query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
+    if log.isEnabledFor(logging.INFO):
+        _log_progress(query, checkpoint)
     return query
+
+
+def _log_progress(query: StreamingQuery, checkpoint: Location) -> None:
+    for batch in query.recentProgress:
+        log.info("%s: batch %d took %d ms", checkpoint.path, batch.batchId, batch.batchDuration)
+        for state in batch.stateOperators:
+            log.info(
+                "watermark %s: %d groups open, %d dropped as late",
+                batch.eventTime.get("watermark"),
+                state.numRowsTotal,
+                state.numRowsDroppedByWatermark,
+            )

@@ -1,43 +1,72 @@
-"""Names in Spark's catalog, through which ``spark.table`` and SQL read a versioned table."""
+"""Names in Spark's catalog, through which ``spark.table`` and SQL read the tables."""
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from strata.storage import Location
-from strata.tables.commits import Commit
 
-_QUALIFIED_NAME = re.compile(r"(\w+)\.\w+", re.ASCII)
+# Table properties: the name in the catalog, as schema.table, and the description shown there.
+NAME = "name"
+COMMENT = "comment"
 
-
-def schema_of(name: str) -> str:
-    qualified = _QUALIFIED_NAME.fullmatch(name)
-    if not qualified:
-        raise ValueError(f"a table name has the form schema.table, not {name!r}")
-    return qualified[1]
+_LOCATION = "location"
+_QUALIFIED_NAME = re.compile(r"\w+\.\w+", re.ASCII)
 
 
-def publish(name: str, root: Location, commit: Commit, columns: StructType) -> None:
-    """Point a name at the files of a commit, creating its schema if that is missing.
+def publish_view(root: Location, query: str, properties: Mapping[str, object]) -> None:
+    """Point a table's name at a query over its files, creating the schema if that is missing.
 
     The name is a view, because a view is swapped in one step and owns no files.
     """
-    spark = root.spark
-    beside_table = _quoted(root.path.rpartition("/")[0])
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_of(name)} LOCATION {beside_table}")
-    if commit.segments:
-        folders = ",".join(segment.path for segment in commit.segments)
-        query = f"SELECT * FROM parquet.`{root.path}/{{{folders}}}`"
-    else:
-        query = f"SELECT inline(CAST(array() AS array<struct<{columns.toDDL()}>>))"
-    properties = ", ".join(
+    _create_schema(properties[NAME], root)
+    shown = ", ".join(
         f"{_quoted(f'strata.{key}')} = {_quoted(json.dumps(value))}"
-        for key, value in {**commit.properties, "version": commit.version}.items()
+        for key, value in {**properties, _LOCATION: root.path}.items()
+    )
+    root.spark.sql(
+        f"""CREATE OR REPLACE VIEW {properties[NAME]} COMMENT {_quoted(properties.get(COMMENT, ""))}
+        TBLPROPERTIES ({shown}) AS {query}"""
+    )
+
+
+def publish_folder(folder: Location, columns: StructType, name: str, comment: str) -> None:
+    """Name a plain Parquet folder, such as one that a stream appends to."""
+    _create_schema(name, folder)
+    folder.spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns.toNullable().toDDL()}) USING parquet
+        LOCATION {_quoted(folder.path)} COMMENT {_quoted(comment)}"""
     )
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({properties}) AS {query}")
+    folder.spark.catalog.refreshTable(name)
+
+
+def is_name(text: str) -> bool:
+    return _QUALIFIED_NAME.fullmatch(text) is not None
+
+
+def path_of(spark: SparkSession, name: str) -> str:
+    """The folder of the versioned table that has a name."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {_checked(name)}")
+    stored = properties.where(f"key = 'strata.{_LOCATION}'").first()
+    if stored is None:
+        raise FileNotFoundError(f"{name} is not a versioned table")
+    return json.loads(stored.value)
+
+
+def _create_schema(name: str, root: Location) -> None:
+    schema, beside_table = _checked(name).partition(".")[0], root.path.rpartition("/")[0]
+    root.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(beside_table)}")
+
+
+def _checked(name: str) -> str:
+    if not is_name(name):
+        raise ValueError(f"a table name has the form schema.table, not {name!r}")
+    return name
 
 
 def _quoted(text: str) -> str:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.rows import holds
-from strata.functions.times import utc_now
+from strata.functions.times import earlier, utc_now
 from strata.operators.joins import broadcast_if_small
+from strata.tables.commits import rows_in
 from strata.tables.segments import write_folder
 from strata.tables.versioned import OLDEST_VERSION, VersionedTable
 from strata.workspace import materialized
@@ -21,10 +22,15 @@ log = logging.getLogger(__name__)
 
 # Long enough for running readers, and for a week of time travel.
 DEFAULT_RETENTION = timedelta(hours=168)
+_RETENTION_SECONDS = "retention_seconds"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+class RetentionTooShort(ValueError):
+    """A clean-up would take files that the table has promised its readers to keep."""
+
+
 class Vacuumed(NamedTuple):
     """The expired folders that were removed, and those left for the owner of the storage."""
 
@@ -51,8 +57,20 @@ def delete_keys(table: VersionedTable, keys: DataFrame) -> int:
         )
 
 
+def retention_of(table: VersionedTable) -> timedelta:
+    """For how long the table's replaced versions stay readable."""
+    seconds = table.head.properties.get(_RETENTION_SECONDS)
+    return DEFAULT_RETENTION if seconds is None else timedelta(seconds=seconds)
+
+
+def set_retention(table: VersionedTable, retention: timedelta) -> None:
+    """Change the retention. A short one lets a clean-up take files from under a running reader."""
+    if retention != retention_of(table):
+        table.set_properties(**{_RETENTION_SECONDS: retention.total_seconds()})
+
+
 def expired_files(
-    table: VersionedTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
+    table: VersionedTable, retention: timedelta | None = None, now: datetime | None = None
 ) -> DataFrame:
     """A dry run of :func:`vacuum`: the ``file_path`` and ``size_bytes`` of each expired file."""
     folders = _expired_folders(table, _oldest_to_keep(table, retention, now))
@@ -62,14 +80,19 @@ def expired_files(
 
 
 def vacuum(
-    table: VersionedTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
+    table: VersionedTable, retention: timedelta | None = None, now: datetime | None = None
 ) -> Vacuumed:
     """Expire the versions replaced more than ``retention`` ago, and clear their files.
 
-    Those versions are refused from this commit on. Only folders written through this very handle
-    are removed: a path read from a commit record is never trusted enough to be deleted. The other
-    expired folders are returned, for the storage's own lifecycle rules or its owner to remove.
+    The retention is the table's own unless a longer one is given. Expired versions are refused from
+    this commit on. Only folders written through this very handle are removed: a path read from a
+    commit record is never trusted enough to be deleted. The other expired folders are returned,
+    for the storage's own lifecycle rules or its owner to remove.
     """
+    if retention is not None and retention < retention_of(table):
+        raise RetentionTooShort(
+            f"{table.root.path} keeps replaced files for {retention_of(table)}, not {retention}"
+        )
     oldest = _oldest_to_keep(table, retention, now)
     folders = _expired_folders(table, oldest)
     usage = [(table.root / folder).usage() for folder in folders]
@@ -94,17 +117,22 @@ def _delete(table: VersionedTable, matching: RowFilter, remaining: RowFilter) ->
     """Rewrite only the segments that hold a matching row."""
     touched = table.segments_with(matching)
     rewritten = table.write(remaining(table.store.read(touched, table.schema))).segment
-    deleted = sum(segment.rows for segment in touched) - rewritten.rows
+    deleted = rows_in(touched) - rewritten.rows
     table.commit("DELETE", [rewritten], removed=touched, metrics={"numDeletedRows": deleted})
     return deleted
 
 
-def _oldest_to_keep(table: VersionedTable, retention: timedelta, now: datetime | None) -> int:
-    return max(table.oldest_version, table.last_version_by((now or utc_now()) - retention))
+def _oldest_to_keep(
+    table: VersionedTable, retention: timedelta | None, now: datetime | None
+) -> int:
+    retention = retention_of(table) if retention is None else retention
+    return max(table.oldest_version, table.last_version_by(earlier(now or utc_now(), retention)))
 
 
 def _expired_folders(table: VersionedTable, oldest: int) -> list[str]:
     """The folders, one per write, that are still there but in no version from ``oldest`` on."""
+    if oldest <= 0:
+        return []
     uses = table.commits.read().select("version", F.explode("segments.path").alias("segment"))
     last_uses = uses.groupBy(write_folder(F.col("segment"))).agg(F.max("version").alias("last"))
     expired = last_uses.where(F.col("last") < oldest).collect()

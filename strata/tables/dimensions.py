@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import change_log, scd
-from strata.operators.change_log import ACTION, INSERT
+from strata.operators.joins import narrow_to_batch
 from strata.operators.scd import DELETED, END_AT, PRECEDENCE, SEQUENCE, START_AT, ChangeSpec
 from strata.sources.deliveries import DELIVERY
 from strata.tables.commits import NO_VERSION, WriteId
@@ -17,9 +17,9 @@ from strata.workspace import materialized
 class CurrentTable(KeyedTable):
     """Type 1: the latest values of each key. ``events`` only lends its schema."""
 
-    def __init__(self, path: str, events: DataFrame, spec: ChangeSpec) -> None:
+    def __init__(self, path: str, events: DataFrame, spec: ChangeSpec, **properties) -> None:
         columns = spec.changes(events).drop(DELETED)
-        super().__init__(events.sparkSession, path, columns.schema, spec.keys)
+        super().__init__(events.sparkSession, path, columns.schema, spec.keys, **properties)
         self.spec = spec
 
     def apply(
@@ -45,10 +45,11 @@ class CurrentTable(KeyedTable):
 class HistoryTable(KeyedTable):
     """Type 2: every version of each key. ``events`` only lends its schema."""
 
-    def __init__(self, path: str, events: DataFrame, spec: ChangeSpec) -> None:
+    def __init__(self, path: str, events: DataFrame, spec: ChangeSpec, **properties) -> None:
+        keys = [*spec.keys, START_AT]
         interval = {START_AT: F.col(SEQUENCE), END_AT: F.col(SEQUENCE)}
         columns = spec.changes(events).withColumns(interval).drop(*PRECEDENCE)
-        super().__init__(events.sparkSession, path, columns.schema, [*spec.keys, START_AT])
+        super().__init__(events.sparkSession, path, columns.schema, keys, **properties)
         self.spec = spec
 
     def apply(
@@ -62,24 +63,21 @@ class HistoryTable(KeyedTable):
         """Write, as one version, just the rows that new events add, close, split or remove.
 
         ``all_events`` is every event so far, the new ones included. It is needed because a late
-        event can turn an older one that changed nothing into a change.
+        event can turn an older one that changed nothing into a change. Of its files, Parquet
+        statistics skip those that end before the lowest new sequence.
         """
         if self.log.has_applied(write_id):
             return
         if self.version == NO_VERSION:
-            first_versions = scd.history(all_events, self.spec).withColumn(ACTION, F.lit(INSERT))
-            self.put(first_versions, write_id=write_id)
+            self.put(change_log.as_inserts(scd.history(all_events, self.spec)), write_id=write_id)
             return
 
+        spec = self.spec
         event_count = events.count() if event_count is None else event_count
-        changes, all_changes = self.spec.changes(events), self.spec.changes(all_events)
-        nearby = self.entries_near(changes, event_count, self.spec.keys)
-        stored = change_log.live_rows(change_log.latest_entries(nearby, self.keys))
-        scope = scd.repair_scope(stored, all_changes, changes, event_count, self.spec)
+        lowest_new = events.agg(F.min(spec.sequence_by)).scalar()
+        recent = spec.changes(all_events.where(F.col(spec.sequence_by) >= lowest_new))
+        stored = narrow_to_batch(self.read(), self.log.row_count(), events, event_count, spec.keys)
+        scope = scd.repair_scope(stored, recent, spec.changes(events), event_count, spec)
         with materialized(scope, "history-repair") as stored_scope:
-            entries = (
-                scd.repairs(stored_scope, self.spec)
-                .withColumns({ACTION: change_log.change_kind(), "row": F.coalesce("new", "old")})
-                .select(*self.keys, "row.*", ACTION)
-            )
-            self.put(entries, write_id=write_id)
+            repairs = scd.repairs(stored_scope, spec)
+            self.put(change_log.as_entries(repairs, self.keys), write_id=write_id)

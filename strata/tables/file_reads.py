@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rows import all_of
@@ -15,7 +15,6 @@ from strata.operators.joins import broadcast_if_small
 from strata.sources.literals import literal_rows
 from strata.tables.commits import Segment
 from strata.tables.maintenance import describe
-from strata.tables.segments import segment_of
 from strata.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,8 @@ def read_where(
     """The rows with the wanted value in each column, from only the files that can hold them."""
     all_files = describe(table).num_files
     paths = F.concat_ws("/", F.lit(table.root.path), "segment", "file_name")
-    admitted = table.files().where(may_hold(wanted)).select(paths).take(max_named_files + 1)
+    bounded = {name: value for name, value in wanted.items() if name in table.bounded_columns}
+    admitted = table.files().where(may_hold(bounded)).select(paths).take(max_named_files + 1)
     if len(admitted) > max_named_files:
         rows, files_read = table.read(), all_files
     else:
@@ -60,17 +60,23 @@ def read_with_file_numbers(
         starts.append((segment.path, files))
         files += segment.files
 
-    rows = table.store.read(segments, table.schema).withColumn("_file", F.col("_metadata.file_path"))
-    as_written = Window.partitionBy("segment").orderBy(F.length("_file"), "_file")
+    as_written = Window.partitionBy("segment").orderBy(F.length("file_name"), "file_name")
     numbers = (
-        rows.select("_file")
-        .distinct()
-        .withColumn("segment", segment_of(F.col("_file")))
+        table.store.statistics(segments, table.schema, ())
         .join(literal_rows(table.spark, starts, "segment string, start int"), "segment")
         .select(
-            F.xxhash64("_file").alias("_file_hash"),
+            _file_hash(F.concat_ws("/", "segment", "file_name")).alias("_file_hash"),
             (F.col("start") + F.row_number().over(as_written) - 1).alias("file_num"),
         )
     )
-    same_file = F.xxhash64("_file") == F.col("_file_hash")
-    return rows.join(broadcast_if_small(numbers, files), same_file).drop("_file", "_file_hash")
+    return (
+        table.store.read(segments, table.schema)
+        .withColumn("_file_hash", _file_hash(F.col("_metadata.file_path")))
+        .join(broadcast_if_small(numbers, files), "_file_hash")
+        .drop("_file_hash")
+    )
+
+
+def _file_hash(path: Column) -> Column:
+    """Tells a table's files apart by their folder and name, in a number of fixed size."""
+    return F.xxhash64(F.substring_index(path, "/", -2))

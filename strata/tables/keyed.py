@@ -1,14 +1,15 @@
 """A table with one row per key, stored as a log of the rows that each version changed.
 
 A merge writes only the rows it changes, however large the table is. Reading takes each key's
-newest entry, and reading an earlier version ignores the newer ones. :meth:`KeyedTable.prune` keeps
-the log, and so the cost of a read, in proportion to the table.
+newest entry, and reading an earlier version leaves the newer folders unopened.
+:meth:`KeyedTable.prune` keeps the log, and so the cost of a read, in proportion to the table.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +19,12 @@ from pyspark.sql.types import StructType
 from strata.functions.times import earlier, moment, utc_now
 from strata.operators import change_log
 from strata.operators.change_log import ACTION, DELETE, INSERT, UPDATE, UPSERT, VERSION
-from strata.operators.joins import narrow_to_batch
+from strata.operators.joins import is_small_beside, join_on, narrow_to_batch
 from strata.operators.merge import MergeRule, merge, merge_in_turn
-from strata.sources.deliveries import Delivery, list_deliveries, with_delivery_facts
+from strata.sources.deliveries import DELIVERY, Delivery, list_deliveries, with_delivery_facts
 from strata.sources.literals import as_struct
-from strata.tables.commits import NO_VERSION, WriteId
+from strata.tables.commits import NO_VERSION, Commit, Segment, WriteId, rows_in
+from strata.tables.segments import Written
 from strata.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ _PRUNED_BEFORE = "pruned_before"
 # Bounds the rows that one key gathers when a backlog is merged.
 _DELIVERIES_PER_PASS = 64
 
+_TABLE_ROWS = "numTableRows"
 _ACTION_METRICS = {
     INSERT: "numInsertedRows",
     UPDATE: "numUpdatedRows",
@@ -44,8 +47,21 @@ _ACTION_METRICS = {
 }
 
 
+class EntryLog(VersionedTable):
+    """The stored entries of a keyed table. Each segment has a version and holds a key only once."""
+
+    def commit(self, operation: str, added: Sequence[Segment] = (), **details) -> Commit:
+        if any(segment.version is None for segment in added):
+            raise TypeError(f"{operation} cannot write to the log of a keyed table")
+        return super().commit(operation, added, **details)
+
+    def as_sql(self) -> str:
+        keys = self.head.properties[KEYS]
+        return change_log.live_rows_sql(super().as_sql(), keys, _shown(self.schema.names, keys))
+
+
 class KeyedTable:
-    """A handle on a keyed table; ``schema`` and ``keys`` describe it if it has no commits yet.
+    """A handle on a keyed table; ``schema``, ``keys`` and ``properties`` describe a new one.
 
     Columns whose names start with a single underscore are for merge rules and hidden from readers.
     """
@@ -56,10 +72,11 @@ class KeyedTable:
         path: str,
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
+        **properties: object,
     ) -> None:
         if schema is not None:
             schema = StructType(list(as_struct(schema))).add(ACTION, "string").add(VERSION, "long")
-        self.log = VersionedTable(spark, path, schema, **{KEYS: list(keys)})
+        self.log = EntryLog(spark, path, schema, **{KEYS: list(keys)}, **properties)
         self.keys = self.log.head.properties.get(KEYS)
         if not self.keys:
             raise ValueError(f"the table in {path} has no keys")
@@ -86,48 +103,43 @@ class KeyedTable:
         return change_log.live_rows(self._visible(self.state(version)))
 
     def state(self, version: int | None = None) -> DataFrame:
-        """Each key's entry at a version, with tombstones and hidden columns."""
-        version = self.version if version is None else version
-        entries = self.entries(version)
-        one_per_key = version <= max(self.oldest_version, 0)
-        return entries if one_per_key else change_log.latest_entries(entries, self.keys)
-
-    def entries(self, through: int | None = None) -> DataFrame:
-        """The log up to a version. Parquet statistics skip the files of later ones."""
-        if through is None or through == self.version:
-            return self.log.read()
-        self.log.check_version(through, self.oldest_version)
-        return self.log.read().where(F.col(VERSION) <= through)
-
-    def written_by(self, version: int) -> DataFrame:
-        """The entries that one version wrote."""
-        return self.entries(version).where(F.col(VERSION) == version)
-
-    def entries_near(
-        self, batch: DataFrame, batch_rows: int, keys: Sequence[str] | None = None
-    ) -> DataFrame:
-        """At least the entries that share their keys, or some leading keys, with a batch."""
-        stored_rows = self.log.row_count()
-        return narrow_to_batch(self.entries(), stored_rows, batch, batch_rows, keys or self.keys)
+        """Each key's entry at a version, with tombstones and hidden columns.
+
+        While few keys have changed since the first load or the last pruning, they are broadcast
+        and the bulk of the table is read without a shuffle.
+        """
+        segments = self._segments(last=version)
+        if len(segments) <= 1:
+            return self._read(segments)
+        bulk, newer = self._read(segments[:1]), self._read(segments[1:])
+        changed_keys = newer.select(*self.keys)
+        if not is_small_beside(changed_keys, rows_in(segments[1:]), segments[0].rows):
+            return change_log.latest_entries(bulk.union(newer), self.keys)
+        unchanged = join_on(bulk, F.broadcast(changed_keys), self.keys, "left_anti")
+        return unchanged.union(change_log.latest_entries(newer, self.keys))
+
+    def entries(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The entries that the versions from first to last wrote; by default the whole log."""
+        return self._read(self._segments(first, last))
 
     def row_changes(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The ``old`` and ``new`` row of each change made by the versions from first to last."""
-        self.log.check_version(first - 1, self.oldest_version)
-        entries, in_range = self.entries(last), F.col(VERSION) >= first
-        if first > 0:
-            written = entries.where(in_range)
-            stored_rows = self.log.row_count()
-            entries = narrow_to_batch(entries, stored_rows, written, written.count(), self.keys)
-        return change_log.row_changes(self._visible(entries), self.keys).where(in_range)
+        changes = change_log.row_changes(self._log_of_changed_keys(first, last), self.keys)
+        return changes.where(F.col(VERSION) >= first)
 
     def net_changes(self, since: int, until: int | None = None) -> DataFrame:
         """The ``old`` and ``new`` row of each key that differs between two versions."""
-        self.log.check_version(since, self.oldest_version)
-        return change_log.net_changes(self._visible(self.entries(until)), self.keys, since)
+        return change_log.net_changes(self._log_of_changed_keys(since + 1, until), self.keys, since)
 
     def change_feed(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The same changes as rows with ``_change_type`` and ``_commit_version``."""
-        return change_log.as_change_feed(self.row_changes(first, last), self.keys)
+        """The changes as rows with ``_change_type`` and their commit's version, time and batch."""
+        commits = self.history().select(
+            F.col("version").alias("_commit_version"),
+            F.col("committed_at").alias("_commit_timestamp"),
+            F.col(DELIVERY).alias("_commit_batch"),
+        )
+        feed = change_log.as_change_feed(self.row_changes(first, last), self.keys)
+        return join_on(feed, commits, ["_commit_version"])
 
     def put(
         self,
@@ -135,22 +147,18 @@ class KeyedTable:
         operation: str = "MERGE",
         *,
         write_id: WriteId | None = None,
-        metrics: Mapping[str, int] | None = None,
         **details,
     ) -> None:
         """Commit rows that carry their own ``_action``, at most one per key, as one version."""
-        if self.log.has_applied(write_id):
-            return
-        versioned = entries.withColumn(VERSION, F.lit(self.version + 1).cast("bigint"))
-        segment, measured = self.log.write(versioned, _action_counts())
-        metrics = {**_action_metrics(measured), **(metrics or {})}
-        self.log.commit(operation, [segment], metrics=metrics, write_id=write_id, **details)
+        if not self.log.has_applied(write_id):
+            versioned = entries.withColumn(VERSION, F.lit(self.version + 1).cast("bigint"))
+            written = self.log.write(versioned, _action_counts())
+            self._commit(operation, written, write_id=write_id, **details)
 
     def create_if_missing(self, rows: DataFrame, committed_at: datetime | None = None) -> None:
         """Commit rows, at most one per key, as version 0 of a table that has no commits."""
         if self.version == NO_VERSION:
-            inserts = rows.withColumn(ACTION, F.lit(INSERT))
-            self.put(inserts, "CREATE TABLE", committed_at=committed_at)
+            self.put(change_log.as_inserts(rows), "CREATE TABLE", committed_at=committed_at)
 
     def upsert(self, rows: DataFrame, operation: str = "MERGE", **details) -> None:
         """Set whole rows, at most one per key, without reading the table."""
@@ -175,7 +183,7 @@ class KeyedTable:
         source_rows = source.count() if source_rows is None else source_rows
         committed_at = max(self.log.head.committed_at, committed_at or utc_now())
         stamps = {VERSION: F.lit(self.version + 1), COMMIT_TIME: moment(committed_at)}
-        stored = self.entries_near(source, source_rows)
+        stored = self._near(self.entries(), source, source_rows)
         self.put(
             merge(stored, source.withColumns(stamps), self.keys, rule, order_by),
             write_id=write_id,
@@ -226,15 +234,13 @@ class KeyedTable:
         oldest = self.log.last_version_by(earlier(now, retention))
         if oldest <= self.oldest_version:
             return
-        old_segments = self.log.segments_with(lambda rows: rows.where(F.col(VERSION) <= oldest))
-        entries = self.log.store.read(old_segments, self.log.schema)
-        folded = change_log.latest_entries(entries.where(F.col(VERSION) <= oldest), self.keys)
-        kept = self.log.write(folded.union(entries.where(F.col(VERSION) > oldest))).segment
+        expired = self._segments(last=oldest)
+        kept = replace(self.log.write(self.state(oldest)).segment, version=oldest)
         self.log.commit(
             "PRUNE",
             [kept],
-            removed=old_segments,
-            metrics={"numPrunedEntries": sum(old.rows for old in old_segments) - kept.rows},
+            removed=expired,
+            metrics={"numPrunedEntries": rows_in(expired) - kept.rows, **self._row_metrics({})},
             properties={_PRUNED_BEFORE: oldest},
             committed_at=now,
         )
@@ -254,30 +260,76 @@ class KeyedTable:
         stamped = with_delivery_facts(
             source, turns, f"{VERSION} bigint, {COMMIT_TIME} timestamp_ntz"
         )
-        stored = self.entries_near(stamped, sum(delivery.rows for delivery in deliveries))
+        stored = self._near(self.entries(), stamped, sum(delivery.rows for delivery in deliveries))
         entries = merge_in_turn(stored, stamped, self.keys, rule, order_by)
         parts = self.log.store.write_parts(entries, VERSION, (), _action_counts())
 
         for delivery, (_, version, committed_at) in zip(deliveries, turns):
-            segment, measured = parts.get(version, (None, {}))
-            self.log.commit(
+            self._commit(
                 "MERGE",
-                [segment] if segment else [],
-                metrics={**_action_metrics(measured), "numSourceRows": delivery.rows},
+                parts.get(version),
+                metrics={"numSourceRows": delivery.rows},
                 write_id=write_id and write_id.then(delivery.number),
                 batch_num=delivery.number,
                 committed_at=committed_at,
             )
             log.info("merged batch %d, %d rows, as version %d", *delivery[:2], version)
 
+    def _commit(
+        self,
+        operation: str,
+        written: Written | None,
+        metrics: Mapping[str, int] | None = None,
+        **details,
+    ) -> None:
+        added = [replace(written.segment, version=self.version + 1)] if written else []
+        counts = self._row_metrics(written.measures if written else {})
+        self.log.commit(operation, added, metrics={**counts, **(metrics or {})}, **details)
+
+    def _row_metrics(self, measured: Mapping[str, int]) -> dict[str, int]:
+        """The rows of each action, and those in the table unless an upsert hid their number."""
+        rows = {action: measured.get(metric, 0) for action, metric in _ACTION_METRICS.items()}
+        metrics = {_ACTION_METRICS[action]: count for action, count in rows.items()}
+        before = self.log.head.operation_metrics.get(_TABLE_ROWS) if self.log.row_count() else 0
+        if before is not None and not rows[UPSERT]:
+            metrics[_TABLE_ROWS] = before + rows[INSERT] - rows[DELETE]
+        return metrics
+
+    def _segments(self, first: int = 0, last: int | None = None) -> list[Segment]:
+        """The segments of a range of versions, oldest first."""
+        last = self.version if last is None else last
+        self.log.check_version(last, self.oldest_version)
+        if first > 0:
+            self.log.check_version(first - 1, self.oldest_version)
+        in_range = [s for s in self.log.head.segments if first <= s.version <= last]
+        return sorted(in_range, key=lambda segment: segment.version)
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        return self.log.store.read(segments, self.log.schema)
+
+    def _log_of_changed_keys(self, first: int, last: int | None) -> DataFrame:
+        """The log up to ``last`` of at least the keys that were written from ``first`` on."""
+        self.log.check_version(first - 1, self.oldest_version)
+        written = self._segments(first, last)
+        entries = self._near(self.entries(last=last), self._read(written), rows_in(written))
+        return self._visible(entries)
+
+    def _near(self, stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+        return narrow_to_batch(stored, self.log.row_count(), batch, batch_rows, self.keys)
+
     def _visible(self, entries: DataFrame) -> DataFrame:
-        hidden = [name for name in entries.columns if name[0] == "_" and name[:2] != "__"]
-        return entries.drop(*(set(hidden) - {ACTION, VERSION, *self.keys}))
+        return entries.select(*_shown(entries.columns, self.keys), ACTION, VERSION)
 
 
-def _action_counts() -> list[Column]:
-    return [F.count_if(F.col(ACTION) == a).alias(metric) for a, metric in _ACTION_METRICS.items()]
+def open_table(spark: SparkSession, path: str) -> VersionedTable | KeyedTable:
+    """The table in a folder, as the kind of table that it is."""
+    table = VersionedTable(spark, path)
+    return KeyedTable(spark, path) if KEYS in table.head.properties else table
+
 
+def _shown(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
+    return [name for name in columns if name in keys or name[0] != "_" or name[:2] == "__"]
 
-def _action_metrics(measured: Mapping[str, int]) -> dict[str, int]:
-    return {metric: measured.get(metric, 0) for metric in _ACTION_METRICS.values()}
+
+def _action_counts() -> list[Column]:
+    return [F.count_if(F.col(ACTION) == a).alias(metric) for a, metric in _ACTION_METRICS.items()]

@@ -20,19 +20,24 @@ from strata.operators.layouts import (
     files_for,
     range_clustered,
 )
-from strata.tables.commits import Segment
-from strata.tables.versioned import BOUNDED_COLUMNS, NAME, VersionedTable, replace_table
+from strata.tables.catalog import NAME
+from strata.tables.commits import Segment, bytes_in, files_in
+from strata.tables.versioned import BOUNDED_COLUMNS, VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
 
 CLUSTERING_COLUMNS = "clustering_columns"
 
+# The number of small writes that a table may gather before its writer merges them.
+AUTO_COMPACT_WRITES = 32
+
 
 @dataclass(frozen=True)
 class TableDetail:
     """The live files of a table, as its newest commit describes them."""
 
     name: str
+    location: str
     version: int
     num_files: int
     size_bytes: int
@@ -58,10 +63,11 @@ class TableDetail:
 def describe(table: VersionedTable) -> TableDetail:
     head = table.head
     return TableDetail(
-        name=head.properties.get(NAME, table.root.path),
+        name=head.properties.get(NAME) or table.root.path,
+        location=table.root.path,
         version=head.version,
-        num_files=sum(segment.files for segment in head.segments),
-        size_bytes=_size_of(head.segments),
+        num_files=files_in(head.segments),
+        size_bytes=bytes_in(head.segments),
         clustering_columns=head.properties.get(CLUSTERING_COLUMNS, []),
     )
 
@@ -79,21 +85,21 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
 
     Segments whose files are at least half that size, or are clustered, are not read at all.
     """
-    small = [
-        segment
-        for segment in table.head.segments
-        if not segment.layout and segment.size_bytes < segment.files * target_bytes / 2
-    ]
-    files = files_for(_size_of(small), target_bytes=target_bytes)
-    if sum(segment.files for segment in small) > files:
-        _rewrite(table, small, lambda rows: rows.coalesce(files))
+    _merge_files(table, _segments_below(table, target_bytes / 2), target_bytes)
+
+
+def auto_compact(table: VersionedTable, writes: int = AUTO_COMPACT_WRITES) -> None:
+    """Merge tiny files once many writes have left some; cheap enough to follow every run."""
+    tiny = _segments_below(table, SMALL_FILE_KB * 1024)
+    if len(tiny) >= writes:
+        _merge_files(table, tiny, TARGET_FILE_BYTES)
 
 
 def z_order(table: VersionedTable, columns: Sequence[str]) -> None:
     """Rewrite the whole table in Z-order, so that a filter on any of the columns skips files."""
     segments = table.head.segments
     curve = ZCurve.fit(table.read(), columns, table.row_count())
-    files = files_for(_size_of(segments), MIN_CLUSTERED_FILES)
+    files = files_for(bytes_in(segments), MIN_CLUSTERED_FILES)
     _rewrite(table, segments, lambda rows: curve.arrange(rows, files), "zorder", columns)
 
 
@@ -101,7 +107,7 @@ def cluster_new_rows(table: VersionedTable) -> None:
     """Cluster the rows appended since the last time, and leave clustered files as they are."""
     columns = describe(table).clustering_columns
     unclustered = [segment for segment in table.head.segments if not segment.layout]
-    files = files_for(_size_of(unclustered), MIN_CLUSTERED_FILES)
+    files = files_for(bytes_in(unclustered), MIN_CLUSTERED_FILES)
     _rewrite(
         table, unclustered, lambda rows: range_clustered(rows, columns, files), "cluster", columns
     )
@@ -132,6 +138,17 @@ def create_z_ordered(rows: DataFrame, path: str, curve: ZCurve, size_bytes: int)
     return replace_table(arranged, path, _layout("zorder", curve.columns), **bounded)
 
 
+def _segments_below(table: VersionedTable, file_bytes: float) -> list[Segment]:
+    """The segments in no particular order whose files average less than a size."""
+    return [s for s in table.head.segments if not s.layout and s.size_bytes < s.files * file_bytes]
+
+
+def _merge_files(table: VersionedTable, segments: Sequence[Segment], target_bytes: int) -> None:
+    files = files_for(bytes_in(segments), target_bytes=target_bytes)
+    if files_in(segments) > files:
+        _rewrite(table, segments, lambda rows: rows.coalesce(files))
+
+
 def _rewrite(
     table: VersionedTable,
     segments: Sequence[Segment],
@@ -157,7 +174,3 @@ def _layout(order: str, columns: Sequence[str]) -> str:
 
 def _bounded_with(table: VersionedTable, columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*table.bounded_columns, *columns]))
-
-
-def _size_of(segments: Sequence[Segment]) -> int:
-    return sum(segment.size_bytes for segment in segments)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import utc_now
 from strata.operators.expectations import FAIL, Expectation, drop_violations, rule_counts
+from strata.operators.winners import greatest_per_key
 from strata.sources.deliveries import DELIVERY
 from strata.sources.literals import literal_rows
 from strata.tables.commits import WriteId
 from strata.tables.versioned import VersionedTable
 
 _COUNTS = f"""{DELIVERY} int, rule_name string, on_violation string, passed bigint, failed bigint,
-    run bigint, checked_at timestamp_ntz"""
+    loaded boolean, run bigint, load_id string, checked_at timestamp_ntz"""
 
 
 class ExpectationFailed(RuntimeError):
@@ -48,16 +49,17 @@ class QualityGate:
             return
         failure = next((c for c in counts if c.on_violation == FAIL and c.failed), None)
         reached = [c for c in counts if not failure or c[DELIVERY] <= failure[DELIVERY]]
-        accepted = [c[DELIVERY] for c in counts if not failure or c[DELIVERY] < failure[DELIVERY]]
-
-        run = (self.counts.version + 1, utc_now())
-        new_counts = literal_rows(self.table.spark, [(*c, *run) for c in reached], _COUNTS)
-        self.counts.append(
-            self.counts.pending_deliveries(new_counts, write_id),
-            write_id=write_id.then(reached[-1][DELIVERY]),
-        )
+        accepted = {c[DELIVERY] for c in counts if not failure or c[DELIVERY] < failure[DELIVERY]}
+
+        run = (self.counts.version + 1, str(write_id), utc_now())
+        records = [(*c, c[DELIVERY] in accepted, *run) for c in reached]
+        self.counts.append(literal_rows(self.table.spark, records, _COUNTS).coalesce(1))
         if accepted:
-            kept = drop_violations(pending.where(F.col(DELIVERY) <= accepted[-1]), self.rules)
-            self.table.append(kept, write_id=write_id.then(accepted[-1]))
+            kept = drop_violations(pending.where(F.col(DELIVERY) <= max(accepted)), self.rules)
+            self.table.append(kept, write_id=write_id.then(max(accepted)))
         if failure:
             raise ExpectationFailed(failure.rule_name, failure[DELIVERY], failure.failed)
+
+    def latest_counts(self) -> DataFrame:
+        """The counts with every row counted once: of a load that was tried again, the last try."""
+        return greatest_per_key(self.counts.read(), ["load_id", DELIVERY, "rule_name"], ["run"])

@@ -73,7 +73,7 @@ class SegmentStore:
         return written
 
     def read(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
-        paths = [(self._root / segment.path).path for segment in segments]
+        paths = [(self._root / segment.path).path for segment in segments if segment.rows]
         return self._spark.read.schema(schema).parquet(*paths)
 
     def statistics(

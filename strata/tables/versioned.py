@@ -29,11 +29,13 @@ from strata.tables.commits import (
     Segment,
     VersionUnavailable,
     WriteId,
+    bytes_in,
+    files_in,
+    rows_in,
 )
 from strata.tables.segments import SegmentStore, Written, segment_of
 
 # Table properties that the library acts on. Any others are kept as they are.
-NAME = "name"
 BOUNDED_COLUMNS = "bounded_columns"
 OLDEST_VERSION = "oldest_version"
 
@@ -91,7 +93,14 @@ class VersionedTable:
         return self.store.read(commit.segments, _schema_of(commit))
 
     def row_count(self, version: int | None = None) -> int:
-        return sum(segment.rows for segment in self.commit_of(version).segments)
+        return rows_in(self.commit_of(version).segments)
+
+    def as_sql(self) -> str:
+        """A Spark SQL query for the rows of the latest version."""
+        if not self.head.segments:
+            return f"SELECT inline(CAST(array() AS array<struct<{self.schema.toDDL()}>>))"
+        folders = ",".join(segment.path for segment in self.head.segments)
+        return f"SELECT * FROM parquet.`{self.root.path}/{{{folders}}}`"
 
     def commit_of(self, version: int | None) -> Commit:
         """The record of a version that can still be read."""
@@ -165,11 +174,16 @@ class VersionedTable:
         *,
         write_id: WriteId | None = None,
         **properties: object,
-    ) -> None:
-        """Add rows, and set any properties, as one version, unless this write is in already."""
-        if not self.has_applied(write_id):
-            added = [self.write(rows).segment]
-            self.commit(operation, added, write_id=write_id, properties=properties)
+    ) -> DataFrame:
+        """Add rows, and set any properties, as one version, unless this write is in already.
+
+        Returns the rows, from their new files if there are any, so they need not be computed again.
+        """
+        if self.has_applied(write_id):
+            return rows
+        segment = self.write(rows).segment
+        self.commit(operation, [segment], write_id=write_id, properties=properties)
+        return self.store.read([segment], self.schema)
 
     def append_deliveries(
         self,
@@ -274,8 +288,9 @@ class VersionedTable:
         self.head = commit
 
     def _publish(self) -> None:
-        if name := self.head.properties.get(NAME):
-            catalog.publish(name, self.root, self.head, self.schema)
+        if self.head.properties.get(catalog.NAME):
+            properties = {**self.head.properties, "version": self.version}
+            catalog.publish_view(self.root, self.as_sql(), properties)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         expected = {field.name: field.dataType.simpleString() for field in self.schema}
@@ -303,9 +318,9 @@ def _schema_of(commit: Commit) -> StructType:
 
 def _file_metrics(added: Sequence[Segment], removed: Sequence[Segment]) -> dict[str, int]:
     return {
-        "numOutputRows": sum(segment.rows for segment in added),
-        "numOutputBytes": sum(segment.size_bytes for segment in added),
-        "numAddedFiles": sum(segment.files for segment in added),
-        "numRemovedFiles": sum(segment.files for segment in removed),
-        "numRemovedBytes": sum(segment.size_bytes for segment in removed),
+        "numOutputRows": rows_in(added),
+        "numOutputBytes": bytes_in(added),
+        "numAddedFiles": files_in(added),
+        "numRemovedFiles": files_in(removed),
+        "numRemovedBytes": bytes_in(removed),
     }

@@ -41,16 +41,6 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a block reads them several times."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
