@@ -1,11 +1,13 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from strata.session import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS, build_session, overridden
+from strata.sources.literals import literal_rows
+from strata.tables.commits import CommitHistory
 from tests import odd_feeds
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import Landing
 
 # Makes a few hundred rows take the paths meant for huge tables: sliced keys and no broadcasts.
 AS_IF_HUGE = {
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
         "strata-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -32,6 +35,50 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def frame(spark):
+    """Builds a DataFrame from its schema and rows."""
+    return lambda schema, *rows: literal_rows(spark, rows, schema)
+
+
+@pytest.fixture
+def target(tmp_path):
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return Landing(tmp_path / "landing")
+
+
+@pytest.fixture(params=["before_commit", "after_commit"])
+def crash_at(request, monkeypatch):
+    """Makes the job in a block die just before, or just after, its next commit to a table."""
+    add = CommitHistory.add
+
+    @contextmanager
+    def crashing(table):
+        def add_and_die(history, commit):
+            is_doomed = history.folder.path.endswith(f"/{table}/history")
+            if not is_doomed or request.param == "after_commit":
+                add(history, commit)
+            if is_doomed:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(CommitHistory, "add", add_and_die)
+            yield
+
+    return crashing
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Stops Spark from merging the tiny partitions of a test, so that skew shows."""
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with overridden(spark, AS_IF_HUGE):

@@ -1,11 +1,15 @@
 """Building small DataFrames and comparing results."""
 
+import io
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from strata.sources.feeds import ALL_FEEDS
 
@@ -15,6 +19,40 @@ def bag(rows):
     return Counter(tuple(row) for row in (rows if isinstance(rows, list) else rows.collect()))
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition(rows):
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    return max(size for _, size, _ in sizes.collect())
+
+
+class Landing:
+    """A landing folder that a test delivers files to."""
+
+    def __init__(self, folder):
+        folder.mkdir()
+        self.folder = folder
+        self.path = str(folder)
+
+    def rows(self, delivery, rows):
+        """Land a DataFrame as one Parquet file, and return its path."""
+        file = self._new_file(delivery, "parquet")
+        pq.write_table(rows.toArrow(), file)
+        return file
+
+    def lines(self, delivery, *lines):
+        self._new_file(delivery, "json").write_text("".join(f"{line}\n" for line in lines))
+
+    def _new_file(self, delivery, suffix):
+        folder = self.folder / f"batch_num={delivery}"
+        folder.mkdir(exist_ok=True)
+        return folder / f"part-{len(os.listdir(folder))}.{suffix}"
+
+
 def feeds_in_duckdb(data_dir, **results):
     """A connection that sees each feed, and each given DataFrame, under its name."""
     connection = duckdb.connect()

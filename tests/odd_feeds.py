@@ -18,7 +18,8 @@ REGIONS = (None, "", "APAC", "APAC", "APAC", "apac", " EMEA", "EMEA", "AMER", "L
 STATUSES = (None, "CANCELLED", "completed", *["COMPLETED"] * 9)
 NAMES = (None, "Ann", "Ann", "Ann", "ann", "￮", "😀", 'say "hi"\n')
 CITIES = (None, "Oslo", "Oslo", "Oslo ", "Rée", "Rée")
-COUNTS = (None, "", "n/a", "-4", "1.5", "12\n", "١٢", "1" * 16, "0", "3", "5000", *["100", "130"] * 9)
+NOT_COUNTS = (None, "", "n/a", "-4", "1.5", "12\n", "١٢", "1" * 16)
+COUNTS = (*NOT_COUNTS, "0", "3", "5000", *["100", "130"] * 9)
 
 # Deliberately broken lines.
 NOT_OBJECTS = (None, "", "  ", "null", "[]", "7", '"text"', '[{"order_id":1}]', "{} {}", "{}x", "{")
@@ -44,7 +45,9 @@ class OddFeeds:
         delivery = (INT, pick(*DELIVERIES))
         days = self.times(datetime(2024, 3, 10, 2, 30), timedelta(days=7), 22)
         sent = self.times(datetime(2024, 8, 1, 12), timedelta(hours=12), 12, timedelta(days=4))
-        paid = self.times(datetime(2024, 11, 3, 1, 57), timedelta(seconds=7.5), 30, timedelta(0, 40))
+        paid = self.times(
+            datetime(2024, 11, 3, 1, 57), timedelta(seconds=7.5), 30, timedelta(seconds=40)
+        )
         written = self.times(datetime(2024, 8, 22), timedelta(days=1), 6)
         return {
             "order_feed": self.table(
@@ -141,7 +144,9 @@ class OddFeeds:
     def table(self, repeats=True, **columns):
         """Each column is its type and a function from the row's number to a value."""
         numbers = range(self.rows)
-        arrays = {name: pa.array(map(make, numbers), kind) for name, (kind, make) in columns.items()}
+        arrays = {
+            name: pa.array(map(make, numbers), kind) for name, (kind, make) in columns.items()
+        }
         return pa.table(arrays).take(pa.array([*numbers, *(numbers[::9] if repeats else ())], INT))
 
     def landed(self, make_object):

@@ -2,8 +2,8 @@
 
 import numpy as np
 
-from strata.plans import lateness, profiling, revenue, sales_layout, storage_health
-from strata.plans.shared_sql import SILVER_ORDERS
+from strata.plans import lateness, medallion, profiling, revenue, sales_layout, storage_health
+from strata.plans.shared_sql import COMPLETED_ORDERS, REGION_IS_KNOWN, SILVER_ORDERS, gold
 from tests.helpers import assert_same_result, feeds_in_duckdb, scalar
 
 SALES_COLUMNS = "sale_id, customer_id, product_id, region, amount, sale_date, batch_num"
@@ -34,6 +34,22 @@ def assert_file_count(connection, fewest, most, rows="result"):
     assert not found or fewest <= len(found) <= most
 
 
+def test_layer_report_counts_what_each_layer_holds(spark, data_dir):
+    result = medallion.medallion_layer_report(spark, data_dir)
+    connection = feeds_in_duckdb(data_dir, result=result)
+    assert_same_result(
+        connection,
+        "SELECT * EXCLUDE (num_files, size_bytes) FROM result",
+        f"""SELECT 'bronze' AS layer, count(*) AS row_count, 0 AS dropped_rows, 0 AS flagged_rows
+        FROM order_feed HAVING count(*) > 0
+        UNION ALL SELECT 'silver', count(*) FILTER (amount > 0),
+            count(*) FILTER (amount > 0 IS NOT TRUE), count(*) FILTER (NOT {REGION_IS_KNOWN})
+        FROM {COMPLETED_ORDERS} HAVING count(*) > 0
+        UNION ALL SELECT 'gold', count(*), 0, 0 FROM ({gold(SILVER_ORDERS)}) HAVING count(*) > 0""",
+    )
+    assert_none(connection, "FROM result WHERE num_files < 1 OR size_bytes < num_files")
+
+
 def test_upkeep_changes_files_but_never_rows(spark, data_dir):
     result = sales_layout.table_maintenance_run(spark, data_dir)
     assert_same_result(
@@ -98,7 +114,8 @@ def test_clustering_orders_rows_across_even_files(spark, data_dir):
     assert_never_falls(connection, "file_num", ["region", "customer_id"])
     assert_none(
         connection,
-        "SELECT file_num FROM result GROUP BY 1 HAVING count(*) * 4 > (SELECT count(*) FROM result)",
+        """SELECT file_num FROM result GROUP BY 1
+        HAVING count(*) * 4 > (SELECT count(*) FROM result)""",
     )
     named = spark.table("sales.sales_clustered")
     assert named.count() == scalar(connection, "SELECT count(*) FROM sales_raw")
@@ -221,7 +238,8 @@ def test_lateness_quantiles_are_delays_near_their_rank(spark, data_dir):
 
 
 def test_rollup_has_exact_sums_and_close_customer_counts(spark, data_dir):
-    connection = feeds_in_duckdb(data_dir, result=revenue.distinct_customers_rollup(spark, data_dir))
+    result = revenue.distinct_customers_rollup(spark, data_dir)
+    connection = feeds_in_duckdb(data_dir, result=result)
     exact = f"""(SELECT ['month_region', 'month', '', 'total'][grouping(order_month, region) + 1]
             AS grain, order_month, region, count(*) AS orders, sum(amount) AS revenue,
             count(DISTINCT customer_id) AS customers
@@ -232,7 +250,8 @@ def test_rollup_has_exact_sums_and_close_customer_counts(spark, data_dir):
     assert_none(
         connection,
         f"""FROM result AS r JOIN {exact} AS e
-        ON (r.grain, r.order_month, r.region) IS NOT DISTINCT FROM (e.grain, e.order_month, e.region)
+        ON (r.grain, r.order_month, r.region)
+            IS NOT DISTINCT FROM (e.grain, e.order_month, e.region)
         WHERE abs(r.customers - e.customers) > greatest(2, 0.05 * e.customers)""",
     )
 
