@@ -16,7 +16,11 @@ WRITING_OPERATIONS = ("WRITE", "STREAMING UPDATE", "MERGE")
 
 
 def delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who deleted how many rows from which table, and when."""
+    """Who deleted how many rows from which table, and when.
+
+    There is one row per table and user. Commits whose metrics give no usable row count are counted
+    in ``unknown_counts``, so a low ``deleted_rows`` is not mistaken for the whole truth.
+    """
     deleted = F.col("deleted")
     return (
         COMMIT_LOG.read(spark, data_dir)
@@ -35,7 +39,11 @@ def delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_operation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's commits by operation: their volume, the last one, and the commits since it."""
+    """Each table's commits by operation: their volume, the last one, and the commits since it.
+
+    A high ``commits_since`` for OPTIMIZE or VACUUM means that upkeep is overdue. A volume is null
+    if no commit reported it.
+    """
     commits = COMMIT_LOG.read(spark, data_dir).withColumns(
         {
             "output_rows": count_metric("numOutputRows"),
@@ -62,7 +70,11 @@ def history_operation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_commits(
     spark: SparkSession, data_dir: str, factor: int = 10, lookback: int = 10, min_writes: int = 5
 ) -> DataFrame:
-    """Writes a ``factor`` off the median of the writes before them, and the version to restore."""
+    """Writes a ``factor`` off the median of the writes before them, and the version to restore.
+
+    Doubled and nearly empty loads are the usual signs of a bad run. A write is compared with up to
+    ``lookback`` earlier ones of its table, and only once there are ``min_writes`` of them.
+    """
     commits = COMMIT_LOG.read(spark, data_dir)
     scan = KeyedScan.fit(commits, ["table_id"], ["version"])
     written = F.when(F.col("operation").isin(*WRITING_OPERATIONS), count_metric("numOutputRows"))
@@ -81,7 +93,11 @@ def suspect_commits(
 
 
 def event_log_flow_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run did to each table: its time span, volume, rule violations and final status."""
+    """What each run did to each table: its time span, volume, rule violations and final status.
+
+    An event that was logged twice counts once. A flow that never ended keeps the status of its last
+    event.
+    """
     failures = F.array_compact("expectations.failed")
     violations = F.aggregate(failures, F.lit(0).cast("bigint"), lambda total, n: total + n)
     volumes = ("rows_written", "bytes_written", "violations")
@@ -101,7 +117,11 @@ def event_log_flow_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's weekly failure rate per table, beside that of its week before."""
+    """Each rule's weekly failure rate per table, beside that of its week before.
+
+    It feeds a quality dashboard. Weeks start on Monday, weeks without events are passed over, and
+    an event that was logged twice counts once.
+    """
     week = period_start("logged_at", "week").alias("week_start")
     over_weeks = Window.partitionBy("table_id", "rule_name").orderBy("week_start")
     return (
@@ -119,7 +139,11 @@ def event_log_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every table fed, at any depth, by each table: what has to run again after a bad write."""
+    """Every table fed, at any depth, by each table: what has to run again after a bad write.
+
+    The links are the inputs that runs declared, and ``hops`` is the shortest chain of them. Cycles
+    are allowed, but no table is listed as downstream of itself.
+    """
     links = _lineage_links(spark, data_dir).toDF("table_id", "downstream_table_id")
     return shortest_paths(links, *links.columns)
 

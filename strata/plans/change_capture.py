@@ -22,7 +22,12 @@ from strata.workspace import new_path
 
 
 def cdc_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change events, with a restart, into both tables; return them by ``target``."""
+    """Stream the change events, with a restart, into both tables; return them by ``target``.
+
+    ``scd1`` rows are the customers as they are now, and ``scd2`` rows every version they have had,
+    valid from ``__START_AT`` until before ``__END_AT``. Sequence numbers decide, so late and
+    repeated events give the same tables and never bring a deleted customer back.
+    """
     target = new_path(spark, "customers")
     with Replay(CDC_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
@@ -31,18 +36,30 @@ def cdc_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_json_scd1_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current customers, kept up to date from landed JSON change files."""
+    """The current customers, kept up to date from landed JSON change files.
+
+    ``ts_ms`` orders the changes. Lines without a key, a time or a known operation go to a table of
+    rejects and change nothing.
+    """
     return _capture_change_files(spark, data_dir, scd_type=1).current.read()
 
 
 def cdc_json_scd2_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers' history, kept from landed JSON change files and repaired for late ones."""
+    """The customers' history, kept from landed JSON change files and repaired for late ones.
+
+    A version starts whenever the name or city changes, and its bounds are ``ts_ms`` values.
+    Unusable lines go to a table of rejects.
+    """
     return _capture_change_files(spark, data_dir, scd_type=2).history.read().drop("ts_ms")
 
 
 def cdc_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed line as a typed change event, with the ``problem`` that makes it unusable."""
-    return customers.parse_changes(CDC_LANDING.read(spark, data_dir)).select(
+    """Each landed line as a typed change event, with the ``problem`` that makes it unusable.
+
+    The problem is the first of ``not_object``, ``no_key``, ``no_sequence`` and ``bad_op`` that
+    applies, or null. The readable fields are kept either way, to help find the cause.
+    """
+    return customers.parse_changes(CDC_LANDING.read_for_parsing(spark, data_dir)).select(
         "line_id",
         "customer_id",
         "name",
@@ -55,20 +72,32 @@ def cdc_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd1_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the table of current customers from the whole change log."""
+    """Replace the table of current customers from the whole change log.
+
+    Use it for a first load or to check the streamed table. Each customer gets all values of its
+    highest sequence number, nulls too, and is absent if that event is a delete.
+    """
     current = scd.current_rows(CDC_EVENTS.read(spark, data_dir), CUSTOMER_CHANGES)
     return replace_table(current, new_path(spark, "current-customers")).read()
 
 
 def scd2_tracked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the history from the whole change log; only a new name or city makes a version."""
+    """Replace the history from the whole change log; only a new name or city makes a version.
+
+    Sources repeat unchanged rows, which would otherwise bloat the history. A version keeps the
+    event time of the change that opened it, and a delete closes it without leaving a row.
+    """
     versions = scd.history(CDC_EVENTS.read(spark, data_dir), NAME_AND_CITY_CHANGES)
     stored = replace_table(versions, new_path(spark, "customer-history"))
     return stored.read().withColumn("is_current", scd.is_current())
 
 
 def scd2_late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the newest delivery to a stored history of the others; list the versions it touches."""
+    """Apply the newest delivery to a stored history of the others; list the versions it touches.
+
+    Only that delivery's customers are rebuilt. A late event can split or absorb an old version, so
+    versions are ``added``, ``modified`` or ``removed``; a removed one shows its last values.
+    """
     events = CDC_EVENTS.read(spark, data_dir)
     is_newest = F.col(DELIVERY) == last_delivery(events)
     earlier = events.where(~is_newest)
@@ -82,7 +111,11 @@ def scd2_late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_as_of_sequence(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
-    """The versions in force at the highest sequence number seen up to a delivery."""
+    """The versions in force at the highest sequence number seen up to a delivery.
+
+    This is the source database at that point, including events that reached us later.
+    ``is_current`` tells which of those versions still hold.
+    """
     events = CDC_EVENTS.read(spark, data_dir)
     sequence = events.where(F.col(DELIVERY) <= delivery).agg(F.max("sequence_num")).scalar()
     return (

@@ -23,7 +23,11 @@ REPORTING_DATES = (date(2024, 3, 31), date(2024, 6, 30))
 def customer_city_on_date(
     spark: SparkSession, data_dir: str, dates: Sequence[date] = REPORTING_DATES
 ) -> DataFrame:
-    """The name and city of every customer at the end of each date, from one aggregate."""
+    """The name and city of every customer at the end of each date, from one aggregate.
+
+    Event times decide which changes had happened by a date, and sequence numbers which of them was
+    the last. Customers who were deleted or not yet known on a date have no row for it.
+    """
 
     def in_force(day: date) -> Column:
         change = F.struct(SEQUENCE, DELETED, "name", "city")
@@ -42,7 +46,11 @@ def customer_city_on_date(
 
 
 def city_changes_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves from one known city to another per quarter. Coming back after a delete is no move."""
+    """Moves from one known city to another per quarter. Coming back after a delete is no move.
+
+    Changes are compared in sequence order, and a move counts in the quarter of its event time,
+    which may be null. Any difference in spelling counts as another city.
+    """
     changes = _changes(spark, data_dir)
     scan = CUSTOMER_CHANGES.scan(changes)
     home = F.when(~F.col(DELETED), F.col("city"))
@@ -84,7 +92,12 @@ def cdc_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, how many events came in order, out of order, or as repeats."""
+    """Per delivery, how many events came in order, out of order, or as repeats.
+
+    It measures how much the feed relies on sequence numbers. A change counts in the delivery that
+    first brought it, and is out of order if an earlier delivery had a higher number for its
+    customer.
+    """
     events = CDC_EVENTS.read(spark, data_dir).select(
         "customer_id", F.bitwise_not("sequence_num").alias("newest_first"), DELIVERY
     )
@@ -107,7 +120,11 @@ def cdc_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_operation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operation by the state it found its customer in, and whether that is to be expected."""
+    """Each operation by the state it found its customer in, and whether that is to be expected.
+
+    Change capture accepts any order of operations, which hides gaps in the feed. Many inserts of
+    live customers, or updates of absent ones, mean that events were lost.
+    """
     changes = _changes(spark, data_dir, F.col("operation"))
     scan = CUSTOMER_CHANGES.scan(changes)
     steps = scan.group_ties(changes).agg(

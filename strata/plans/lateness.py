@@ -24,7 +24,11 @@ PERCENTILES = (50, 95, 99)
 
 
 def window_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that lost late payments, with the total as streamed and as it should be."""
+    """The windows that lost late payments, with the total as streamed and as it should be.
+
+    These are the rows to restate in the streamed table. ``streamed_amount`` is null if the stream
+    counted no amount for that window and user.
+    """
     events = SPEND_EVENTS.read(spark, data_dir)
     late = holds(is_late())
     return (
@@ -40,7 +44,11 @@ def window_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery: rows read and dropped, the watermark it leaves, its lag, and open windows."""
+    """Per delivery: rows read and dropped, the watermark it leaves, its lag, and open windows.
+
+    It helps to diagnose a stream that falls behind: ``lag_seconds`` is how far the watermark trails
+    the last arrival, and ``open_groups`` is the size of the state that the stream must keep.
+    """
     events = SPEND_EVENTS.read(spark, data_dir)
     deliveries = list_deliveries(events, SPEND_WINDOWS.time)
     after = zip(deliveries, SPEND_WINDOWS.watermarks(deliveries)[1:])
@@ -82,7 +90,11 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_tradeoff(
     spark: SparkSession, data_dir: str, delays: Sequence[int] = CANDIDATE_DELAY_SECONDS
 ) -> DataFrame:
-    """The rows, money and windows that each candidate delay would lose, all from one pass."""
+    """The rows, money and windows that each candidate delay would lose, all from one pass.
+
+    A longer delay loses less, but makes results later and state larger. ``dropped_share`` is
+    relative to all payments that have an event time.
+    """
     events = SPEND_EVENTS.read(spark, data_dir).where(F.col(SPEND_WINDOWS.time).isNotNull())
     deliveries = list_deliveries(events, SPEND_WINDOWS.time)
     all_rows = sum(delivery.rows for delivery in deliveries)
@@ -113,7 +125,11 @@ def watermark_delay_tradeoff(
 
 
 def event_vs_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window's totals by event time beside those by arrival time, which lateness distorts."""
+    """Each window's totals by event time beside those by arrival time, which lateness distorts.
+
+    The closer ``same_window_rows`` is to both counts, the less event time matters. Payments without
+    an event time are left out on both sides.
+    """
     by_event, rows, amount = F.col("side") == 0, F.col("rows"), F.col("amount")
     on_time = F.col("happened") == F.col("arrived")
     return (
@@ -135,7 +151,11 @@ def event_vs_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, the worst delay and estimates of the usual ones, to choose a watermark by."""
+    """Per delivery, the worst delay and estimates of the usual ones, to choose a watermark by.
+
+    The percentiles come from a sketch, and each is a delay that really occurred. A payment that
+    arrived before its event time has a negative delay.
+    """
     delays = SPEND_EVENTS.read(spark, data_dir).withColumn(
         "delay", seconds_between(F.col("event_time"), F.col("arrived_at"))
     )

@@ -28,17 +28,32 @@ log = logging.getLogger(__name__)
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order feed through all three layers, and return gold."""
+    """Stream the order feed through all three layers, and return gold.
+
+    This is the job behind the revenue dashboards. Bronze keeps every row, silver the completed
+    orders with a positive amount, and gold has one row per customer and region. An order that is
+    sent twice counts twice; see :func:`silver_orders_dedup` for the alternative.
+    """
     return _streamed_layers(spark, data_dir).gold.read().drop("gold_computed_at")
 
 
 def medallion_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After the same runs, what each layer holds and how many rows its rules dropped or flagged."""
+    """Run the order job; report what each layer holds and what its rules dropped or flagged.
+
+    It is the first thing to look at after a run, and is read from the stored tables and rule
+    counts. A row that breaks two rules counts as both dropped and flagged. A layer that has seen no
+    rows is left out.
+    """
     return _streamed_layers(spark, data_dir).report()
 
 
 def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from JSON files: gold over the deliveries before one that breaks the key rule."""
+    """Stream JSON files through all layers, up to a delivery that breaks the key rule.
+
+    Lines that are not JSON objects stay in bronze. A completed order without a usable ``order_id``
+    stops the job at its delivery, which is logged here instead of raised, so that the result shows
+    what readers of gold see after such a stop.
+    """
     target = new_path(spark, "order-files")
     with Replay.of_lines(ORDER_LANDING.read(spark, data_dir)) as feed:
         try:
@@ -50,7 +65,11 @@ def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed lines into bronze: each line as it was, beside its typed fields."""
+    """Stream landed lines into bronze: each line as it was, beside its typed fields.
+
+    Nothing is dropped, so a parsing mistake can always be made good from bronze. A line that is not
+    one JSON object is marked ``corrupt``; a field of the wrong type is null and spoils no other.
+    """
     layers = OrderLayers(spark, new_path(spark, "bronze-lines"))
     with Replay(ORDER_LANDING.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
@@ -60,7 +79,11 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field and JSON type in the landed orders, since when, and whether it is declared."""
+    """Each field and JSON type in the landed orders, since when, and whether it is declared.
+
+    Parsing turns unknown and mistyped fields into nothing, so this is how a change at the source
+    gets noticed. Only top-level fields count, and a JSON null fits every declared type.
+    """
     declared_types = {name: kind for name, (_, kind) in orders.ORDER_FIELDS.items()}
     declared = look_up(declared_types, F.col("field_name"))
     verdict = (
@@ -69,7 +92,7 @@ def landed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        field_types(ORDER_LANDING.read(spark, data_dir))
+        field_types(ORDER_LANDING.read_for_parsing(spark, data_dir))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("line_count"), F.min(DELIVERY).alias("first_batch"))
         .withColumn("verdict", verdict)
@@ -77,7 +100,11 @@ def landed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream orders through the quality gate; return silver with unknown regions flagged."""
+    """Stream orders through the quality gate; return silver with unknown regions flagged.
+
+    Each run reads only new bronze rows. Orders that are not completed or have no positive amount
+    stay behind, and the gate stores what every rule counted.
+    """
     layers = OrderLayers(spark, new_path(spark, "silver"))
     with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
@@ -99,7 +126,11 @@ def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_sink_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split one stream of orders into three tables by their fate; return all, by ``sink``."""
+    """Split one stream of orders into three tables by their fate; return all, by ``sink``.
+
+    Every order ends up in exactly one of ``not_completed``, ``rejected`` and ``silver``, even if
+    the job dies between two of the writes.
+    """
     target = new_path(spark, "order-sinks")
     sinks = {
         fate: VersionedTable(spark, f"{target}/{fate}", ORDER_FEED.schema) for fate in orders.FATES
@@ -112,7 +143,12 @@ def multi_sink_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each delivery's bronze rows: filtered out, dropped, or in silver and gold."""
+    """Account for each delivery's bronze rows: filtered out, dropped, or in silver and gold.
+
+    Filtered, dropped and silver rows add up to the bronze rows, so a missing order shows where it
+    went. Flagged rows are part of silver; ``gold_groups`` is the number of gold rows that the
+    delivery adds to.
+    """
     fate = orders.fate()
     in_silver = fate == orders.SILVER
     figures = {

@@ -21,7 +21,12 @@ from strata.workspace import new_path
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the updates, with a restart, into the stored values; one commit per delivery."""
+    """Stream the updates, with a restart, into the stored values; one commit per delivery.
+
+    Within a delivery the value sent last counts, and a later delivery always overrides an earlier
+    one. ``ingested_at`` is the time of the commit that added an id, ``updated_at`` that of the last
+    to write it. Nothing is deleted.
+    """
     target = new_path(spark, "keyed-values")
     keyed_values.values_table(spark, target, KEYED_TARGET.read(spark, data_dir))
     with Replay(KEYED_UPDATES.read(spark, data_dir)) as feed:
@@ -31,7 +36,11 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all updates as one commit; return the table with what happened to each row."""
+    """Merge all updates as one commit; return the table with what happened to each row.
+
+    Deliveries play no role here: for each id the value sent last counts. ``merge_action`` is
+    ``insert``, ``update`` or ``keep``.
+    """
     target = new_path(spark, "keyed-values")
     table = keyed_values.values_table(spark, target, KEYED_TARGET.read(spark, data_dir))
     updates = KEYED_UPDATES.read(spark, data_dir).drop(DELIVERY)
@@ -45,6 +54,8 @@ def merge_with_deletes(spark: SparkSession, data_dir: str, stored_through: int =
     """Merge a backlog of change events into a table of the earlier ones, as one commit.
 
     A customer's backlog is ``stale``, and left out, unless it is newer than what is stored.
+    Otherwise ``merge_action`` is ``insert``, ``update`` or ``delete``, ``ignore`` for a delete of
+    an absent customer, or ``keep`` for a customer without a backlog.
     """
     events = CDC_EVENTS.read(spark, data_dir)
     backlog = events.where(F.col(DELIVERY) > stored_through)
@@ -72,7 +83,11 @@ def merge_with_deletes(spark: SparkSession, data_dir: str, stored_through: int =
 
 
 def upsert_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merges in the upserted table's history, with the rows each read, added and updated."""
+    """The merges in the upserted table's history, with the rows each read, added and updated.
+
+    There is one commit per delivery, so a gap or a repeat in the load would show here. The counts
+    were taken during the writes; no rows are read for this report.
+    """
     table = keyed_values.backfill(
         KEYED_TARGET.read(spark, data_dir),
         KEYED_UPDATES.read(spark, data_dir),
@@ -92,7 +107,12 @@ def upsert_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_erased_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sales after one audited commit has deleted those of deleted customers."""
+    """The stored sales after one audited commit has deleted those of deleted customers.
+
+    A customer counts as deleted only if that is its latest change. Sales without a known customer
+    stay. The history records who deleted how many rows; older versions still hold them until a
+    clean-up.
+    """
     sales = replace_table(SALES_RAW.read(spark, data_dir), new_path(spark, "sales"))
     delete_keys(sales, scd.deleted_keys(CDC_EVENTS.read(spark, data_dir), CUSTOMER_CHANGES))
     return sales.read()

@@ -12,7 +12,11 @@ from strata.workspace import new_path
 
 
 def stream_append_restart(spark: SparkSession, data_dir: str, stop_after: int = 5) -> DataFrame:
-    """The stored payments after three runs: up to a delivery, the rest, and with nothing new."""
+    """The stored payments after three runs: up to a delivery, the rest, and with nothing new.
+
+    All runs share a checkpoint, so the table holds each row exactly as often as the feed does, and
+    its history names each delivery once.
+    """
     target = new_path(spark, "payments")
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         payments.archive_events(spark, feed.land(through=stop_after), target)
@@ -22,7 +26,11 @@ def stream_append_restart(spark: SparkSession, data_dir: str, stop_after: int =
 
 
 def dedup_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each payment, with retries recognised across a restart."""
+    """The first delivery of each payment, with retries recognised across a restart.
+
+    A retry is any later row with the same ``event_id``, whatever else it says and however late it
+    comes. No watermark is involved, so no payment is dropped for being late.
+    """
     target = new_path(spark, "distinct-payments")
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
@@ -31,7 +39,11 @@ def dedup_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed windows after one run per delivery, since the watermark moves between runs."""
+    """The closed windows after one run per delivery, since the watermark moves between runs.
+
+    A window closes, and is written for good, once a payment a minute past its end has been seen.
+    Payments for it in later deliveries are dropped; :func:`late_rows_stream` keeps those.
+    """
     target = new_path(spark, "closed-windows")
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.one_by_one():
@@ -40,7 +52,11 @@ def watermarked_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_sums_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live totals of all windows, open ones too, after one run per delivery."""
+    """The live totals of all windows, open ones too, after one run per delivery.
+
+    A dashboard need not wait for a window to close, but a total may still grow. Payments for closed
+    windows are dropped.
+    """
     target = new_path(spark, "live-windows")
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.one_by_one():
@@ -49,7 +65,11 @@ def window_sums_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that came after their window had closed, caught across a restart."""
+    """The payments that came after their window had closed, caught across a restart.
+
+    These are exactly the rows that the windowed sums leave out, each with the end of its window and
+    the watermark that it missed.
+    """
     target = new_path(spark, "late-payments")
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.in_two_halves():
@@ -58,7 +78,11 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true totals of every window from the complete history, late payments included."""
+    """The true totals of every window from the complete history, late payments included.
+
+    Use it to replace streamed sums once all data is in. Payments without an event time belong to no
+    window.
+    """
     return window_totals(
         SPEND_EVENTS.read(spark, data_dir),
         payments.SPEND_WINDOWS,

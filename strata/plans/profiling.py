@@ -23,7 +23,11 @@ FEED_KEYS = {
 
 
 def layout_column_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sales column, whether it has few enough values to partition by, or suits Z-order."""
+    """For each sales column, whether it has few enough values to partition by, or suits Z-order.
+
+    A folder per value makes small files once there are many values. Their number is estimated,
+    typically within 1%, in one pass over all columns.
+    """
     sale_day = F.col("sale_date").cast("date").alias("sale_day")
     candidates = SALES_RAW.read(spark, data_dir).select(
         "sale_id", "customer_id", "product_id", "region", DELIVERY, sale_day
@@ -34,7 +38,11 @@ def layout_column_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_range_boundaries(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
-    """The values that cut the sales into about equal ranges of customers, and of products."""
+    """The values that cut the sales into about equal ranges of customers, and of products.
+
+    They come from a sketch and show how a clustering would split the table. A value that repeats is
+    common enough to fill a range by itself.
+    """
     values = SALES_RAW.read(spark, data_dir).unpivot(
         [], ["customer_id", "product_id"], "column_name", "value"
     )
@@ -47,7 +55,11 @@ def cluster_range_boundaries(spark: SparkSession, data_dir: str, ranges: int = 1
 
 
 def hot_keys(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
-    """The keys that hold a large share of their feed; by default, surely all with 1% of it."""
+    """The keys that hold a large share of their feed; by default, surely all with 1% of it.
+
+    Such keys make single tasks slow in joins and windows. Counts come from a sketch, and null is a
+    key like any other.
+    """
     keys = {
         feed.name: feed.read(spark, data_dir).select(F.col(key).alias("key_value"))
         for feed, key in FEED_KEYS.items()

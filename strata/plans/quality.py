@@ -21,18 +21,29 @@ log = logging.getLogger(__name__)
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many completed orders pass and fail each rule. Counting stops nothing."""
+    """How many completed orders pass and fail each rule. Counting stops nothing.
+
+    There is one row per rule even without orders. Every rule sees every completed order, so the
+    counts do not depend on the order of the rules.
+    """
     return rule_counts(_completed_orders(spark, data_dir), orders.SILVER_RULES)
 
 
 def expectation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the completed orders that break a rule, with the reasons, for someone to review."""
+    """Store the completed orders that break a rule, with the reasons, for someone to review.
+
+    ``dropped`` tells the orders that are missing from revenue from those that are only flagged.
+    """
     offenders = violations(_completed_orders(spark, data_dir), orders.SILVER_RULES)
     return replace_table(offenders, new_path(spark, "quarantine")).read()
 
 
 def expectation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's failure rate per delivery, beside the rate before and the failures so far."""
+    """Each rule's failure rate per delivery, beside the rate before and the failures so far.
+
+    A jump points to one bad delivery, a steady rise to drift at the source. Deliveries without
+    completed orders are left out.
+    """
     counts = rule_counts(_completed_orders(spark, data_dir), orders.SILVER_RULES, by=[DELIVERY])
     over_time = Window.partitionBy("rule_name").orderBy(DELIVERY)
     checked = F.col("passed") + F.col("failed")
@@ -49,9 +60,14 @@ def expectation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed orders until a delivery breaks the key rule; report on each file."""
+    """Load landed orders until a delivery breaks the key rule; report on each file.
+
+    A delivery is loaded whole or not at all. A file's ``outcome`` is that of its delivery:
+    ``loaded``, ``failed`` or ``not_run``. Violations are counted in the later files too, so that
+    all can be repaired before the next run.
+    """
     target = new_path(spark, "gated-orders")
-    parsed = orders.parse_orders(ORDER_LANDING.read(spark, data_dir)).drop(LINE)
+    parsed = orders.parse_orders(ORDER_LANDING.read_for_parsing(spark, data_dir)).drop(LINE)
     lines = materialize(parsed, "parsed-orders")
     table = VersionedTable(spark, f"{target}/orders", lines.schema)
     gate = QualityGate(table, [orders.KEY_RULE], f"{target}/rule_counts")
@@ -76,7 +92,11 @@ def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_region_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unexpected regions that were let into silver, and how much business is behind each."""
+    """The unexpected regions that were let into silver, and how much business is behind each.
+
+    Spellings are kept exactly as they came, so a reviewer can tell a new market from a typo. Null
+    and the empty text each get a row.
+    """
     silver = orders.silver_rows(ORDER_FEED.read(spark, data_dir))
     return (
         silver.where(~orders.REGION_RULE.passes)

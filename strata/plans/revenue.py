@@ -13,8 +13,8 @@ from strata.operators import scd
 from strata.operators.as_of import as_of_join
 from strata.operators.cut_points import CutPoints
 from strata.operators.expectations import enforce
+from strata.operators.k_means import k_means, standardized
 from strata.operators.scd import DELETED, SEQUENCE
-from strata.operators.segments import k_means, standardized
 from strata.operators.sketches import distinct_estimate, distinct_sketch, in_lanes
 from strata.sources.deliveries import DELIVERY, last_delivery
 from strata.sources.feeds import CDC_EVENTS, ORDER_FEED
@@ -26,7 +26,11 @@ SEGMENTS = 4
 
 
 def gold_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild gold from the whole order feed in one batch, with every rule enforced."""
+    """Rebuild gold from the whole order feed in one batch, with every rule enforced.
+
+    This is the backfill for the streamed job and gives the same table: revenue, orders, average
+    order and tier for each customer and region, null ones included.
+    """
     completed = ORDER_FEED.read(spark, data_dir).where(orders.is_completed())
     layers = OrderLayers(spark, new_path(spark, "orders"))
     layers.rebuild_gold(enforce(completed, orders.SILVER_RULES))
@@ -34,7 +38,11 @@ def gold_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the newest delivery to a gold table of all earlier ones; return the rows it changed."""
+    """Add the newest delivery to a gold table of all earlier ones; return the rows it changed.
+
+    Only the new orders are read: their sums are merged into the stored totals, which end up as in a
+    full rebuild. ``previous_tier`` is null for a row that is new.
+    """
     feed = ORDER_FEED.read(spark, data_dir)
     is_newest = F.col(DELIVERY) == last_delivery(feed)
     gold = running_revenue.incremental_gold(spark, new_path(spark, "gold"))
@@ -55,7 +63,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many gold rows each delivery moves from one tier, or from none, to another."""
+    """How many gold rows each delivery moves from one tier, or from none, to another.
+
+    It shows whether the tier limits still spread customers usefully. A row that passes several
+    limits in one delivery makes one move, and a new row comes from ``NONE``.
+    """
     over_time = Window.partitionBy(*orders.GOLD_KEYS).orderBy(DELIVERY)
     return (
         _silver(spark, data_dir)
@@ -71,7 +83,11 @@ def gold_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_with_current_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold with each customer's present name and city. Both sides are reduced before the join."""
+    """Gold with each customer's present name and city. Both sides are reduced before the join.
+
+    No revenue is lost for want of a customer: ``customer_state`` is ``live``, ``deleted`` or
+    ``unknown``, and only live customers show a name and city.
+    """
     changes = CUSTOMER_CHANGES.changes(CDC_EVENTS.read(spark, data_dir))
     deleted = F.col(DELETED)
     return (
@@ -89,7 +105,12 @@ def gold_with_current_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_city_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each silver order with the city its customer lived in when it was placed."""
+    """Each silver order with the city its customer lived in when it was placed.
+
+    Revenue thus stays with the city where it was earned when a customer moves. Of the changes up to
+    the order's time, the one with the highest sequence number applies; without any, the customer is
+    ``unknown``.
+    """
     changes = CUSTOMER_CHANGES.changes(CDC_EVENTS.read(spark, data_dir))
     silver = _silver(spark, data_dir).select("order_id", "order_time", "customer_id", "amount")
     known = F.col("known")
@@ -111,7 +132,11 @@ def orders_with_city_at_order_time(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def city_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream orders into monthly totals per present city of their customer."""
+    """Stream orders into monthly totals per present city of their customer.
+
+    An order counts in its own month however late it arrives. Orders of deleted and unknown
+    customers are kept, under a null city.
+    """
     target = new_path(spark, "city-revenue")
     current = scd.current_rows(CDC_EVENTS.read(spark, data_dir), CUSTOMER_CHANGES)
     customers = replace_table(current, f"{target}/customers")
@@ -125,7 +150,9 @@ def city_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and estimated buyers per month and region, per month, and overall.
 
-    Only the finest grain reads orders; the coarser ones merge its sums and sketches.
+    Only the finest grain reads orders; the coarser ones merge its sums and sketches. ``grain``
+    tells a subtotal from a month or region that is null. Orders and revenue are exact, and buyers
+    are typically within 1%.
     """
     silver = _silver(spark, data_dir).select(orders.order_month(), *orders.GOLD_KEYS, "amount")
     grains = {0: "month_region", 1: "month", 3: "total"}

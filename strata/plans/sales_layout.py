@@ -22,7 +22,11 @@ from strata.workspace import new_path
 
 
 def table_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the sales table through its whole upkeep, measuring rows and files after each stage."""
+    """Take the sales table through its whole upkeep, measuring rows and files after each stage.
+
+    The stages are ``load``, ``compact``, ``zorder``, ``vacuum`` and ``cluster``. The row count and
+    one region's orders and revenue must be the same after each; only the files change.
+    """
     sales = SALES_RAW.read(spark, data_dir)
     in_region = F.col("region") == REGION
     figures = [F.count("*"), F.count_if(in_region), F.sum(F.when(in_region, F.col("amount")))]
@@ -38,7 +42,11 @@ def table_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that each small append leaves, summed up from their stored statistics."""
+    """The files that each small append leaves, summed up from their stored statistics.
+
+    It shows why such a table is slow: the files are tiny, and each spans nearly all regions and
+    customers, so no filter can skip any.
+    """
     table = _appended(spark, data_dir, bounded_columns=[DELIVERY, *LOOKUP_COLUMNS])
     bounds = [
         bound(f"{side}_{column}").alias(f"{side}_{column}")
@@ -53,14 +61,22 @@ def append_file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The appended sales after compaction, with the number of each row's file."""
+    """The appended sales after compaction, with the number of each row's file.
+
+    Small files are merged toward 128 MB in one commit. The replaced ones stay until a clean-up, for
+    readers of older versions.
+    """
     table = _appended(spark, data_dir)
     maintenance.compact(table)
     return read_with_file_numbers(table)
 
 
 def zorder_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales stored in Z-order, with each row's place on the curve and its file."""
+    """The sales stored in Z-order, with each row's place on the curve and its file.
+
+    Region and customer are each ranked into 256 buckets, and ``z_key`` interleaves the two. Files
+    cover ranges of that key, so a filter on either column skips most of them.
+    """
     table, curve = _z_ordered(spark, data_dir)
     return curve.with_position(read_with_file_numbers(table)).select(
         *table.schema.names,
@@ -72,12 +88,20 @@ def zorder_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the named table of sales clustered by region and customer."""
+    """Create or replace the named table of sales clustered by region and customer.
+
+    Files cover consecutive ranges of the pair, which suits filters that name the region. The rows
+    come back with ``file_num``, the place of their file in that order.
+    """
     return read_with_file_numbers(_clustered(spark, data_dir, name="sales.sales_clustered"))
 
 
 def cluster_incremental(spark: SparkSession, data_dir: str, first_load: int = 14) -> DataFrame:
-    """Cluster later deliveries by product, leaving the files of the first load as they are."""
+    """Cluster later deliveries by product, leaving the files of the first load as they are.
+
+    A table can thus follow a change in how it is queried without being rewritten. ``generation`` is
+    1 for the old files and 2 for the new, and ``file_num`` counts within it.
+    """
     sales = SALES_RAW.read(spark, data_dir)
     is_early = F.col(DELIVERY) <= first_load
     size = SALES_RAW.size_bytes(spark, data_dir)
@@ -98,7 +122,11 @@ def cluster_incremental(spark: SparkSession, data_dir: str, first_load: int = 14
 
 
 def partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales in one folder per day, and measure each folder."""
+    """Store the sales in one folder per day, and measure each folder.
+
+    A filter on the day then opens only its folder, in which rows are ordered by customer. Sales
+    without a date share a folder.
+    """
     return (
         _by_day(spark, data_dir)
         .groupBy("sale_day")
@@ -113,7 +141,10 @@ def partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_revenue_filtered(spark: SparkSession, data_dir: str, region: str = REGION) -> DataFrame:
-    """One region's orders and revenue, from only the clustered files that can hold it."""
+    """One region's orders and revenue, from only the clustered files that can hold it.
+
+    The numbers of files read and skipped are logged. There is no row if the region has no sales.
+    """
     found = read_where(_clustered(spark, data_dir), {"region": region})
     return found.rows.groupBy("region").agg(
         F.count("*").alias("orders"), F.sum("amount").alias("revenue")
@@ -123,13 +154,20 @@ def region_revenue_filtered(spark: SparkSession, data_dir: str, region: str = RE
 def skipping_point_lookup(
     spark: SparkSession, data_dir: str, region: str = REGION, customer_id: int = CUSTOMER
 ) -> DataFrame:
-    """One customer's sales in one region, from only the Z-ordered files that can hold them."""
+    """One customer's sales in one region, from only the Z-ordered files that can hold them.
+
+    The rows are those of a full scan. The numbers of files read and skipped are logged.
+    """
     table, _ = _z_ordered(spark, data_dir)
     return read_where(table, {"region": region, "customer_id": customer_id}).rows
 
 
 def layout_skipping_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and bytes that three filters would read under each of four stored layouts."""
+    """The files and bytes that three filters would read under each of four stored layouts.
+
+    The sales are really written each way, and ``share_read`` comes from the bounds of those files.
+    Pick the layout with the lowest share for the filters that matter.
+    """
     z_ordered, _ = _z_ordered(spark, data_dir)
     layouts = {
         "appended": _appended(spark, data_dir, bounded_columns=LOOKUP_COLUMNS).files(),

@@ -19,7 +19,11 @@ INVENTORY_TAKEN_AT = datetime(2024, 9, 1)
 
 
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's live files, whether they are too small, and how many it should have."""
+    """Each table's live files, whether they are too small, and how many it should have.
+
+    A table has the problem if its files average under 10 MB. ``target_files`` is what the same
+    bytes need at 128 MB each.
+    """
     return (
         _live_files(spark, data_dir)
         .groupBy("table_id")
@@ -100,7 +104,11 @@ def maintenance_due(
 
 
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each folder's small files in groups that would each become one file of the target size."""
+    """Each folder's small files in groups that would each become one file of the target size.
+
+    Groups never cross folders or exceed 128 MB, so each is an independent rewrite. A folder's only
+    small file has nothing to merge with and is left out.
+    """
     folder = ["table_id", "partition_dir"]
     files = _live_files(spark, data_dir).select("file_id", *folder, "size_bytes")
     return inventory.pack_small_files(files, folder, "file_id")
@@ -109,14 +117,22 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_skipping_plan(
     spark: SparkSession, data_dir: str, region: str = REGION, customer_id: int = CUSTOMER
 ) -> DataFrame:
-    """How much of each table a lookup by region and customer would read and skip."""
+    """How much of each table a lookup by region and customer would read and skip.
+
+    A file is skipped only if one of its known bounds excludes a value. Tables that skip little are
+    candidates for clustering or Z-order.
+    """
     is_read = inventory.may_hold({"region": region, "customer_id": customer_id})
     tables = _live_files(spark, data_dir).groupBy("table_id")
     return tables.agg(*inventory.skipping_summary(is_read))
 
 
 def clustering_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each table's files overlap in customers; the more, the less can be skipped."""
+    """How much each table's files overlap in customers; the more, the less can be skipped.
+
+    ``max_depth`` is the most files that a lookup of one customer has to open, and is 1 in a
+    perfectly clustered table. Files without both bounds are left out.
+    """
     return inventory.range_overlap(_live_files(spark, data_dir), ["table_id"], "customer_id")
 
 
@@ -126,7 +142,11 @@ def vacuum_dry_run(
     now: datetime = INVENTORY_TAKEN_AT,
     retention: timedelta = DEFAULT_RETENTION,
 ) -> DataFrame:
-    """The replaced files and leftovers of failed writes that are older than the retention."""
+    """The replaced files and leftovers of failed writes that are older than the retention.
+
+    This is the list to review before a clean-up. A live file is never on it, nor a replaced one
+    whose time of removal is unknown.
+    """
     reason = F.when(F.col("removed_version").isNull(), "uncommitted").otherwise("replaced")
     return (
         DATA_FILES.read(spark, data_dir)
@@ -148,7 +168,11 @@ def vacuum_time_travel_loss(
     now: datetime = INVENTORY_TAKEN_AT,
     retention: timedelta = DEFAULT_RETENTION,
 ) -> DataFrame:
-    """Per table, the versions that a clean-up would make unreadable, and the space it frees."""
+    """Per table, the versions that a clean-up would make unreadable, and the space it frees.
+
+    A version is lost if any of its files would be deleted. ``safe_from_version`` is the oldest from
+    which all later ones survive.
+    """
     commits = COMMIT_LOG.read(spark, data_dir).select("table_id", "version")
     expired = (
         DATA_FILES.read(spark, data_dir)

@@ -34,7 +34,11 @@ log = logging.getLogger(__name__)
 
 
 def append_time_travel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in a table of payments at its first version, its last, and a minute before that."""
+    """Rows in a table of payments at its first version, its last, and a minute before that.
+
+    Each delivery is one version, timed by the last arrival so far. A read from before the first
+    commit is refused, and shown here as a row of nulls.
+    """
     table = VersionedTable(spark, new_path(spark, "payments"), SPEND_EVENTS.schema)
     table.append_deliveries(SPEND_EVENTS.read(spark, data_dir), clock="arrived_at")
     versions = {"version_0": 0, "current": table.version, "one_minute_ago": NO_VERSION}
@@ -60,7 +64,11 @@ def append_time_travel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_as_of_version(
     spark: SparkSession, data_dir: str, deliveries: Sequence[int] = (0, 5)
 ) -> DataFrame:
-    """The customer table as it stood after some deliveries, read once all are committed."""
+    """The customer table as it stood after some deliveries, read once all are committed.
+
+    This is what a reader saw at the time: an event that arrived later is absent, even if its
+    sequence number is older.
+    """
     table = _versioned_customers(spark, data_dir)
     states = {number: table.read(table.version_after_delivery(number)) for number in deliveries}
     return union_labelled("version", states).withColumn("version", F.col("version").cast("bigint"))
@@ -69,7 +77,11 @@ def state_as_of_version(
 def state_as_of_timestamp(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 8, 26, 12)
 ) -> DataFrame:
-    """The upserted values as they stood at a time."""
+    """The upserted values as they stood at a time.
+
+    Commit times decide, not the times at which single values were sent. Before the first merge it
+    is the table as first loaded.
+    """
     table = keyed_values.backfill(
         KEYED_TARGET.read(spark, data_dir),
         KEYED_UPDATES.read(spark, data_dir),
@@ -79,7 +91,11 @@ def state_as_of_timestamp(
 
 
 def restore_version(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
-    """Roll the customer table back to a delivery, then apply the newest delivery to it again."""
+    """Roll the customer table back to a delivery, then apply the newest delivery to it again.
+
+    The restore is a commit of its own, so the versions it undoes stay readable. It also brings back
+    the deletes known at the time, which go on blocking older events.
+    """
     events = CDC_EVENTS.read(spark, data_dir)
     table = _versioned_customers(spark, data_dir)
     newest = table.log.head.batch_num
@@ -91,7 +107,11 @@ def restore_version(spark: SparkSession, data_dir: str, delivery: int = 5) -> Da
 def bad_write_recovery(
     spark: SparkSession, data_dir: str, tolerated_share: float = 0.1
 ) -> DataFrame:
-    """Load orders without the amount rule, recover, and compare each delivery before and after."""
+    """Load orders without the amount rule, recover, and compare each delivery before and after.
+
+    A delivery is bad if more than ``tolerated_share`` of its rows break the rule. The table is
+    restored to just before the first such one, and the load resumes from there with the rule on.
+    """
     completed = ORDER_FEED.read(spark, data_dir).where(orders.is_completed())
     table = VersionedTable(spark, new_path(spark, "orders"), ORDER_FEED.schema)
     load = WriteId("order-load")
@@ -114,7 +134,11 @@ def bad_write_recovery(
 
 
 def pinned_revenue_restatement(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
-    """A monthly revenue report from a pinned version of silver, beside the same figures today."""
+    """A monthly revenue report from a pinned version of silver, beside the same figures today.
+
+    Pinning a version makes a published report repeatable; the difference is what late orders have
+    added. Months and regions that the report did not have are left out.
+    """
     silver = orders.silver_rows(ORDER_FEED.read(spark, data_dir))
     table = VersionedTable(spark, new_path(spark, "silver"), silver.schema)
     table.append_deliveries(silver)
@@ -131,7 +155,11 @@ def pinned_revenue_restatement(spark: SparkSession, data_dir: str, delivery: int
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every insert, update and delete in the customer table, by the delivery that made it."""
+    """Every insert, update and delete in the customer table, by the delivery that made it.
+
+    An update gives two rows, ``update_preimage`` and ``update_postimage``, and a write that changes
+    nothing gives none. Consumers can follow the table from these rows alone.
+    """
     return (
         _versioned_customers(spark, data_dir)
         .change_feed()
@@ -141,7 +169,11 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_replica(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
-    """A copy of the customer table, made after a delivery and then caught up from its changes."""
+    """A copy of the customer table, made after a delivery and then caught up from its changes.
+
+    It ends up equal to the table, although the second sync writes only the customers that differ.
+    This is how a downstream team keeps its own copy.
+    """
     customers = _versioned_customers(spark, data_dir)
     replica = new_path(spark, "customer-replica")
     sync_replica(customers, replica, until=customers.version_after_delivery(delivery))
@@ -149,7 +181,11 @@ def change_feed_replica(spark: SparkSession, data_dir: str, delivery: int = 5) -
 
 
 def version_diff(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
-    """The customers whose name or city differs between a delivery and the end of the feed."""
+    """The customers whose name or city differs between a delivery and the end of the feed.
+
+    Unlike the change feed this is the net effect, so a change that was undone does not show. The
+    side on which a customer is absent has nulls.
+    """
     events = CDC_EVENTS.read(spark, data_dir)
     return scd.current_rows_changed(events, NAME_AND_CITY_ONLY, F.col(DELIVERY) <= delivery).select(
         "customer_id",
@@ -159,7 +195,11 @@ def version_diff(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataF
 
 
 def change_feed_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per city after each delivery, from the changes alone instead of a recount."""
+    """Customers per city after each delivery, from the changes alone instead of a recount.
+
+    A move is a departure from one city and an arrival in another, and a delete is a departure. A
+    city has a row only for the deliveries that touched it.
+    """
     events = CDC_EVENTS.read(spark, data_dir)
     cities = scd.current_rows_log(events, NAME_AND_CITY_ONLY, F.col(DELIVERY)).drop("name")
     moves = change_log.row_changes(cities, ["customer_id"])
@@ -176,7 +216,11 @@ def change_feed_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_preview(
     spark: SparkSession, data_dir: str, retention: timedelta = DEFAULT_RETENTION
 ) -> DataFrame:
-    """The superseded values that pruning the log of updates would remove. Nothing is stored."""
+    """The superseded values that pruning the log of updates would remove. Nothing is stored.
+
+    A value can go once the commit that replaced it is at least ``retention`` older than the last
+    commit, because no read within the retention can see it any more.
+    """
     updates = KEYED_UPDATES.read(spark, data_dir)
     deliveries = list_deliveries(updates, CLOCK)
     times = high_water_marks(deliveries)[1:]
@@ -196,7 +240,11 @@ def retention_preview(
 def retention_prune(
     spark: SparkSession, data_dir: str, retention: timedelta = DEFAULT_RETENTION
 ) -> DataFrame:
-    """The stored log of updates after pruning it to a retention before its last commit."""
+    """The stored log of updates after pruning it to a retention before its last commit.
+
+    Each id keeps its value as of the cutoff and all later ones, so reads within the retention are
+    unchanged. Older versions are refused from then on.
+    """
 
     def log_value(stored: Column, incoming: Column) -> list[Clause]:
         row = {name: incoming[name] for name in (DELIVERY, "value")}

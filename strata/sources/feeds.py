@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.storage import Location
 
+# A Parquet row group, which only one task can read, is usually no larger than this.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Less stored text than this is parsed faster than a task starts.
+_MIN_TASK_BYTES = 128 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -19,6 +24,16 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self._path(data_dir))
 
+    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like :meth:`read`, but a feed too small to occupy all cores is dealt out to them.
+
+        Text compresses so well that a few megabytes keep one task busy for long.
+        """
+        rows, size = self.read(spark, data_dir), self.size_bytes(spark, data_dir)
+        cores = spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _MIN_TASK_BYTES)
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
     def size_bytes(self, spark: SparkSession, data_dir: str) -> int:
         return Location(spark, self._path(data_dir)).usage().size_bytes
 

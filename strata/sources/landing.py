@@ -58,11 +58,8 @@ class Replay:
         self._landing = self._folder / "landing"
         rows.write.partitionBy(DELIVERY).format(file_format).save(self._waiting_area.path)
         self._landing.make_folder()
-        self._waiting = sorted(
-            int(name.partition("=")[2])
-            for name in self._waiting_area.names()
-            if name.startswith(f"{DELIVERY}=")
-        )
+        names = self._waiting_area.names(f"{DELIVERY}=*")
+        self._waiting = sorted(int(name.partition("=")[2]) for name in names)
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Replay:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from strata.functions.times import EPOCH
+
 
 class Usage(NamedTuple):
     files: int
@@ -36,14 +39,17 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder."""
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return [entry.getPath().getName() for entry in entries]
+    def names(self, pattern: str) -> list[str]:
+        """The names directly inside this folder that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def count(self, pattern: str) -> int:
-        """How many names directly inside this folder match a glob pattern."""
-        return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
+        """The number of such names, without fetching them."""
+        return len(self._matches(pattern))
+
+    def modified_at(self) -> datetime:
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return EPOCH + timedelta(milliseconds=status.getModificationTime())
 
     def usage(self) -> Usage:
         """The number and total size of the files at or below this path."""
@@ -78,6 +84,9 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -95,3 +104,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
+
+    def remove_partition(self, column: str, number: int) -> None:
+        """Remove one subfolder of a write to this folder that was partitioned by a number."""
+        self._file_system.delete((self / f"{column}={number:d}")._hadoop_path, True)

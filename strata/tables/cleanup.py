@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from strata.functions.rows import holds
 from strata.functions.times import earlier, utc_now
 from strata.operators.joins import broadcast_if_small
+from strata.storage import Usage
 from strata.tables.commits import rows_in
-from strata.tables.segments import write_folder
 from strata.tables.versioned import OLDEST_VERSION, VersionedTable
 from strata.workspace import materialized
 
@@ -73,7 +73,7 @@ def expired_files(
     table: VersionedTable, retention: timedelta | None = None, now: datetime | None = None
 ) -> DataFrame:
     """A dry run of :func:`vacuum`: the ``file_path`` and ``size_bytes`` of each expired file."""
-    folders = _expired_folders(table, _oldest_to_keep(table, retention, now))
+    folders = _expired_folders(table, _cutoff(table, retention, now))
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load([(table.root / folder).path for folder in folders])
     return files.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
@@ -85,24 +85,23 @@ def vacuum(
     """Expire the versions replaced more than ``retention`` ago, and clear their files.
 
     The retention is the table's own unless a longer one is given. Expired versions are refused from
-    this commit on. Only folders written through this very handle are removed: a path read from a
-    commit record is never trusted enough to be deleted. The other expired folders are returned,
-    for the storage's own lifecycle rules or its owner to remove.
+    this commit on, and what failed writes left behind expires with them. Only folders written
+    through this very handle are removed: a path read from storage is never trusted enough to be
+    deleted. The others are returned, for the storage's lifecycle rules or its owner to remove.
     """
     if retention is not None and retention < retention_of(table):
         raise RetentionTooShort(
             f"{table.root.path} keeps replaced files for {retention_of(table)}, not {retention}"
         )
-    oldest = _oldest_to_keep(table, retention, now)
-    folders = _expired_folders(table, oldest)
-    usage = [(table.root / folder).usage() for folder in folders]
+    cutoff = _cutoff(table, retention, now)
+    folders = _expired_folders(table, cutoff)
     table.commit(
         "VACUUM",
         metrics={
-            "numExpiredFiles": sum(folder.files for folder in usage),
-            "numExpiredBytes": sum(folder.size_bytes for folder in usage),
+            "numExpiredFiles": sum(usage.files for usage in folders.values()),
+            "numExpiredBytes": sum(usage.size_bytes for usage in folders.values()),
         },
-        properties={OLDEST_VERSION: oldest},
+        properties={OLDEST_VERSION: _oldest_to_keep(table, cutoff)},
         committed_at=now,
     )
     outcome = Vacuumed([], [])
@@ -122,18 +121,24 @@ def _delete(table: VersionedTable, matching: RowFilter, remaining: RowFilter) ->
     return deleted
 
 
-def _oldest_to_keep(
-    table: VersionedTable, retention: timedelta | None, now: datetime | None
-) -> int:
-    retention = retention_of(table) if retention is None else retention
-    return max(table.oldest_version, table.last_version_by(earlier(now or utc_now(), retention)))
+def _cutoff(table: VersionedTable, retention: timedelta | None, now: datetime | None) -> datetime:
+    return earlier(now or utc_now(), retention_of(table) if retention is None else retention)
 
 
-def _expired_folders(table: VersionedTable, oldest: int) -> list[str]:
-    """The folders, one per write, that are still there but in no version from ``oldest`` on."""
-    if oldest <= 0:
-        return []
-    uses = table.commits.read().select("version", F.explode("segments.path").alias("segment"))
-    last_uses = uses.groupBy(write_folder(F.col("segment"))).agg(F.max("version").alias("last"))
-    expired = last_uses.where(F.col("last") < oldest).collect()
-    return sorted(folder for folder, _ in expired if (table.root / folder).exists())
+def _oldest_to_keep(table: VersionedTable, cutoff: datetime) -> int:
+    return max(table.oldest_version, table.last_version_by(cutoff))
+
+
+def _expired_folders(table: VersionedTable, cutoff: datetime) -> dict[str, Usage]:
+    """The segments that only expired versions list, and the old ones that no version does."""
+    oldest = _oldest_to_keep(table, cutoff)
+    uses = table.commits.read().select(F.explode("segments.path").alias("path"), "version")
+    last_use = dict(uses.groupBy("path").agg(F.max("version")).collect())
+
+    def is_expired(path: str) -> bool:
+        if path in last_use:
+            return last_use[path] < oldest
+        return (table.root / path).modified_at() < cutoff
+
+    expired = filter(is_expired, table.store.stored_paths())
+    return {path: usage for path in expired if (usage := (table.root / path).usage()).files}

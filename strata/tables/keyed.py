@@ -234,13 +234,15 @@ class KeyedTable:
         oldest = self.log.last_version_by(earlier(now, retention))
         if oldest <= self.oldest_version:
             return
-        expired = self._segments(last=oldest)
-        kept = replace(self.log.write(self.state(oldest)).segment, version=oldest)
+        old, folded = [], []
+        if len(self._segments(last=oldest)) > 1:
+            old = self._segments(last=oldest)
+            folded = [replace(self.log.write(self.state(oldest)).segment, version=oldest)]
         self.log.commit(
             "PRUNE",
-            [kept],
-            removed=expired,
-            metrics={"numPrunedEntries": rows_in(expired) - kept.rows, **self._row_metrics({})},
+            folded,
+            removed=old,
+            metrics={"numPrunedEntries": rows_in(old) - rows_in(folded), **self._row_metrics({})},
             properties={_PRUNED_BEFORE: oldest},
             committed_at=now,
         )

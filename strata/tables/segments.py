@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
@@ -15,6 +16,13 @@ from strata.tables.commits import Segment
 _PART = "_part"
 _SEGMENT_OF_FILE = rf"/(data/write-\w+(?:/{_PART}=[^/]+)?)/[^/]+$"
 
+_WRITE_OPTIONS = {
+    # The commit record marks a write as complete, so its folder holds data files only.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # With several row groups, a file can be shared among tasks and partly skipped by a filter.
+    "parquet.block.size": 16 * 1024 * 1024,
+}
+
 
 class Written(NamedTuple):
     """A segment that is not committed yet, with the aggregates measured over its rows."""
@@ -29,7 +37,7 @@ class SegmentStore:
     def __init__(self, root: Location) -> None:
         self._spark = root.spark
         self._root = root
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._removers: dict[str, Callable[[], None]] = {}
 
     def write(
         self,
@@ -70,6 +78,9 @@ class SegmentStore:
             path = f"data/{folder.name}/{_PART}={row[part]}"
             segment = Segment(path, row.rows, *(self._root / path).usage(), None, statistics)
             written[row[part]] = Written(segment, row.asDict())
+            self._removers[path] = partial(folder.remove_partition, _PART, row[part])
+        if not written:
+            folder.remove()
         return written
 
     def read(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
@@ -89,16 +100,24 @@ class SegmentStore:
         stored = stored.where(F.col("segment").isin([segment.path for segment in segments]))
         return stored.union(measured_now) if unmeasured else stored
 
-    def remove_if_own(self, folder: str) -> bool:
-        """Remove a write's folder if this store made it; any other is left where it is."""
-        own = self._own_folders.pop(folder, None)
-        if own:
-            own.remove()
-        return own is not None
+    def stored_paths(self) -> list[str]:
+        """The path of every segment in storage, whether or not it was ever committed."""
+        paths = []
+        for write in (f"data/{name}" for name in (self._root / "data").names("write-*")):
+            parts = (self._root / write).names(f"{_PART}=*")
+            paths += [f"{write}/{part}" for part in parts] or [write]
+        return sorted(paths)
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a segment if this very store wrote it; any other is left where it is."""
+        remove = self._removers.pop(path, None)
+        if remove:
+            remove()
+        return remove is not None
 
     def _new_folder(self) -> OwnFolder:
         folder = OwnFolder(self._root / "data", "write")
-        self._own_folders[f"data/{folder.name}"] = folder
+        self._removers[f"data/{folder.name}"] = folder.remove
         return folder
 
     def _store_statistics(
@@ -112,11 +131,6 @@ class SegmentStore:
         return path
 
 
-def write_folder(segment_path: Column) -> Column:
-    """The folder of the write that made a segment; a write in parts makes several."""
-    return F.substring_index(segment_path, "/", 2)
-
-
 def segment_of(file_path: Column) -> Column:
     return F.regexp_extract(file_path, _SEGMENT_OF_FILE, 1)
 
@@ -138,5 +152,4 @@ def measure_files(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """The commit record marks a write as complete, so its folder holds data files only."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    return rows.write.options(**_WRITE_OPTIONS)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.times import utc_now
 from strata.operators.layouts import TARGET_FILE_BYTES, range_clustered, write_partitioned
 from strata.tables import cleanup, maintenance
 from strata.tables.commits import VersionUnavailable
@@ -165,6 +166,20 @@ def test_vacuum_only_reports_the_files_of_an_earlier_run(spark, table, target):
     later = VersionedTable(spark, target)
     maintenance.compact(later)
     cleanup.set_retention(later, timedelta(0))
-    removed, [left] = cleanup.vacuum(later)
-    assert not removed
-    assert all(file.exists() and file.is_relative_to(left) for file in replaced)
+    assert cleanup.vacuum(later) == ([], sorted({str(file.parent) for file in replaced}))
+    assert all(file.exists() for file in replaced)
+
+
+def test_vacuum_clears_deleted_rows_from_storage(table, target):
+    cleanup.delete_where(table, F.col("batch_num") == 2)
+    cleanup.set_retention(table, timedelta(0))
+    cleanup.vacuum(table)
+    assert set(Path(target, "data").rglob("*.parquet")) == files_of(table.read())
+
+
+def test_a_write_that_never_committed_expires_with_the_retention(table, grid):
+    leftover = Path(table.root.path, table.write(grid).segment.path)
+    assert cleanup.vacuum(table) == ([], [])
+    assert cleanup.vacuum(table, now=utc_now() + timedelta(days=8)).removed == [str(leftover)]
+    assert not leftover.exists()
+    assert bag(table.read()) == bag(grid)
