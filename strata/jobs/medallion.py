@@ -16,8 +16,9 @@ from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import ORDER_FEED
 from strata.sources.landing import stream_lines, stream_rows, with_source_file
 from strata.storage import Location
-from strata.streaming.runs import run_in_batches, run_to_files
+from strata.streaming.runs import run_in_deliveries, run_to_files
 from strata.tables import catalog
+from strata.tables.commits import WriteId
 from strata.tables.maintenance import auto_compact
 from strata.tables.quality_gate import ExpectationFailed, QualityGate
 from strata.tables.segments import measure_files
@@ -70,10 +71,14 @@ class OrderLayers:
 
     def refine_silver(self, bronze: DataFrame) -> None:
         """Load the completed orders of a stream of bronze rows through the quality gate."""
-        candidates = bronze.where(orders.is_completed()).select(
-            *orders.ORDER_COLUMNS, DELIVERY, F.current_timestamp().alias("silver_processed_at")
-        )
-        run_in_batches(candidates, self._path("checkpoints/silver"), self.gate.load)
+
+        def load(batch: DataFrame, write_id: WriteId) -> None:
+            self.gate.load(batch.to(self.silver.schema), write_id)
+
+        kept = [name for name in bronze.columns if name in (*orders.ORDER_COLUMNS, DELIVERY)]
+        processed_at = F.current_timestamp().alias("silver_processed_at")
+        candidates = bronze.where(orders.is_completed()).select(*kept, processed_at)
+        run_in_deliveries(candidates, self._path("checkpoints/silver"), load)
         auto_compact(self.silver)
         auto_compact(self.gate.counts)
 

@@ -46,19 +46,21 @@ def store_distinct_events(spark: SparkSession, source: str, target: str) -> Vers
     return table
 
 
-def close_spend_windows(spark: SparkSession, source: str, target: str) -> DataFrame:
+def close_spend_windows(
+    spark: SparkSession, source: str, target: str, state_partitions: int | None = None
+) -> DataFrame:
     """Store each user's spend per window once it is final."""
     totals = windows.watermarked_totals(_events(spark, source), SPEND_WINDOWS, [total_amount()])
-    closed, _ = windows.append_closed_windows(totals, target)
-    return closed
+    return windows.append_closed_windows(totals, target, state_partitions)
 
 
-def track_spend_windows(spark: SparkSession, source: str, target: str) -> KeyedTable:
+def track_spend_windows(
+    spark: SparkSession, source: str, target: str, state_partitions: int | None = None
+) -> KeyedTable:
     """Keep each user's spend per window up to date while the window is still open."""
     figures = [event_count(), total_amount(), F.max(DELIVERY).alias("last_batch")]
     totals = windows.watermarked_totals(_events(spark, source), SPEND_WINDOWS, figures)
-    table, _ = windows.upsert_open_windows(totals, target, SPEND_WINDOWS)
-    return table
+    return windows.upsert_open_windows(totals, target, SPEND_WINDOWS, state_partitions)
 
 
 def keep_late_payments(spark: SparkSession, source: str, target: str) -> VersionedTable:

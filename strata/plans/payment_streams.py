@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import payments
 from strata.operators.windows import window_totals
+from strata.session import shuffle_tasks
 from strata.sources.feeds import SPEND_EVENTS
 from strata.sources.landing import Replay
 from strata.workspace import new_path
 
+# A state partition writes files in every micro-batch, so a tiny feed is better off with few.
+_MIN_BYTES_PER_STATE_PARTITION = 512 * 1024
+
 
 def stream_append_restart(spark: SparkSession, data_dir: str, stop_after: int = 5) -> DataFrame:
     """The stored payments after three runs: up to a delivery, the rest, and with nothing new.
@@ -44,10 +48,10 @@ def watermarked_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     A window closes, and is written for good, once a payment a minute past its end has been seen.
     Payments for it in later deliveries are dropped; :func:`late_rows_stream` keeps those.
     """
-    target = new_path(spark, "closed-windows")
+    target, partitions = new_path(spark, "closed-windows"), _state_partitions(spark, data_dir)
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.one_by_one():
-            closed = payments.close_spend_windows(spark, landing, target)
+            closed = payments.close_spend_windows(spark, landing, target, partitions)
     return closed
 
 
@@ -57,10 +61,10 @@ def window_sums_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A dashboard need not wait for a window to close, but a total may still grow. Payments for closed
     windows are dropped.
     """
-    target = new_path(spark, "live-windows")
+    target, partitions = new_path(spark, "live-windows"), _state_partitions(spark, data_dir)
     with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
         for landing in feed.one_by_one():
-            table = payments.track_spend_windows(spark, landing, target)
+            table = payments.track_spend_windows(spark, landing, target, partitions)
     return table.read()
 
 
@@ -89,3 +93,8 @@ def window_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         payments.event_count(),
         payments.total_amount(),
     )
+
+
+def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    worthwhile = SPEND_EVENTS.size_bytes(spark, data_dir) // _MIN_BYTES_PER_STATE_PARTITION + 1
+    return min(worthwhile, shuffle_tasks(spark))

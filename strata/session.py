@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MIN_HOT_KEY_ROWS = "spark.strata.minHotKeyRows"
 MAX_BROADCAST_BYTES = "spark.strata.maxBroadcastBytes"
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,7 +45,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_TASKS))
 
 
 @contextmanager

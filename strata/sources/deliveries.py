@@ -25,6 +25,11 @@ class Delivery(NamedTuple):
     latest: datetime | None
 
 
+def with_delivery(rows: DataFrame, number: int) -> DataFrame:
+    """Put rows that do not name their delivery in the one with this number."""
+    return rows if DELIVERY in rows.columns else rows.withColumn(DELIVERY, F.lit(number))
+
+
 def list_deliveries(rows: DataFrame, clock: str | None = None) -> list[Delivery]:
     """The deliveries in ascending order, each with the greatest value of its ``clock`` column."""
     latest = F.max(clock) if clock else moment(None)

@@ -31,6 +31,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that means the same in every session and working directory."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def is_local(self) -> bool:
         """Whether the path is on a disk or mount of the machine, not on a storage service."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strata.session import overridden
+from strata.sources.deliveries import with_delivery
 from strata.storage import Location
 from strata.tables.commits import WriteId
 
@@ -64,6 +65,19 @@ def run_in_batches(
         raise
 
 
+def run_in_deliveries(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> StreamingQuery:
+    """Like :func:`run_in_batches`, for a function that needs each row's delivery.
+
+    In a stream that does not number its deliveries, such as one from a message queue, each
+    micro-batch is one.
+    """
+
+    def numbered(batch: DataFrame, write_id: WriteId) -> None:
+        handle(with_delivery(batch, *write_id.position), write_id)
+
+    return run_in_batches(stream, checkpoint, numbered)
+
+
 def _run(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
     spark = checkpoint.spark
     use_plain_renames = checkpoint.is_local and not spark.conf.get(_CHECKPOINT_WRITER, None)

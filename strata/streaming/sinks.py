@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from strata.operators.joins import join_on, narrow_to_batch
 from strata.operators.merge import MergeRule
 from strata.operators.winners import least_per_key
-from strata.streaming.runs import STREAMING_UPDATE, run_in_batches
+from strata.sources.deliveries import DELIVERY
+from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_in_deliveries
 from strata.tables.commits import WriteId
 from strata.tables.keyed import KeyedTable
 from strata.tables.versioned import VersionedTable
@@ -18,10 +19,13 @@ from strata.tables.versioned import VersionedTable
 def append_stream(
     stream: DataFrame, table: VersionedTable, checkpoint: str, clock: str | None = None
 ) -> None:
-    """Append each delivery of a stream to a table as one version."""
+    """Append each delivery of a stream, or else each micro-batch, to a table as one version."""
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
-        table.append_deliveries(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
+        if DELIVERY in batch.columns:
+            table.append_deliveries(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
+        else:
+            table.append(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
 
     run_in_batches(stream, checkpoint, append)
 
@@ -39,7 +43,7 @@ def merge_stream(
     def merge(batch: DataFrame, write_id: WriteId) -> None:
         table.merge_deliveries(batch, rule, order_by, write_id=write_id, clock=clock)
 
-    run_in_batches(stream, checkpoint, merge)
+    run_in_deliveries(stream, checkpoint, merge)
 
 
 def route_stream(

@@ -8,11 +8,11 @@ each task before the shuffle, so a busy key does not skew it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.rows import other_columns
 from strata.functions.times import from_instant, moment, to_instant
@@ -25,8 +25,9 @@ from strata.operators.windows import (
     is_late,
     with_watermark,
 )
-from strata.sources.deliveries import high_water_marks, list_deliveries
-from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_to_files
+from strata.session import SHUFFLE_TASKS, overridden
+from strata.sources.deliveries import high_water_marks, list_deliveries, with_delivery
+from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_in_deliveries, run_to_files
 from strata.tables.commits import WriteId
 from strata.tables.keyed import KeyedTable
 from strata.tables.versioned import VersionedTable
@@ -38,31 +39,37 @@ def watermarked_totals(
     stream: DataFrame, policy: WindowPolicy, aggregates: Sequence[Column]
 ) -> DataFrame:
     """The stream of aggregates per window and key, without the rows that come too late."""
+    has_zone = dict(stream.dtypes)[policy.time] == "timestamp"
+    time, start, end = F.col(policy.time), F.col("window.start"), F.col("window.end")
+    if not has_zone:
+        time, start, end = to_instant(time), from_instant(start), from_instant(end)
     totals = (
-        stream.withColumn("_instant", to_instant(F.col(policy.time)))
+        stream.withColumn("_instant", time)
         .withWatermark("_instant", interval_text(policy.delay))
         .groupBy(policy.window("_instant"), *policy.keys)
         .agg(*aggregates)
     )
     return totals.select(
-        from_instant(F.col("window.start")).alias(WINDOW_START),
-        from_instant(F.col("window.end")).alias(WINDOW_END),
-        *other_columns(totals, "window"),
+        start.alias(WINDOW_START), end.alias(WINDOW_END), *other_columns(totals, "window")
     )
 
 
-def append_closed_windows(totals: DataFrame, target: str) -> tuple[DataFrame, StreamingQuery]:
-    """Append each window's totals once, when it closes. Returns all rows so far, and the run."""
-    run = run_to_files(totals, f"{target}/windows", f"{target}/checkpoint")
-    return totals.sparkSession.read.schema(totals.schema).parquet(f"{target}/windows"), run
+def append_closed_windows(
+    totals: DataFrame, target: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Append each window's totals once, when it closes. Returns all rows so far."""
+    spark = totals.sparkSession
+    with _state_split_into(spark, state_partitions):
+        run_to_files(totals, f"{target}/windows", f"{target}/checkpoint")
+    return spark.read.schema(totals.schema).parquet(f"{target}/windows")
 
 
 def upsert_open_windows(
-    totals: DataFrame, target: str, policy: WindowPolicy
-) -> tuple[KeyedTable, StreamingQuery]:
-    """Upsert each window's totals whenever they change. Returns the table, and the run."""
-    keys = [WINDOW_START, *policy.keys]
-    table = KeyedTable(totals.sparkSession, f"{target}/windows", totals.schema, keys)
+    totals: DataFrame, target: str, policy: WindowPolicy, state_partitions: int | None = None
+) -> KeyedTable:
+    """Upsert each window's totals whenever they change."""
+    spark = totals.sparkSession
+    table = KeyedTable(spark, f"{target}/windows", totals.schema, [WINDOW_START, *policy.keys])
 
     def upsert(changed: DataFrame, write_id: WriteId) -> None:
         if table.log.has_applied(write_id):
@@ -70,16 +77,20 @@ def upsert_open_windows(
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, STREAMING_UPDATE, write_id=write_id)
 
-    return table, run_in_batches(totals, f"{target}/checkpoint", upsert, "update")
+    with _state_split_into(spark, state_partitions):
+        run_in_batches(totals, f"{target}/checkpoint", upsert, "update")
+    return table
 
 
 def keep_late_rows(stream: DataFrame, target: str, policy: WindowPolicy) -> VersionedTable:
     """Append the rows that a windowed flow would drop, with their window's end and watermark.
 
     Spark does not hand out the rows it drops, so this flow follows the watermark itself. The
-    greatest event time is saved in the same commit as the rows, and the two cannot drift apart.
+    greatest event time, a ``timestamp_ntz``, is saved in the same commit as the rows, so the two
+    cannot drift apart.
     """
-    columns = stream.withColumns({WINDOW_END: moment(None), WATERMARK: moment(None)})
+    added = {WINDOW_END: moment(None), WATERMARK: moment(None)}
+    columns = with_delivery(stream, 0).withColumns(added)
     table = VersionedTable(stream.sparkSession, f"{target}/late_rows", columns.schema)
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
@@ -91,5 +102,10 @@ def keep_late_rows(stream: DataFrame, target: str, policy: WindowPolicy) -> Vers
         progress = {_LATEST_EVENT_TIME: latest and latest.isoformat()}
         table.append(late, STREAMING_UPDATE, write_id=write_id, **progress)
 
-    run_in_batches(stream, f"{target}/checkpoint", append)
+    run_in_deliveries(stream, f"{target}/checkpoint", append)
     return table
+
+
+def _state_split_into(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
+    """Spark fixes the number of state partitions at a stream's first run and never adapts it."""
+    return overridden(spark, {SHUFFLE_TASKS: str(partitions)} if partitions else {})

@@ -27,7 +27,7 @@ def publish_view(root: Location, query: str, properties: Mapping[str, object]) -
     _create_schema(properties[NAME], root)
     shown = ", ".join(
         f"{_quoted(f'strata.{key}')} = {_quoted(json.dumps(value))}"
-        for key, value in {**properties, _LOCATION: root.path}.items()
+        for key, value in {**properties, _LOCATION: root.uri}.items()
     )
     root.spark.sql(
         f"""CREATE OR REPLACE VIEW {properties[NAME]} COMMENT {_quoted(properties.get(COMMENT, ""))}
@@ -40,7 +40,7 @@ def publish_folder(folder: Location, columns: StructType, name: str, comment: st
     _create_schema(name, folder)
     folder.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({columns.toNullable().toDDL()}) USING parquet
-        LOCATION {_quoted(folder.path)} COMMENT {_quoted(comment)}"""
+        LOCATION {_quoted(folder.uri)} COMMENT {_quoted(comment)}"""
     )
     folder.spark.catalog.refreshTable(name)
 
@@ -59,7 +59,7 @@ def path_of(spark: SparkSession, name: str) -> str:
 
 
 def _create_schema(name: str, root: Location) -> None:
-    schema, beside_table = _checked(name).partition(".")[0], root.path.rpartition("/")[0]
+    schema, beside_table = _checked(name).partition(".")[0], root.uri.rpartition("/")[0]
     root.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(beside_table)}")
 
 

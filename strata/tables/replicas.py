@@ -16,7 +16,7 @@ def sync_replica(source: KeyedTable, path: str, until: int | None = None) -> Key
     until = source.version if until is None else until
     rows = source.read(until)
     replica = KeyedTable(rows.sparkSession, path, rows.schema, source.keys)
-    sync = WriteId(f"replica of {source.log.root.path}", (until,))
+    sync = WriteId(f"replica of {source.log.root.uri}", (until,))
     [reached] = replica.log.head.positions.get(sync.writer, [NO_VERSION])
     if reached == NO_VERSION:
         if replica.log.row_count():

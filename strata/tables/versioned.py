@@ -100,7 +100,7 @@ class VersionedTable:
         if not self.head.segments:
             return f"SELECT inline(CAST(array() AS array<struct<{self.schema.toDDL()}>>))"
         folders = ",".join(segment.path for segment in self.head.segments)
-        return f"SELECT * FROM parquet.`{self.root.path}/{{{folders}}}`"
+        return f"SELECT * FROM parquet.`{self.root.uri}/{{{folders}}}`"
 
     def commit_of(self, version: int | None) -> Commit:
         """The record of a version that can still be read."""
@@ -173,16 +173,24 @@ class VersionedTable:
         operation: str = "WRITE",
         *,
         write_id: WriteId | None = None,
+        clock: str | None = None,
         **properties: object,
     ) -> DataFrame:
         """Add rows, and set any properties, as one version, unless this write is in already.
 
-        Returns the rows, from their new files if there are any, so they need not be computed again.
+        With ``clock``, the commit's time is the greatest ``timestamp_ntz`` in that column so far.
+        Returns the rows, from their new files if it wrote any, so they need not be computed again.
         """
         if self.has_applied(write_id):
             return rows
-        segment = self.write(rows).segment
-        self.commit(operation, [segment], write_id=write_id, properties=properties)
+        segment, measured = self.write(rows, _latest(clock))
+        self.commit(
+            operation,
+            [segment],
+            write_id=write_id,
+            committed_at=measured.get("latest"),
+            properties=properties,
+        )
         return self.store.read([segment], self.schema)
 
     def append_deliveries(
@@ -193,13 +201,9 @@ class VersionedTable:
         write_id: WriteId | None = None,
         clock: str | None = None,
     ) -> None:
-        """Add each delivery as a version with files of its own, reading the rows only once.
-
-        With ``clock``, a commit's time is the greatest value of that column so far.
-        """
+        """Append each delivery as a version with files of its own, reading the rows only once."""
         pending = self._conformed(self.pending_deliveries(rows, write_id))
-        measures = [F.max(clock).alias("latest")] if clock else []
-        parts = self.store.write_parts(pending, DELIVERY, self.bounded_columns, measures)
+        parts = self.store.write_parts(pending, DELIVERY, self.bounded_columns, _latest(clock))
         for number, (segment, measured) in parts.items():
             self._record(
                 operation,
@@ -308,6 +312,10 @@ def replace_table(
     return table
 
 
+def _latest(clock: str | None) -> list[Column]:
+    return [F.max(clock).alias("latest")] if clock else []
+
+
 def _stored_form(schema: StructType) -> str:
     return StructType([StructField(f.name, f.dataType) for f in schema.toNullable()]).json()
 

@@ -1,5 +1,6 @@
 """Versions, time travel, repeated writes and catalog names of a plain table."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -101,10 +102,12 @@ def test_opening_a_missing_table_is_an_error(spark, target):
 
 
 def test_a_name_in_the_catalog_follows_the_commits(spark, target, numbers):
-    table = replace_table(numbers(), target, name="plain.numbers", comment="It's a test.")
+    table = replace_table(
+        numbers(), os.path.relpath(target), name="plain.numbers", comment="It's a test."
+    )
     assert spark.table("plain.numbers").dtypes == [("n", "int")]
     table.append(numbers(1))
     table.append(numbers(2))
     assert values(spark.sql("SELECT * FROM plain.numbers")) == [1, 2]
     assert spark.catalog.getTable("plain.numbers").description == "It's a test."
-    assert catalog.path_of(spark, "plain.numbers") == target
+    assert catalog.path_of(spark, "plain.numbers") == f"file:{target}"
