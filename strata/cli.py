@@ -17,6 +17,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import customers, keyed_values, medallion, payments
+from strata.jobs.orders import RESUME_RULES, SILVER_RULES
 from strata.plans import all_plans
 from strata.session import build_session
 from strata.tables import catalog, cleanup, maintenance
@@ -77,7 +78,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _orders(spark: SparkSession, args: Namespace) -> None:
     """Take landed orders through bronze, silver and gold."""
     run = medallion.run_order_files if args.json else medallion.run_order_feed
-    run(spark, args.source, args.target, args.schema_name, args.max_files)
+    run(spark, args.source, args.target, args.schema_name, args.max_files, args.rules)
 
 
 def _customers(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +217,14 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
 
     orders = command("orders", _orders, job, files)
     orders.add_argument("--schema-name", help="list the tables in this schema of the catalog")
+    orders.add_argument(
+        "--drop-missing-keys",
+        dest="rules",
+        action="store_const",
+        const=RESUME_RULES,
+        default=SILVER_RULES,
+        help="drop completed orders without an order_id instead of stopping at them",
+    )
     changes = command("customers", _customers, job, files)
     changes.add_argument("--scd-types", type=int, nargs="+", choices=(1, 2), default=(1, 2))
     changes.add_argument("--name", help="SCHEMA.NAME, the start of the names in the catalog")

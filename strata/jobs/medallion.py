@@ -6,12 +6,14 @@ checkpoint each, so a run reads only what is new and one that is cut short is fi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.rows import sum_or_zero, union_labelled
 from strata.jobs import orders
-from strata.operators.expectations import DROP, WARN
+from strata.operators.expectations import DROP, WARN, Expectation
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import ORDER_FEED
 from strata.sources.landing import stream_lines, stream_rows, with_source_file
@@ -38,13 +40,19 @@ _LISTINGS = {
 class OrderLayers:
     """The three layers below ``target``; with a ``schema_name`` the catalog lists them too."""
 
-    def __init__(self, spark: SparkSession, target: str, schema_name: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        schema_name: str | None = None,
+        rules: Sequence[Expectation] = orders.SILVER_RULES,
+    ) -> None:
         self._spark = spark
         self._root = Location(spark, target)
         self._schema_name = schema_name
         self.silver = self._table("silver", _SILVER_COLUMNS)
         self.gold = self._table("gold", orders.GOLD_COLUMNS)
-        self.gate = QualityGate(self.silver, orders.SILVER_RULES, self._path("silver_rule_counts"))
+        self.gate = QualityGate(self.silver, rules, self._path("silver_rule_counts"))
 
     def run(self, stream: DataFrame) -> None:
         """Take a stream of orders through all layers.
@@ -126,12 +134,13 @@ def run_order_feed(
     target: str,
     schema_name: str | None = None,
     max_files: int | None = None,
+    rules: Sequence[Expectation] = orders.SILVER_RULES,
 ) -> OrderLayers:
     """Take the Parquet files of orders that have landed in ``source`` through all three layers.
 
     With ``max_files``, bronze saves its progress after that many files.
     """
-    layers = OrderLayers(spark, target, schema_name)
+    layers = OrderLayers(spark, target, schema_name, rules)
     layers.run(with_source_file(stream_rows(spark, source, ORDER_FEED.schema, max_files)))
     return layers
 
@@ -142,8 +151,9 @@ def run_order_files(
     target: str,
     schema_name: str | None = None,
     max_files: int | None = None,
+    rules: Sequence[Expectation] = orders.SILVER_RULES,
 ) -> OrderLayers:
     """The same for JSON files. Broken lines are kept in bronze and go no further."""
-    layers = OrderLayers(spark, target, schema_name)
+    layers = OrderLayers(spark, target, schema_name, rules)
     layers.run(orders.parse_orders(stream_lines(spark, source, max_files)))
     return layers

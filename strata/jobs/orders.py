@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ KEY_RULE = Expectation("order_id must not be null", "order_id IS NOT NULL", FAIL
 AMOUNT_RULE = Expectation("amount must be positive", "amount > 0", DROP)
 REGION_RULE = Expectation("region is known", "region IN ('APAC', 'EMEA', 'AMER', 'LATAM')", WARN)
 SILVER_RULES = (KEY_RULE, AMOUNT_RULE, REGION_RULE)
+# For the run that gets a stopped job going again: orders without a key are counted and dropped.
+RESUME_RULES = (replace(KEY_RULE, on_violation=DROP), AMOUNT_RULE, REGION_RULE)
 
 # The revenue that a customer must exceed to reach each tier, and the tier below them all.
 TIER_LIMITS = {"PLATINUM": 5000, "GOLD": 2000, "SILVER": 500}

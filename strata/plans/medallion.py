@@ -64,6 +64,23 @@ def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return OrderLayers(spark, target).gold.read().drop("gold_computed_at")
 
 
+def fail_gate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the order job has stopped at the key rule and been resumed past that delivery.
+
+    The second run drops the orders without a key. It starts at the delivery that failed, and reads
+    it from bronze, so no file is parsed again and no order counts twice.
+    """
+    target = new_path(spark, "order-files")
+    with Replay.of_lines(ORDER_LANDING.read(spark, data_dir)) as feed:
+        landing = feed.land()
+        try:
+            layers = medallion.run_order_files(spark, landing, target)
+        except ExpectationFailed as failure:
+            log.warning("resuming the order job, which stopped: %s", failure)
+            layers = medallion.run_order_files(spark, landing, target, rules=orders.RESUME_RULES)
+    return layers.gold.read().drop("gold_computed_at")
+
+
 def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed lines into bronze: each line as it was, beside its typed fields.
 

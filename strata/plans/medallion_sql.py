@@ -18,6 +18,11 @@ silver AS (
 {gold("silver")}
 """
 
+FAIL_GATE_RESUME = gold(
+    f"""(SELECT * FROM {LANDED_ORDERS}
+    WHERE status = 'COMPLETED' AND amount > 0 AND order_id IS NOT NULL)"""
+)
+
 BRONZE_JSON_INGEST = f"SELECT * EXCLUDE (batch_num) FROM {LANDED_ORDERS}"
 
 LANDED_SCHEMA_CHECK = f"""

@@ -124,12 +124,13 @@ class KeyedTable:
 
     def row_changes(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The ``old`` and ``new`` row of each change made by the versions from first to last."""
-        changes = change_log.row_changes(self._log_of_changed_keys(first, last), self.keys)
-        return changes.where(F.col(VERSION) >= first)
+        entries = self._visible(self._log_of_changed_keys(first, last))
+        return change_log.row_changes(entries, self.keys).where(F.col(VERSION) >= first)
 
     def net_changes(self, since: int, until: int | None = None) -> DataFrame:
         """The ``old`` and ``new`` row of each key that differs between two versions."""
-        return change_log.net_changes(self._log_of_changed_keys(since + 1, until), self.keys, since)
+        entries = self._visible(self._log_of_changed_keys(since + 1, until))
+        return change_log.net_changes(entries, self.keys, since)
 
     def change_feed(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The changes as rows with ``_change_type`` and their commit's version, time and batch."""
@@ -212,9 +213,9 @@ class KeyedTable:
 
     def restore(self, version: int) -> None:
         """Commit a version that undoes all later ones, tombstones and writer positions too."""
-        self.log.check_version(version, self.oldest_version)
+        entries = self._log_of_changed_keys(version + 1, None)
         self.put(
-            change_log.reverting_entries(self.entries(), self.keys, version),
+            change_log.reverting_entries(entries, self.keys, version),
             "RESTORE",
             metrics={"restoredVersion": version},
             positions={} if version == NO_VERSION else self.log.commits.get(version).positions,
@@ -313,8 +314,7 @@ class KeyedTable:
         """The log up to ``last`` of at least the keys that were written from ``first`` on."""
         self.log.check_version(first - 1, self.oldest_version)
         written = self._segments(first, last)
-        entries = self._near(self.entries(last=last), self._read(written), rows_in(written))
-        return self._visible(entries)
+        return self._near(self.entries(last=last), self._read(written), rows_in(written))
 
     def _near(self, stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
         return narrow_to_batch(stored, self.log.row_count(), batch, batch_rows, self.keys)

@@ -85,7 +85,9 @@ class SegmentStore:
 
     def read(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         paths = [(self._root / segment.path).path for segment in segments if segment.rows]
-        return self._spark.read.schema(schema).parquet(*paths)
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        # The limit lets the planner see that there is nothing, and drop a union or join with it.
+        return rows if paths else rows.limit(0)
 
     def statistics(
         self, segments: Sequence[Segment], schema: StructType, bounded_columns: Sequence[str]

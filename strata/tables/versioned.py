@@ -270,6 +270,11 @@ class VersionedTable:
         schema: str | None = None,
         positions: Mapping[str, list[int]] | None = None,
     ) -> None:
+        """Store the record of the next version: the last one's segments, with these changes.
+
+        ``metrics`` and ``properties`` add to those at hand, while ``schema`` and the writers'
+        ``positions`` replace them. The time is now unless given, and never before the last commit.
+        """
         head = self.head
         positions = dict(head.positions if positions is None else positions)
         if write_id:

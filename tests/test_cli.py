@@ -35,11 +35,13 @@ def test_a_query_writes_all_its_rows(spark, run, sample_feeds, target):
     assert spark.read.parquet(target).count() == expected.count()
 
 
-def test_a_broken_rule_ends_the_order_job_with_an_error(run, landing, target, tmp_path):
+def test_a_broken_rule_stops_the_order_job_until_it_is_resumed(run, landing, target, tmp_path):
     landing.lines(3, '{"status": "COMPLETED"}')
     settings = tmp_path / "orders.args"
     settings.write_text(f"orders\n{landing.path}\n{target}\n--json\n")
     assert "batch 3 break the rule" in run(f"@{settings}", status=1)
+    run(f"@{settings}", "--drop-missing-keys")
+    run(f"@{settings}")
 
 
 @pytest.mark.parametrize(
