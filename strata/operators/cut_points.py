@@ -83,7 +83,9 @@ class CutPoints:
             step = 1 << bit
             narrowed = f"if(get(_cuts, _below | {step - 1}) < _sought, _below | {step}, _below)"
             ranked = ranked.withColumn("_below", F.expr(narrowed))
-        return ranked.drop("_cuts", "_sought").withColumnRenamed("_below", name)
+        # The optimizer cannot trace a generated column back. It would otherwise fold the steps into
+        # one expression, which triples with each of them, as soon as a join or filter uses it.
+        return ranked.select(*rows.columns, F.explode(F.array("_below")).alias(name))
 
     @classmethod
     def _from_arrays(cls, arrays: DataFrame) -> list[CutPoints]:

@@ -27,6 +27,8 @@ _CARRIED = "_carried"
 # A key is hot from half a task's fair share of the rows; it is then cut into four slices or more.
 _SLICES_AT_THRESHOLD = 4
 _SAMPLES_PER_SLICE = 16
+# Cut points are part of the plan, so slices get no finer beyond this many shuffle tasks.
+_MAX_TASKS = 4096
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ class KeyedScan:
         """
         spark = rows.sparkSession
         total = rows.count() if row_count is None else row_count
-        hot_rows = max(min_hot_key_rows(spark), total / (2 * shuffle_tasks(spark)))
+        tasks = min(shuffle_tasks(spark), _MAX_TASKS)
+        hot_rows = max(min_hot_key_rows(spark), total / (2 * tasks))
         if total <= hot_rows:
             return cls(keys, order)
 

@@ -104,6 +104,13 @@ def test_a_range_is_the_number_of_lower_cut_points(frame, cuts):
     assert bag(ranged) == bag([(v, bisect_left(cuts, rank(v), key=rank)) for v in values])
 
 
+def test_the_plan_stays_small_when_a_filter_uses_a_range_among_many(spark):
+    points = CutPoints.collect(spark.range(0, 1000, 2))
+    ranged = points.with_range(spark.range(1000), "range", [F.col("id")]).where("range = 7")
+    assert plan_of(ranged).count("if (") < 20
+    assert bag(ranged) == bag([(13, 7), (14, 7)])
+
+
 def test_as_of_join_equals_trying_every_change(frame, as_if_huge):
     pick = random.Random(2)
 
