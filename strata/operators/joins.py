@@ -57,7 +57,8 @@ def narrow_to_batch(
     A small batch is broadcast as key hashes, so that only the few rows it concerns go on to the
     exact match. With a large batch all stored rows do.
     """
-    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
+    as_stored = [F.col(key).try_cast(stored.schema[key].dataType) for key in keys]
+    hashes = batch.select(F.xxhash64(*as_stored).alias("_key_hash"))
     if not is_small_beside(hashes, batch_rows, stored_rows):
         return stored
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

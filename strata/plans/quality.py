@@ -94,7 +94,7 @@ def expectation_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_region_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unexpected regions that were let into silver, and how much business is behind each.
 
-    Spellings are kept exactly as they came, so a reviewer can tell a new market from a typo. Null
+    Spellings are kept exactly as they came, so a new market can be told from a typo. Null
     and the empty text each get a row.
     """
     silver = orders.silver_rows(ORDER_FEED.read(spark, data_dir))

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strata.functions.times import moment
@@ -27,14 +27,26 @@ class Delivery(NamedTuple):
 
 def with_delivery(rows: DataFrame, number: int) -> DataFrame:
     """Put rows that do not name their delivery in the one with this number."""
-    return rows if DELIVERY in rows.columns else rows.withColumn(DELIVERY, F.lit(number))
+    named = [DELIVERY] if DELIVERY in rows.columns else []
+    return rows.withColumn(DELIVERY, F.coalesce(*named, F.lit(number)))
+
+
+def collect_in_order(summary: DataFrame) -> list[Row]:
+    """Fetch a few rows per delivery, ordered by the number in their first column.
+
+    Rows without a number are refused, because no commit would ever take them.
+    """
+    found = summary.collect()
+    if any(row[0] is None for row in found):
+        raise ValueError(f"some rows have no {summary.columns[0]}")
+    return sorted(found)
 
 
 def list_deliveries(rows: DataFrame, clock: str | None = None) -> list[Delivery]:
     """The deliveries in ascending order, each with the greatest value of its ``clock`` column."""
     latest = F.max(clock) if clock else moment(None)
-    found = rows.groupBy(DELIVERY).agg(F.count("*"), latest).collect()
-    return sorted(Delivery(*row) for row in found)
+    summary = rows.groupBy(DELIVERY).agg(F.count("*"), latest)
+    return [Delivery(*row) for row in collect_in_order(summary)]
 
 
 def last_delivery(rows: DataFrame) -> int | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -32,8 +32,13 @@ def stream_rows(
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the text files of a landing folder: every line, with its file and delivery."""
-    lines = _reader(spark, f"{LINE} string, {DELIVERY} int", max_files).text(folder, lineSep="\n")
-    return with_source_file(lines)
+    reader = _reader(spark, f"{LINE} string", max_files)
+    lines = with_source_file(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return lines.withColumn(DELIVERY, _delivery_of(F.col(SOURCE_FILE)))
+
+
+def with_source_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
 def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
@@ -41,8 +46,10 @@ def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def with_source_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+def _delivery_of(file_path: Column) -> Column:
+    """The number in the name of a file's folder, or null if that is not a delivery."""
+    folder_and_file = F.substring_index(file_path, "/", -2)
+    return F.regexp_extract(folder_and_file, rf"^{DELIVERY}=([^/]+)/", 1).try_cast("int")
 
 
 class Replay:

@@ -20,14 +20,14 @@ def append_stream(
     stream: DataFrame, table: VersionedTable, checkpoint: str, clock: str | None = None
 ) -> None:
     """Append each delivery of a stream, or else each micro-batch, to a table as one version."""
+    by_delivery = DELIVERY in table.schema.names
+    run = run_in_deliveries if by_delivery else run_in_batches
+    store = table.append_deliveries if by_delivery else table.append
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
-        if DELIVERY in batch.columns:
-            table.append_deliveries(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
-        else:
-            table.append(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
+        store(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
 
-    run_in_batches(stream, checkpoint, append)
+    run(stream, checkpoint, append)
 
 
 def merge_stream(

@@ -32,13 +32,14 @@ log = logging.getLogger(__name__)
 # The time of the commit being made, as a field of the ``incoming`` row of a merge rule.
 COMMIT_TIME = "_commit_time"
 
+# Table properties.
 KEYS = "keys"
 _PRUNED_BEFORE = "pruned_before"
+_TABLE_ROWS = "table_rows"
 
 # Bounds the rows that one key gathers when a backlog is merged.
 _DELIVERIES_PER_PASS = 64
 
-_TABLE_ROWS = "numTableRows"
 _ACTION_METRICS = {
     INSERT: "numInsertedRows",
     UPDATE: "numUpdatedRows",
@@ -243,7 +244,7 @@ class KeyedTable:
             "PRUNE",
             folded,
             removed=old,
-            metrics={"numPrunedEntries": rows_in(old) - rows_in(folded), **self._row_metrics({})},
+            metrics={"numPrunedEntries": rows_in(old) - rows_in(folded)},
             properties={_PRUNED_BEFORE: oldest},
             committed_at=now,
         )
@@ -285,18 +286,16 @@ class KeyedTable:
         metrics: Mapping[str, int] | None = None,
         **details,
     ) -> None:
+        """Commit entries as the next version, with the number of rows of each action."""
         added = [replace(written.segment, version=self.version + 1)] if written else []
-        counts = self._row_metrics(written.measures if written else {})
-        self.log.commit(operation, added, metrics={**counts, **(metrics or {})}, **details)
-
-    def _row_metrics(self, measured: Mapping[str, int]) -> dict[str, int]:
-        """The rows of each action, and those in the table unless an upsert hid their number."""
-        rows = {action: measured.get(metric, 0) for action, metric in _ACTION_METRICS.items()}
-        metrics = {_ACTION_METRICS[action]: count for action, count in rows.items()}
-        before = self.log.head.operation_metrics.get(_TABLE_ROWS) if self.log.row_count() else 0
-        if before is not None and not rows[UPSERT]:
-            metrics[_TABLE_ROWS] = before + rows[INSERT] - rows[DELETE]
-        return metrics
+        rows = {action: written.measures[action] if written else 0 for action in _ACTION_METRICS}
+        metrics = {**{_ACTION_METRICS[action]: n for action, n in rows.items()}, **(metrics or {})}
+        # An upsert does not look at the stored rows, so from then on their number is unknown.
+        table_rows = None if rows[UPSERT] else self.log.head.properties.get(_TABLE_ROWS, 0)
+        if table_rows is not None:
+            metrics["numTableRows"] = table_rows = table_rows + rows[INSERT] - rows[DELETE]
+        properties = {_TABLE_ROWS: table_rows}
+        self.log.commit(operation, added, metrics=metrics, properties=properties, **details)
 
     def _segments(self, first: int = 0, last: int | None = None) -> list[Segment]:
         """The segments of a range of versions, oldest first."""
@@ -334,4 +333,4 @@ def _shown(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
 
 
 def _action_counts() -> list[Column]:
-    return [F.count_if(F.col(ACTION) == a).alias(metric) for a, metric in _ACTION_METRICS.items()]
+    return [F.count_if(F.col(ACTION) == action).alias(action) for action in _ACTION_METRICS]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.times import utc_now
 from strata.operators.expectations import FAIL, Expectation, drop_violations, rule_counts
 from strata.operators.winners import greatest_per_key
-from strata.sources.deliveries import DELIVERY
+from strata.sources.deliveries import DELIVERY, collect_in_order
 from strata.sources.literals import literal_rows
 from strata.tables.commits import WriteId
 from strata.tables.versioned import VersionedTable
@@ -44,7 +44,7 @@ class QualityGate:
         what is in already, and goes on if the delivery or the rule has been put right.
         """
         pending = self.table.pending_deliveries(rows, write_id)
-        counts = sorted(rule_counts(pending, self.rules, by=[DELIVERY]).collect())
+        counts = collect_in_order(rule_counts(pending, self.rules, by=[DELIVERY]))
         if not counts:
             return
         failure = next((c for c in counts if c.on_violation == FAIL and c.failed), None)

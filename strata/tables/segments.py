@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.sources.deliveries import collect_in_order
 from strata.storage import Location, OwnFolder
 from strata.tables.commits import Segment
 
@@ -74,7 +75,7 @@ class SegmentStore:
         stored = self._spark.read.schema(rows.schema).parquet(folder.path)
         measured = stored.groupBy(part).agg(F.count("*").alias("rows"), *measures)
         written = {}
-        for row in sorted(measured.collect()):
+        for row in collect_in_order(measured):
             path = f"data/{folder.name}/{_PART}={row[part]}"
             segment = Segment(path, row.rows, *(self._root / path).usage(), None, statistics)
             written[row[part]] = Written(segment, row.asDict())

@@ -129,6 +129,24 @@ def test_a_small_merge_neither_rewrites_nor_shuffles_the_table(spark, empty, fra
     assert "BroadcastHashJoin LeftAnti" in plan_of(empty.read())
 
 
+def test_a_source_with_narrower_keys_finds_its_rows(spark, frame, target):
+    table = KeyedTable(spark, target, "id bigint, value int", ["id"])
+    table.create_if_missing(spark.range(100).selectExpr("id", "1 AS value"))
+    table.merge(frame(COLUMNS, (7, 5)), add_up("value"))
+    assert_holds(table.read().where("value > 1"), {7: 6})
+
+
+def test_the_row_count_is_carried_over_commits_without_rows(table, frame):
+    table.log.set_properties(owner="sales")
+    table.merge(frame(COLUMNS, (9, 90)), set_or_delete)
+    assert table.log.head.operation_metrics["numTableRows"] == 5
+
+
+def test_a_row_outside_any_delivery_is_refused(empty, frame):
+    with pytest.raises(ValueError, match="no batch_num"):
+        empty.merge_deliveries(frame(f"{COLUMNS}, batch_num int", (1, 1, None)), set_or_delete)
+
+
 def test_sql_sees_a_named_table_without_its_bookkeeping(spark, frame, target):
     table = KeyedTable(spark, target, f"{COLUMNS}, _hidden int", ["id"], name="keyed.pairs")
     for merge in MERGES[:2]:

@@ -67,6 +67,18 @@ def test_a_file_that_was_written_long_before_it_landed_is_read(spark, frame, lan
     assert revenue(medallion.run_order_feed(spark, landing.path, target)) == bag([("APAC", 3.0, 2)])
 
 
+def test_rows_outside_delivery_folders_form_a_delivery(spark, frame, landing, target):
+    frame(COLUMNS, order(1, 5.0)).write.mode("append").parquet(landing.path)
+    assert revenue(medallion.run_order_feed(spark, landing.path, target)) == bag([("APAC", 5.0, 1)])
+
+
+def test_lines_outside_delivery_folders_form_a_delivery(spark, landing, target):
+    fields = {"order_id": 1, "amount": 5, "region": "APAC", "status": "COMPLETED"}
+    (landing.folder / "orders.json").write_text(json.dumps(fields))
+    layers = medallion.run_order_files(spark, landing.path, target)
+    assert revenue(layers) == bag([("APAC", 5.0, 1)])
+
+
 def test_a_crash_neither_loses_nor_repeats_an_order(spark, landing, target, mixed_orders, crash_at):
     landing.rows(0, mixed_orders)
     with crash_at("silver"):

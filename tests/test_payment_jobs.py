@@ -41,6 +41,12 @@ def test_the_archive_takes_each_delivery_once(spark, pay, landing, target, crash
     assert bag(commits) == bag([(number, number, at(number)) for number in range(3)])
 
 
+def test_the_archive_numbers_files_outside_delivery_folders(spark, frame, landing, target):
+    frame(COLUMNS, (1, 1, 1.0, at(0), at(0))).write.mode("append").parquet(landing.path)
+    table = payments.archive_events(spark, landing.path, target)
+    assert bag(table.read().select("event_id", "batch_num")) == bag([(1, 0)])
+
+
 def test_a_retry_is_recognised_after_a_crash(spark, pay, landing, target, crash_at):
     pay(0, dict.fromkeys(range(20), 1.0))
     with crash_at("events"):
