@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from strata.functions.rows import holds
 from strata.operators.scd import ChangeSpec
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches
-from strata.tables.commits import WriteId
+from strata.tables.commits import NO_VERSION, WriteId
 from strata.tables.dimensions import CurrentTable, HistoryTable
 from strata.tables.maintenance import auto_compact
 from strata.tables.versioned import VersionedTable
@@ -36,6 +36,7 @@ def capture_changes(
 
     Every row is appended to ``events`` as it is, and applied from there to ``current`` (type 1),
     ``history`` (type 2) or both. Rows that are not ``usable`` are copied to ``rejected`` instead.
+    A type that is added later starts from all events so far, and is kept up from then on.
     With a ``name`` such as ``crm.customers`` the catalog lists ``crm.customers_current`` and so on.
     """
 
@@ -49,6 +50,8 @@ def capture_changes(
         current=CurrentTable(events=stream, spec=spec, **place("current")),
         history=HistoryTable(events=stream, spec=spec, **place("history")),
     )
+    dimensions = {1: tables.current, 2: tables.history}
+    kept_up = {*scd_types, *(n for n, table in dimensions.items() if table.version != NO_VERSION)}
 
     def apply(batch: DataFrame, write_id: WriteId) -> None:
         events = tables.events.append(batch, STREAMING_UPDATE, write_id=write_id)
@@ -58,9 +61,11 @@ def capture_changes(
             tables.rejected.append(unusable, STREAMING_UPDATE, write_id=write_id)
             events, all_events = events.where(usable), all_events.where(usable)
         count = events.count()
-        if 1 in scd_types:
+        if 1 in kept_up and tables.current.version == NO_VERSION:
+            tables.current.apply(all_events, write_id=write_id)
+        elif 1 in kept_up:
             tables.current.apply(events, write_id=write_id, event_count=count)
-        if 2 in scd_types:
+        if 2 in kept_up:
             tables.history.apply(events, all_events, write_id=write_id, event_count=count)
 
     run_in_batches(stream, f"{target}/checkpoint", apply)

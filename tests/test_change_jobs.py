@@ -34,6 +34,14 @@ def test_all_tables_agree_after_a_crash(spark, frame, landing, target, crash_at,
     assert tables.current.read().columns == ["customer_id", "name", "city", "event_time"]
 
 
+def test_a_table_misses_no_event_when_the_types_change(spark, frame, landing, target):
+    landing.rows(0, frame(EVENTS, (1, "Oslo", "INSERT", 1)))
+    customers.run_change_feed(spark, landing.path, target, scd_types=[2])
+    landing.rows(1, frame(EVENTS, (2, "Rome", "INSERT", 2)))
+    tables = customers.run_change_feed(spark, landing.path, target, scd_types=[1])
+    assert cities(tables.current) == cities(tables.history) == bag([(1, "Oslo"), (2, "Rome")])
+
+
 def test_a_backlog_of_files_is_taken_in_steps_and_bad_lines_kept_apart(spark, landing, target):
     def line(**fields):
         return json.dumps({"customer_id": 1, "op": "u", **fields})

@@ -1,6 +1,7 @@
 """Queries whose result is an estimate or depends on the writer, against brute-force checks."""
 
 import numpy as np
+import pytest
 
 from strata.plans import lateness, medallion, profiling, revenue, sales_layout, storage_health
 from strata.plans.shared_sql import COMPLETED_ORDERS, REGION_IS_KNOWN, SILVER_ORDERS, gold
@@ -285,3 +286,13 @@ def test_segments_are_settled_and_tighter_than_revenue_quartiles(spark, data_dir
     assert own.sum() <= in_quartiles.sum()
     means = "(SELECT segment, avg(total_revenue) AS mean FROM result GROUP BY segment)"
     assert_never_falls(connection, "mean", ["segment"], means)
+
+
+@pytest.mark.parametrize("outliers", [[], [50.0], [1.0, 50.0, 900.0]])
+def test_nearly_equal_customers_fill_as_many_segments_as_they_can(spark, frame, target, outliers):
+    amounts = [10.0] * 60 + outliers
+    orders = [(n, amount, "COMPLETED") for n, amount in enumerate(amounts)]
+    feed = frame("customer_id bigint, amount double, status string", *orders)
+    feed.write.parquet(f"{target}/order_feed.parquet")
+    found = revenue.customer_segments(spark, target).select("segment", "total_revenue").distinct()
+    assert sorted(found.collect()) == list(enumerate(sorted(set(amounts))))
