@@ -72,12 +72,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing; refuse to replace one."""
         parent = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{parent}/.draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
