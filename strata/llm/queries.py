@@ -5,13 +5,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import recipe
 from strata.llm.corpus import read_table
+from strata.llm.licenses import scan_licenses
+from strata.llm.main_text import extract_main_text
+from strata.llm.neighbours import build_index, search_index
+from strata.llm.pii import find_personal_data, fit_tagger
+from strata.llm.pii_patterns import KINDS
 from strata.llm.quality import assess_quality
 from strata.llm.simhash import near_duplicate_groups
+from strata.llm.substrings import remove_repeated_passages
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.tokens import read_tokenizer
 from strata.workspace import new_path
@@ -33,6 +39,55 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the 50-word passages that an earlier document has, and digest what is left of each."""
+    deduplicated = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return deduplicated.select("doc_id", "n_words", "n_removed", digest)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce each web page to the text of its article."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document declares, with the notices as JSON."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    vectors, path = read_table(spark, data_dir, "embeddings"), new_path(spark, "index")
+    build_index(vectors, path)
+    return search_index(vectors.where(F.col("vec_id") % 100 == 0), path, k=10)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, and count and digest those in standard form."""
+
+    def listed(spans: Column) -> Column:
+        fields = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(fields, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span["kind"] == kind)).cast("long")
+
+    docs = read_table(spark, data_dir, "documents")
+    standard = F.filter("spans", lambda span: span["by_pattern"])
+    return find_personal_data(docs, fit_tagger(docs)).select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(standard), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token ids, and read back each document's place and checksum."""
     path = new_path(spark, "tokens")

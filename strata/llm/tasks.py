@@ -22,6 +22,15 @@ from strata.workspace import new_folder
 
 Batches = Iterable[pa.RecordBatch]
 
+# Parquet options for rows of megabytes. Readers take a row group at once, and by default its size
+# is first checked after 100 rows.
+LARGE_ROW_OPTIONS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import offsets_of
 from strata.llm.grammar import Grammar, compress
-from strata.llm.tasks import Batches, map_batches, sliced_batches
+from strata.llm.tasks import LARGE_ROW_OPTIONS, Batches, map_batches, sliced_batches
 from strata.llm.tokens import SLICE_BYTES, encoder_for
 from strata.operators.joins import broadcast_if_small
 
@@ -26,14 +26,6 @@ _SHARD_SCHEMA = """file int, start_in_file long, n_tokens long, doc_ids array<lo
     sequence binary"""
 _INDEX_SCHEMA = "file int, file_start long"
 
-# Readers take a row group at once, and by default its size is first checked after 100 shards.
-_SMALL_ROW_GROUPS = {
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.enable.dictionary": "false",
-}
-
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_bytes: int = SLICE_BYTES
@@ -55,7 +47,7 @@ def write_token_files(
     )
     encode = partial(_shards, tokenizer=tokenizer, end_id=end_id, shard_bytes=shard_bytes)
     shards = map_batches(ordered, encode, _SHARD_SCHEMA)
-    shards.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/shards")
+    shards.write.options(**LARGE_ROW_OPTIONS).parquet(f"{path}/shards")
 
     stored = spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
