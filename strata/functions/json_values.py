@@ -1,6 +1,7 @@
-"""Strict readers of JSON values held as ``variant``: a value of another type reads as null.
+"""Strict readers of JSON values: a value of another type reads as null.
 
-Spark's own JSON reader turns the number 3 into the text "3", which would hide a change of type.
+Spark's own JSON reader turns the number 3 into the text "3", which would hide a change of type. So
+every string of a line is marked before it is parsed, and the readers take such marked text.
 """
 
 from __future__ import annotations
@@ -10,42 +11,43 @@ from pyspark.sql import functions as F
 
 from strata.functions.rows import look_up
 
+# No other JSON value starts with this letter.
+STRING_MARK = "s"
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+
 # Times as the feeds write them: 2024-03-01T08:15:00.250
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
 
-# The JSON type behind the leading word of each type that Spark reports for a variant.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+# The JSON type of a value by its first character, unless it is a number.
+_JSON_TYPES = {STRING_MARK: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+
+
+def mark_strings(line: Column) -> Column:
+    """Start each string, field names too, with the mark. A broken line stays broken."""
+    return F.regexp_replace(line, _STRING, f'"{STRING_MARK}$1')
 
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, object, array and null."""
-    leading_word = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return look_up(_JSON_TYPES, leading_word)
+    other = F.when(value.isNull(), "null").otherwise("number")
+    return F.coalesce(look_up(_JSON_TYPES, F.substring(value, 1, 1)), other)
 
 
 def as_integer(value: Column) -> Column:
     """A number written without fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return value.try_cast("bigint")
 
 
 def as_number(value: Column) -> Column:
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    """Any number. Spark hands over one that is too large for a double as a quoted infinity."""
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def as_time(value: Column) -> Column:
     """A string holding a real date and time with milliseconds."""
-    text = value.try_cast("string")
+    text = as_string(value)
     return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json_values import json_type
+from strata.functions.json_values import STRING_MARK, as_string, json_type, mark_strings
 from strata.sources.landing import LINE
 
 CORRUPT = "corrupt"
@@ -29,12 +29,12 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, FieldReader]) -> DataFram
     Every field is read on its own, so one of the wrong type does not spoil the others. A line
     that is not exactly one JSON object is corrupt and has only null fields.
     """
-    members = ", ".join(f"`{name}`: variant" for name in fields)
+    members = ", ".join(f"`{STRING_MARK}{name}`: string" for name in fields)
     found = F.col(_OBJECT)
     return _with_object(lines, f"struct<{members}>").select(
         *lines.columns,
         found.isNull().alias(CORRUPT),
-        *[read(found[name]).alias(name) for name, read in fields.items()],
+        *[read(found[STRING_MARK + name]).alias(name) for name, read in fields.items()],
     )
 
 
@@ -43,10 +43,11 @@ def field_types(lines: DataFrame) -> DataFrame:
     typed = F.transform(
         F.map_entries(_OBJECT),
         lambda field: F.struct(
-            field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")
+            as_string(field["key"]).alias("field_name"),
+            json_type(field["value"]).alias("json_type"),
         ),
     )
-    parsed = _with_object(lines, "map<string, variant>")
+    parsed = _with_object(lines, "map<string, string>")
     return parsed.select(*lines.columns, F.inline(F.array_distinct(typed)))
 
 
@@ -57,8 +58,8 @@ def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
     line inside a larger document makes it read to the end of the line. That document closes with a
     random token, so that no line can pass by closing the document itself.
     """
-    token = uuid.uuid4().hex
-    document = F.concat(F.lit('{"values":['), F.col(LINE), F.lit(f',null],"end":"{token}"}}'))
+    token, line = uuid.uuid4().hex, mark_strings(F.col(LINE))
+    document = F.concat(F.lit('{"values":['), line, F.lit(f',null],"end":"{token}"}}'))
     schema = f"values array<{object_type}>, end string, unreadable string"
     parsed = F.col(_OBJECT)
     is_whole = (parsed["end"] == token) & parsed["unreadable"].isNull()

@@ -1,5 +1,6 @@
 """Strict reading of JSON lines. All lines are made up, and many are broken on purpose."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -56,3 +57,21 @@ def test_field_types_are_those_of_the_top_level(lines):
         "e": "null",
         "f": "boolean",
     }
+
+
+def test_a_key_repeated_in_a_nested_object_spoils_nothing(lines):
+    line = lines('{"a":1,"b":{"c":1,"c":2},"d":[{"e":1,"e":1}],"f":"X"}')
+    parsed = parse_lines(line, {"a": as_integer, "b": as_string, "f": as_string})
+    assert bag(parsed.drop("raw_line")) == bag([(False, 1, None, "X")])
+    types = dict(field_types(line).select("field_name", "json_type").collect())
+    assert types == {"a": "number", "b": "object", "d": "array", "f": "string"}
+
+
+def test_quotes_and_backslashes_in_long_strings_survive(lines):
+    texts = ['say "s"', "\\", '\\"', "$1", '"\\' * 50_000]
+    parsed = parse_lines(lines(*[json.dumps({"a": text}) for text in texts]), {"a": as_string})
+    assert bag(parsed.select("a")) == bag([(text,) for text in texts])
+
+
+def test_a_number_beyond_a_double_is_infinite(lines):
+    assert parse_lines(lines('{"a":-1e999}'), {"a": as_number}).first().a == float("-inf")
