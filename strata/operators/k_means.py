@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Centres = Mapping[int, Sequence[float]]
 
 # Differences up to this size are floating-point noise from taking a mean.
 _NOISE = 1e-12
-_MAX_PASSES = 100
+# Each pass tightens the segments, so only noise could keep them moving for this long.
+_MAX_PASSES = 1000
 
 
 def standardized(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
@@ -54,8 +52,7 @@ def k_means(
         if moved_share <= tolerance and len(centres) == len(means) == len(next_means):
             return labels
         labels, means = nearest, next_means
-    log.warning("segments were still moving after %d passes", _MAX_PASSES)
-    return labels
+    raise ArithmeticError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
 def _measure(
