@@ -54,11 +54,14 @@ def narrow_to_batch(
 ) -> DataFrame:
     """A superset of the stored rows whose key occurs in a batch, found without a shuffle.
 
-    A small batch is broadcast as key hashes, so that only the few rows it concerns go on to the
-    exact match. With a large batch all stored rows do.
+    A batch with few keys is broadcast as their hashes, so that only the rows it concerns go on to
+    the exact match. With many keys all stored rows do.
     """
     as_stored = [F.col(key).try_cast(stored.schema[key].dataType) for key in keys]
     hashes = batch.select(F.xxhash64(*as_stored).alias("_key_hash"))
+    if fits_broadcast(hashes, 1) and not fits_broadcast(hashes, batch_rows):
+        hashes = hashes.distinct()
+        batch_rows = hashes.count()
     if not is_small_beside(hashes, batch_rows, stored_rows):
         return stored
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

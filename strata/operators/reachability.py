@@ -2,35 +2,50 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.winners import least_per_key
-from strata.workspace import materialize
+from strata.workspace import materialize, materialized, new_folder
 
 
-def shortest_paths(links: DataFrame, source: str, target: str) -> DataFrame:
+def shortest_paths(links: DataFrame, source: str, target: str, fan_out: int = 256) -> DataFrame:
     """One row per pair of different nodes joined by a path, with its fewest ``hops``.
 
-    When all paths of up to ``reach`` hops are known, any shortest path of up to twice that is one
-    of exactly ``reach`` hops followed by a known one. So the number of passes is the logarithm of
-    the graph's depth, and cycles end by themselves. Each pass is stored in the shared folder.
+    Each pass extends only the pairs that the one before found, by one link, and stores the new
+    pairs beside the known ones. So nothing is written twice, and cycles end by themselves. The links
+    of a hub are dealt into bundles of about ``fan_out``, which different tasks follow.
     """
-    start, end, hops = F.col(source), F.col(target), F.col("hops")
-    direct = links.where(start != end).select(source, target, F.lit(1).alias("hops")).distinct()
-    known = materialize(direct, "paths")
-    reach = 1
-    while not (longest := known.where(hops == reach)).isEmpty():
-        first_legs = longest.select(source, end.alias("_via"))
-        extended = (
-            first_legs.join(known.withColumnRenamed(source, "_via"), "_via")
-            .where(start != end)
-            .select(source, target, hops + reach)
-        )
-        shortest = known.union(extended).groupBy(source, target).agg(F.min(hops).alias("hops"))
-        known = materialize(shortest, "paths")
-        reach *= 2
-    return known
+    spark, folder = links.sparkSession, new_folder(links.sparkSession, "paths")
+    direct = links.where(F.col(source) != F.col(target)).select(source, target).distinct()
+
+    def stored(pairs: DataFrame, hops: int) -> DataFrame:
+        pairs.write.parquet((folder / f"hops={hops}").path)
+        return spark.read.schema(f"{direct.schema.toDDL()}, hops int").parquet(folder.path)
+
+    known = stored(direct, 1)
+    onward = known.select(F.col(source).alias("_via"), target)
+    hubs = onward.groupBy("_via").agg(F.ceil(F.count("*") / fan_out).alias("_bundles"))
+    bundle = F.pmod(F.xxhash64(target), "_bundles").alias("_bundle")
+    each_bundle = F.explode(F.sequence(F.lit(0), F.col("_bundles") - 1)).alias("_bundle")
+    with (
+        materialized(hubs, "hubs") as hubs,
+        materialized(onward.join(hubs, "_via").select("_via", bundle, target), "links") as bundled,
+    ):
+        for hops in count(1):
+            frontier = known.where(F.col("hops") == hops).withColumnRenamed(target, "_via")
+            if frontier.isEmpty():
+                return known
+            extended = (
+                frontier.join(hubs, "_via")
+                .select(source, "_via", each_bundle)
+                .join(bundled, ["_via", "_bundle"])
+                .select(source, target)
+                .where(F.col(source) != F.col(target))
+            )
+            known = stored(extended.distinct().join(known, [source, target], "left_anti"), hops + 1)
 
 
 def spread_from(origins: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rows import look_up, other_columns
 from strata.operators.cut_points import SAMPLE_SEED, CutPoints
-from strata.operators.joins import join_on
+from strata.operators.joins import broadcast_if_small, join_on
 from strata.operators.winners import greatest_per_key
 from strata.session import min_hot_key_rows, shuffle_tasks
 
@@ -207,9 +207,10 @@ class KeyedScan:
             return scanned
 
         carried = carry(rows.where(self._key_hash.isin(*self._last_slices)))
-        # The broadcast has one row per slice of a hot key: at most two per cut point.
+        # There is one row per slice of a hot key: at most two per cut point.
+        carried = broadcast_if_small(carried, 2 * len(self.cuts.points))
         return (
-            join_on(scanned, F.broadcast(carried), self._slice_keys, "left")
+            join_on(scanned, carried, self._slice_keys, "left")
             .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
             .drop(_CARRIED)
         )

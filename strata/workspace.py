@@ -32,18 +32,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, purpose: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only inside a block."""
     folder = new_folder(rows.sparkSession, purpose)
     try:
-        yield _stored_in(folder, rows)
+        yield _stored_in(folder, rows, *partition_by)
     finally:
         folder.remove()
 
 
-def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _stored_in(folder: OwnFolder, rows: DataFrame, *partition_by: str) -> DataFrame:
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def _shared_folder(spark: SparkSession) -> str:

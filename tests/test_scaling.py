@@ -6,11 +6,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small, narrow_to_batch
+from strata.operators.joins import broadcast_if_small, join_on, narrow_to_batch
+from strata.operators.reachability import shortest_paths
 from strata.plans import change_capture, payment_streams, quality, revenue, time_travel
 from strata.session import overridden
 from strata.workspace import SHARED_FOLDER, materialized, new_path
-from tests.helpers import plan_of
+from tests.helpers import bag, plan_of
 
 
 @pytest.fixture
@@ -60,6 +61,40 @@ def test_a_small_batch_narrows_a_table_before_its_shuffle(spark):
     assert narrowed.count() == 2
 
 
+def test_a_large_batch_of_few_keys_still_narrows_a_table(spark):
+    batch = spark.range(100).select((F.col("id") % 2).alias("key"))
+    assert narrow_to_batch(spark.range(50).toDF("key"), 10**6, batch, 10**9, ["key"]).count() == 2
+
+
+def test_sliced_scans_obey_the_broadcast_limit(spark, odd_feeds_as_if_huge):
+    plan = plan_of(revenue.orders_with_city_at_order_time(spark, odd_feeds_as_if_huge))
+    assert "_carried" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_a_join_too_large_to_broadcast_splits_its_hot_key(spark, no_automatic_broadcast, how):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
+    as_at_scale = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with overridden(spark, as_at_scale):
+        joined = join_on(rows, rows.where("id % 2 = 0").groupBy("key").count(), ["key"], how)
+        joined.collect()
+        assert "skew=true" in plan_of(joined)
+
+
+def test_paths_lead_through_a_hub_and_around_a_cycle(frame):
+    feeders, readers = range(10, 15), range(20, 29)
+    cycle = [(1, 2), (2, 3), (3, 1), (3, 3), (1, 2), (None, 1)]
+    links = [(n, 0) for n in feeders] + [(0, n) for n in readers] + [(10, 20)]
+    paths = shortest_paths(frame("a int, b int", *links, *cycle), "a", "b", fan_out=2)
+    via_hub = [(a, b, 2) for a in feeders for b in readers if (a, b) != (10, 20)]
+    around = [(1, 2, 1), (2, 3, 1), (3, 1, 1), (1, 3, 2), (2, 1, 2), (3, 2, 2)]
+    assert bag(paths) == bag([(*link, 1) for link in links] + via_hub + around)
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_are_removed(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER))
     with materialized(spark.range(3), "numbers") as stored:
