@@ -16,16 +16,17 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs import customers, keyed_values, medallion, payments
+from strata.jobs import corrections, customers, keyed_values, medallion, payments
 from strata.jobs.orders import RESUME_RULES, SILVER_RULES
 from strata.plans import all_plans
 from strata.session import build_session
-from strata.tables import catalog, cleanup, maintenance
+from strata.sources.backlog import Pace
+from strata.tables import catalog, cleanup, maintenance, row_changes
 from strata.tables.commits import ConcurrentWrite, VersionUnavailable
 from strata.tables.keyed import KeyedTable, open_table
 from strata.tables.quality_gate import ExpectationFailed
 from strata.tables.replicas import sync_replica
-from strata.tables.versioned import VersionedTable
+from strata.tables.versioned import SchemaMismatch, VersionedTable
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -34,6 +35,9 @@ _PAYMENT_JOBS = {
     "distinct": payments.store_distinct_events,
     "windows": payments.close_spend_windows,
     "live-windows": payments.track_spend_windows,
+}
+_STEPPED_PAYMENT_JOBS = {
+    "windows-by-delivery": payments.close_spend_windows_by_delivery,
     "late": payments.keep_late_payments,
 }
 
@@ -47,6 +51,7 @@ _REFUSALS = (
     ExpectationFailed,
     VersionUnavailable,
     ConcurrentWrite,
+    SchemaMismatch,
     cleanup.RetentionTooShort,
     WrongKindOfTable,
     FileNotFoundError,
@@ -78,7 +83,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _orders(spark: SparkSession, args: Namespace) -> None:
     """Take landed orders through bronze, silver and gold."""
     run = medallion.run_order_files if args.json else medallion.run_order_feed
-    run(spark, args.source, args.target, args.schema_name, args.max_files, args.rules)
+    run(spark, args.source, args.target, args.schema_name, args.max_files, args.rules, args.pace)
+
+
+def _corrections(spark: SparkSession, args: Namespace) -> None:
+    """Merge landed orders into a silver of one row each, and adjust gold by the changes."""
+    corrections.run_order_corrections(spark, args.source, args.target, args.pace.deliveries)
 
 
 def _customers(spark: SparkSession, args: Namespace) -> None:
@@ -89,12 +99,17 @@ def _customers(spark: SparkSession, args: Namespace) -> None:
 
 def _payments(spark: SparkSession, args: Namespace) -> None:
     """Store landed payments, their sums per window, or those that came too late."""
-    _PAYMENT_JOBS[args.job](spark, args.source, args.target)
+    if args.job in _STEPPED_PAYMENT_JOBS:
+        _STEPPED_PAYMENT_JOBS[args.job](spark, args.source, args.target, args.pace)
+    else:
+        _PAYMENT_JOBS[args.job](spark, args.source, args.target)
 
 
 def _upserts(spark: SparkSession, args: Namespace) -> None:
     """Merge landed values into the table of one value per id."""
-    keyed_values.run_upserts(spark, args.source, args.target, args.name)
+    upkeep = (lambda step, table: keyed_values.keep_in_shape(table)) if args.upkeep else None
+    pace = Pace(args.pace.deliveries, upkeep)
+    keyed_values.run_upserts(spark, args.source, args.target, args.name, pace)
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,7 +130,10 @@ def _detail(spark: SparkSession, args: Namespace) -> None:
 
 def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the rows that a range of versions inserted, updated and deleted."""
-    return _open_keyed(spark, args.table).change_feed(args.first, args.last)
+    table = _open(spark, args.table)
+    if isinstance(table, KeyedTable):
+        return table.change_feed(args.first, args.last)
+    return row_changes.change_feed(table, args.first, args.last)
 
 
 def _replicate(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +150,10 @@ def _optimize(spark: SparkSession, args: Namespace) -> None:
     """Compact, Z-order or cluster a table's files."""
     table = _open(spark, args.table)
     if isinstance(table, KeyedTable):
-        raise WrongKindOfTable(f"{args.table} is a keyed table, which vacuum keeps compact")
+        if args.zorder_by or args.cluster_by:
+            raise WrongKindOfTable(f"{args.table} is a keyed table, which is ordered by its keys")
+        table.compact()
+        return
     if args.zorder_by:
         maintenance.z_order(table, args.zorder_by)
         return
@@ -214,8 +235,18 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
     files = ArgumentParser(add_help=False)
     files.add_argument("--json", action="store_true", help="the files are JSON lines, not Parquet")
     files.add_argument("--max-files", type=int, help="save progress after this many files")
+    steps = ArgumentParser(add_help=False)
+    steps.add_argument(
+        "--deliveries-per-step",
+        dest="pace",
+        metavar="N",
+        type=lambda text: Pace(int(text)),
+        default=Pace(),
+        help="commit after this many deliveries of a backlog",
+    )
 
-    orders = command("orders", _orders, job, files)
+    command("corrections", _corrections, job, steps)
+    orders = command("orders", _orders, job, files, steps)
     orders.add_argument("--schema-name", help="list the tables in this schema of the catalog")
     orders.add_argument(
         "--drop-missing-keys",
@@ -228,9 +259,10 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
     changes = command("customers", _customers, job, files)
     changes.add_argument("--scd-types", type=int, nargs="+", choices=(1, 2), default=(1, 2))
     changes.add_argument("--name", help="SCHEMA.NAME, the start of the names in the catalog")
-    spend = command("payments", _payments, job)
-    spend.add_argument("--job", choices=_PAYMENT_JOBS, default="archive")
-    upserts = command("upserts", _upserts, job)
+    spend = command("payments", _payments, job, steps)
+    spend.add_argument("--job", choices=_PAYMENT_JOBS | _STEPPED_PAYMENT_JOBS, default="archive")
+    upserts = command("upserts", _upserts, job, steps)
+    upserts.add_argument("--upkeep", action="store_true", help="compact and clean after each step")
     upserts.add_argument("--name", help="list the table in the catalog as SCHEMA.NAME")
 
 

@@ -43,10 +43,9 @@ def from_epoch_millis(millis: Column) -> Column:
     return moment(EPOCH) + F.expr("INTERVAL '0.001' SECOND") * in_calendar
 
 
-def to_instant(time: Column) -> Column:
-    """The same moment as a ``timestamp``, the only type that a watermark accepts."""
-    return F.timestamp_seconds((time - moment(EPOCH)).cast("decimal(18,6)"))
+def to_epoch_micros(time: Column) -> Column:
+    return ((time - moment(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
-def from_instant(instant: Column) -> Column:
-    return moment(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+def from_epoch_micros(micros: Column) -> Column:
+    return moment(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros

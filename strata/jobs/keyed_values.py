@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from strata.operators.merge import Clause, insert_unmatched, update_matched
+from strata.sources.backlog import Pace
 from strata.sources.feeds import KEYED_TARGET, KEYED_UPDATES
 from strata.sources.landing import stream_rows
 from strata.sources.literals import literal_rows
 from strata.streaming.sinks import merge_stream
+from strata.tables import cleanup
 from strata.tables.commits import WriteId
 from strata.tables.keyed import COMMIT_TIME, KeyedTable
 
@@ -21,15 +23,33 @@ LAST_SENT = (CLOCK, "value")
 
 
 def run_upserts(
-    spark: SparkSession, source: str, target: str, name: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    name: str | None = None,
+    pace: Pace = Pace(),
+    initial: DataFrame | None = None,
 ) -> KeyedTable:
     """Merge each delivery that has landed in ``source`` as one commit, and stop."""
-    table = values_table(spark, target, name=name)
+    table = values_table(spark, target, initial, name)
     updates = stream_rows(spark, source, KEYED_UPDATES.schema)
-    merge_stream(updates, table, f"{target}/checkpoint", set_value, LAST_SENT, CLOCK)
+    merge_stream(updates, table, f"{target}/checkpoint", set_value, LAST_SENT, CLOCK, pace)
     return table
 
 
+def keep_in_shape(table: KeyedTable) -> int:
+    """Compact the table and clear what its retention no longer needs; return how many files went.
+
+    The time of the last merge counts as now, so catching up on old deliveries expires versions just
+    as merging them on time would have.
+    """
+    now = table.merge_time
+    table.compact(now)
+    table.prune(cleanup.retention_of(table.log), now)
+    cleanup.vacuum(table.log, now=now)
+    return table.log.head.operation_metrics["numClearedFiles"]
+
+
 def backfill(initial: DataFrame, updates: DataFrame, target: str) -> KeyedTable:
     """The same for stored updates. Deliveries that an earlier call merged are left out."""
     table = values_table(initial.sparkSession, target, initial)

@@ -1,7 +1,8 @@
 """The order job: raw rows in bronze, checked orders in silver, customer revenue in gold.
 
-Each entry point takes what has arrived in a landing folder and stops. Bronze and silver have a
-checkpoint each, so a run reads only what is new and one that is cut short is finished by the next.
+Each entry point takes what has arrived in a landing folder and stops. Bronze has the checkpoint of
+the stream, and each commit of silver records how far it has read bronze. So a run reads only what is
+new, one that is cut short is finished by the next, and a restored silver is reloaded from bronze.
 """
 
 from __future__ import annotations
@@ -10,20 +11,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.rows import sum_or_zero, union_labelled
 from strata.jobs import orders
 from strata.operators.expectations import DROP, WARN, Expectation
-from strata.sources.deliveries import DELIVERY
+from strata.sources.backlog import Pace, Step
+from strata.sources.deliveries import ALL_DELIVERIES, DELIVERY, with_delivery
 from strata.sources.feeds import ORDER_FEED
 from strata.sources.landing import stream_lines, stream_rows, with_source_file
 from strata.storage import Location
-from strata.streaming.runs import run_in_deliveries, run_to_files
+from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_in_deliveries
 from strata.tables import catalog
-from strata.tables.commits import WriteId
-from strata.tables.maintenance import auto_compact
+from strata.tables.commits import NO_VERSION, WriteId
 from strata.tables.quality_gate import ExpectationFailed, QualityGate
-from strata.tables.segments import measure_files
+from strata.tables.row_changes import appended_rows
 from strata.tables.versioned import VersionedTable
 
 _SILVER_COLUMNS = f"""order_id bigint, order_time timestamp_ntz, customer_id bigint, amount double,
@@ -46,7 +48,9 @@ class OrderLayers:
         target: str,
         schema_name: str | None = None,
         rules: Sequence[Expectation] = orders.SILVER_RULES,
+        pace: Pace = Pace(),
     ) -> None:
+        self._pace = pace
         self._spark = spark
         self._root = Location(spark, target)
         self._schema_name = schema_name
@@ -61,34 +65,44 @@ class OrderLayers:
         with the deliveries before it.
         """
         bronze = self.ingest_bronze(stream)
-        new_in_bronze = self._spark.readStream.schema(bronze.schema).parquet(self._path("bronze"))
         try:
-            self.refine_silver(new_in_bronze)
+            self.follow_bronze(bronze)
         except ExpectationFailed:
             self.rebuild_gold(self.silver.read())
             raise
         self.rebuild_gold(self.silver.read())
 
-    def ingest_bronze(self, stream: DataFrame) -> DataFrame:
-        """Append every row as it came, with the time it did. Returns the whole bronze table."""
+    def ingest_bronze(self, stream: DataFrame) -> VersionedTable:
+        """Append every row as it came, with the time it did."""
         stamped = stream.withColumn("bronze_ingested_at", F.current_timestamp())
-        run_to_files(stamped, self._path("bronze"), self._path("checkpoints/bronze"))
-        if self._schema_name:
-            catalog.publish_folder(self._root / "bronze", stamped.schema, **self._listing("bronze"))
-        return self._spark.read.schema(stamped.schema).parquet(self._path("bronze"))
+        bronze = self._table("bronze", stamped.schema)
 
-    def refine_silver(self, bronze: DataFrame) -> None:
-        """Load the completed orders of a stream of bronze rows through the quality gate."""
+        def append(batch: DataFrame, write_id: WriteId) -> None:
+            bronze.append(batch, STREAMING_UPDATE, write_id=write_id)
+
+        run_in_batches(stamped, self._path("checkpoints/bronze"), append)
+        return bronze
 
-        def load(batch: DataFrame, write_id: WriteId) -> None:
-            self.gate.load(batch.to(self.silver.schema), write_id)
+    def follow_bronze(self, bronze: VersionedTable) -> None:
+        """Load into silver the bronze rows that it lacks, be they new or undone by a restore.
 
-        kept = [name for name in bronze.columns if name in (*orders.ORDER_COLUMNS, DELIVERY)]
-        processed_at = F.current_timestamp().alias("silver_processed_at")
-        candidates = bronze.where(orders.is_completed()).select(*kept, processed_at)
-        run_in_deliveries(candidates, self._path("checkpoints/silver"), load)
-        auto_compact(self.silver)
-        auto_compact(self.gate.counts)
+        Silver's position is a range of bronze versions and the last delivery taken from it. If that
+        range is unfinished it comes first.
+        """
+        untouched = (0, NO_VERSION, ALL_DELIVERIES)
+        first, last, delivery = self.silver.head.positions.get("bronze", untouched)
+        ranges = [(first, last)] if delivery < ALL_DELIVERIES else []
+        if last < bronze.version:
+            ranges.append((last + 1, bronze.version))
+        for versions in ranges:
+            write_id = WriteId("bronze", versions)
+            self._load(with_delivery(appended_rows(bronze, *versions), versions[0]), write_id)
+            if not self.silver.has_applied(finished := write_id.then(ALL_DELIVERIES)):
+                self.silver.commit("WRITE", write_id=finished)
+
+    def refine_silver(self, bronze: DataFrame) -> None:
+        """Load silver from a stream of bronze rows that another job keeps."""
+        run_in_deliveries(_order_columns(bronze), self._path("checkpoints/silver"), self._load)
 
     def rebuild_gold(self, silver: DataFrame) -> None:
         """Replace gold in one commit, so that readers never see it half written."""
@@ -96,10 +110,9 @@ class OrderLayers:
 
     def report(self) -> DataFrame:
         """Per layer, its rows, files and bytes, and the rows that its rules dropped or flagged."""
-        bronze = self._spark.read.schema(f"{DELIVERY} int").parquet(self._path("bronze"))
         violations = self.gate.latest_counts().where("loaded").select("on_violation", "failed")
         facts = {
-            "bronze": measure_files(bronze, ()),
+            "bronze": self._table("bronze", ORDER_FEED.schema).files(),
             "silver": self.silver.files().unionByName(violations, allowMissingColumns=True),
             "gold": self.gold.files(),
         }
@@ -116,7 +129,18 @@ class OrderLayers:
             )
         )
 
-    def _table(self, layer: str, columns: str) -> VersionedTable:
+    def _load(self, bronze: DataFrame, write_id: WriteId) -> None:
+        """Take the completed orders among bronze rows through the quality gate, step by step."""
+
+        def take(step: Step) -> None:
+            completed = step.rows.where(orders.is_completed())
+            stamped = completed.withColumn("silver_processed_at", F.current_timestamp())
+            self.gate.load(stamped.to(self.silver.schema), write_id, is_last=not step.waiting_rows)
+
+        pending = self.silver.pending_deliveries(_order_columns(bronze), write_id)
+        self._pace.work_off(pending, take, self.silver)
+
+    def _table(self, layer: str, columns: StructType | str) -> VersionedTable:
         listing = self._listing(layer) if self._schema_name else {}
         return VersionedTable(self._spark, self._path(layer), columns, quality=layer, **listing)
 
@@ -135,12 +159,14 @@ def run_order_feed(
     schema_name: str | None = None,
     max_files: int | None = None,
     rules: Sequence[Expectation] = orders.SILVER_RULES,
+    pace: Pace = Pace(),
 ) -> OrderLayers:
     """Take the Parquet files of orders that have landed in ``source`` through all three layers.
 
-    With ``max_files``, bronze saves its progress after that many files.
+    With ``max_files``, bronze saves its progress after that many files. Silver does so after each
+    step of the ``pace``.
     """
-    layers = OrderLayers(spark, target, schema_name, rules)
+    layers = OrderLayers(spark, target, schema_name, rules, pace)
     layers.run(with_source_file(stream_rows(spark, source, ORDER_FEED.schema, max_files)))
     return layers
 
@@ -152,8 +178,14 @@ def run_order_files(
     schema_name: str | None = None,
     max_files: int | None = None,
     rules: Sequence[Expectation] = orders.SILVER_RULES,
+    pace: Pace = Pace(),
 ) -> OrderLayers:
     """The same for JSON files. Broken lines are kept in bronze and go no further."""
-    layers = OrderLayers(spark, target, schema_name, rules)
+    layers = OrderLayers(spark, target, schema_name, rules, pace)
     layers.run(orders.parse_orders(stream_lines(spark, source, max_files)))
     return layers
+
+
+def _order_columns(bronze: DataFrame) -> DataFrame:
+    needed = (*orders.ORDER_COLUMNS, "status", DELIVERY)
+    return bronze.select(*[name for name in bronze.columns if name in needed])

@@ -36,6 +36,8 @@ ORDER_FIELDS = {
 }
 
 ORDER_COLUMNS = ("order_id", "order_time", "customer_id", "amount", "region")
+# Of the rows of one order in one delivery, the greatest by these columns counts.
+PRECEDENCE = ("withdrawn", "order_time", "amount", "customer_id", "region")
 GOLD_KEYS = ("customer_id", "region")
 GOLD_COLUMNS = """customer_id bigint, region string, total_revenue double, total_orders bigint,
     avg_order_value double, customer_tier string, gold_computed_at timestamp"""
@@ -51,6 +53,11 @@ def is_completed() -> Column:
     return F.col("status") == "COMPLETED"
 
 
+def with_withdrawals(orders: DataFrame) -> DataFrame:
+    """Add ``withdrawn``: whether a row takes its order back, by having any other status."""
+    return orders.withColumn("withdrawn", ~holds(is_completed()))
+
+
 def fate() -> Column:
     """Whether an order is filtered out as not completed, rejected by a rule or reaches silver."""
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.windows import WindowPolicy
+from strata.sources.backlog import Pace
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import SPEND_EVENTS
 from strata.sources.landing import stream_rows
@@ -40,9 +41,9 @@ def archive_events(spark: SparkSession, source: str, target: str) -> VersionedTa
 
 def store_distinct_events(spark: SparkSession, source: str, target: str) -> VersionedTable:
     """Store the first delivery of each event and drop its retries."""
-    table = VersionedTable(spark, f"{target}/events", SPEND_EVENTS.schema)
-    checkpoint = f"{target}/checkpoint"
-    append_first_seen(_events(spark, source), table, checkpoint, ["event_id"], _FIRST_DELIVERED)
+    key, checkpoint = ["event_id"], f"{target}/checkpoint"
+    table = VersionedTable(spark, f"{target}/events", SPEND_EVENTS.schema, bounded_columns=key)
+    append_first_seen(_events(spark, source), table, checkpoint, key, _FIRST_DELIVERED)
     return table
 
 
@@ -54,6 +55,14 @@ def close_spend_windows(
     return windows.append_closed_windows(totals, target, state_partitions)
 
 
+def close_spend_windows_by_delivery(
+    spark: SparkSession, source: str, target: str, pace: Pace = Pace()
+) -> VersionedTable:
+    """The same for a source that can fall behind: a backlog gives the sums of single runs."""
+    events = _events(spark, source).withColumnRenamed("amount", "total_amount")
+    return windows.close_windows_by_delivery(events, target, SPEND_WINDOWS, ["total_amount"], pace)
+
+
 def track_spend_windows(
     spark: SparkSession, source: str, target: str, state_partitions: int | None = None
 ) -> KeyedTable:
@@ -63,9 +72,11 @@ def track_spend_windows(
     return windows.upsert_open_windows(totals, target, SPEND_WINDOWS, state_partitions)
 
 
-def keep_late_payments(spark: SparkSession, source: str, target: str) -> VersionedTable:
+def keep_late_payments(
+    spark: SparkSession, source: str, target: str, pace: Pace = Pace()
+) -> VersionedTable:
     """Store the payments that come too late to count in their window."""
-    return windows.keep_late_rows(_events(spark, source), target, SPEND_WINDOWS)
+    return windows.keep_late_rows(_events(spark, source), target, SPEND_WINDOWS, pace)
 
 
 def _events(spark: SparkSession, source: str) -> DataFrame:

@@ -21,6 +21,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Even a small table is cut into this many files, since a single file can never be skipped.
 MIN_CLUSTERED_FILES = 16
 
+# Ordered files are stored in at most this many ranges, each of which can be replaced by itself.
+RANGE = "_range"
+_MAX_RANGES = 1024
+
 Z_KEY = "z_key"
 _BUCKET_BITS = 8
 _BUCKETS = 1 << _BUCKET_BITS
@@ -32,12 +36,17 @@ def files_for(size_bytes: int, at_least: int = 1, target_bytes: int = TARGET_FIL
 
 
 def range_clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
-    """Sort rows by columns across ``files`` even partitions; a hot value spans several."""
+    """Sort rows by columns across ``files`` even partitions; a hot value spans several.
+
+    The added ``_range`` numbers the runs of neighbouring partitions that are stored together.
+    """
+    files_per_range = math.ceil(files / _MAX_RANGES)
     return (
         rows.withColumn("_salt", salt(rows))
         .repartitionByRange(files, *columns, "_salt")
         .drop("_salt")
-        .sortWithinPartitions(*columns)
+        .withColumn(RANGE, F.floor(F.spark_partition_id() / files_per_range))
+        .sortWithinPartitions(RANGE, *columns)
     )
 
 

@@ -22,16 +22,14 @@ from strata.workspace import new_path
 
 
 def cdc_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change events, with a restart, into both tables; return them by ``target``.
+    """Stream the change events into both tables; return them by ``target``.
 
     ``scd1`` rows are the customers as they are now, and ``scd2`` rows every version they have had,
     valid from ``__START_AT`` until before ``__END_AT``. Sequence numbers decide, so late and
     repeated events give the same tables and never bring a deleted customer back.
     """
-    target = new_path(spark, "customers")
-    with Replay(CDC_EVENTS.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            tables = customers.run_change_feed(spark, landing, target)
+    source = CDC_EVENTS.as_source(data_dir)
+    tables = customers.run_change_feed(spark, source, new_path(spark, "customers"))
     return union_labelled("target", {"scd1": tables.current.read(), "scd2": tables.history.read()})
 
 
@@ -128,6 +126,4 @@ def scd2_as_of_sequence(spark: SparkSession, data_dir: str, delivery: int = 5) -
 def _capture_change_files(spark: SparkSession, data_dir: str, scd_type: int) -> ChangeTables:
     target = new_path(spark, "customer-files")
     with Replay.of_lines(CDC_LANDING.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            tables = customers.run_change_files(spark, landing, target, [scd_type])
-    return tables
+        return customers.run_change_files(spark, feed.land(), target, [scd_type])

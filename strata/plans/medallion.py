@@ -1,8 +1,4 @@
-"""Orders on their way through bronze, silver and gold.
-
-The streaming queries land their feed in two halves with a run after each, so every result has come
-through a stop and a restart.
-"""
+"""Orders on their way through bronze, silver and gold."""
 
 from __future__ import annotations
 
@@ -11,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.rows import holds, look_up, sum_or_zero, union_labelled
-from strata.jobs import medallion, orders
+from strata.functions.rows import look_up, sum_or_zero, union_labelled
+from strata.jobs import corrections, medallion, orders
 from strata.jobs.medallion import OrderLayers
+from strata.operators.change_log import DELETE, INSERT
+from strata.operators.joins import join_on
 from strata.operators.winners import greatest_per_key
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import ORDER_FEED, ORDER_LANDING
@@ -21,6 +19,7 @@ from strata.sources.json_lines import CORRUPT, field_types
 from strata.sources.landing import LINE, Replay, stream_rows, with_source_file
 from strata.streaming.sinks import route_stream
 from strata.tables.quality_gate import ExpectationFailed
+from strata.tables.row_changes import change_feed
 from strata.tables.versioned import VersionedTable
 from strata.workspace import new_path
 
@@ -57,8 +56,7 @@ def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_path(spark, "order-files")
     with Replay.of_lines(ORDER_LANDING.read(spark, data_dir)) as feed:
         try:
-            for landing in feed.in_two_halves():
-                medallion.run_order_files(spark, landing, target)
+            medallion.run_order_files(spark, feed.land(), target)
         except ExpectationFailed as failure:
             log.warning("the order job stopped: %s", failure)
     return OrderLayers(spark, target).gold.read().drop("gold_computed_at")
@@ -81,6 +79,40 @@ def fail_gate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.gold.read().drop("gold_computed_at")
 
 
+def stream_restore_rerun(spark: SparkSession, data_dir: str, good_through: int = 5) -> DataFrame:
+    """Gold after a run without the amount rule was undone by restoring silver and running again.
+
+    The next ordinary run reloads from bronze what the restore removed, so nothing is delivered twice.
+    ``undone_orders`` and ``reloaded_orders`` count those rows, from the changes of silver.
+    """
+    target = new_path(spark, "orders")
+    faulty_rules = [rule for rule in orders.SILVER_RULES if rule != orders.AMOUNT_RULE]
+    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
+        good = medallion.run_order_feed(spark, feed.land(through=good_through), target).silver
+        faulty = medallion.run_order_feed(spark, feed.land(), target, rules=faulty_rules).silver
+        faulty.restore(good.version)
+        layers = medallion.run_order_feed(spark, feed.land(), target)
+    kinds = {"undone_orders": DELETE, "reloaded_orders": INSERT}
+    recovery = (
+        change_feed(layers.silver, first=faulty.version)
+        .groupBy(*orders.GOLD_KEYS)
+        .agg(*[F.count_if(F.col("_change_type") == kind).alias(n) for n, kind in kinds.items()])
+    )
+    gold = layers.gold.read().drop("gold_computed_at")
+    return join_on(gold, recovery, orders.GOLD_KEYS, "left").fillna(0, list(kinds))
+
+
+def order_corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders into a silver of one row each, adjusting gold by every correction.
+
+    The last delivery of an order decides. ``retractions`` counts how often an order that a row of
+    gold had counted was withdrawn, moved elsewhere or given another amount.
+    """
+    source, target = ORDER_FEED.as_source(data_dir), new_path(spark, "corrected-orders")
+    tables = corrections.run_order_corrections(spark, source, target)
+    return tables.gold.read().drop("gold_computed_at")
+
+
 def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed lines into bronze: each line as it was, beside its typed fields.
 
@@ -88,10 +120,8 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     one JSON object is marked ``corrupt``; a field of the wrong type is null and spoils no other.
     """
     layers = OrderLayers(spark, new_path(spark, "bronze-lines"))
-    with Replay(ORDER_LANDING.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            lines = with_source_file(stream_rows(spark, landing, ORDER_LANDING.schema))
-            bronze = layers.ingest_bronze(orders.parse_orders(lines))
+    lines = stream_rows(spark, ORDER_LANDING.as_source(data_dir), ORDER_LANDING.schema)
+    bronze = layers.ingest_bronze(orders.parse_orders(with_source_file(lines))).read()
     return bronze.select("line_id", "file_name", LINE, CORRUPT, *orders.ORDER_FIELDS)
 
 
@@ -123,9 +153,7 @@ def silver_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stay behind, and the gate stores what every rule counted.
     """
     layers = OrderLayers(spark, new_path(spark, "silver"))
-    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            layers.refine_silver(stream_rows(spark, landing, ORDER_FEED.schema))
+    layers.refine_silver(stream_rows(spark, ORDER_FEED.as_source(data_dir), ORDER_FEED.schema))
     region_known = orders.REGION_RULE.passes.alias("region_known")
     return layers.silver.read().select(*orders.ORDER_COLUMNS, region_known)
 
@@ -136,8 +164,8 @@ def silver_orders_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     The last delivery of an order decides, and within it a cancellation. That choice comes before
     the filters; otherwise an order cancelled later would still count.
     """
-    feed = ORDER_FEED.read(spark, data_dir).withColumn("withdrawn", ~holds(orders.is_completed()))
-    precedence = [DELIVERY, "withdrawn", "order_time", "amount", "customer_id", "region"]
+    feed = orders.with_withdrawals(ORDER_FEED.read(spark, data_dir))
+    precedence = [DELIVERY, *orders.PRECEDENCE]
     final = greatest_per_key(feed, ["order_id"], precedence, F.count("*").alias("copies"))
     return orders.silver_rows(final).drop("withdrawn")
 
@@ -152,10 +180,8 @@ def multi_sink_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = {
         fate: VersionedTable(spark, f"{target}/{fate}", ORDER_FEED.schema) for fate in orders.FATES
     }
-    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            stream = stream_rows(spark, landing, ORDER_FEED.schema)
-            route_stream(stream, orders.fate(), sinks, f"{target}/checkpoint")
+    stream = stream_rows(spark, ORDER_FEED.as_source(data_dir), ORDER_FEED.schema)
+    route_stream(stream, orders.fate(), sinks, f"{target}/checkpoint")
     return union_labelled("sink", {fate: table.read() for fate, table in sinks.items()})
 
 
@@ -189,8 +215,5 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_layers(spark: SparkSession, data_dir: str) -> OrderLayers:
-    target = new_path(spark, "orders")
-    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            layers = medallion.run_order_feed(spark, landing, target)
-    return layers
+    source = ORDER_FEED.as_source(data_dir)
+    return medallion.run_order_feed(spark, source, new_path(spark, "orders"))

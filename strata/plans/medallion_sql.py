@@ -23,6 +23,35 @@ FAIL_GATE_RESUME = gold(
     WHERE status = 'COMPLETED' AND amount > 0 AND order_id IS NOT NULL)"""
 )
 
+STREAM_RESTORE_RERUN = f"""
+SELECT gold.*, undone_orders, reloaded_orders
+FROM ({gold(SILVER_ORDERS)}) AS gold JOIN (
+    SELECT customer_id, region, count(*) FILTER (batch_num > 5) AS undone_orders,
+           count(*) FILTER (batch_num > 5 AND amount > 0) AS reloaded_orders
+    FROM order_feed WHERE status = 'COMPLETED' GROUP BY ALL) AS later
+ON (gold.customer_id, gold.region) IS NOT DISTINCT FROM (later.customer_id, later.region)
+"""
+
+ORDER_CORRECTIONS_RUN = f"""
+WITH winners AS (
+    SELECT *, CASE WHEN status = 'COMPLETED' AND amount > 0
+        THEN (customer_id, region, amount) END AS counted
+    FROM order_feed QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id, batch_num
+        ORDER BY (status IS DISTINCT FROM 'COMPLETED') DESC, order_time DESC NULLS LAST,
+                 amount DESC NULLS LAST, customer_id DESC NULLS LAST, region DESC NULLS LAST)),
+ever_counted AS (
+    SELECT *, lead(batch_num) OVER later IS NULL AS is_final,
+           NOT is_final AND lead(counted) OVER later IS DISTINCT FROM counted AS is_retracted
+    FROM winners WINDOW later AS (PARTITION BY order_id ORDER BY batch_num)
+    QUALIFY counted IS NOT NULL)
+SELECT gold.*, retractions
+FROM ({gold("(FROM ever_counted WHERE is_final)")}) AS gold JOIN (
+    SELECT customer_id, region, count(*) FILTER (is_retracted) AS retractions
+    FROM ever_counted GROUP BY ALL) AS pairs
+ON (gold.customer_id, gold.region) IS NOT DISTINCT FROM (pairs.customer_id, pairs.region)
+"""
+
 BRONZE_JSON_INGEST = f"SELECT * EXCLUDE (batch_num) FROM {LANDED_ORDERS}"
 
 LANDED_SCHEMA_CHECK = f"""

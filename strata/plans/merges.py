@@ -13,15 +13,14 @@ from strata.operators import scd
 from strata.operators.change_log import ACTION, VERSION, is_live
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import CDC_EVENTS, KEYED_TARGET, KEYED_UPDATES, SALES_RAW
-from strata.sources.landing import Replay
 from strata.tables.cleanup import delete_keys
 from strata.tables.dimensions import CurrentTable
-from strata.tables.versioned import replace_table
+from strata.tables.maintenance import create_clustered
 from strata.workspace import new_path
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the updates, with a restart, into the stored values; one commit per delivery.
+    """Stream the updates into the stored values; one commit per delivery.
 
     Within a delivery the value sent last counts, and a later delivery always overrides an earlier
     one. ``ingested_at`` is the time of the commit that added an id, ``updated_at`` that of the last
@@ -29,10 +28,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = new_path(spark, "keyed-values")
     keyed_values.values_table(spark, target, KEYED_TARGET.read(spark, data_dir))
-    with Replay(KEYED_UPDATES.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            table = keyed_values.run_upserts(spark, landing, target)
-    return table.read()
+    return keyed_values.run_upserts(spark, KEYED_UPDATES.as_source(data_dir), target).read()
 
 
 def merge_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +107,9 @@ def delete_erased_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A customer counts as deleted only if that is its latest change. Sales without a known customer
     stay. The history records who deleted how many rows; older versions still hold them until a
-    clean-up.
+    clean-up. The table is clustered by customer, so only the ranges that hold one are rewritten.
     """
-    sales = replace_table(SALES_RAW.read(spark, data_dir), new_path(spark, "sales"))
+    rows, size = SALES_RAW.read(spark, data_dir), SALES_RAW.size_bytes(spark, data_dir)
+    sales = create_clustered(rows, new_path(spark, "sales"), ["customer_id"], size)
     delete_keys(sales, scd.deleted_keys(CDC_EVENTS.read(spark, data_dir), CUSTOMER_CHANGES))
     return sales.read()

@@ -30,16 +30,13 @@ def stream_append_restart(spark: SparkSession, data_dir: str, stop_after: int =
 
 
 def dedup_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each payment, with retries recognised across a restart.
+    """The first delivery of each payment, without its retries.
 
     A retry is any later row with the same ``event_id``, whatever else it says and however late it
     comes. No watermark is involved, so no payment is dropped for being late.
     """
     target = new_path(spark, "distinct-payments")
-    with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            table = payments.store_distinct_events(spark, landing, target)
-    return table.read()
+    return payments.store_distinct_events(spark, SPEND_EVENTS.as_source(data_dir), target).read()
 
 
 def watermarked_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +66,13 @@ def window_sums_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that came after their window had closed, caught across a restart.
+    """The payments that came after their window had closed.
 
     These are exactly the rows that the windowed sums leave out, each with the end of its window and
     the watermark that it missed.
     """
     target = new_path(spark, "late-payments")
-    with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            table = payments.keep_late_payments(spark, landing, target)
-    return table.read()
+    return payments.keep_late_payments(spark, SPEND_EVENTS.as_source(data_dir), target).read()
 
 
 def window_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from strata.operators.scd import DELETED, SEQUENCE
 from strata.operators.sketches import distinct_estimate, distinct_sketch, in_lanes
 from strata.sources.deliveries import DELIVERY, last_delivery
 from strata.sources.feeds import CDC_EVENTS, ORDER_FEED
-from strata.sources.landing import Replay, stream_rows
+from strata.sources.landing import stream_rows
 from strata.tables.versioned import replace_table
 from strata.workspace import materialize, new_path
 
@@ -140,11 +140,8 @@ def city_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_path(spark, "city-revenue")
     current = scd.current_rows(CDC_EVENTS.read(spark, data_dir), CUSTOMER_CHANGES)
     customers = replace_table(current, f"{target}/customers")
-    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
-        for landing in feed.in_two_halves():
-            stream = stream_rows(spark, landing, ORDER_FEED.schema)
-            totals = running_revenue.track_city_revenue(stream, customers.read(), target)
-    return totals.read()
+    stream = stream_rows(spark, ORDER_FEED.as_source(data_dir), ORDER_FEED.schema)
+    return running_revenue.track_city_revenue(stream, customers.read(), target).read()
 
 
 def distinct_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

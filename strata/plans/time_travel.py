@@ -20,9 +20,17 @@ from strata.operators.joins import join_on
 from strata.operators.merge import Clause, insert_unmatched, update_matched
 from strata.operators.winners import greatest_per_key
 from strata.sources.deliveries import DELIVERY, high_water_marks, list_deliveries
-from strata.sources.feeds import CDC_EVENTS, KEYED_TARGET, KEYED_UPDATES, ORDER_FEED, SPEND_EVENTS
+from strata.sources.feeds import (
+    CDC_EVENTS,
+    KEYED_TARGET,
+    KEYED_UPDATES,
+    ORDER_FEED,
+    SALES_RAW,
+    SPEND_EVENTS,
+)
 from strata.sources.literals import literal_rows
-from strata.tables.cleanup import DEFAULT_RETENTION
+from strata.tables import maintenance, row_changes
+from strata.tables.cleanup import DEFAULT_RETENTION, delete_where
 from strata.tables.commits import NO_VERSION, VersionUnavailable, WriteId
 from strata.tables.dimensions import CurrentTable
 from strata.tables.keyed import COMMIT_TIME, KeyedTable
@@ -168,6 +176,19 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keyless_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each version added to or deleted from the sales, which have no key.
+
+    Each delivery is appended, the sales without a positive amount are deleted, and the table is
+    compacted. Every copy of a row has its own changes, and a row that only moves has none.
+    """
+    table = VersionedTable(spark, new_path(spark, "sales"), SALES_RAW.schema)
+    table.append_deliveries(SALES_RAW.read(spark, data_dir))
+    delete_where(table, ~orders.AMOUNT_RULE.passes)
+    maintenance.compact(table)
+    return row_changes.change_feed(table)
+
+
 def change_feed_replica(spark: SparkSession, data_dir: str, delivery: int = 5) -> DataFrame:
     """A copy of the customer table, made after a delivery and then caught up from its changes.
 

@@ -107,3 +107,11 @@ QUALIFY superseded_at <= (SELECT max(sent_at) FROM keyed_updates) - INTERVAL 168
 RETENTION_PRUNE = f"""
 SELECT * FROM {UPDATE_LOG} ANTI JOIN ({RETENTION_PREVIEW}) USING (id, batch_num)
 """
+
+KEYLESS_CHANGE_FEED = """
+SELECT *, 'insert' AS _change_type, dense_rank() OVER (ORDER BY batch_num) - 1 AS _commit_version
+FROM sales_raw
+UNION ALL
+SELECT *, 'delete', (SELECT count(DISTINCT batch_num) FROM sales_raw)
+FROM sales_raw WHERE amount > 0 IS NOT TRUE
+"""

@@ -17,6 +17,8 @@ from strata.functions.times import moment
 from strata.sources.literals import literal_rows
 
 DELIVERY = "batch_num"
+# The position of a write that has taken every delivery: above any number that one can have.
+ALL_DELIVERIES = 2**31
 
 
 class Delivery(NamedTuple):

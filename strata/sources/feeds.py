@@ -34,6 +34,13 @@ class Feed:
         tasks = min(cores, size // _MIN_TASK_BYTES)
         return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
 
+    def as_source(self, data_dir: str) -> str:
+        """The source under which a streaming job reads the feed where it lies.
+
+        It is a pattern, because a stream accepts a single file only as the match of one.
+        """
+        return f"{data_dir}/{{{self.name}.parquet}}"
+
     def size_bytes(self, spark: SparkSession, data_dir: str) -> int:
         return Location(spark, self._path(data_dir)).usage().size_bytes
 

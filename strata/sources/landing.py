@@ -53,7 +53,7 @@ def _delivery_of(file_path: Column) -> Column:
 
 
 class Replay:
-    """Lands a stored feed delivery by delivery, so that a streaming job can be run over it.
+    """Lands a stored feed for a job that needs it as text files, or a few deliveries at a time.
 
     The rows are written once, to a waiting area; a delivery then arrives by one rename, and a
     stream never sees part of it. Leaving the ``with`` block removes this copy of the feed.
@@ -86,12 +86,6 @@ class Replay:
             (self._waiting_area / name).move_to(self._landing / name)
         return self._landing.path
 
-    def in_two_halves(self) -> Iterator[str]:
-        """Yield the landing folder with half of the deliveries, then with all."""
-        if len(self._waiting) > 1:
-            yield self.land(through=self._waiting[len(self._waiting) // 2 - 1])
-        yield self.land()
-
     def one_by_one(self) -> Iterator[str]:
         """Yield the landing folder after each delivery, or once if the feed is empty."""
         for number in self._waiting[:-1]:

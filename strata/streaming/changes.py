@@ -12,7 +12,6 @@ from strata.operators.scd import ChangeSpec
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches
 from strata.tables.commits import NO_VERSION, WriteId
 from strata.tables.dimensions import CurrentTable, HistoryTable
-from strata.tables.maintenance import auto_compact
 from strata.tables.versioned import VersionedTable
 
 
@@ -43,7 +42,7 @@ def capture_changes(
     def place(table: str) -> dict[str, str | None]:
         return {"path": f"{target}/{table}", "name": name and f"{name}_{table}"}
 
-    spark = stream.sparkSession
+    spark, order = stream.sparkSession, [spec.keys[0], spec.sequence_by]
     tables = ChangeTables(
         events=VersionedTable(spark, schema=stream.schema, **place("events")),
         rejected=VersionedTable(spark, schema=stream.schema, **place("rejected")),
@@ -53,22 +52,33 @@ def capture_changes(
     dimensions = {1: tables.current, 2: tables.history}
     kept_up = {*scd_types, *(n for n, table in dimensions.items() if table.version != NO_VERSION)}
 
+    def only_usable(events: DataFrame) -> DataFrame:
+        return events if usable is None else events.where(usable)
+
     def apply(batch: DataFrame, write_id: WriteId) -> None:
-        events = tables.events.append(batch, STREAMING_UPDATE, write_id=write_id)
-        all_events = tables.events.read()
+        is_repeat, stored_before = tables.events.has_applied(write_id), tables.events.row_count()
+        if 2 in kept_up:
+            # Repairs look earlier events up by key and sequence, so files get narrow bounds of both.
+            in_order = batch.repartitionByRange(*order)
+            events = tables.events.append(
+                in_order, STREAMING_UPDATE, write_id=write_id, bounded_columns=order
+            )
+        else:
+            events = tables.events.append(batch, STREAMING_UPDATE, write_id=write_id)
+        count = batch.count() if is_repeat else tables.events.row_count() - stored_before
         if usable is not None:
             unusable = events.where(~holds(usable))
             tables.rejected.append(unusable, STREAMING_UPDATE, write_id=write_id)
-            events, all_events = events.where(usable), all_events.where(usable)
-        count = events.count()
+        events, so_far = only_usable(events), tables.events.read()
         if 1 in kept_up and tables.current.version == NO_VERSION:
-            tables.current.apply(all_events, write_id=write_id)
+            total = tables.events.row_count()
+            tables.current.apply(only_usable(so_far), write_id=write_id, event_count=total)
         elif 1 in kept_up:
             tables.current.apply(events, write_id=write_id, event_count=count)
         if 2 in kept_up:
-            tables.history.apply(events, all_events, write_id=write_id, event_count=count)
+            if tables.history.version != NO_VERSION:
+                so_far = tables.events.read_near(events, *order)
+            tables.history.apply(events, only_usable(so_far), write_id=write_id, event_count=count)
 
     run_in_batches(stream, f"{target}/checkpoint", apply)
-    auto_compact(tables.events)
-    auto_compact(tables.rejected)
     return tables

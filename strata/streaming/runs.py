@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from strata.session import overridden
+from strata.session import SHUFFLE_TASKS, overridden
 from strata.sources.deliveries import with_delivery
 from strata.storage import Location
 from strata.tables.commits import WriteId
@@ -30,14 +30,20 @@ _PLAIN_RENAMES = (
 )
 
 
-def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def run_to_files(
+    stream: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once; other streams can follow that folder."""
     writer = stream.writeStream.format("parquet").option("path", path)
-    return _run(writer, Location(stream.sparkSession, checkpoint))
+    return _run(writer, Location(stream.sparkSession, checkpoint), state_partitions)
 
 
 def run_in_batches(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    handle: BatchHandler,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to a function, with an id under which tables take it only once.
 
@@ -58,7 +64,7 @@ def run_in_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     try:
-        return _run(writer, saved_progress)
+        return _run(writer, saved_progress, state_partitions)
     except StreamingQueryException:
         if errors:
             raise errors[0] from None
@@ -78,11 +84,15 @@ def run_in_deliveries(stream: DataFrame, checkpoint: str, handle: BatchHandler)
     return run_in_batches(stream, checkpoint, numbered)
 
 
-def _run(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
+def _run(
+    writer: DataStreamWriter, checkpoint: Location, state_partitions: int | None
+) -> StreamingQuery:
+    """A stream copies its settings at the start, and keeps its first number of state partitions."""
     spark = checkpoint.spark
     use_plain_renames = checkpoint.is_local and not spark.conf.get(_CHECKPOINT_WRITER, None)
     with overridden(spark, {_CHECKPOINT_WRITER: _PLAIN_RENAMES} if use_plain_renames else {}):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
+        with overridden(spark, {SHUFFLE_TASKS: str(state_partitions)} if state_partitions else {}):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
         try:
             query.awaitTermination()
         finally:
@@ -97,9 +107,5 @@ def _log_progress(query: StreamingQuery, checkpoint: Location) -> None:
     for batch in query.recentProgress:
         log.info("%s: batch %d took %d ms", checkpoint.path, batch.batchId, batch.batchDuration)
         for state in batch.stateOperators:
-            log.info(
-                "watermark %s: %d groups open, %d dropped as late",
-                batch.eventTime.get("watermark"),
-                state.numRowsTotal,
-                state.numRowsDroppedByWatermark,
-            )
+            groups = (state.numRowsTotal, state.numRowsDroppedByWatermark)
+            log.info("%d groups open, %d dropped as late", *groups)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from strata.operators.joins import join_on, narrow_to_batch
 from strata.operators.merge import MergeRule
 from strata.operators.winners import least_per_key
+from strata.sources.backlog import Pace
 from strata.sources.deliveries import DELIVERY
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_in_deliveries
 from strata.tables.commits import WriteId
@@ -37,11 +38,12 @@ def merge_stream(
     rule: MergeRule,
     order_by: Sequence[str],
     clock: str | None = None,
+    pace: Pace = Pace(),
 ) -> None:
     """Merge each delivery of a stream into a keyed table as one version, in ascending order."""
 
     def merge(batch: DataFrame, write_id: WriteId) -> None:
-        table.merge_deliveries(batch, rule, order_by, write_id=write_id, clock=clock)
+        table.merge_deliveries(batch, rule, order_by, write_id=write_id, clock=clock, pace=pace)
 
     run_in_deliveries(stream, checkpoint, merge)
 
@@ -72,15 +74,16 @@ def append_first_seen(
     """Append the first row of each key, and drop its copies however late they come.
 
     The table's own key columns are the memory of what was seen. Streaming state would have to
-    grow without end, or else forget keys and let late copies through.
+    grow without end, or else forget keys and let late copies through. Rows are stored in key
+    order, so if the table keeps the bounds of the first key, only files near a batch are read.
     """
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
         firsts = least_per_key(batch, keys, order_by)
         if stored_rows := table.row_count():
-            stored = table.read().select(*keys)
+            stored = table.read_near(batch, keys[0]).select(*keys)
             seen = narrow_to_batch(stored, stored_rows, batch, batch.count(), keys)
             firsts = join_on(firsts, seen, keys, "left_anti")
-        table.append(firsts, STREAMING_UPDATE, write_id=write_id)
+        table.append(firsts.orderBy(*keys), STREAMING_UPDATE, write_id=write_id)
 
     run_in_batches(stream, checkpoint, append)

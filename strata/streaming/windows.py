@@ -7,15 +7,14 @@ each task before the shuffle, so a busy key does not skew it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.rows import other_columns
-from strata.functions.times import from_instant, moment, to_instant
+from strata.functions.rows import holds, other_columns
+from strata.functions.times import EPOCH, from_epoch_micros, moment, to_epoch_micros
 from strata.operators.windows import (
     WATERMARK,
     WINDOW_END,
@@ -23,10 +22,11 @@ from strata.operators.windows import (
     WindowPolicy,
     interval_text,
     is_late,
+    window_totals,
     with_watermark,
 )
-from strata.session import SHUFFLE_TASKS, overridden
-from strata.sources.deliveries import high_water_marks, list_deliveries, with_delivery
+from strata.sources.backlog import Pace, Step
+from strata.sources.deliveries import Delivery, high_water_marks, with_delivery
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_in_deliveries, run_to_files
 from strata.tables.commits import WriteId
 from strata.tables.keyed import KeyedTable
@@ -38,19 +38,30 @@ _LATEST_EVENT_TIME = "latest_event_time"
 def watermarked_totals(
     stream: DataFrame, policy: WindowPolicy, aggregates: Sequence[Column]
 ) -> DataFrame:
-    """The stream of aggregates per window and key, without the rows that come too late."""
+    """The stream of aggregates per window and key, without the rows that come too late.
+
+    Spark's watermark starts at 1970 and would drop all earlier rows. So times are moved forward,
+    by whole windows, until year 1 lies after it, and the windows are moved back afterwards.
+    """
     has_zone = dict(stream.dtypes)[policy.time] == "timestamp"
-    time, start, end = F.col(policy.time), F.col("window.start"), F.col("window.end")
-    if not has_zone:
-        time, start, end = to_instant(time), from_instant(start), from_instant(end)
+    to_micros = F.unix_micros if has_zone else to_epoch_micros
+    from_micros = F.timestamp_micros if has_zone else from_epoch_micros
+    windows_ahead = (EPOCH - datetime.min) // policy.width + 1
+    shift = windows_ahead * policy.width // timedelta(microseconds=1)
+
+    def moved_back(edge: str) -> Column:
+        return from_micros(F.unix_micros(f"window.{edge}") - shift)
+
     totals = (
-        stream.withColumn("_instant", time)
+        stream.withColumn("_instant", F.timestamp_micros(to_micros(F.col(policy.time)) + shift))
         .withWatermark("_instant", interval_text(policy.delay))
         .groupBy(policy.window("_instant"), *policy.keys)
         .agg(*aggregates)
     )
     return totals.select(
-        start.alias(WINDOW_START), end.alias(WINDOW_END), *other_columns(totals, "window")
+        moved_back("start").alias(WINDOW_START),
+        moved_back("end").alias(WINDOW_END),
+        *other_columns(totals, "window"),
     )
 
 
@@ -58,10 +69,8 @@ def append_closed_windows(
     totals: DataFrame, target: str, state_partitions: int | None = None
 ) -> DataFrame:
     """Append each window's totals once, when it closes. Returns all rows so far."""
-    spark = totals.sparkSession
-    with _state_split_into(spark, state_partitions):
-        run_to_files(totals, f"{target}/windows", f"{target}/checkpoint")
-    return spark.read.schema(totals.schema).parquet(f"{target}/windows")
+    run_to_files(totals, f"{target}/windows", f"{target}/checkpoint", state_partitions)
+    return totals.sparkSession.read.schema(totals.schema).parquet(f"{target}/windows")
 
 
 def upsert_open_windows(
@@ -77,12 +86,45 @@ def upsert_open_windows(
             changed.write.format("noop").mode("append").save()
         table.upsert(changed, STREAMING_UPDATE, write_id=write_id)
 
-    with _state_split_into(spark, state_partitions):
-        run_in_batches(totals, f"{target}/checkpoint", upsert, "update")
+    run_in_batches(totals, f"{target}/checkpoint", upsert, "update", state_partitions)
     return table
 
 
-def keep_late_rows(stream: DataFrame, target: str, policy: WindowPolicy) -> VersionedTable:
+def close_windows_by_delivery(
+    stream: DataFrame, target: str, policy: WindowPolicy, summed: Sequence[str], pace: Pace = Pace()
+) -> VersionedTable:
+    """Append the sums of some columns per window and key, moving the watermark with each delivery.
+
+    Spark's own watermark moves only between micro-batches, so what it finds late depends on how a
+    backlog is cut. Here the sums are the same whether deliveries land singly or together. The open
+    windows and the greatest event time are a small table, replaced last in each step.
+    """
+    spark, sums = stream.sparkSession, [F.sum(name).alias(name) for name in summed]
+    columns = window_totals(stream, policy, *sums).schema
+    closed = VersionedTable(spark, f"{target}/closed_windows", columns)
+    still_open = VersionedTable(spark, f"{target}/open_windows", columns)
+
+    def closed_by(deliveries: Sequence[Delivery], seen: datetime | None) -> Column:
+        return holds(F.col(WINDOW_END) <= moment(policy.watermarks(deliveries, seen)[-1]))
+
+    def advance(step: Step, write_id: WriteId) -> None:
+        seen = _latest_event_time(still_open)
+        in_time = with_watermark(step.rows, policy, step.deliveries, seen).where(~holds(is_late()))
+        parts = in_time.select(*columns.names).union(still_open.read())
+        totals = parts.groupBy(WINDOW_START, WINDOW_END, *policy.keys).agg(*sums).to(columns)
+        is_over, progress = closed_by(step.deliveries, seen), _progress(step, seen)
+        # After a stop between the two writes, the steps may be cut differently.
+        unwritten = totals.where(is_over & ~closed_by([], _latest_event_time(closed)))
+        closed.append(unwritten, STREAMING_UPDATE, write_id=write_id, **progress)
+        still_open.overwrite(totals.where(~is_over), write_id=write_id, **progress)
+
+    _run_in_steps(stream, target, policy, pace, advance, progress=still_open, result=closed)
+    return closed
+
+
+def keep_late_rows(
+    stream: DataFrame, target: str, policy: WindowPolicy, pace: Pace = Pace()
+) -> VersionedTable:
     """Append the rows that a windowed flow would drop, with their window's end and watermark.
 
     Spark does not hand out the rows it drops, so this flow follows the watermark itself. The
@@ -93,19 +135,41 @@ def keep_late_rows(stream: DataFrame, target: str, policy: WindowPolicy) -> Vers
     columns = with_delivery(stream, 0).withColumns(added)
     table = VersionedTable(stream.sparkSession, f"{target}/late_rows", columns.schema)
 
-    def append(batch: DataFrame, write_id: WriteId) -> None:
-        saved = table.head.properties.get(_LATEST_EVENT_TIME)
-        seen = saved and datetime.fromisoformat(saved)
-        deliveries = list_deliveries(batch, policy.time)
-        late = with_watermark(batch, policy, deliveries, seen).where(is_late()).drop(WINDOW_START)
-        latest = high_water_marks(deliveries, seen)[-1]
-        progress = {_LATEST_EVENT_TIME: latest and latest.isoformat()}
-        table.append(late, STREAMING_UPDATE, write_id=write_id, **progress)
+    def append(step: Step, write_id: WriteId) -> None:
+        seen = _latest_event_time(table)
+        late = with_watermark(step.rows, policy, step.deliveries, seen).where(is_late())
+        progress = _progress(step, seen)
+        table.append(late.drop(WINDOW_START), STREAMING_UPDATE, write_id=write_id, **progress)
 
-    run_in_deliveries(stream, f"{target}/checkpoint", append)
+    _run_in_steps(stream, target, policy, pace, append, progress=table, result=table)
     return table
 
 
-def _state_split_into(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
-    """Spark fixes the number of state partitions at a stream's first run and never adapts it."""
-    return overridden(spark, {SHUFFLE_TASKS: str(partitions)} if partitions else {})
+def _run_in_steps(
+    stream: DataFrame,
+    target: str,
+    policy: WindowPolicy,
+    pace: Pace,
+    handle: Callable[[Step, WriteId], None],
+    progress: VersionedTable,
+    result: VersionedTable,
+) -> None:
+    """Hand over each step that the ``progress`` table, the last to be written, does not have."""
+
+    def on_batch(batch: DataFrame, write_id: WriteId) -> None:
+        def take(step: Step) -> None:
+            handle(step, write_id.then(step.last_delivery))
+
+        pace.work_off(progress.pending_deliveries(batch, write_id), take, result, policy.time)
+
+    run_in_deliveries(stream, f"{target}/checkpoint", on_batch)
+
+
+def _latest_event_time(table: VersionedTable) -> datetime | None:
+    saved = table.head.properties.get(_LATEST_EVENT_TIME)
+    return saved and datetime.fromisoformat(saved)
+
+
+def _progress(step: Step, seen: datetime | None) -> dict[str, str | None]:
+    latest = high_water_marks(step.deliveries, seen)[-1]
+    return {_LATEST_EVENT_TIME: latest and latest.isoformat()}

@@ -7,7 +7,6 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from strata.storage import Location
 
@@ -35,16 +34,6 @@ def publish_view(root: Location, query: str, properties: Mapping[str, object]) -
     )
 
 
-def publish_folder(folder: Location, columns: StructType, name: str, comment: str) -> None:
-    """Name a plain Parquet folder, such as one that a stream appends to."""
-    _create_schema(name, folder)
-    folder.spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({columns.toNullable().toDDL()}) USING parquet
-        LOCATION {_quoted(folder.uri)} COMMENT {_quoted(comment)}"""
-    )
-    folder.spark.catalog.refreshTable(name)
-
-
 def is_name(text: str) -> bool:
     return _QUALIFIED_NAME.fullmatch(text) is not None
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from strata.functions.rows import holds
 from strata.functions.times import earlier, utc_now
 from strata.operators.joins import broadcast_if_small
+from strata.operators.layouts import RANGE
+from strata.sources.literals import literal_rows
 from strata.storage import Usage
-from strata.tables.commits import rows_in
+from strata.tables.commits import Segment, files_in, rows_in
+from strata.tables.segments import file_number
 from strata.tables.versioned import OLDEST_VERSION, VersionedTable
 from strata.workspace import materialized
 
@@ -99,6 +102,7 @@ def vacuum(
         "VACUUM",
         metrics={
             "numExpiredFiles": sum(usage.files for usage in folders.values()),
+            "numClearedFiles": sum(u.files for f, u in folders.items() if table.store.wrote(f)),
             "numExpiredBytes": sum(usage.size_bytes for usage in folders.values()),
         },
         properties={OLDEST_VERSION: _oldest_to_keep(table, cutoff)},
@@ -115,12 +119,34 @@ def vacuum(
 def _delete(table: VersionedTable, matching: RowFilter, remaining: RowFilter) -> int:
     """Rewrite only the segments that hold a matching row."""
     touched = table.segments_with(matching)
-    rewritten = table.write(remaining(table.store.read(touched, table.schema))).segment
-    deleted = rows_in(touched) - rewritten.rows
-    table.commit("DELETE", [rewritten], removed=touched, metrics={"numDeletedRows": deleted})
+    rewritten = []
+    for layout in dict.fromkeys(segment.layout for segment in touched):
+        alike = [segment for segment in touched if segment.layout == layout]
+        if layout:
+            rewritten += _rewritten_in_order(table, alike, remaining, layout)
+        else:
+            rewritten.append(table.write(remaining(table.store.read(alike, table.schema))).segment)
+    deleted = rows_in(touched) - rows_in(rewritten)
+    table.commit("DELETE", rewritten, removed=touched, metrics={"numDeletedRows": deleted})
     return deleted
 
 
+def _rewritten_in_order(
+    table: VersionedTable, ranges: Sequence[Segment], remaining: RowFilter, layout: str
+) -> list[Segment]:
+    """Keep each remaining row in its range and at its place, so that files can still be skipped."""
+    placed = table.store.read_with_facts(
+        [(segment, number) for number, segment in enumerate(ranges)],
+        table.schema,
+        f"{RANGE} int",
+        file_number(F.col("_metadata.file_name")).alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    dealt = remaining(placed).repartitionByRange(files_in(ranges), RANGE, "_file")
+    in_order = dealt.sortWithinPartitions(RANGE, "_file", "_row").select(*table.schema.names, RANGE)
+    return table.store.write_ranges(in_order, table.bounded_columns, layout)
+
+
 def _cutoff(table: VersionedTable, retention: timedelta | None, now: datetime | None) -> datetime:
     return earlier(now or utc_now(), retention_of(table) if retention is None else retention)
 
@@ -132,7 +158,10 @@ def _oldest_to_keep(table: VersionedTable, cutoff: datetime) -> int:
 def _expired_folders(table: VersionedTable, cutoff: datetime) -> dict[str, Usage]:
     """The segments that only expired versions list, and the old ones that no version does."""
     oldest = _oldest_to_keep(table, cutoff)
-    uses = table.commits.read().select(F.explode("segments.path").alias("path"), "version")
+    stored = table.store.stored_paths()
+    listed = F.flatten(F.array_compact(F.array("segments.path", "snapshots.path")))
+    uses = table.commits.read().select(F.explode(listed).alias("path"), "version")
+    uses = uses.join(literal_rows(table.spark, zip(stored), "path string"), "path")
     last_use = dict(uses.groupBy("path").agg(F.max("version")).collect())
 
     def is_expired(path: str) -> bool:
@@ -140,5 +169,5 @@ def _expired_folders(table: VersionedTable, cutoff: datetime) -> dict[str, Usage
             return last_use[path] < oldest
         return (table.root / path).modified_at() < cutoff
 
-    expired = filter(is_expired, table.store.stored_paths())
+    expired = filter(is_expired, stored)
     return {path: usage for path in expired if (usage := (table.root / path).usage()).files}

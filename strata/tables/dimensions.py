@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import change_log, scd
-from strata.operators.joins import narrow_to_batch
 from strata.operators.scd import DELETED, END_AT, PRECEDENCE, SEQUENCE, START_AT, ChangeSpec
 from strata.sources.deliveries import DELIVERY
 from strata.tables.commits import NO_VERSION, WriteId
@@ -63,8 +62,8 @@ class HistoryTable(KeyedTable):
         """Write, as one version, just the rows that new events add, close, split or remove.
 
         ``all_events`` is every event so far, the new ones included. It is needed because a late
-        event can turn an older one that changed nothing into a change. Of its files, Parquet
-        statistics skip those that end before the lowest new sequence.
+        event can turn an older one that changed nothing into a change. Once the table exists, the
+        events of the new ones' keys, from each key's lowest new sequence on, are enough.
         """
         if self.log.has_applied(write_id):
             return
@@ -74,9 +73,7 @@ class HistoryTable(KeyedTable):
 
         spec = self.spec
         event_count = events.count() if event_count is None else event_count
-        lowest_new = events.agg(F.min(spec.sequence_by)).scalar()
-        recent = spec.changes(all_events.where(F.col(spec.sequence_by) >= lowest_new))
-        stored = narrow_to_batch(self.read(), self.log.row_count(), events, event_count, spec.keys)
+        stored, recent = self.read_near(events, event_count, spec.keys), spec.changes(all_events)
         scope = scd.repair_scope(stored, recent, spec.changes(events), event_count, spec)
         with materialized(scope, "history-repair") as stored_scope:
             repairs = scd.repairs(stored_scope, spec)

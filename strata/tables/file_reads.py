@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,37 +13,20 @@ from strata.operators.inventory import may_hold
 from strata.operators.joins import broadcast_if_small
 from strata.sources.literals import literal_rows
 from strata.tables.commits import Segment
-from strata.tables.maintenance import describe
+from strata.tables.skipping import IS_ADMITTED, SkippingRead, read_admitted
 from strata.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Naming more files than this costs more than letting Parquet skip them by their own footers.
-MAX_NAMED_FILES = 100_000
 
-
-class SkippingRead(NamedTuple):
-    rows: DataFrame
-    files_read: int
-    files_skipped: int
-
-
-def read_where(
-    table: VersionedTable, wanted: Mapping[str, object], max_named_files: int = MAX_NAMED_FILES
-) -> SkippingRead:
+def read_where(table: VersionedTable, wanted: Mapping[str, object]) -> SkippingRead:
     """The rows with the wanted value in each column, from only the files that can hold them."""
-    all_files = describe(table).num_files
-    paths = F.concat_ws("/", F.lit(table.root.path), "segment", "file_name")
     bounded = {name: value for name, value in wanted.items() if name in table.bounded_columns}
-    admitted = table.files().where(may_hold(bounded)).select(paths).take(max_named_files + 1)
-    if len(admitted) > max_named_files:
-        rows, files_read = table.read(), all_files
-    else:
-        rows = table.spark.read.schema(table.schema).parquet(*[path for (path,) in admitted])
-        files_read = len(admitted)
-    log.info("%s: reading %d files, skipping %d", dict(wanted), files_read, all_files - files_read)
-    matching = rows.where(all_of(F.col(column) == value for column, value in wanted.items()))
-    return SkippingRead(matching, files_read, all_files - files_read)
+    files = table.files().withColumn(IS_ADMITTED, may_hold(bounded))
+    found = read_admitted(table.store, table.head.segments, table.schema, files)
+    log.info("%s: reading %d files, skipping %d", dict(wanted), *found[1:])
+    matches = all_of(F.col(column) == value for column, value in wanted.items())
+    return found._replace(rows=found.rows.where(matches))
 
 
 def read_with_file_numbers(

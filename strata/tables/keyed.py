@@ -1,8 +1,10 @@
 """A table with one row per key, stored as a log of the rows that each version changed.
 
-A merge writes only the rows it changes, however large the table is. Reading takes each key's
-newest entry, and reading an earlier version leaves the newer folders unopened.
-:meth:`KeyedTable.prune` keeps the log, and so the cost of a read, in proportion to the table.
+A merge writes only the rows it changes, however large the table is, and reading takes each key's
+newest entry. So that neither grows dearer with every version, writers fold the latest entries into
+a *snapshot* now and then: one entry per key, in files that each cover a range of keys. Reads start
+from the snapshots, and a merge opens only those of their files that can hold its keys. A snapshot is
+recorded with the next commit and is no version of its own.
 """
 
 from __future__ import annotations
@@ -20,11 +22,14 @@ from strata.functions.times import earlier, moment, utc_now
 from strata.operators import change_log
 from strata.operators.change_log import ACTION, DELETE, INSERT, UPDATE, UPSERT, VERSION
 from strata.operators.joins import is_small_beside, join_on, narrow_to_batch
+from strata.operators.layouts import RANGE, TARGET_FILE_BYTES, files_for, range_clustered
 from strata.operators.merge import MergeRule, merge, merge_in_turn
-from strata.sources.deliveries import DELIVERY, Delivery, list_deliveries, with_delivery_facts
+from strata.sources.backlog import Pace, Step
+from strata.sources.deliveries import DELIVERY, with_delivery_facts
 from strata.sources.literals import as_struct
-from strata.tables.commits import NO_VERSION, Commit, Segment, WriteId, rows_in
+from strata.tables.commits import NO_VERSION, Commit, Segment, WriteId, bytes_in, files_in, rows_in
 from strata.tables.segments import Written
+from strata.tables.skipping import read_near
 from strata.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -36,9 +41,7 @@ COMMIT_TIME = "_commit_time"
 KEYS = "keys"
 _PRUNED_BEFORE = "pruned_before"
 _TABLE_ROWS = "table_rows"
-
-# Bounds the rows that one key gathers when a backlog is merged.
-_DELIVERIES_PER_PASS = 64
+_MERGE_TIME = "merge_time"
 
 _ACTION_METRICS = {
     INSERT: "numInsertedRows",
@@ -51,6 +54,10 @@ _ACTION_METRICS = {
 class EntryLog(VersionedTable):
     """The stored entries of a keyed table. Each segment has a version and holds a key only once."""
 
+    @property
+    def live_segments(self) -> Sequence[Segment]:
+        return _after_snapshots(self.head.snapshots, self.head.segments)
+
     def commit(self, operation: str, added: Sequence[Segment] = (), **details) -> Commit:
         if any(segment.version is None for segment in added):
             raise TypeError(f"{operation} cannot write to the log of a keyed table")
@@ -67,6 +74,10 @@ class KeyedTable:
     Columns whose names start with a single underscore are for merge rules and hidden from readers.
     """
 
+    # A snapshot is taken once this many segments have been written since the last.
+    snapshot_interval = 8
+    snapshot_file_bytes = TARGET_FILE_BYTES
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,6 +101,12 @@ class KeyedTable:
     def oldest_version(self) -> int:
         return self.log.head.properties.get(_PRUNED_BEFORE, NO_VERSION)
 
+    @property
+    def merge_time(self) -> datetime:
+        """The time that the last merge gave its rule. Upkeep does not move this clock."""
+        saved = self.log.head.properties.get(_MERGE_TIME)
+        return datetime.fromisoformat(saved) if saved else datetime.min
+
     def history(self) -> DataFrame:
         return self.log.history()
 
@@ -103,13 +120,18 @@ class KeyedTable:
         """The rows of a version, by default the latest."""
         return change_log.live_rows(self._visible(self.state(version)))
 
+    def read_near(self, batch: DataFrame, batch_rows: int, keys: Sequence[str]) -> DataFrame:
+        """Current rows, complete and right only where their leading ``keys`` occur in a batch."""
+        entries = self._near(self._covering(), batch, batch_rows, keys)
+        return change_log.live_rows(self._visible(change_log.latest_entries(entries, self.keys)))
+
     def state(self, version: int | None = None) -> DataFrame:
         """Each key's entry at a version, with tombstones and hidden columns.
 
-        While few keys have changed since the first load or the last pruning, they are broadcast
-        and the bulk of the table is read without a shuffle.
+        While few keys have changed since the first load or its snapshot, they are broadcast and
+        the bulk of the table is read without a shuffle.
         """
-        segments = self._segments(last=version)
+        segments = self._covering(version)
         if len(segments) <= 1:
             return self._read(segments)
         bulk, newer = self._read(segments[:1]), self._read(segments[1:])
@@ -153,6 +175,7 @@ class KeyedTable:
     ) -> None:
         """Commit rows that carry their own ``_action``, at most one per key, as one version."""
         if not self.log.has_applied(write_id):
+            self._snapshot_if_due()
             versioned = entries.withColumn(VERSION, F.lit(self.version + 1).cast("bigint"))
             written = self.log.write(versioned, _action_counts())
             self._commit(operation, written, write_id=write_id, **details)
@@ -183,14 +206,16 @@ class KeyedTable:
         if self.log.has_applied(write_id):
             return
         source_rows = source.count() if source_rows is None else source_rows
-        committed_at = max(self.log.head.committed_at, committed_at or utc_now())
+        committed_at = max(self.merge_time, committed_at or utc_now())
         stamps = {VERSION: F.lit(self.version + 1), COMMIT_TIME: moment(committed_at)}
-        stored = self._near(self.entries(), source, source_rows)
+        self._snapshot_if_due()
+        stored = self._near(self._covering(), source, source_rows, self.keys)
         self.put(
             merge(stored, source.withColumns(stamps), self.keys, rule, order_by),
             write_id=write_id,
             committed_at=committed_at,
             metrics={"numSourceRows": source_rows},
+            properties={_MERGE_TIME: committed_at.isoformat()},
         )
 
     def merge_deliveries(
@@ -201,27 +226,39 @@ class KeyedTable:
         *,
         write_id: WriteId | None = None,
         clock: str | None = None,
+        pace: Pace = Pace(),
     ) -> None:
-        """Merge each delivery as a version of its own, reading the table once for many of them.
+        """Merge each delivery as a version of its own, reading the table once per step.
 
         With ``clock``, a commit's time is the greatest value of that column so far.
         """
-        pending = self.log.pending_deliveries(source, write_id)
-        deliveries = list_deliveries(pending, clock)
-        for start in range(0, len(deliveries), _DELIVERIES_PER_PASS):
-            backlog = deliveries[start : start + _DELIVERIES_PER_PASS]
-            self._merge_backlog(pending, backlog, rule, order_by, write_id)
+
+        def take(step: Step) -> None:
+            self._merge_step(step, rule, order_by, write_id)
+
+        pace.work_off(self.log.pending_deliveries(source, write_id), take, self, clock)
 
     def restore(self, version: int) -> None:
         """Commit a version that undoes all later ones, tombstones and writer positions too."""
         entries = self._log_of_changed_keys(version + 1, None)
+        then = self.log.commit_of(version) if version == NO_VERSION else self.log.commits.get(version)
         self.put(
             change_log.reverting_entries(entries, self.keys, version),
             "RESTORE",
             metrics={"restoredVersion": version},
-            positions={} if version == NO_VERSION else self.log.commits.get(version).positions,
+            properties={_MERGE_TIME: then.properties.get(_MERGE_TIME)},
+            positions=then.positions,
         )
 
+    def compact(self, now: datetime | None = None) -> None:
+        """Commit one snapshot of the whole table, so that reading it is a plain scan."""
+        live = self._covering()
+        if len(live) > 1 or files_in(live) > self._files_for(live):
+            snapshots = (self._folded(live),)
+            metrics = {"numAddedFiles": files_in(snapshots), "numRemovedFiles": files_in(live)}
+            self.log.head = replace(self.log.head, snapshots=snapshots)
+            self.log.commit("OPTIMIZE", metrics=metrics, committed_at=now)
+
     def prunable(self, retention: timedelta, now: datetime | None = None) -> DataFrame:
         """The entries that :meth:`prune` would remove."""
         through = self.log.last_version_by(earlier(now or utc_now(), retention))
@@ -238,8 +275,8 @@ class KeyedTable:
             return
         old, folded = [], []
         if len(self._segments(last=oldest)) > 1:
-            old = self._segments(last=oldest)
-            folded = [replace(self.log.write(self.state(oldest)).segment, version=oldest)]
+            old, covering = self._segments(last=oldest), self._covering(oldest)
+            folded = covering if len(covering) == 1 else [self._folded(covering)]
         self.log.commit(
             "PRUNE",
             folded,
@@ -249,30 +286,27 @@ class KeyedTable:
             committed_at=now,
         )
 
-    def _merge_backlog(
-        self,
-        source: DataFrame,
-        deliveries: Sequence[Delivery],
-        rule: MergeRule,
-        order_by: Sequence[str],
-        write_id: WriteId | None,
+    def _merge_step(
+        self, step: Step, rule: MergeRule, order_by: Sequence[str], write_id: WriteId | None
     ) -> None:
-        turns, committed_at = [], self.log.head.committed_at
-        for version, delivery in enumerate(deliveries, self.version + 1):
+        turns, committed_at = [], self.merge_time
+        for version, delivery in enumerate(step.deliveries, self.version + 1):
             committed_at = max(committed_at, delivery.latest or utc_now())
             turns.append((delivery.number, version, committed_at))
         stamped = with_delivery_facts(
-            source, turns, f"{VERSION} bigint, {COMMIT_TIME} timestamp_ntz"
+            step.rows, turns, f"{VERSION} bigint, {COMMIT_TIME} timestamp_ntz"
         )
-        stored = self._near(self.entries(), stamped, sum(delivery.rows for delivery in deliveries))
+        self._snapshot_if_due()
+        stored = self._near(self._covering(), step.rows, step.input_rows, self.keys)
         entries = merge_in_turn(stored, stamped, self.keys, rule, order_by)
         parts = self.log.store.write_parts(entries, VERSION, (), _action_counts())
 
-        for delivery, (_, version, committed_at) in zip(deliveries, turns):
+        for delivery, (_, version, committed_at) in zip(step.deliveries, turns):
             self._commit(
                 "MERGE",
                 parts.get(version),
                 metrics={"numSourceRows": delivery.rows},
+                properties={_MERGE_TIME: committed_at.isoformat()},
                 write_id=write_id and write_id.then(delivery.number),
                 batch_num=delivery.number,
                 committed_at=committed_at,
@@ -284,6 +318,7 @@ class KeyedTable:
         operation: str,
         written: Written | None,
         metrics: Mapping[str, int] | None = None,
+        properties: Mapping[str, object] | None = None,
         **details,
     ) -> None:
         """Commit entries as the next version, with the number of rows of each action."""
@@ -294,9 +329,38 @@ class KeyedTable:
         table_rows = None if rows[UPSERT] else self.log.head.properties.get(_TABLE_ROWS, 0)
         if table_rows is not None:
             metrics["numTableRows"] = table_rows = table_rows + rows[INSERT] - rows[DELETE]
-        properties = {_TABLE_ROWS: table_rows}
+        properties = {_TABLE_ROWS: table_rows, **(properties or {})}
         self.log.commit(operation, added, metrics=metrics, properties=properties, **details)
 
+    def _snapshot_if_due(self) -> None:
+        """Fold the newest segments, and with them each earlier snapshot that they outweigh.
+
+        A large snapshot is thus rewritten only after changes to half as many rows as it has.
+        """
+        kept = list(self.log.head.snapshots)
+        newest = self._covering()[len(kept) :]
+        if len(newest) >= self.snapshot_interval:
+            while kept and kept[-1].rows <= 2 * rows_in(newest):
+                newest.insert(0, kept.pop())
+            self.log.head = replace(self.log.head, snapshots=(*kept, self._folded(newest)))
+
+    def _folded(self, segments: Sequence[Segment]) -> Segment:
+        """Write each key's newest entry in some segments, in the order of the keys."""
+        files = self._files_for(segments)
+        newest = change_log.latest_entries(self._read(segments), self.keys)
+        in_order = range_clustered(newest, self.keys, files).drop(RANGE)
+        written = self.log.store.write(in_order, self.keys[:1] if files > 1 else ())
+        return replace(written.segment, version=segments[-1].version)
+
+    def _files_for(self, segments: Sequence[Segment]) -> int:
+        return files_for(bytes_in(segments), target_bytes=self.snapshot_file_bytes)
+
+    def _covering(self, version: int | None = None) -> list[Segment]:
+        """The fewest segments, oldest first, that hold each key's newest entry at a version."""
+        segments = self._segments(last=version)
+        is_retained = version is None or version >= self.log.oldest_version
+        return _after_snapshots(self.log.commit_of(version).snapshots if is_retained else (), segments)
+
     def _segments(self, first: int = 0, last: int | None = None) -> list[Segment]:
         """The segments of a range of versions, oldest first."""
         last = self.version if last is None else last
@@ -310,13 +374,16 @@ class KeyedTable:
         return self.log.store.read(segments, self.log.schema)
 
     def _log_of_changed_keys(self, first: int, last: int | None) -> DataFrame:
-        """The log up to ``last`` of at least the keys that were written from ``first`` on."""
-        self.log.check_version(first - 1, self.oldest_version)
-        written = self._segments(first, last)
-        return self._near(self.entries(last=last), self._read(written), rows_in(written))
+        """For at least the keys written from first to last, those entries and the one before."""
+        before, written = self._covering(first - 1), self._segments(first, last)
+        changes = self._read(written)
+        return self._near(before, changes, rows_in(written), self.keys).union(changes)
 
-    def _near(self, stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-        return narrow_to_batch(stored, self.log.row_count(), batch, batch_rows, self.keys)
+    def _near(
+        self, segments: Sequence[Segment], batch: DataFrame, batch_rows: int, keys: Sequence[str]
+    ) -> DataFrame:
+        stored = read_near(self.log.store, segments, self.log.schema, batch, self.keys[0])
+        return narrow_to_batch(stored, rows_in(segments), batch, batch_rows, keys)
 
     def _visible(self, entries: DataFrame) -> DataFrame:
         return entries.select(*_shown(entries.columns, self.keys), ACTION, VERSION)
@@ -328,6 +395,12 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable | KeyedTable:
     return KeyedTable(spark, path) if KEYS in table.head.properties else table
 
 
+def _after_snapshots(snapshots: Sequence[Segment], segments: Sequence[Segment]) -> list[Segment]:
+    """The snapshots, followed by the segments that they do not stand in for."""
+    through = snapshots[-1].version if snapshots else NO_VERSION
+    return [*snapshots, *(segment for segment in segments if segment.version > through)]
+
+
 def _shown(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
     return [name for name in columns if name in keys or name[0] != "_" or name[:2] == "__"]
 

@@ -28,9 +28,6 @@ log = logging.getLogger(__name__)
 
 CLUSTERING_COLUMNS = "clustering_columns"
 
-# The number of small writes that a table may gather before its writer merges them.
-AUTO_COMPACT_WRITES = 32
-
 
 @dataclass(frozen=True)
 class TableDetail:
@@ -66,8 +63,8 @@ def describe(table: VersionedTable) -> TableDetail:
         name=head.properties.get(NAME) or table.root.path,
         location=table.root.path,
         version=head.version,
-        num_files=files_in(head.segments),
-        size_bytes=bytes_in(head.segments),
+        num_files=files_in(table.live_segments),
+        size_bytes=bytes_in(table.live_segments),
         clustering_columns=head.properties.get(CLUSTERING_COLUMNS, []),
     )
 
@@ -85,14 +82,11 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
 
     Segments whose files are at least half that size, or are clustered, are not read at all.
     """
-    _merge_files(table, _segments_below(table, target_bytes / 2), target_bytes)
-
-
-def auto_compact(table: VersionedTable, writes: int = AUTO_COMPACT_WRITES) -> None:
-    """Merge tiny files once many writes have left some; cheap enough to follow every run."""
-    tiny = _segments_below(table, SMALL_FILE_KB * 1024)
-    if len(tiny) >= writes:
-        _merge_files(table, tiny, TARGET_FILE_BYTES)
+    unordered = [segment for segment in table.head.segments if not segment.layout]
+    small = [s for s in unordered if 2 * s.size_bytes < s.files * target_bytes]
+    files = files_for(bytes_in(small), target_bytes=target_bytes)
+    if files_in(small) > files:
+        _rewrite(table, small, lambda rows: rows.coalesce(files))
 
 
 def z_order(table: VersionedTable, columns: Sequence[str]) -> None:
@@ -138,17 +132,6 @@ def create_z_ordered(rows: DataFrame, path: str, curve: ZCurve, size_bytes: int)
     return replace_table(arranged, path, _layout("zorder", curve.columns), **bounded)
 
 
-def _segments_below(table: VersionedTable, file_bytes: float) -> list[Segment]:
-    """The segments in no particular order whose files average less than a size."""
-    return [s for s in table.head.segments if not s.layout and s.size_bytes < s.files * file_bytes]
-
-
-def _merge_files(table: VersionedTable, segments: Sequence[Segment], target_bytes: int) -> None:
-    files = files_for(bytes_in(segments), target_bytes=target_bytes)
-    if files_in(segments) > files:
-        _rewrite(table, segments, lambda rows: rows.coalesce(files))
-
-
 def _rewrite(
     table: VersionedTable,
     segments: Sequence[Segment],
@@ -160,10 +143,11 @@ def _rewrite(
         return
     before, bounded = describe(table), _bounded_with(table, columns)
     arranged = arrange(table.store.read(segments, table.schema))
-    written = table.store.write(arranged, bounded, layout=order and _layout(order, columns))
-    table.commit(
-        "OPTIMIZE", [written.segment], removed=segments, properties={BOUNDED_COLUMNS: bounded}
-    )
+    if order:
+        written = table.store.write_ranges(arranged, bounded, _layout(order, columns))
+    else:
+        written = [table.store.write(arranged, bounded).segment]
+    table.commit("OPTIMIZE", written, removed=segments, properties={BOUNDED_COLUMNS: bounded})
     log.info("before: %s", before)
     log.info("after: %s", describe(table))
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc_now
 from strata.operators.expectations import FAIL, Expectation, drop_violations, rule_counts
-from strata.operators.winners import greatest_per_key
-from strata.sources.deliveries import DELIVERY, collect_in_order
+from strata.sources.deliveries import ALL_DELIVERIES, DELIVERY, collect_in_order
 from strata.sources.literals import literal_rows
 from strata.tables.commits import WriteId
 from strata.tables.versioned import VersionedTable
@@ -37,11 +36,12 @@ class QualityGate:
         self.rules = rules
         self.counts = VersionedTable(table.spark, counts_path, _COUNTS)
 
-    def load(self, rows: DataFrame, write_id: WriteId) -> None:
+    def load(self, rows: DataFrame, write_id: WriteId, is_last: bool = False) -> None:
         """Append the deliveries before the first that breaks a failing rule, then raise for it.
 
         Nothing of that delivery or a later one is written. Loading again under the same id skips
-        what is in already, and goes on if the delivery or the rule has been put right.
+        what is in already, and goes on if the delivery or the rule has been put right. With
+        ``is_last``, a load that succeeds records that no more will come under this id.
         """
         pending = self.table.pending_deliveries(rows, write_id)
         counts = collect_in_order(rule_counts(pending, self.rules, by=[DELIVERY]))
@@ -56,10 +56,20 @@ class QualityGate:
         self.counts.append(literal_rows(self.table.spark, records, _COUNTS).coalesce(1))
         if accepted:
             kept = drop_violations(pending.where(F.col(DELIVERY) <= max(accepted)), self.rules)
-            self.table.append(kept, write_id=write_id.then(max(accepted)))
+            through = ALL_DELIVERIES if is_last and not failure else max(accepted)
+            self.table.append(kept, write_id=write_id.then(through))
         if failure:
             raise ExpectationFailed(failure.rule_name, failure[DELIVERY], failure.failed)
 
     def latest_counts(self) -> DataFrame:
-        """The counts with every row counted once: of a load that was tried again, the last try."""
-        return greatest_per_key(self.counts.read(), ["load_id", DELIVERY, "rule_name"], ["run"])
+        """The counts with every row counted once.
+
+        A run that starts where an earlier one has been, after a failure or a restore, supersedes all
+        that was counted from there on.
+        """
+        load = F.split("load_id", "/")
+        place = F.struct(F.get(load, 1).cast("bigint"), DELIVERY)
+        by_recency = Window.partitionBy(load[0]).orderBy(F.desc("run"))
+        redone_from = F.min(place).over(by_recency.rangeBetween(Window.unboundedPreceding, -1))
+        judged = self.counts.read().withColumn("_is_redone", place >= redone_from)
+        return judged.where("_is_redone IS NOT TRUE").drop("_is_redone")

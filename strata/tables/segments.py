@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.layouts import RANGE
 from strata.sources.deliveries import collect_in_order
+from strata.sources.literals import literal_rows
 from strata.storage import Location, OwnFolder
 from strata.tables.commits import Segment
 
 _PART = "_part"
-_SEGMENT_OF_FILE = rf"/(data/write-\w+(?:/{_PART}=[^/]+)?)/[^/]+$"
 
 _WRITE_OPTIONS = {
     # The commit record marks a write as complete, so its folder holds data files only.
@@ -41,11 +42,7 @@ class SegmentStore:
         self._removers: dict[str, Callable[[], None]] = {}
 
     def write(
-        self,
-        rows: DataFrame,
-        bounded_columns: Sequence[str],
-        measures: Sequence[Column] = (),
-        layout: str | None = None,
+        self, rows: DataFrame, bounded_columns: Sequence[str], measures: Sequence[Column] = ()
     ) -> Written:
         """Write rows as one segment, measuring them on the way."""
         folder = self._new_folder()
@@ -56,9 +53,8 @@ class SegmentStore:
             folder.remove()
             return Written(Segment(f"data/{folder.name}", 0, 0, 0), measured)
         statistics = self._store_statistics(folder, rows.schema, bounded_columns)
-        segment = Segment(
-            f"data/{folder.name}", measured["rows"], *folder.usage(), layout, statistics
-        )
+        path = f"data/{folder.name}"
+        segment = Segment(path, measured["rows"], *folder.usage(), statistics=statistics)
         return Written(segment, measured)
 
     def write_parts(
@@ -69,20 +65,16 @@ class SegmentStore:
         measures: Sequence[Column] = (),
     ) -> dict[int, Written]:
         """Write one segment per value of an integer column, ascending, in one pass."""
-        folder = self._new_folder()
-        _writer(rows.withColumn(_PART, F.col(part))).partitionBy(_PART).parquet(folder.path)
-        statistics = self._store_statistics(folder, rows.schema, bounded_columns)
-        stored = self._spark.read.schema(rows.schema).parquet(folder.path)
-        measured = stored.groupBy(part).agg(F.count("*").alias("rows"), *measures)
-        written = {}
-        for row in collect_in_order(measured):
-            path = f"data/{folder.name}/{_PART}={row[part]}"
-            segment = Segment(path, row.rows, *(self._root / path).usage(), None, statistics)
-            written[row[part]] = Written(segment, row.asDict())
-            self._removers[path] = partial(folder.remove_partition, _PART, row[part])
-        if not written:
-            folder.remove()
-        return written
+        parted = rows.withColumn(_PART, F.col(part))
+        return self._write_parted(parted, part, bounded_columns, measures, layout=None)
+
+    def write_ranges(
+        self, arranged: DataFrame, bounded_columns: Sequence[str], layout: str
+    ) -> list[Segment]:
+        """Write ordered rows as one segment per value of their ``_range``, which is not stored."""
+        parted = arranged.withColumnRenamed(RANGE, _PART)
+        written = self._write_parted(parted, RANGE, bounded_columns, (), layout)
+        return [segment for segment, _ in written.values()]
 
     def read(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
         paths = [(self._root / segment.path).path for segment in segments if segment.rows]
@@ -90,6 +82,19 @@ class SegmentStore:
         # The limit lets the planner see that there is nothing, and drop a union or join with it.
         return rows if paths else rows.limit(0)
 
+    def read_with_facts(
+        self, facts: Sequence[tuple], schema: StructType, columns: str, *extra: Column
+    ) -> DataFrame:
+        """Read segments, each given with the values that some added ``columns`` have throughout it.
+
+        A segment that is given twice yields its rows twice. ``extra`` columns may use ``_metadata``.
+        """
+        values = [(segment.path, *rest) for segment, *rest in facts]
+        lookup = literal_rows(self._spark, values, f"_segment string, {columns}")
+        rows = self.read(list({segment for segment, *_ in facts}), schema)
+        located = rows.select("*", *extra, segment_of(F.col("_metadata.file_path")).alias("_segment"))
+        return located.join(lookup, "_segment").drop("_segment")
+
     def statistics(
         self, segments: Sequence[Segment], schema: StructType, bounded_columns: Sequence[str]
     ) -> DataFrame:
@@ -111,6 +116,9 @@ class SegmentStore:
             paths += [f"{write}/{part}" for part in parts] or [write]
         return sorted(paths)
 
+    def wrote(self, path: str) -> bool:
+        return path in self._removers
+
     def remove_if_own(self, path: str) -> bool:
         """Remove a segment if this very store wrote it; any other is left where it is."""
         remove = self._removers.pop(path, None)
@@ -118,6 +126,36 @@ class SegmentStore:
             remove()
         return remove is not None
 
+    def _write_parted(
+        self,
+        parted: DataFrame,
+        part: str,
+        bounded_columns: Sequence[str],
+        measures: Sequence[Column],
+        layout: str | None,
+    ) -> dict[int, Written]:
+        folder, schema = self._new_folder(), parted.drop(_PART).schema
+        _writer(parted).partitionBy(_PART).parquet(folder.path)
+        statistics = self._store_statistics(folder, schema, bounded_columns)
+        if statistics and not measures:
+            reader = self._spark.read.schema("segment string, row_count bigint")
+            number = F.substring_index("segment", "=", -1).try_cast("bigint")
+            files = reader.parquet((self._root / statistics).path)
+            measured = files.groupBy(number.alias(part)).agg(F.sum("row_count").alias("rows"))
+        else:
+            stored = self._spark.read.schema(parted.schema).parquet(folder.path)
+            parts = stored.groupBy(F.col(_PART).alias(part))
+            measured = parts.agg(F.count("*").alias("rows"), *measures)
+        written = {}
+        for row in collect_in_order(measured):
+            path = f"data/{folder.name}/{_PART}={row[part]}"
+            segment = Segment(path, row.rows, *(self._root / path).usage(), layout, statistics)
+            written[row[part]] = Written(segment, row.asDict())
+            self._removers[path] = partial(folder.remove_partition, _PART, row[part])
+        if not written:
+            folder.remove()
+        return written
+
     def _new_folder(self) -> OwnFolder:
         folder = OwnFolder(self._root / "data", "write")
         self._removers[f"data/{folder.name}"] = folder.remove
@@ -135,15 +173,22 @@ class SegmentStore:
 
 
 def segment_of(file_path: Column) -> Column:
-    return F.regexp_extract(file_path, _SEGMENT_OF_FILE, 1)
+    in_data = F.substring_index(file_path, "/data/", -1)
+    return F.concat(F.lit("data/"), F.substring_index(in_data, "/part-", 1))
+
+
+def file_number(file_name: Column) -> Column:
+    """The number of the task that wrote a file, which is its place in an ordered write."""
+    return F.substring_index(F.substring_index(file_name, "-", 2), "-", -1).cast("int")
 
 
 def measure_files(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The size, row count and least and greatest value of some columns for each file read."""
+    """The size and row count of each file read, and the bounds and nulls of some columns."""
+    measures = {"min": F.min, "max": F.max, "nulls": lambda column: F.count_if(F.isnull(column))}
     bounds = [
-        bound(column).alias(f"{name}_{column}")
+        measure(column).alias(f"{name}_{column}")
         for column in columns
-        for name, bound in (("min", F.min), ("max", F.max))
+        for name, measure in measures.items()
     ]
     files = stored.groupBy("_metadata.file_path", F.col("_metadata.file_size").alias("size_bytes"))
     measured = files.agg(F.count("*").alias("row_count"), *bounds)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from strata.functions.times import utc_now
+from strata.operators.layouts import RANGE
 from strata.sources.deliveries import DELIVERY
 from strata.sources.literals import as_struct
 from strata.storage import Location
@@ -34,6 +35,7 @@ from strata.tables.commits import (
     rows_in,
 )
 from strata.tables.segments import SegmentStore, Written, segment_of
+from strata.tables.skipping import read_near
 
 # Table properties that the library acts on. Any others are kept as they are.
 BOUNDED_COLUMNS = "bounded_columns"
@@ -87,19 +89,28 @@ class VersionedTable:
     def bounded_columns(self) -> Sequence[str]:
         return self.head.properties.get(BOUNDED_COLUMNS, ())
 
+    @property
+    def live_segments(self) -> Sequence[Segment]:
+        """The segments that a read of the latest version opens."""
+        return self.head.segments
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         commit = self.commit_of(version)
         return self.store.read(commit.segments, _schema_of(commit))
 
+    def read_near(self, batch: DataFrame, key: str, rising: str | None = None) -> DataFrame:
+        """The rows of the files that can hold a key of a batch; see :func:`skipping.read_near`."""
+        return read_near(self.store, self.live_segments, self.schema, batch, key, rising)
+
     def row_count(self, version: int | None = None) -> int:
         return rows_in(self.commit_of(version).segments)
 
     def as_sql(self) -> str:
         """A Spark SQL query for the rows of the latest version."""
-        if not self.head.segments:
+        if not self.live_segments:
             return f"SELECT inline(CAST(array() AS array<struct<{self.schema.toDDL()}>>))"
-        folders = ",".join(segment.path for segment in self.head.segments)
+        folders = ",".join(segment.path for segment in self.live_segments)
         return f"SELECT * FROM parquet.`{self.root.uri}/{{{folders}}}`"
 
     def commit_of(self, version: int | None) -> Commit:
@@ -141,7 +152,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per commit: its version, time, operation, metrics, user and delivery."""
-        return self.commits.read().where(F.col("version") <= self.version).drop("segments")
+        commits = self.commits.read().drop("segments", "snapshots")
+        return commits.where(F.col("version") <= self.version)
 
     def files(self) -> DataFrame:
         """One row per live file, with its size, row count and column bounds."""
@@ -214,16 +226,31 @@ class VersionedTable:
             )
         self._publish()
 
-    def overwrite(self, rows: DataFrame, layout: str | None = None, **properties: object) -> None:
-        """Make the rows, with their schema, the whole table. Earlier versions stay readable."""
+    def overwrite(
+        self,
+        rows: DataFrame,
+        layout: str | None = None,
+        write_id: WriteId | None = None,
+        **properties: object,
+    ) -> None:
+        """Make the rows, with their schema, the whole table. Earlier versions stay readable.
+
+        With a ``layout``, the rows must have been arranged by :mod:`strata.operators.layouts`.
+        """
+        if self.has_applied(write_id):
+            return
         bounded = properties.get(BOUNDED_COLUMNS, self.bounded_columns)
-        written = self.store.write(rows, bounded, layout=layout)
+        if layout:
+            segments = self.store.write_ranges(rows, bounded, layout)
+        else:
+            segments = [self.store.write(rows, bounded).segment]
         self.commit(
             "CREATE TABLE" if self.version == NO_VERSION else "REPLACE TABLE",
-            [written.segment],
+            segments,
             removed=self.head.segments,
-            schema=_stored_form(rows.schema),
+            schema=_stored_form(rows.drop(RANGE).schema),
             properties=properties,
+            write_id=write_id,
         )
 
     def restore(self, version: int) -> None:
@@ -244,11 +271,9 @@ class VersionedTable:
     def set_properties(self, **properties: object) -> None:
         self.commit("SET PROPERTIES", properties=properties)
 
-    def write(
-        self, rows: DataFrame, measures: Sequence[Column] = (), layout: str | None = None
-    ) -> Written:
+    def write(self, rows: DataFrame, measures: Sequence[Column] = ()) -> Written:
         """Write rows as a segment that stays invisible until it is committed."""
-        return self.store.write(self._conformed(rows), self.bounded_columns, measures, layout)
+        return self.store.write(self._conformed(rows), self.bounded_columns, measures)
 
     def commit(self, operation: str, added: Sequence[Segment] = (), **details) -> Commit:
         """Make the next version. ``details`` are those of :meth:`_record`."""

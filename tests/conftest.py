@@ -87,6 +87,8 @@ def as_if_huge(spark):
 
 @pytest.fixture(scope="session")
 def sample_feeds():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -4,6 +4,8 @@ import io
 import os
 from collections import Counter
 from contextlib import redirect_stdout
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -30,6 +32,19 @@ def largest_partition(rows):
     return max(size for _, size, _ in sizes.collect())
 
 
+def files_holding(rows):
+    """The files that some stored rows come from."""
+    paths = rows.select("_metadata.file_path").distinct().collect()
+    return {Path(urlparse(path).path) for (path,) in paths}
+
+
+def spoil(files):
+    """Overwrite files with zeros, so that any read which opens one of them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 class Landing:
     """A landing folder that a test delivers files to."""
 

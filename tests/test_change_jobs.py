@@ -1,11 +1,14 @@
 """The change-capture and upsert jobs across crashes and late input. All customers are made up."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from strata.jobs import customers, keyed_values
+from strata.sources.backlog import Pace
+from strata.tables import cleanup
+from strata.tables.commits import VersionUnavailable
 from tests.helpers import bag
 
 EVENTS = "customer_id bigint, city string, operation string, sequence_num bigint"
@@ -73,3 +76,27 @@ def test_a_crash_amid_a_backlog_merges_each_delivery_once(spark, frame, landing,
     assert bag(table.history().select("version", "operation", "batch_num")) == bag(
         [(0, "CREATE TABLE", None), (1, "MERGE", 0), (2, "MERGE", 1)]
     )
+
+
+def test_a_vacuum_between_upserts_changes_no_later_row(spark, frame, landing, target):
+    landing.rows(0, frame(UPDATES, (1, 10, MONDAY)))
+    cleanup.vacuum(keyed_values.run_upserts(spark, landing.path, target).log)
+    landing.rows(1, frame(UPDATES, (1, 11, TUESDAY), (2, 20, MONDAY)))
+    table = keyed_values.run_upserts(spark, landing.path, target)
+    assert bag(table.read()) == bag([(1, 11, MONDAY, TUESDAY), (2, 20, TUESDAY, TUESDAY)])
+
+
+def test_upkeep_between_steps_keeps_a_week_and_the_history(spark, frame, landing, target):
+    times = [MONDAY + timedelta(days=days) for days in (0, 1, 8, 16)]
+    for number, time in enumerate(times):
+        landing.rows(number, frame(UPDATES, (1, number, time)))
+    cleared = []
+    pace = Pace(1, lambda step, table: cleared.append(keyed_values.keep_in_shape(table)))
+    table = keyed_values.run_upserts(spark, landing.path, target, pace=pace)
+
+    assert bag(table.read()) == bag([(1, 3, MONDAY, times[3])])
+    assert table.read(table.version_at(times[3] - timedelta(days=7))).first().value == 2
+    assert table.history().where("operation = 'MERGE'").count() == 4
+    assert cleared[:2] == [0, 0] and cleared[3] > 0
+    with pytest.raises(VersionUnavailable, match="cleaned up"):
+        table.read(table.version_at(times[1]))

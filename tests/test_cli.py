@@ -48,6 +48,9 @@ def test_a_broken_rule_stops_the_order_job_until_it_is_resumed(run, landing, tar
     "job",
     [
         "orders",
+        "corrections",
+        "upserts --upkeep",
+        "payments --job windows-by-delivery --deliveries-per-step 2",
         "customers --scd-types 2",
         "customers --json",
         *[f"payments --job {job}" for job in ("archive", "distinct", "windows", "late")],
@@ -67,7 +70,9 @@ def test_a_keyed_table_is_inspected_restored_and_copied(spark, run, frame, landi
     assert "111" in run("show", "cli.pairs", "--as-of", "2024-08-02T01:00+02:00")
     assert "update_preimage" in run("changes", "cli.pairs", "--first", 2)
     assert "no version 9" in run("show", "cli.pairs", "--version", 9, status=1)
-    assert "keyed table" in run("optimize", "cli.pairs", status=1)
+    assert "keyed table" in run("optimize", "cli.pairs", "--zorder-by", "value", status=1)
+    run("optimize", "cli.pairs")
+    assert "1 files" in run("detail", "cli.pairs")
     run("restore", "cli.pairs", 1)
     assert "RESTORE" in run("history", f"{target}/values")
     run("vacuum", "cli.pairs")
@@ -82,7 +87,8 @@ def test_a_plain_table_is_reordered_and_cleaned(spark, run, target):
     run("optimize", target, "--cluster-by", "day")
     assert "clustering columns ['day']" in run("detail", target)
     run("optimize", target, "--zorder-by", "id", "day")
-    assert "no keys" in run("changes", target, status=1)
+    assert run("changes", target, "--rows", 999).count("insert") == 100
+    assert "no keys" in run("replicate", target, f"{target}-copy", status=1)
 
     assert ".parquet" in run("vacuum", target, "--retain-hours", 0, "--dry-run")
     assert "7 days" in run("vacuum", target, "--retain-hours", 0, status=1)

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from strata.operators.merge import add_up, delete_matched, insert_unmatched, update_matched
-from strata.tables import maintenance
-from strata.tables.commits import VersionUnavailable, WriteId
+from strata.tables import cleanup, maintenance
+from strata.tables.commits import VersionUnavailable, WriteId, rows_in
 from strata.tables.keyed import KeyedTable, open_table
 from strata.tables.replicas import sync_replica
-from tests.helpers import bag, plan_of
+from tests.helpers import bag, files_holding, plan_of, spoil
 
 COLUMNS = "id int, value int"
 START = datetime(2024, 8, 1)
@@ -129,6 +129,46 @@ def test_a_small_merge_neither_rewrites_nor_shuffles_the_table(spark, empty, fra
     assert "BroadcastHashJoin LeftAnti" in plan_of(empty.read())
 
 
+def test_the_rows_that_a_merge_reads_stay_bounded_over_many_versions(spark, empty, frame, target):
+    empty.snapshot_interval = 3
+    empty.create_if_missing(spark.range(200).selectExpr("int(id) AS id", "0 AS value"))
+    for turn in range(1, 13):
+        empty.merge(frame(COLUMNS, *[(key, 1) for key in range(20)]), add_up("value"))
+        assert empty.version == turn
+        assert rows_in(empty.log.live_segments) <= 200 + 4 * 20
+
+    table = open_table(spark, f"{target}/table")
+    assert [snapshot.rows for snapshot in table.log.head.snapshots] == [200, 20]
+    for version in (2, 7, 12):
+        assert_holds(table.read(version).where("id IN (0, 20)"), {0: version, 20: 0})
+    assert bag(table.row_changes(9, 9).select("old.value", "new.value")) == bag([(8, 9)] * 20)
+
+
+def test_a_merge_opens_only_the_snapshot_files_near_its_keys(spark, empty, frame):
+    empty.snapshot_file_bytes = 1000
+    empty.create_if_missing(spark.range(900).selectExpr("int(nullif(id, 0)) AS id", "1 AS value"))
+    empty.merge(frame(COLUMNS, (5, None)), set_or_delete)
+    empty.compact()
+    snapshot = empty.state()
+    near = files_holding(snapshot.where("id IS NULL OR id IN (5, 800)"))
+    spoil(files_holding(snapshot) - near)
+    spoil(files_holding(empty.entries()))
+
+    empty.merge(frame(COLUMNS, (None, 2), (5, 2), (800, 2)), add_up("value"))
+    written = empty.entries(first=empty.version).drop("_version")
+    assert bag(written) == bag([(None, 3, "update"), (5, 2, "insert"), (800, 3, "update")])
+
+
+def test_vacuum_spares_the_snapshots_in_use(table, frame):
+    table.compact()
+    table.merge(frame(COLUMNS, (5, 50)), set_or_delete)
+    table.compact()
+    cleanup.set_retention(table.log, timedelta(0))
+    assert len(cleanup.vacuum(table.log).removed) == 1
+    assert_holds(table.read(), {**STATES[2], 5: 50})
+    assert_holds(table.read(3), STATES[2])
+
+
 def test_a_source_with_narrower_keys_finds_its_rows(spark, frame, target):
     table = KeyedTable(spark, target, "id bigint, value int", ["id"])
     table.create_if_missing(spark.range(100).selectExpr("id", "1 AS value"))

@@ -15,7 +15,7 @@ from strata.tables import cleanup, maintenance
 from strata.tables.commits import VersionUnavailable
 from strata.tables.file_reads import read_where
 from strata.tables.versioned import VersionedTable
-from tests.helpers import bag, largest_partition, plan_of
+from tests.helpers import bag, files_holding, largest_partition, plan_of, spoil
 
 
 @pytest.fixture
@@ -53,13 +53,6 @@ def test_compaction_leaves_files_of_a_good_size_alone(table):
     assert table.version == 2
 
 
-def test_a_table_compacts_itself_only_after_many_small_writes(table):
-    maintenance.auto_compact(table, writes=4)
-    assert maintenance.describe(table).num_files == 6
-    maintenance.auto_compact(table, writes=3)
-    assert maintenance.describe(table).num_files == 1
-
-
 def test_the_detail_gives_the_true_size_of_the_files(table):
     detail = maintenance.describe(table)
     assert detail.size_bytes == sum(file.stat().st_size for file in files_of(table.read()))
@@ -76,10 +69,28 @@ def test_z_order_lets_a_filter_on_either_column_skip_files(table, grid):
         assert len(files_of(found.rows)) == found.files_read <= found.files_skipped
 
 
-def test_a_lookup_that_admits_very_many_files_is_left_to_parquet(table):
-    maintenance.z_order(table, ["x", "y"])
-    found = read_where(table, {"x": 3}, max_named_files=1)
-    assert (found.rows.count(), found.files_skipped) == (40, 0)
+def test_a_lookup_opens_only_the_admitted_files_of_a_large_segment(spark, target):
+    rows = spark.range(1400, numPartitions=70).selectExpr("id", "int(id div 20 % 33) AS shelf")
+    table = VersionedTable(spark, target, rows.schema, bounded_columns=["shelf"])
+    table.append(rows)
+    spoil(files_of(table.read()) - files_holding(table.read().where("shelf = 2")))
+
+    found = read_where(table, {"shelf": 2})
+    assert bag(found.rows) == bag(rows.where("shelf = 2"))
+    assert (found.files_read, found.files_skipped) == (3, 67)
+
+
+def test_a_batch_opens_only_files_near_its_keys_and_not_too_old(spark, frame, target):
+    rows = spark.range(400, numPartitions=4).selectExpr("nullif(id, 150) AS key", "1L AS turn")
+    table = VersionedTable(spark, target, rows.schema, bounded_columns=["key", "turn"])
+    table.append(rows)
+    table.append(rows.withColumn("turn", F.lit(5).cast("bigint")))
+    needed = "key = 7 OR turn = 5 AND (key IS NULL OR key = 399)"
+    expected = bag(table.read().where(needed))
+    spoil(files_of(table.read()) - files_holding(table.read().where(needed)))
+
+    batch = frame("key int, turn bigint", (7, 0), (None, 5), (399, 2), (900, 9))
+    assert bag(table.read_near(batch, "key", "turn").where(needed)) == expected
 
 
 def test_a_column_without_bounds_rules_no_file_out(table):
@@ -134,6 +145,21 @@ def test_a_delete_rewrites_only_the_writes_it_touches_and_is_audited(table, grid
     assert audit.user_name
 
 
+def test_a_delete_rewrites_only_the_ranges_it_touches_and_keeps_their_order(grid, target):
+    table = maintenance.create_clustered(grid, target, ["y", "x"], size_bytes=1)
+    before, skipped = files_of(table.read()), read_where(table, {"y": "y07"}).files_skipped
+    doomed = F.col("y").isin("y07", "y33") & (F.col("x") == 3)
+    assert cleanup.delete_where(table, doomed) == 2
+
+    assert len(before - files_of(table.read())) == len(files_of(table.read()) - before) == 2
+    assert bag(table.read()) == bag(grid.where(~doomed))
+    assert read_where(table, {"y": "y07"}).files_skipped == skipped >= 14
+    assert {segment.layout for segment in table.head.segments} == {"cluster(y, x)"}
+    for file in files_of(table.read()):
+        places = [(row["y"], row["x"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        assert places == sorted(places)
+
+
 def test_vacuum_clears_replaced_files_only_after_the_retention(table, grid):
     replaced = files_of(table.read())
     maintenance.compact(table)

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from strata.jobs import medallion, orders, running_revenue
+from strata.jobs import corrections, medallion, orders, running_revenue
+from strata.sources.backlog import Pace
 from strata.sources.feeds import ORDER_FEED
 from strata.sources.landing import stream_rows
 from strata.streaming.sinks import route_stream
@@ -90,6 +91,46 @@ def test_a_crash_neither_loses_nor_repeats_an_order(spark, landing, target, mixe
     )
 
 
+def test_a_restored_silver_is_reloaded_from_bronze_despite_a_crash(
+    spark, frame, landing, target, crash_at
+):
+    def run(**settings):
+        return medallion.run_order_feed(spark, landing.path, target, pace=Pace(1), **settings)
+
+    landing.rows(0, frame(COLUMNS, order(1, 1.0)))
+    good_version = run().silver.version
+    for delivery in (1, 2):
+        landing.rows(delivery, frame(COLUMNS, order(2, 2.0 * delivery), order(3, -8.0)))
+        faulty = run(rules=[orders.KEY_RULE, orders.REGION_RULE])
+    faulty.silver.restore(good_version)
+    with crash_at("silver"):
+        run()
+    recovered_version = run().silver.version
+
+    layers = run()
+    assert layers.silver.version == recovered_version
+    assert revenue(layers) == bag([("APAC", 7.0, 3)])
+    assert bag(layers.report().drop("num_files", "size_bytes")) == bag(
+        [("bronze", 5, 0, 0), ("silver", 3, 2, 0), ("gold", 1, 0, 0)]
+    )
+    assert layers.gate.latest_counts().where("on_violation = 'fail'").count() == 3
+
+
+def test_corrections_reach_gold_despite_a_crash_after_silver(spark, frame, landing, target, crash_at):
+    extremes = [order(4, float("nan")), order(5, float("inf")), order(6, 1e300), order(7, 1e17)]
+    landing.rows(0, frame(COLUMNS, order(1, 0.1), order(2, 600.0), order(3, 5.0, "EMEA"), *extremes))
+    cancelled = [order(number, 1.0, status="CANCELLED") for number in range(3, 8)]
+    landing.rows(1, frame(COLUMNS, order(1, 0.1), order(2, 0.2), order(3, 9.0), *cancelled))
+    landing.rows(2, frame(COLUMNS, order(2, 0.2, "EMEA")))
+    with crash_at("gold"):
+        corrections.run_order_corrections(spark, landing.path, target, deliveries_per_step=2)
+    gold = corrections.run_order_corrections(spark, landing.path, target).gold
+
+    figures = ["region", "total_revenue", "total_orders", "retractions"]
+    assert bag(gold.read(1).select(figures)) == bag([("APAC", 0.3, 2, 5)])
+    assert bag(gold.read().select(figures)) == bag([("APAC", 0.1, 1, 6), ("EMEA", 0.2, 1, 1)])
+
+
 def test_an_order_without_its_key_stops_its_delivery_and_all_later(spark, landing, target):
     def line(**fields):
         return json.dumps({"amount": 5, "region": "APAC", "status": "COMPLETED", **fields})
@@ -102,7 +143,7 @@ def test_an_order_without_its_key_stops_its_delivery_and_all_later(spark, landin
             medallion.run_order_files(spark, landing.path, target)
 
     assert revenue(medallion.OrderLayers(spark, target)) == bag([("APAC", 5.0, 1)])
-    bronze = spark.read.parquet(f"{target}/bronze").collect()
+    bronze = VersionedTable(spark, f"{target}/bronze").read().collect()
     assert (len(bronze), sum(row.corrupt for row in bronze)) == (7, 2)
     assert {Path(row.source_file).name for row in bronze} == {"part-0.json"}
 

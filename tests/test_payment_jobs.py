@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from strata.jobs import payments
+from strata.sources.backlog import Pace
 from tests.helpers import bag
 
 COLUMNS = """event_id bigint, user_id bigint, amount double, event_time timestamp_ntz,
@@ -71,6 +72,28 @@ def test_a_window_is_written_once_and_then_forgotten(spark, pay, landing, target
     assert "1 groups open" in caplog.messages[-1]
 
 
+@pytest.mark.parametrize("table", ["closed_windows", "open_windows"])
+def test_a_backlog_gives_the_windows_of_single_runs(spark, pay, landing, target, crash_at, table):
+    pay(0, {5: 1.0, 30: 2.0, 89: 4.0})
+    pay(1, {29: 8.0, 90: 16.0})
+    pay(2, {10: 32.0, 31: 64.0, 600: 0.5})
+    with crash_at(table):
+        payments.close_spend_windows_by_delivery(spark, landing.path, target, Pace(2))
+    closed = payments.close_spend_windows_by_delivery(spark, landing.path, target).read()
+    assert bag(closed.select("window_start", "total_amount")) == bag(
+        [(at(0), 9.0), (at(30), 66.0), (at(60), 4.0), (at(90), 16.0)]
+    )
+
+
+def test_times_before_1970_count_in_the_first_delivery(spark, frame, landing, target):
+    old = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 30)]
+    landing.rows(0, frame(COLUMNS, *[(1, 1, 1.0, time, at(0)) for time in [*old, at(0)]]))
+    closed = payments.close_spend_windows(spark, landing.path, f"{target}/closed")
+    live = payments.track_spend_windows(spark, landing.path, f"{target}/live").read()
+    for windows, starts in ((closed, old), (live, [*old, at(0)])):
+        assert sorted(windows.toArrow()["window_start"].to_pylist()) == starts
+
+
 def test_live_totals_survive_a_crash(spark, pay, landing, target, crash_at):
     pay(0, {5: 1.0, 100: 2.0})
     with crash_at("windows"):

@@ -3,7 +3,16 @@
 import numpy as np
 import pytest
 
-from strata.plans import lateness, medallion, profiling, revenue, sales_layout, storage_health
+from strata.plans import (
+    backlogs,
+    backlogs_sql,
+    lateness,
+    medallion,
+    profiling,
+    revenue,
+    sales_layout,
+    storage_health,
+)
 from strata.plans.shared_sql import COMPLETED_ORDERS, REGION_IS_KNOWN, SILVER_ORDERS, gold
 from tests.helpers import assert_same_result, feeds_in_duckdb, scalar
 
@@ -65,6 +74,13 @@ def test_upkeep_changes_files_but_never_rows(spark, data_dir):
     assert files["vacuum"] == files["zorder"]
 
 
+def test_upkeep_between_merges_leaves_one_file_and_the_same_rows(spark, data_dir):
+    connection = feeds_in_duckdb(data_dir, result=backlogs.scheduled_upkeep_run(spark, data_dir))
+    counts = "SELECT * EXCLUDE (num_files, cleared_files) FROM result"
+    assert_same_result(connection, counts, backlogs_sql.ROWS_AFTER_EACH_UPKEEP)
+    assert_none(connection, "FROM result WHERE num_files <> 1")
+
+
 def test_append_statistics_describe_each_delivery(spark, data_dir):
     result = sales_layout.append_file_statistics(spark, data_dir)
     connection = feeds_in_duckdb(data_dir, result=result)

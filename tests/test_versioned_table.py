@@ -4,9 +4,11 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.tables import catalog
+from strata.tables import catalog, cleanup, maintenance
 from strata.tables.commits import ConcurrentWrite, VersionUnavailable, WriteId
+from strata.tables.row_changes import appended_rows, change_feed
 from strata.tables.versioned import SchemaMismatch, VersionedTable, replace_table
 from tests.helpers import bag
 
@@ -47,6 +49,28 @@ def test_every_version_stays_readable_and_a_restore_erases_none(spark, table, ta
         reopened.read(5)
 
 
+def test_changes_count_copies_and_leave_out_rows_that_only_move(table, numbers):
+    table.append(numbers(1, 1, 2, None))
+    table.append(numbers(3))
+    cleanup.delete_where(table, F.col("n") == 1)
+    maintenance.compact(table)
+    table.restore(0)
+
+    inserts = [(n, "insert", 0) for n in (1, 1, 2, None)] + [(3, "insert", 1)]
+    deletes = [(1, "delete", 2)] * 2
+    restored = [(1, "insert", 4), (1, "insert", 4), (3, "delete", 4)]
+    assert bag(change_feed(table)) == bag(inserts + deletes + restored)
+    assert bag(change_feed(table, 2, 3)) == bag(deletes)
+    assert values(appended_rows(table, 1, 4)) == [3]
+
+    cleanup.set_retention(table, timedelta(0))
+    cleanup.vacuum(table)
+    assert appended_rows(table, 0, 0).count() == 4
+    for refused in (change_feed, appended_rows):
+        with pytest.raises(VersionUnavailable, match="cleaned up"):
+            refused(table, 1, 1)
+
+
 def test_a_time_finds_the_last_commit_at_or_before_it(spark, frame, target):
     columns = "batch_num int, at timestamp_ntz"
     table = VersionedTable(spark, target, columns)
