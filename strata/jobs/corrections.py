@@ -25,7 +25,8 @@ from strata.tables.commits import NO_VERSION, WriteId
 from strata.tables.keyed import KeyedTable
 from strata.workspace import materialized
 
-_SILVER_COLUMNS = "order_id bigint, order_time timestamp_ntz, customer_id bigint, amount double, region string"
+_SILVER_COLUMNS = """order_id bigint, order_time timestamp_ntz, customer_id bigint, amount double,
+    region string"""
 # Taking an amount out of a floating-point sum leaves a residue, and NaN never leaves. So revenue
 # is kept as a decimal, and amounts beyond a decimal are counted apart.
 _GOLD_COLUMNS = f"""{orders.GOLD_COLUMNS}, retractions bigint, _exact decimal(38,8), _vast double,

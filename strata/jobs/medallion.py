@@ -1,8 +1,9 @@
 """The order job: raw rows in bronze, checked orders in silver, customer revenue in gold.
 
 Each entry point takes what has arrived in a landing folder and stops. Bronze has the checkpoint of
-the stream, and each commit of silver records how far it has read bronze. So a run reads only what is
-new, one that is cut short is finished by the next, and a restored silver is reloaded from bronze.
+the stream, and each commit of silver records how far it has read bronze. So a run reads only what
+is new, one that is cut short is finished by the next, and a restored silver is reloaded from
+bronze.
 """
 
 from __future__ import annotations

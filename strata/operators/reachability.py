@@ -15,8 +15,8 @@ def shortest_paths(links: DataFrame, source: str, target: str, fan_out: int = 25
     """One row per pair of different nodes joined by a path, with its fewest ``hops``.
 
     Each pass extends only the pairs that the one before found, by one link, and stores the new
-    pairs beside the known ones. So nothing is written twice, and cycles end by themselves. The links
-    of a hub are dealt into bundles of about ``fan_out``, which different tasks follow.
+    pairs beside the known ones. So nothing is written twice, and cycles end by themselves. The
+    links of a hub are dealt into bundles of about ``fan_out``, which different tasks follow.
     """
     spark, folder = links.sparkSession, new_folder(links.sparkSession, "paths")
     direct = links.where(F.col(source) != F.col(target)).select(source, target).distinct()

@@ -56,8 +56,9 @@ def backlog_catch_up(spark: SparkSession, data_dir: str, deliveries_per_step: in
 def scheduled_upkeep_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates delivery by delivery, compacting and cleaning the table after each.
 
-    Each row is measured after its upkeep: the table's rows, those that the merge wrote, and the rows
-    as of a week before, which must still be readable. Then its live files, and those just cleared.
+    Each row is measured after its upkeep: the table's rows, those that the merge wrote, and the
+    rows as of a week before, which must still be readable. Then its live files, and those just
+    cleared.
     """
     report = []
 

@@ -82,8 +82,8 @@ def fail_gate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restore_rerun(spark: SparkSession, data_dir: str, good_through: int = 5) -> DataFrame:
     """Gold after a run without the amount rule was undone by restoring silver and running again.
 
-    The next ordinary run reloads from bronze what the restore removed, so nothing is delivered twice.
-    ``undone_orders`` and ``reloaded_orders`` count those rows, from the changes of silver.
+    The next ordinary run reloads from bronze what the restore removed, so nothing is delivered
+    twice. ``undone_orders`` and ``reloaded_orders`` count those rows, from the changes of silver.
     """
     target = new_path(spark, "orders")
     faulty_rules = [rule for rule in orders.SILVER_RULES if rule != orders.AMOUNT_RULE]

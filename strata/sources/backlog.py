@@ -53,12 +53,14 @@ class Pace:
     ) -> None:
         """Hand the steps of a backlog, in ascending order, to a function that writes a table.
 
-        A backlog of several steps is first stored by delivery, so that each reads only its own rows.
+        A backlog of several steps is first stored by delivery, so that each reads only its own
+        rows.
         """
         deliveries = list_deliveries(backlog, clock)
         waiting_rows = sum(delivery.rows for delivery in deliveries)
         is_long = len(deliveries) > self.deliveries
-        with materialized(backlog, "backlog", DELIVERY) if is_long else nullcontext(backlog) as rows:
+        staged = materialized(backlog, "backlog", DELIVERY) if is_long else nullcontext(backlog)
+        with staged as rows:
             for start in range(0, len(deliveries), self.deliveries):
                 taken = deliveries[start : start + self.deliveries]
                 waiting_rows -= sum(delivery.rows for delivery in taken)

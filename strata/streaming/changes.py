@@ -58,7 +58,7 @@ def capture_changes(
     def apply(batch: DataFrame, write_id: WriteId) -> None:
         is_repeat, stored_before = tables.events.has_applied(write_id), tables.events.row_count()
         if 2 in kept_up:
-            # Repairs look earlier events up by key and sequence, so files get narrow bounds of both.
+            # Repairs look events up by key and sequence, so files get narrow bounds of both.
             in_order = batch.repartitionByRange(*order)
             events = tables.events.append(
                 in_order, STREAMING_UPDATE, write_id=write_id, bounded_columns=order

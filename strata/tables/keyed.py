@@ -3,8 +3,8 @@
 A merge writes only the rows it changes, however large the table is, and reading takes each key's
 newest entry. So that neither grows dearer with every version, writers fold the latest entries into
 a *snapshot* now and then: one entry per key, in files that each cover a range of keys. Reads start
-from the snapshots, and a merge opens only those of their files that can hold its keys. A snapshot is
-recorded with the next commit and is no version of its own.
+from the snapshots, and a merge opens only those of their files that can hold its keys. A snapshot
+is recorded with the next commit and is no version of its own.
 """
 
 from __future__ import annotations
@@ -241,7 +241,7 @@ class KeyedTable:
     def restore(self, version: int) -> None:
         """Commit a version that undoes all later ones, tombstones and writer positions too."""
         entries = self._log_of_changed_keys(version + 1, None)
-        then = self.log.commit_of(version) if version == NO_VERSION else self.log.commits.get(version)
+        then = self.log.record_of(version)
         self.put(
             change_log.reverting_entries(entries, self.keys, version),
             "RESTORE",
@@ -359,7 +359,8 @@ class KeyedTable:
         """The fewest segments, oldest first, that hold each key's newest entry at a version."""
         segments = self._segments(last=version)
         is_retained = version is None or version >= self.log.oldest_version
-        return _after_snapshots(self.log.commit_of(version).snapshots if is_retained else (), segments)
+        snapshots = self.log.commit_of(version).snapshots if is_retained else ()
+        return _after_snapshots(snapshots, segments)
 
     def _segments(self, first: int = 0, last: int | None = None) -> list[Segment]:
         """The segments of a range of versions, oldest first."""

@@ -64,8 +64,8 @@ class QualityGate:
     def latest_counts(self) -> DataFrame:
         """The counts with every row counted once.
 
-        A run that starts where an earlier one has been, after a failure or a restore, supersedes all
-        that was counted from there on.
+        A run that starts where an earlier one has been, after a failure or a restore, supersedes
+        all that was counted from there on.
         """
         load = F.split("load_id", "/")
         place = F.struct(F.get(load, 1).cast("bigint"), DELIVERY)

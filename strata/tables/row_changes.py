@@ -42,7 +42,8 @@ def change_feed(table: VersionedTable, first: int = 0, last: int | None = None)
     """Each row that a version from first to last inserted or deleted, once per copy.
 
     The rows have ``_change_type`` and ``_commit_version``. Appends are read without a shuffle and
-    compactions not at all. Only where a version replaced segments are the old and new ones compared.
+    compactions not at all. Only where a version replaced segments are the old and new ones
+    compared.
     """
     last = table.version if last is None else last
     table.check_version(first - 1, table.oldest_version)
@@ -72,11 +73,9 @@ def _read(table: VersionedTable, signed: Sequence[tuple]) -> DataFrame:
 
 def _differences(table: VersionedTable, first: int, last: int) -> Iterator[_Difference]:
     table.check_version(last, NO_VERSION)
-    versions = range(first - 1, last + 1)
-    commits = (table.commits.get(v) if v != NO_VERSION else table.commit_of(v) for v in versions)
-    for before, commit in pairwise(commits):
+    for before, commit in pairwise(map(table.record_of, range(first - 1, last + 1))):
         if any(side.segments and side.schema != table.head.schema for side in (before, commit)):
-            raise SchemaMismatch(f"{table.root.path} had other columns around version {commit.version}")
+            raise SchemaMismatch(f"{table.root.path} had other columns by version {commit.version}")
         old, new = set(before.segments), set(commit.segments)
         yield _Difference(
             commit,

@@ -87,12 +87,14 @@ class SegmentStore:
     ) -> DataFrame:
         """Read segments, each given with the values that some added ``columns`` have throughout it.
 
-        A segment that is given twice yields its rows twice. ``extra`` columns may use ``_metadata``.
+        A segment that is given twice yields its rows twice. ``extra`` columns may use
+        ``_metadata``.
         """
         values = [(segment.path, *rest) for segment, *rest in facts]
         lookup = literal_rows(self._spark, values, f"_segment string, {columns}")
         rows = self.read(list({segment for segment, *_ in facts}), schema)
-        located = rows.select("*", *extra, segment_of(F.col("_metadata.file_path")).alias("_segment"))
+        segment = segment_of(F.col("_metadata.file_path")).alias("_segment")
+        located = rows.select("*", *extra, segment)
         return located.join(lookup, "_segment").drop("_segment")
 
     def statistics(

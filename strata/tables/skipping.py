@@ -48,7 +48,7 @@ def read_admitted(
     skipped: Counter[str] = Counter()
     for word in words:
         skipped[word.segment] += word.files
-    opened = {segment.path: segment for segment in segments if skipped[segment.path] < segment.files}
+    opened = {s.path: s for s in segments if skipped[s.path] < s.files}
     rows = store.read(list(opened.values()), schema)
     if in_opened := [word for word in words if word.segment in opened]:
         rows = rows.where(_bit_of_file(in_opened) == 0)
@@ -104,5 +104,6 @@ def _bit_of_file(words: Sequence[Row]) -> Column:
         bitmaps.setdefault(word.segment, {})[word.word] = word.bits
     constant = F.from_json(F.lit(json.dumps(bitmaps)), "map<string, map<string, bigint>>")
     number = file_number(F.col("_metadata.file_name"))
-    bits = constant[segment_of(F.col("_metadata.file_path"))][F.shiftright(number, 6).cast("string")]
+    bitmap = constant[segment_of(F.col("_metadata.file_path"))]
+    bits = bitmap[F.shiftright(number, 6).cast("string")]
     return F.getbit(F.coalesce(bits, F.lit(0)), number % 64)

@@ -117,10 +117,13 @@ class VersionedTable:
         """The record of a version that can still be read."""
         if version is None or version == self.version:
             return self.head
-        if version == NO_VERSION:
-            return Commit(self.head.schema)
-        self.check_version(version, self.oldest_version)
-        return self.commits.get(version)
+        if version != NO_VERSION:
+            self.check_version(version, self.oldest_version)
+        return self.record_of(version)
+
+    def record_of(self, version: int) -> Commit:
+        """The record of any version, even if its files have been cleared."""
+        return Commit(self.head.schema) if version == NO_VERSION else self.commits.get(version)
 
     def check_version(self, version: int, oldest: int) -> None:
         if not NO_VERSION <= version <= self.version:

@@ -116,9 +116,10 @@ def test_a_restored_silver_is_reloaded_from_bronze_despite_a_crash(
     assert layers.gate.latest_counts().where("on_violation = 'fail'").count() == 3
 
 
-def test_corrections_reach_gold_despite_a_crash_after_silver(spark, frame, landing, target, crash_at):
+def test_corrections_reach_gold_despite_a_crash(spark, frame, landing, target, crash_at):
     extremes = [order(4, float("nan")), order(5, float("inf")), order(6, 1e300), order(7, 1e17)]
-    landing.rows(0, frame(COLUMNS, order(1, 0.1), order(2, 600.0), order(3, 5.0, "EMEA"), *extremes))
+    ordinary = [order(1, 0.1), order(2, 600.0), order(3, 5.0, "EMEA")]
+    landing.rows(0, frame(COLUMNS, *ordinary, *extremes))
     cancelled = [order(number, 1.0, status="CANCELLED") for number in range(3, 8)]
     landing.rows(1, frame(COLUMNS, order(1, 0.1), order(2, 0.2), order(3, 9.0), *cancelled))
     landing.rows(2, frame(COLUMNS, order(2, 0.2, "EMEA")))
