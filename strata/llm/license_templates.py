@@ -53,7 +53,8 @@ _NAMES = {
     },
 }
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met: Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions
@@ -95,14 +96,13 @@ TEMPLATES = (
 )
 
 # Beginnings of words, of which every notice has at least one.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc-by", "cc0", "gpl")
-
-# Words that reverse a notice, when they come before it or are added to it.
-NEGATIONS = frozenset("never no non not".split())
+CUES = tuple(
+    "licen,rights reserved,permission,redistribut,public domain,cc by,cc-by,cc0,gpl".split(",")
+)
 
 # Words that tell licences apart or grant a right, so that a notice is another without or with them.
-DECISIVE_WORDS = NEGATIONS | frozenset(
+DECISIVE_WORDS = frozenset(
     """affero agpl apache attribution bsd cc cc0 commercial endorse gnu gpl isc lesser lgpl mit
-    modify mozilla mpl nc nd noderivatives noncommercial reserved sa sell sharealike
-    unlicense""".split()
+    modify mozilla mpl nc nd never no noderivatives non noncommercial not reserved sa sell
+    sharealike unlicense""".split()
 )

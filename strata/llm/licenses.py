@@ -18,15 +18,22 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.license_templates import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
+from strata.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
 from strata.llm.tasks import per_text
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_DENIAL = re.compile(r"\b(not|never|no longer)( \w+){0,2} \Z")
+_DENIAL_CHARS = 50
 # Spellings that make no difference.
 _VARIANTS = {"licence": "license", "licenced": "licensed", "v": "version"}
 # No standard notice has a word farther than this from a cue.
 _REACH_CHARS = 240
-_COMPRESSION_LEVEL = 6
+# The saving of a short notice is a few bytes, so it must not drown in noise. Negative levels leave
+# out entropy coding, long blocks are compressed in overlapping stretches, and a compressible tail
+# keeps zstandard from storing a stretch as it is.
+_COMPRESSION_LEVEL = -1
+_STRETCH_WORDS = 64
+_PADDING = bytes(64)
 # Templates that save at least this share of the best saving are compared word by word.
 _WINNING_SHARE = 0.7
 # A template is out if it saves less than this share of what it saves on its own wording.
@@ -58,11 +65,12 @@ def scan_licenses(
     and punctuation do not matter. A negation, or another version or licence name, refutes a notice.
 
     Null and empty texts have none. Each row is scanned alone and whole, without a shuffle, however
-    long or often repeated. Of templates that fit equally well the first wins. Input columns of these
-    two names are replaced.
+    long or often repeated. Of templates that fit equally well the first wins. Input columns of
+    these two names are replaced.
     """
     settings = (tuple(templates), tuple(cues), min_similarity)
-    found = docs.withColumn("notices", per_text(lambda text: _scanner(*settings).scan(text), _NOTICES))
+    notices = per_text(lambda text: _scanner(*settings).scan(text), _NOTICES)
+    found = docs.withColumn("notices", notices)
     return found.withColumn("licenses", F.array_sort(F.array_distinct("notices.license")))
 
 
@@ -72,8 +80,8 @@ class Scanner:
     def __init__(self, templates: Sequence[Template], cues: Sequence[str], min_similarity: float):
         self._licenses = [template.license for template in templates]
         self._wordings = [_normal(_WORD.findall(t.wording.lower())) for t in templates]
-        self._compressors = [_compressor(" ".join(words).encode()) for words in self._wordings]
-        self._plain = _compressor(b"")
+        self._compressors = [_compressor(words) for words in self._wordings]
+        self._plain = _compressor([])
         own_savings = [self.savings(words)[n] for n, words in enumerate(self._wordings)]
         self._least_savings = np.maximum(_LEAST_SHARE * np.array(own_savings), 1)
         self._cues = [re.compile(re.escape(cue)) for cue in cues]
@@ -86,10 +94,13 @@ class Scanner:
         return sorted(found, key=lambda notice: notice.start)
 
     def savings(self, words: Sequence[str]) -> np.ndarray:
-        """How many bytes each template saves when it serves as the dictionary for some words."""
-        block = " ".join(words).encode()
-        sizes = [len(compressor.compress(block)) for compressor in self._compressors]
-        return len(self._plain.compress(block)) - np.array(sizes)
+        """The most bytes that each template saves as the dictionary for a stretch of some words."""
+        words, stride, saved = list(filter(None, words)), _STRETCH_WORDS // 2, []
+        for start in range(0, max(len(words) - stride, 1), stride):
+            stretch = _spelled(words[start : start + _STRETCH_WORDS]) + _PADDING
+            sizes = [len(compressor.compress(stretch)) for compressor in self._compressors]
+            saved.append(len(self._plain.compress(stretch)) - np.array(sizes))
+        return np.max(saved, axis=0)
 
     def _candidate_blocks(self, text: str) -> list[list[int]]:
         blocks: list[list[int]] = []
@@ -104,8 +115,8 @@ class Scanner:
         places = list(_WORD.finditer(text, block_start, block_end))
         words = _normal([place[0] for place in places])
         saved, is_refuted = self.savings(words), np.zeros(len(self._wordings), bool)
-        while (in_running := (saved >= self._least_savings) & ~is_refuted).any():
-            winners = np.flatnonzero(in_running & (saved >= _WINNING_SHARE * saved[in_running].max()))
+        while (in_running := saved * (saved >= self._least_savings) * ~is_refuted).any():
+            winners = np.flatnonzero(in_running >= _WINNING_SHARE * in_running.max())
             confirmed = {n: found for n in winners if (found := self._confirm(n, words, saved[n]))}
             if not confirmed:
                 is_refuted[winners] = True
@@ -116,8 +127,9 @@ class Scanner:
 
             for notice in confirmed[max(confirmed, key=agreement)]:
                 words[notice.start : notice.end] = [""] * (notice.end - notice.start)
-                first, last = places[notice.start], places[notice.end - 1]
-                yield notice._replace(start=first.start(), end=last.end())
+                start, end = places[notice.start].start(), places[notice.end - 1].end()
+                if not _DENIAL.search(text, max(start - _DENIAL_CHARS, 0), start):
+                    yield notice._replace(start=start, end=end)
             saved = self.savings(words)
 
     def _confirm(self, number: int, words: list[str], saved: int) -> list[Notice]:
@@ -129,12 +141,13 @@ class Scanner:
         for end in close[np.lexsort((-close, edits[close]))].tolist():
             if is_judged[end - 1]:
                 continue
-            backward = _edits_to_reach(wording[::-1], words[max(end - 2 * len(wording), 0) : end][::-1])
+            nearby = words[max(end - 2 * len(wording), 0) : end]
+            backward = _edits_to_reach(wording[::-1], nearby[::-1], skip_cost=1)
             start = end - int(np.flatnonzero(backward <= edits[end])[-1])
             is_free = not is_judged[start:end].any()
             is_judged[start:end] = True
             missing, added = _differences(wording, words[start:end])
-            if is_free and _is_harmless(missing, added, words[max(start - 3, 0) : start]):
+            if is_free and _is_harmless(missing, added):
                 similarity = 1 - float(edits[end]) / len(wording)
                 license = self._licenses[number]
                 notices.append(Notice(license, start, end, int(saved), similarity, missing, added))
@@ -142,12 +155,18 @@ class Scanner:
 
 
 @lru_cache(maxsize=1)
-def _scanner(templates: tuple[Template, ...], cues: tuple[str, ...], min_similarity: float) -> Scanner:
+def _scanner(templates: tuple, cues: tuple, min_similarity: float) -> Scanner:
     return Scanner(templates, cues, min_similarity)
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+def _spelled(words: Sequence[str]) -> bytes:
+    return f" {' '.join(words)} ".encode()
+
+
+def _compressor(wording: Sequence[str]) -> zstandard.ZstdCompressor:
+    """No match starts in the last eight bytes of a dictionary, so those are filler."""
+    content = _spelled(wording) + b"-" * 8
+    raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(_COMPRESSION_LEVEL, raw)
 
 
@@ -157,10 +176,13 @@ def _normal(words: list[str]) -> list[str]:
     return [w.removeprefix("v").removesuffix(".0") if w[-1].isdigit() else w for w in plain]
 
 
-def _edits_to_reach(wording: Sequence[str], words: Sequence[str]) -> np.ndarray:
-    """For each end position in ``words``, the fewest edits that turn a wording into a stretch there."""
+def _edits_to_reach(wording: Sequence[str], words: Sequence[str], skip_cost: int = 0) -> np.ndarray:
+    """For each position, the fewest edits that turn a wording into words that end there.
+
+    Each word before them adds ``skip_cost``.
+    """
     block, places = np.array(words, object), np.arange(len(words) + 1)
-    edits = np.zeros(len(words) + 1, np.int64)
+    edits = places * skip_cost
     for word in wording:
         edits, above = edits + 1, edits
         np.minimum(edits[1:], above[:-1] + (block != word), out=edits[1:])
@@ -177,6 +199,6 @@ def _differences(wording: list[str], words: list[str]) -> tuple[list[str], list[
     return missing, added
 
 
-def _is_harmless(missing: list[str], added: list[str], before: list[str]) -> bool:
+def _is_harmless(missing: list[str], added: list[str]) -> bool:
     lacks_version = any(word[0].isdigit() for word in missing)
-    return not (lacks_version or DECISIVE_WORDS & {*missing, *added} or NEGATIONS & set(before))
+    return not (lacks_version or DECISIVE_WORDS & {*missing, *added})
