@@ -24,7 +24,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # HTML elements by how they bear on text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = set("article aside body center dialog div footer form header main nav section".split())
+_CONTAINERS = set(
+    "article aside body center dialog div footer form header main nav section td".split()
+)
 _SELF_ENDING = set("dd dt li td th tr".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | _SELF_ENDING | set(
     """address blockquote br caption details dl fieldset figcaption figure hr menu ol p pre summary
@@ -164,7 +166,9 @@ def _decoded(raw: str) -> str:
 def _meaning(tag: str, attributes: str) -> tuple[str, str]:
     """The role of an element, if it has one, and its label in the path of a slot."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    # The id of a heading is made from its text, which may be about anything.
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in telling)
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
     label = " ".join([tag, *words])
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):

@@ -31,6 +31,8 @@ from strata.operators.joins import broadcast_if_small
 from strata.workspace import materialize
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/:?#]*)"
+# Prose beside the title weighs this much more than prose elsewhere, such as a long comment.
+_TITLE_BONUS = 3
 _RESULT = "page_id long, url string, text string, n_chars long, n_blocks long, n_repeated long"
 
 
@@ -62,9 +64,9 @@ def extract_main_text(
     host is split by hash into groups of about ``group_pages`` and at most about ``group_bytes``,
     each with its own suffix array; a template shows in every such group.
 
-    Null or empty ``html`` gives an empty text, and pages of any length are read whole. Pages without
-    a ``url`` count as one host. Copies of a page count as one page and all keep their text. Ids may
-    be null or repeat. Other columns are ignored, and an empty table gives no rows.
+    Null or empty ``html`` gives an empty text, and pages of any length are read whole. Pages
+    without a ``url`` count as one host. Copies of a page count as one page and all keep their text.
+    Ids may be null or repeat. Other columns are ignored, and an empty table gives no rows.
     """
     host = F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1)).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", host)
@@ -117,7 +119,7 @@ def _boilerplate(
     lengths = np.array([len(block) for block in words])
     page_of = np.repeat(np.arange(len(pages)), blocks_per_page)
     slots = np.fromiter(chain.from_iterable(page.slots for page in pages), np.uint64)
-    # A word is tied to its slot, so that a teaser in a sidebar does not match the article it quotes.
+    # Words are tied to their slot, so that a teaser does not match the article that it quotes.
     tokens = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
     tokens ^= np.repeat(slots, lengths)
     sharing = pages_sharing(tokens, np.repeat(page_of, lengths), policy.min_tokens)
@@ -143,7 +145,7 @@ def _boilerplate(
 
 
 def _furniture(page: Page) -> np.ndarray:
-    """Marks the blocks in menus, adverts and the like, unless one merely wraps the whole article."""
+    """Marks the blocks in menus, adverts and the like, unless one just wraps the article."""
     chars = offsets_of([len(text) for text in page.texts])
     landmarks = [*page.titles[:1], *(blocks.start for blocks in page.mains[:1])]
     marked = np.zeros(len(page.texts), bool)
@@ -178,7 +180,8 @@ def _densest_run(page: Page, prose: list[int], titles: list[int]) -> list[int]:
     weights: Counter[tuple[int, int]] = Counter()
     for block in prose:
         parent = page.parents[block]
-        weights[parent, page.slots[block]] += len(page.texts[block]) * (1 + 2 * (parent in title_parents))
+        bonus = _TITLE_BONUS if parent in title_parents else 1
+        weights[parent, page.slots[block]] += bonus * len(page.texts[block])
     if not weights:
         return []
     [((_, body_slot), _)] = weights.most_common(1)

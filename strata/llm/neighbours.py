@@ -27,8 +27,8 @@ def build_index(
 
     Rows are dealt by hash, so shards are even whatever the vectors. Larger shards make searches
     cheaper and tasks longer. Equal vectors share one node, so copies cannot clog a graph, and
-    repeated rows count once. Vectors of each length are indexed apart. A row takes no part if its id
-    is null, or its vector is null, empty, zero, or has a null or non-finite component.
+    repeated rows count once. Vectors of each length are indexed apart. A row takes no part if its
+    id is null, or its vector is null, empty, zero, or has a null or non-finite component.
     """
     dealt = _dealt(_usable(vectors), "shard", shard_rows)
     build = partial(_build_shard, degree=degree, beam=beam)
@@ -54,7 +54,8 @@ def search_index(
     def for_each(rows: DataFrame, parts: DataFrame, name: str) -> DataFrame:
         last = materialize(parts.groupBy("dimension").agg(F.max(name).alias("last")), "parts")
         numbers = F.explode(F.sequence(F.lit(0), "last")).alias(name)
-        return rows.join(broadcast_if_small(last, last.count()), "dimension").select(*rows.columns, numbers)
+        counted = rows.join(broadcast_if_small(last, last.count()), "dimension")
+        return counted.select(*rows.columns, numbers)
 
     work = for_each(shards, blocks, "block").join(
         for_each(blocks, shards, "shard"), ["dimension", "shard", "block"]
@@ -131,7 +132,9 @@ def _search_shards(batches: Batches, k: int, beam: int) -> Batches:
             yield pa.record_batch({name: values[best] for name, values in found.items()})
 
 
-def _best_per_query(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+def _best_per_query(
+    query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int
+) -> np.ndarray:
     order = np.lexsort((vec_id, score, query_id))
     is_new = changes(query_id[order]) | changes(vec_id[order]) | changes(score[order])
     order = order[is_new & (vec_id != query_id)[order]]

@@ -48,10 +48,10 @@ def pack_documents(
     has one row per piece: the ``n_tokens`` from ``doc_offset`` on, of a document of ``doc_tokens``,
     lie at ``bin_offset`` in bin ``bin_id``, which has ``capacity``.
 
-    Pieces are dealt by hash to shards of about ``shard_pieces``, each packed on its own; that wastes
-    at most a few bins per shard. Ties go by id, so reruns agree. Rows that are equal in id and length
-    are all packed, and told apart by ``copy``. A null id is packed like any other. Rows whose length
-    is null or not positive take no room and have no piece. Other columns are ignored.
+    Pieces are dealt by hash to shards of about ``shard_pieces``, each packed on its own; that
+    wastes at most a few bins per shard. Ties go by id, so reruns agree. Rows that are equal in id
+    and length are all packed, and told apart by ``copy``. A null id is packed like any other. Rows
+    whose length is null or not positive take no room and have no piece. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one capacity is needed, and all must be positive")

@@ -31,9 +31,10 @@ _FORMS = {
         "(###) ###-####", "###-###-####", "###.###.####", "(###) #### ####",
     ],
     None: [
-        "####-##-##", "####-##-## ##:##:##", "##/##/####", "##.##.####", "####", "####-####", "(####)",
-        "#.#", "#.##.#", "$#,###.##", "#,###,###,###", "##%", "+##", "##########", "#######",
-        "###-#-##-######-#", "## ## ### # ##", 'W = "XXXXXXXXXX"', "@W", "www.W.T/W", "W.W", "W at W",
+        "####-##-##", "####-##-## ##:##:##", "##/##/####", "##.##.####", "####", "####-####",
+        "(####)", "#.#", "#.##.#", "$#,###.##", "#,###,###,###", "##%", "+##", "##########",
+        "#######", "###-#-##-######-#", "## ## ### # ##", 'W = "XXXXXXXXXX"', "@W", "www.W.T/W",
+        "W.W", "W at W",
     ],
 }
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")

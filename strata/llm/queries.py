@@ -89,7 +89,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as compressed token ids, and read back each document's place and checksum."""
+    """Write the corpus as compressed token ids; read back each document's place and checksum."""
     path = new_path(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, path, read_tokenizer(), recipe.END_ID)

@@ -73,7 +73,7 @@ def near_links(
     shards = max(1, math.ceil(count / shard_rows))
     routes = [
         F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(shards)) + route * shards
-        for route, mask in enumerate(_route_masks(shards, radius))
+        for route, mask in enumerate(route_masks(shards, radius))
     ]
     dealt = prints.select(
         "fingerprint",
@@ -115,7 +115,7 @@ def _leaders(prints: DataFrame, radius: int) -> DataFrame:
     return materialize(rooted.join(leaders, "root").drop("root"), "groups")
 
 
-def _route_masks(shards: int, radius: int) -> list[int]:
+def route_masks(shards: int, radius: int) -> list[int]:
     """Bit masks such that fingerprints within the radius agree under at least one.
 
     Differences touch at most ``radius`` blocks of bits, so each mask leaves out that many. Blocks

@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _shared_pieces(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The pieces of recurring symbols with the ``first_id`` of their wording, and those to verify."""
+    """The pieces of recurring symbols, with their wording's ``first_id``; and those to verify."""
     schema = f"{_KEY}, symbol long, wording long, start long, end long"
     cut = map_batches(texts.where("NOT key.no_id"), partial(_pieces, window=window), schema)
     with materialized(cut, "pieces") as pieces:
@@ -133,7 +133,8 @@ def _without_spans(batches: Batches) -> Batches:
             texts.append(b" ".join(kept))
         kept_text = pa.array(texts, pa.binary()).view(pa.string())
         yield pa.record_batch(
-            {"doc_id": docs["doc_id"], "n_words": totals, "n_removed": removed, "kept_text": kept_text}
+            [docs["doc_id"], totals, removed, kept_text],
+            names=["doc_id", "n_words", "n_removed", "kept_text"],
         )
 
 

@@ -29,9 +29,8 @@ _FORBIDDEN = -50.0
 
 # The network's letter for each ASCII code, and at 127 for all others. It sees neither case, nor
 # which digit or white space it is.
-_LETTERS = np.frombuffer(
-    bytes(range(128)).lower().translate(bytes.maketrans(b"123456789\t\r", b"000000000 \n")), np.uint8
-)
+_SEEN_ALIKE = bytes.maketrans(b"123456789\t\r", b"000000000 \n")
+_LETTERS = np.frombuffer(bytes(range(128)).lower().translate(_SEEN_ALIKE), np.uint8)
 _BLANK = _LETTERS[ord(" ")]
 
 

@@ -65,10 +65,10 @@ def map_groups(
 
 def per_text(function: Callable[[bytes], object], result_type: str, text: str = "text") -> Column:
     """A column of what a function makes of each text, given as UTF-8 with null as empty."""
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    in_arrow = arrow_type(result_type)
 
     def each(texts: pa.Array) -> pa.Array:
-        return pa.array(map(function, as_utf8(texts).to_pylist()), arrow_type)
+        return pa.array(map(function, as_utf8(texts).to_pylist()), in_arrow)
 
     return per_slice(each, result_type, text)
 
@@ -100,5 +100,9 @@ def sliced_batches(batches: Batches, text: str, max_bytes: int) -> Iterator[pa.R
     return (batch[part] for batch in batches for part in slices(batch[text], max_bytes))
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def as_utf8(texts: pa.Array) -> pa.LargeBinaryArray:
     return texts.cast(pa.large_binary()).fill_null(b"")

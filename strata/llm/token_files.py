@@ -67,8 +67,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The ``ids`` at positions ``start`` up to ``stop``, in one row per shard with its ``start``.
 
-    Only the grammar symbols that overlap the range are expanded.
+    Only the files that hold the range are read, and only the symbols that overlap it are expanded.
     """
+    file, file_start = F.col("file"), F.col("file_start")
+    ends = [F.max(F.when(file_start <= position, file)) for position in (start, stop - 1)]
+    first_file, last_file = _index(spark, path).agg(*ends).first()
+    in_files = _placed_shards(spark, path).where(file.between(first_file, last_file))
     overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
 
     def decode(batches: Batches) -> Batches:
@@ -77,11 +81,15 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = _grammar(shard).decode(first - shard["start"], stop - shard["start"])
             yield pa.record_batch({"start": [first], "ids": [_little_endian(ids)]})
 
-    return map_batches(_placed_shards(spark, path).where(overlaps), decode, "start long, ids binary")
+    return map_batches(in_files.where(overlaps), decode, "start long, ids binary")
+
+
+def _index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index")
 
 
 def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
-    index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index")
+    index = _index(spark, path)
     shards = spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
     placed = shards.join(broadcast_if_small(index, index.count()), "file")
     return placed.withColumn("start", F.col("file_start") + F.col("start_in_file"))
