@@ -49,6 +49,7 @@ class Page:
     """Blocks in page order, as parallel lists, and the ranges of blocks that elements span.
 
     A block's *slot* is a hash of the tags and classes that lead to it: its place in a template.
+    Its *parent* identifies the container around the element that holds its text.
     """
 
     texts: list[str] = field(default_factory=list)
@@ -56,6 +57,7 @@ class Page:
     is_link: list[bool] = field(default_factory=list)
     parents: list[int] = field(default_factory=list)
     titles: list[int] = field(default_factory=list)
+    subheadings: list[int] = field(default_factory=list)
     containers: list[range] = field(default_factory=list)
     furniture: list[range] = field(default_factory=list)
     articles: list[range] = field(default_factory=list)
@@ -67,6 +69,7 @@ class _Element(NamedTuple):
     role: str
     first_block: int
     slot: int
+    parent: int
     container: int
     is_muted: bool
 
@@ -88,7 +91,7 @@ def parse_page(html: str) -> Page:
 class _Reader:
     def __init__(self) -> None:
         self._page = Page()
-        self._stack = [_Element("", "", 0, 0, 0, False)]
+        self._stack = [_Element("", "", 0, 0, 0, 0, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -108,15 +111,21 @@ class _Reader:
         if tag in _VOID or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
             return
         role, label = _meaning(tag, attributes)
-        parent = self._stack[-1]
+        outer = self._stack[-1]
         if tag == "header" and not (self._open_tags["article"] or self._open_tags["main"]):
             role = "furniture"
         if tag == "article" and self._open_tags["article"]:
             role = "furniture"
-        slot = xxh3_64_intdigest(label, parent.slot) if is_block else parent.slot
-        container = position if tag in _CONTAINERS else parent.container
-        is_muted = parent.is_muted or role == "hidden" or role == "furniture" and not is_block
-        self._stack.append(_Element(tag, role, len(self._page.texts), slot, container, is_muted))
+        element = _Element(
+            tag,
+            role,
+            first_block=len(self._page.texts),
+            slot=xxh3_64_intdigest(label, outer.slot) if is_block else outer.slot,
+            parent=outer.container if is_block else outer.parent,
+            container=position if tag in _CONTAINERS else outer.container,
+            is_muted=outer.is_muted or role == "hidden" or (role == "furniture" and not is_block),
+        )
+        self._stack.append(element)
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -150,10 +159,12 @@ class _Reader:
             page, element = self._page, self._stack[-1]
             if self._open_tags["h1"]:
                 page.titles.append(len(page.texts))
+            elif any(map(self._open_tags.get, _HEADINGS)):
+                page.subheadings.append(len(page.texts))
             page.texts.append(text)
             page.slots.append(element.slot)
             page.is_link.append(3 * self._link_chars > 2 * len(text))
-            page.parents.append(element.container)
+            page.parents.append(element.parent)
         self._parts, self._link_chars = [], 0
 
 

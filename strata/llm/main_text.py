@@ -9,7 +9,7 @@ told from the article by markup.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,8 +31,12 @@ from strata.operators.joins import broadcast_if_small
 from strata.workspace import materialize
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/:?#]*)"
-# Prose beside the title weighs this much more than prose elsewhere, such as a long comment.
-_TITLE_BONUS = 3
+# Prose that starts within a few blocks of the title weighs this much more than a long comment.
+_TITLE_BONUS, _TITLE_REACH = 10, 3
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments|replies|kommentare|commentaires|comentarios)[ (\d):]*",
+    re.IGNORECASE,
+)
 _RESULT = "page_id long, url string, text string, n_chars long, n_blocks long, n_repeated long"
 
 
@@ -153,6 +157,23 @@ def _furniture(page: Page) -> np.ndarray:
         holds_most = 2 * (chars[blocks.stop] - chars[blocks.start]) > chars[-1]
         if not (holds_most and any(landmark in blocks for landmark in landmarks)):
             marked[blocks.start : blocks.stop] = True
+    return marked | _link_lists(page) | _comment_sections(page)
+
+
+def _link_lists(page: Page) -> np.ndarray:
+    """Marks links that stand next to other links. A lone one may belong to the article."""
+    is_link = np.pad(np.array(page.is_link, bool), 1)
+    is_link[1:][page.titles] = False
+    return is_link[1:-1] & (is_link[:-2] | is_link[2:])
+
+
+def _comment_sections(page: Page) -> np.ndarray:
+    """Marks all from a heading that announces comments to the end of its container."""
+    marked = np.zeros(len(page.texts), bool)
+    for block in page.subheadings:
+        if not marked[block] and _COMMENTS_HEADING.fullmatch(page.texts[block]):
+            ends = (span.stop for span in page.containers if block in span)
+            marked[block : min(ends)] = True
     return marked
 
 
@@ -160,32 +181,39 @@ def _article(page: Page, is_left: np.ndarray) -> str:
     """The run of remaining blocks that is marked as the article, or else that holds most prose."""
     chars = offsets_of(is_left * np.array([len(text) for text in page.texts], np.int64))
     titles = [block for block in page.titles if is_left[block]]
+    title_counts = offsets_of(np.bincount(np.array(titles, int), minlength=len(page.texts)))
+
+    def claim(blocks: range) -> tuple[bool, float]:
+        has_title = title_counts[blocks.stop] > title_counts[blocks.start]
+        return has_title, (chars[blocks.stop] - chars[blocks.start]) / max(chars[-1], 1)
+
+    def strongest(elements: Sequence[range]) -> range | None:
+        """One that has a title or, unlike a teaser or a comment, most of the text."""
+        credible = [blocks for blocks in elements if claim(blocks) > (False, 0.5)]
+        return max(credible, key=claim, default=None)
 
-    def fullest(elements: Sequence[range]) -> range | None:
-        def weight(blocks: range) -> tuple[bool, int]:
-            return bool(titles) and titles[0] in blocks, chars[blocks.stop] - chars[blocks.start]
+    marked = strongest(page.articles)
+    scope = marked or strongest(page.mains) or range(len(page.texts))
+    left = [block for block in scope if is_left[block]]
+    kept = left if marked else _densest(page, left, titles)
+    return "\n".join(page.texts[block] for block in kept)
 
-        return max((blocks for blocks in elements if weight(blocks)[1]), key=weight, default=None)
 
-    if marked := fullest(page.articles):
-        return "\n".join(page.texts[block] for block in marked if is_left[block])
-    scope = fullest(page.mains) or range(len(page.texts))
-    prose = [block for block in scope if is_left[block] and not page.is_link[block]]
-    return "\n".join(page.texts[block] for block in _densest_run(page, prose, titles))
+def _densest(page: Page, blocks: list[int], titles: list[int]) -> list[int]:
+    """Those in the element around the weightiest group of siblings, and the title before it."""
+    siblings: dict[tuple[int, int], list[int]] = {}
+    for block in blocks:
+        siblings.setdefault((page.parents[block], page.slots[block]), []).append(block)
+    near_title = {title + step for title in titles for step in range(1, _TITLE_REACH + 1)}
 
+    def weight(group: list[int]) -> int:
+        prose = sum(len(page.texts[block]) for block in group if not page.is_link[block])
+        return prose * (_TITLE_BONUS if group[0] in near_title else 1)
 
-def _densest_run(page: Page, prose: list[int], titles: list[int]) -> list[int]:
-    """The prose in the element around the weightiest sibling blocks, and the title before it."""
-    title_parents = {page.parents[block] for block in titles}
-    weights: Counter[tuple[int, int]] = Counter()
-    for block in prose:
-        parent = page.parents[block]
-        bonus = _TITLE_BONUS if parent in title_parents else 1
-        weights[parent, page.slots[block]] += bonus * len(page.texts[block])
-    if not weights:
+    if not blocks:
         return []
-    [((_, body_slot), _)] = weights.most_common(1)
-    body = [block for block in prose if page.slots[block] == body_slot]
+    body_slot = page.slots[max(siblings.values(), key=weight)[0]]
+    body = [block for block in blocks if page.slots[block] == body_slot]
     root = min((span for span in page.containers if body[0] in span and body[-1] in span), key=len)
     title = [block for block in titles if block < root.stop][-1:]
-    return sorted({*title, *(block for block in prose if block in root)})
+    return sorted({*title, *(block for block in blocks if block in root)})

@@ -81,6 +81,7 @@ def test_repetition_alone_reveals_a_template(frame, as_if_huge, group_pages):
 def test_markup_decides_what_no_other_page_repeats(frame):
     title, first, short, last = article(0)
     body = f"<h1>{title}</h1><p>{first}</p><ul><li>{short}</ul><p>{last}</p>"
+    as_divisions = "".join(f"<div>{text}</div>" for text in (first, short, last))
     aside = prose(90, "aside")
     layouts = [
         f"<header>{aside}</header><article>{body}<form>{aside}</form></article><p>{aside}</p>",
@@ -88,6 +89,11 @@ def test_markup_decides_what_no_other_page_repeats(frame):
         f"<main><article>{body}</article><article><p>{aside}</p></article></main>",
         f'<form><div class="has-sidebar"><div>{body}</div><aside>Ad.</aside></div></form>',
         f'<div><a href="/">Home</a></div><div>{body}</div><div><div><p>{aside}</p></div></div>',
+        f"<article>{body}<h3>2 Comments</h3><div><p>{aside}</p></div></article>",
+        f'<article>{body}<ul><li><a href="/1">One</a><li><a href="/2">Two</a></ul></article>',
+        f"<div>{body}</div><div><article><p>A teaser.</p></article></div>",
+        f"<table><tr><td>{aside}<td>{body}</table>",
+        f"<div>{aside}</div><div><h1><a>{title}</a></h1><div>{as_divisions}</div></div>",
     ]
     pages = [(n, f"http://{n}.example.org", html) for n, html in enumerate(layouts)]
     expected = dict.fromkeys(range(len(pages)), "\n".join(article(0)))
