@@ -33,13 +33,14 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 _PAYMENT_JOBS = {
     "archive": payments.archive_events,
     "distinct": payments.store_distinct_events,
-    "windows": payments.close_spend_windows,
-    "live-windows": payments.track_spend_windows,
-}
-_STEPPED_PAYMENT_JOBS = {
     "windows-by-delivery": payments.close_spend_windows_by_delivery,
     "late": payments.keep_late_payments,
 }
+# These keep their windows in Spark's state store, and take all that has landed at once.
+_STATEFUL_JOBS = {
+    "windows": payments.close_spend_windows,
+    "live-windows": payments.track_spend_windows,
+}
 
 
 class WrongKindOfTable(ValueError):
@@ -99,10 +100,10 @@ def _customers(spark: SparkSession, args: Namespace) -> None:
 
 def _payments(spark: SparkSession, args: Namespace) -> None:
     """Store landed payments, their sums per window, or those that came too late."""
-    if args.job in _STEPPED_PAYMENT_JOBS:
-        _STEPPED_PAYMENT_JOBS[args.job](spark, args.source, args.target, args.pace)
+    if args.job in _STATEFUL_JOBS:
+        _STATEFUL_JOBS[args.job](spark, args.source, args.target)
     else:
-        _PAYMENT_JOBS[args.job](spark, args.source, args.target)
+        _PAYMENT_JOBS[args.job](spark, args.source, args.target, args.pace)
 
 
 def _upserts(spark: SparkSession, args: Namespace) -> None:
@@ -242,7 +243,7 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
         metavar="N",
         type=lambda text: Pace(int(text)),
         default=Pace(),
-        help="commit after this many deliveries of a backlog",
+        help="commit after this many deliveries; not for the jobs windows and live-windows",
     )
 
     command("corrections", _corrections, job, steps)
@@ -260,7 +261,7 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
     changes.add_argument("--scd-types", type=int, nargs="+", choices=(1, 2), default=(1, 2))
     changes.add_argument("--name", help="SCHEMA.NAME, the start of the names in the catalog")
     spend = command("payments", _payments, job, steps)
-    spend.add_argument("--job", choices=_PAYMENT_JOBS | _STEPPED_PAYMENT_JOBS, default="archive")
+    spend.add_argument("--job", choices=_PAYMENT_JOBS | _STATEFUL_JOBS, default="archive")
     upserts = command("upserts", _upserts, job, steps)
     upserts.add_argument("--upkeep", action="store_true", help="compact and clean after each step")
     upserts.add_argument("--name", help="list the table in the catalog as SCHEMA.NAME")

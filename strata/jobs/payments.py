@@ -32,18 +32,22 @@ def total_amount() -> Column:
     return F.sum("amount").alias("total_amount")
 
 
-def archive_events(spark: SparkSession, source: str, target: str) -> VersionedTable:
+def archive_events(
+    spark: SparkSession, source: str, target: str, pace: Pace = Pace()
+) -> VersionedTable:
     """Store every event as it came, one version per delivery, timed by its last arrival."""
     table = VersionedTable(spark, f"{target}/events", SPEND_EVENTS.schema)
-    append_stream(_events(spark, source), table, f"{target}/checkpoint", clock="arrived_at")
+    append_stream(_events(spark, source), table, f"{target}/checkpoint", "arrived_at", pace)
     return table
 
 
-def store_distinct_events(spark: SparkSession, source: str, target: str) -> VersionedTable:
+def store_distinct_events(
+    spark: SparkSession, source: str, target: str, pace: Pace = Pace()
+) -> VersionedTable:
     """Store the first delivery of each event and drop its retries."""
     key, checkpoint = ["event_id"], f"{target}/checkpoint"
     table = VersionedTable(spark, f"{target}/events", SPEND_EVENTS.schema, bounded_columns=key)
-    append_first_seen(_events(spark, source), table, checkpoint, key, _FIRST_DELIVERED)
+    append_first_seen(_events(spark, source), table, checkpoint, key, _FIRST_DELIVERED, pace)
     return table
 
 

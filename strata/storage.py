@@ -48,10 +48,6 @@ class Location:
         """The names directly inside this folder that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def count(self, pattern: str) -> int:
-        """The number of such names, without fetching them."""
-        return len(self._matches(pattern))
-
     def modified_at(self) -> datetime:
         status = self._file_system.getFileStatus(self._hadoop_path)
         return EPOCH + timedelta(milliseconds=status.getModificationTime())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from strata.operators.joins import join_on, narrow_to_batch
 from strata.operators.merge import MergeRule
 from strata.operators.winners import least_per_key
-from strata.sources.backlog import Pace
+from strata.sources.backlog import Pace, Step
 from strata.sources.deliveries import DELIVERY
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches, run_in_deliveries
 from strata.tables.commits import WriteId
@@ -18,17 +18,27 @@ from strata.tables.versioned import VersionedTable
 
 
 def append_stream(
-    stream: DataFrame, table: VersionedTable, checkpoint: str, clock: str | None = None
+    stream: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    clock: str | None = None,
+    pace: Pace = Pace(),
 ) -> None:
     """Append each delivery of a stream, or else each micro-batch, to a table as one version."""
-    by_delivery = DELIVERY in table.schema.names
-    run = run_in_deliveries if by_delivery else run_in_batches
-    store = table.append_deliveries if by_delivery else table.append
 
-    def append(batch: DataFrame, write_id: WriteId) -> None:
-        store(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
+    def append_batch(batch: DataFrame, write_id: WriteId) -> None:
+        table.append(batch, STREAMING_UPDATE, write_id=write_id, clock=clock)
+
+    def append_deliveries(batch: DataFrame, write_id: WriteId) -> None:
+        def take(step: Step) -> None:
+            table.append_deliveries(step.rows, STREAMING_UPDATE, write_id=write_id, clock=clock)
 
-    run(stream, checkpoint, append)
+        pace.work_off(table.pending_deliveries(batch, write_id), take, table)
+
+    if DELIVERY in table.schema.names:
+        run_in_deliveries(stream, checkpoint, append_deliveries)
+    else:
+        run_in_batches(stream, checkpoint, append_batch)
 
 
 def merge_stream(
@@ -70,6 +80,7 @@ def append_first_seen(
     checkpoint: str,
     keys: Sequence[str],
     order_by: Sequence[str],
+    pace: Pace = Pace(),
 ) -> None:
     """Append the first row of each key, and drop its copies however late they come.
 
@@ -79,11 +90,15 @@ def append_first_seen(
     """
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
-        firsts = least_per_key(batch, keys, order_by)
-        if stored_rows := table.row_count():
-            stored = table.read_near(batch, keys[0]).select(*keys)
-            seen = narrow_to_batch(stored, stored_rows, batch, batch.count(), keys)
-            firsts = join_on(firsts, seen, keys, "left_anti")
-        table.append(firsts.orderBy(*keys), STREAMING_UPDATE, write_id=write_id)
-
-    run_in_batches(stream, checkpoint, append)
+        def take(step: Step) -> None:
+            firsts = least_per_key(step.rows, keys, order_by).select(*table.schema.names)
+            if stored_rows := table.row_count():
+                stored = table.read_near(step.rows, keys[0]).select(*keys)
+                seen = narrow_to_batch(stored, stored_rows, step.rows, step.input_rows, keys)
+                firsts = join_on(firsts, seen, keys, "left_anti")
+            through = write_id.then(step.last_delivery)
+            table.append(firsts.orderBy(*keys), STREAMING_UPDATE, write_id=through)
+
+        pace.work_off(table.pending_deliveries(batch, write_id), take, table)
+
+    run_in_deliveries(stream, checkpoint, append)
