@@ -1,3 +1,3 @@
 """Lakehouse data jobs on stock Apache Spark and Parquet."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
