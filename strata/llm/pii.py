@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from strata.llm.pii_examples import labelled_examples
 from strata.llm.pii_patterns import Span, in_order, is_plausible, pattern_spans
 from strata.llm.tagger import TRAINING_CHARS, Tagger, train_tagger
-from strata.llm.tasks import as_utf8, per_slice
+from strata.llm.tasks import arrow_type, as_utf8, per_slice
 
 _SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
-)
 _PASSAGE_CHARS = 2 * TRAINING_CHARS
 
 
@@ -31,10 +28,12 @@ def fit_tagger(docs: DataFrame, sample_rows: int = 512) -> Tagger:
     at sign if there is one. Only these passages leave the cluster. With annotated spans at hand,
     pass those to :func:`strata.llm.tagger.train_tagger` instead.
     """
-    chosen = docs.select("text").where("text != ''").orderBy(F.xxhash64("text")).limit(sample_rows)
+    spacing = docs.count() // sample_rows + 1
+    chosen = docs.where((F.col("text") != "") & (F.xxhash64("text") % spacing == 0))
     start = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - TRAINING_CHARS // 2, F.lit(1))
-    passages = chosen.select(F.substring("text", start, F.lit(_PASSAGE_CHARS))).collect()
-    return train_tagger(labelled_examples(sorted({passage for (passage,) in passages})))
+    passages = chosen.select(F.substring("text", start, F.lit(_PASSAGE_CHARS)).alias("passage"))
+    sample = passages.distinct().orderBy(F.xxhash64("passage")).take(sample_rows)
+    return train_tagger(labelled_examples([passage for (passage,) in sample]))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -45,12 +44,12 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     card must still have its check digit. Null and empty texts have no spans. Each row is read alone
     and whole, however long or often repeated. An input column named ``spans`` is replaced.
     """
+    result_type = arrow_type(_SPANS)
 
     def find(texts: pa.Array) -> pa.Array:
-        found = [
-            [(*span, span not in added) for span in spans] for _, spans, added in _read(texts, tagger)
-        ]
-        return pa.array(found, _ARROW_SPANS)
+        read = _read(texts, tagger)
+        found = [[(*span, span not in added) for span in spans] for _, spans, added in read]
+        return pa.array(found, result_type)
 
     return docs.withColumn("spans", per_slice(find, _SPANS))
 
@@ -75,7 +74,8 @@ def _read(column: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span], s
         matched, is_taken = pattern_spans(text), bytearray(len(text))
         for _, start, end in matched:
             is_taken[start:end] = b"\1" * (end - start)
-        added = {s for s in proposed if not any(is_taken[s.start : s.end]) and is_plausible(text, s)}
+        free = (span for span in proposed if not any(is_taken[span.start : span.end]))
+        added = {span for span in free if is_plausible(text, span)}
         yield text, in_order([*matched, *added]), added
 
 
