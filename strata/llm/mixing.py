@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.rows import look_up, sum_or_zero
+from strata.functions.rows import holds, look_up, sum_or_zero
 from strata.llm.tasks import map_groups
 from strata.operators.joins import join_on
 from strata.session import max_broadcast_bytes
@@ -26,10 +26,10 @@ from strata.workspace import materialize
 Weights = Callable[[DataFrame], DataFrame]
 
 _STRATA_PER_DOUBLING = 2
-# Ranks are counted in this many buckets, and only the one in which a sample ends is sorted.
-_RANK_BUCKETS = 4096
 _STRATUM = ["source", "_stratum"]
-_PLAN_COLUMNS = ["_stratum", "_words", "_whole", "_quota", "_last_bucket", "_left_to_take"]
+_QUOTA_SCHEMA = """source string, source_size long, target double, _stratum int, _documents long,
+    _words long, _whole long, _quota long"""
+_PLAN_COLUMNS = "_stratum _documents _words _whole _quota _edge_bucket _left_to_take".split()
 _PLAN_ROW_BYTES = 128
 
 
@@ -57,7 +57,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the stored ``sizes`` of its documents, and where each stratum's sample ends."""
+    """A planned mix: the stored ``sizes`` of its documents, and where each sample ends."""
 
     sizes: DataFrame
     strata: DataFrame
@@ -69,10 +69,11 @@ class Mix:
         They may carry any other columns, such as texts; columns of these names are replaced.
         """
         ranked = _ranked(rows.drop("source_size", "target", *_PLAN_COLUMNS), self.strata, self.seed)
-        bucket, last = F.col("_bucket"), F.col("_last_bucket")
+        bucket, edge, left = F.col("_bucket"), F.col("_edge_bucket"), F.col("_left_to_take")
+        is_on_edge = holds((bucket == edge) & (left > 0))
         place = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("_rank", "doc_id"))
-        decided = ranked.where(bucket != last).withColumn("_drawn", bucket < last)
-        on_edge = ranked.where(bucket == last).withColumn("_drawn", place <= F.col("_left_to_take"))
+        decided = ranked.where(~is_on_edge).withColumn("_drawn", ~holds(bucket >= edge))
+        on_edge = ranked.where(is_on_edge).withColumn("_drawn", place <= left)
         return (
             decided.unionByName(on_edge)
             .withColumn("copies", F.col("_whole") + F.col("_drawn").cast("long"))
@@ -81,7 +82,8 @@ class Mix:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that were planned, each as many times as the mix takes it."""
-        counted = self.with_copies(rows.select("doc_id", "source", "size", F.struct("*").alias("row")))
+        boxed = rows.select("doc_id", "source", "size", F.struct("*").alias("row"))
+        counted = self.with_copies(boxed)
         turns = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
         return counted.select("row", F.explode(turns)).select("row.*")
 
@@ -100,21 +102,23 @@ def plan_mix(
     """
     sizes = materialize(rows.select("doc_id", "source", _size().alias("size")), "sizes")
     strata = sizes.groupBy("source", _stratum().alias("_stratum")).agg(
-        F.count("*").alias("documents"),
+        F.count("*").alias("_documents"),
         F.sum("size").alias("_words"),
         F.sum(F.col("size").cast("decimal(19)") * F.col("size")).cast("double").alias("squares"),
     )
     strata = materialize(strata, "strata")
     sources = weights(strata.groupBy("source").agg(F.sum("_words").alias("source_size")))
     targets = _targets(materialize(sources, "weights"), share, max_epochs)
-    schema = "source string, _stratum int, source_size long, target double, _words long"
-    quotas = map_groups(
-        join_on(strata, targets, ["source"]), ["source"], _allot, f"{schema}, _whole long, _quota long"
-    )
-    quotas = _stored_for_lookup(quotas)
+    targeted = join_on(strata, targets, ["source"])
+    quotas = _stored_for_lookup(map_groups(targeted, ["source"], _allot, _QUOTA_SCHEMA))
     ends = _sample_ends(_ranked(sizes, quotas, seed))
-    plan = join_on(quotas, ends, _STRATUM, "left").fillna({"_last_bucket": -1, "_left_to_take": 0})
-    return Mix(sizes, _stored_for_lookup(plan), seed)
+    return Mix(sizes, _stored_for_lookup(join_on(quotas, ends, _STRATUM, "left")), seed)
+
+
+def random_number(seed: int) -> Column:
+    """A row's permanent random number, strictly between zero and one."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", _size()), 12)
+    return (bits + 0.5) / float(1 << 52)
 
 
 def _size() -> Column:
@@ -141,7 +145,7 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
 
 
 def _allot(source: pa.Table) -> pa.Table:
-    """Fix the sample sizes of a source's strata, passing rounding errors on to shorter documents."""
+    """Fix the sample sizes of a source's strata, passing rounding errors on to shorter ones."""
     source = source.sort_by([("_stratum", "descending")])
     strata = source.to_pylist()
     whole, fraction = divmod(strata[0]["target"] / max(strata[0]["source_size"], 1), 1)
@@ -150,36 +154,39 @@ def _allot(source: pa.Table) -> pa.Table:
         words = stratum["_words"]
         owed += fraction * words
         drawn_size = stratum["squares"] / max(words, 1)
-        quotas.append(min(stratum["documents"], max(0, round(owed / drawn_size))) if words else 0)
+        quotas.append(min(stratum["_documents"], max(0, round(owed / drawn_size))) if words else 0)
         owed -= min(words, quotas[-1] * drawn_size)
     return (
-        source.select(["source", "_stratum", "source_size", "target", "_words"])
+        source.select(["source", "source_size", "target", "_stratum", "_documents", "_words"])
         .append_column("_whole", pa.array([int(whole)] * len(strata)))
         .append_column("_quota", pa.array(quotas))
     )
 
 
 def _ranked(rows: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
-    """Add each row's stratum, its Pareto ``_rank`` and the ``_bucket`` of that rank."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", _size()), 12)
-    uniform = (bits + 0.5) / float(1 << 52)
+    """Add each row's stratum, its Pareto ``_rank`` and the ``_bucket`` of that rank.
+
+    A stratum is never sorted: its buckets are counted, and only the one in which its sample ends is
+    sorted. Either has about as many rows as the square root of the stratum's.
+    """
+    uniform, buckets = random_number(seed), F.ceil(F.sqrt("_documents"))
     inclusion = F.least(_size() / F.greatest("_words", F.lit(1)) * F.col("_quota"), F.lit(1.0))
     rank = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
     return (
         join_on(rows.withColumn("_stratum", _stratum()), strata, _STRATUM)
         .withColumn("_rank", F.coalesce(rank, F.lit(float("inf"))))
-        .withColumn("_bucket", F.floor(_RANK_BUCKETS * (1 - 1 / (1 + F.col("_rank")))))
+        .withColumn("_bucket", F.floor(buckets * (1 - 1 / (1 + F.col("_rank")))))
     )
 
 
 def _sample_ends(ranked: DataFrame) -> DataFrame:
-    """Per stratum with a sample: the bucket in which it ends, and how many rows that one gives."""
+    """Per stratum, the first bucket that is not taken whole, if any, and the rows that it gives."""
     counts = ranked.groupBy(*_STRATUM, "_quota", "_bucket").count()
     lower = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("_bucket")) - F.col("count")
     return (
         counts.withColumn("_left_to_take", F.col("_quota") - lower)
-        .where(F.col("_left_to_take").between(1, F.col("count")))
-        .select(*_STRATUM, F.col("_bucket").alias("_last_bucket"), "_left_to_take")
+        .where(F.col("_left_to_take").between(0, F.col("count") - 1))
+        .select(*_STRATUM, F.col("_bucket").alias("_edge_bucket"), "_left_to_take")
     )
 
 
