@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tasks import Batches, map_batches
-from strata.workspace import new_folder
+from strata.storage import OwnFolder
+from strata.workspace import materialized, new_folder
 
 LINK_SCHEMA = "node long, parent long"
 
@@ -23,18 +24,19 @@ def component_roots(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     the links of the nodes that it is dealt. Links are dealt by their larger end, so the hub of a
     huge component never has its links in one task. Each pass is stored, replacing the one before.
     """
-    spark, superseded = links.sparkSession, None
-    while True:
-        folder = new_folder(spark, "components")
-        links.write.parquet(folder.path)
-        links = spark.read.schema(LINK_SCHEMA).parquet(folder.path)
-        if superseded:
-            superseded.remove()
-        count, unsettled = _progress(links)
-        if not unsettled:
-            return links
-        dealt = _jumped(links).repartition(math.ceil(count / task_links), "node")
-        links, superseded = map_batches(dealt, _contracted, LINK_SCHEMA), folder
+    folder, links = _stored(links)
+    while count := _links_if_unsettled(links):
+        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        # A stored side shares no partitioning with the join, which lets Spark split a hub's links.
+        with materialized(above, "parents") as above:
+            jumped = links.join(above, "parent", "left").select(
+                "node", F.coalesce("grandparent", "parent").alias("parent")
+            )
+            dealt = jumped.repartition(math.ceil(count / task_links), "node")
+            next_folder, links = _stored(map_batches(dealt, _contracted, LINK_SCHEMA))
+        folder.remove()
+        folder = next_folder
+    return links
 
 
 def stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
@@ -57,18 +59,17 @@ def _contracted(batches: Batches) -> Batches:
         yield stars(links["node"].to_numpy(), links["parent"].to_numpy())
 
 
-def _jumped(links: DataFrame) -> DataFrame:
-    above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return links.join(above, "parent", "left").select(
-        "node", F.coalesce("grandparent", "parent").alias("parent")
-    )
+def _stored(links: DataFrame) -> tuple[OwnFolder, DataFrame]:
+    folder = new_folder(links.sparkSession, "components")
+    links.write.parquet(folder.path)
+    return folder, links.sparkSession.read.schema(LINK_SCHEMA).parquet(folder.path)
 
 
-def _progress(links: DataFrame) -> tuple[int, int]:
-    """The number of links, and of nodes that have a parent and some other link."""
+def _links_if_unsettled(links: DataFrame) -> int | None:
+    """The number of links, as long as some node has both a parent and another link."""
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
     degrees = ends.groupBy("end").agg(
         F.count_if(F.col("side") == 0).alias("parents"), F.count("*").alias("degree")
     )
     unsettled = (F.col("parents") > 0) & (F.col("degree") > 1)
-    return tuple(degrees.agg(F.sum("parents"), F.count_if(unsettled)).first())
+    return degrees.agg(F.when(F.bool_or(unsettled), F.sum("parents"))).first()[0]
