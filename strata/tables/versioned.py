@@ -198,7 +198,8 @@ class VersionedTable:
         """
         if self.has_applied(write_id):
             return rows
-        segment, measured = self.write(rows, _latest(clock))
+        bounded = properties.get(BOUNDED_COLUMNS, self.bounded_columns)
+        segment, measured = self.store.write(self._conformed(rows), bounded, _latest(clock))
         self.commit(
             operation,
             [segment],

@@ -9,7 +9,7 @@ from strata.jobs import customers, keyed_values
 from strata.sources.backlog import Pace
 from strata.tables import cleanup
 from strata.tables.commits import VersionUnavailable
-from tests.helpers import bag
+from tests.helpers import bag, files_holding, spoil
 
 EVENTS = "customer_id bigint, city string, operation string, sequence_num bigint"
 UPDATES = "id bigint, value bigint, sent_at timestamp_ntz"
@@ -45,6 +45,20 @@ def test_a_table_misses_no_event_when_the_types_change(spark, frame, landing, ta
     assert cities(tables.current) == cities(tables.history) == bag([(1, "Oslo"), (2, "Rome")])
 
 
+def test_a_very_late_event_rereads_only_the_events_near_its_key(
+    spark, frame, landing, target, fixed_partitions
+):
+    landing.rows(0, frame(EVENTS, *[(n, "Oslo", "INSERT", 10 + n) for n in range(80)]))
+    events = customers.run_change_feed(spark, landing.path, target, scd_types=[2]).events.read()
+    spoil(files_holding(events) - files_holding(events.where("customer_id = 3")))
+
+    landing.rows(1, frame(EVENTS, (3, "Bern", "UPDATE", 1), (70, "Rome", "UPDATE", 500)))
+    history = customers.run_change_feed(spark, landing.path, target, scd_types=[2]).history.read()
+    assert bag(history.where("customer_id IN (3, 70)").select("city", "__END_AT")) == bag(
+        [("Bern", 13), ("Oslo", None), ("Oslo", 500), ("Rome", None)]
+    )
+
+
 def test_a_backlog_of_files_is_taken_in_steps_and_bad_lines_kept_apart(spark, landing, target):
     def line(**fields):
         return json.dumps({"customer_id": 1, "op": "u", **fields})
