@@ -156,18 +156,33 @@ def _oldest_to_keep(table: VersionedTable, cutoff: datetime) -> int:
 
 
 def _expired_folders(table: VersionedTable, cutoff: datetime) -> dict[str, Usage]:
-    """The segments that only expired versions list, and the old ones that no version does."""
-    oldest = _oldest_to_keep(table, cutoff)
-    stored = table.store.stored_paths()
-    listed = F.flatten(F.array_compact(F.array("segments.path", "snapshots.path")))
-    uses = table.commits.read().select(F.explode(listed).alias("path"), "version")
-    uses = uses.join(literal_rows(table.spark, zip(stored), "path string"), "path")
-    last_use = dict(uses.groupBy("path").agg(F.max("version")).collect())
+    """The segments that only expired versions need, and the old ones that no version lists."""
+    oldest, stored = _oldest_to_keep(table, cutoff), table.store.stored_paths()
+    in_storage = literal_rows(table.spark, zip(stored), "path string")
+    uses = _segment_uses(table, oldest).join(in_storage, "path")
+    is_needed = dict(uses.groupBy("path").agg(F.bool_or("is_needed")).collect())
 
     def is_expired(path: str) -> bool:
-        if path in last_use:
-            return last_use[path] < oldest
+        if path in is_needed:
+            return not is_needed[path]
         return (table.root / path).modified_at() < cutoff
 
     expired = filter(is_expired, stored)
     return {path: usage for path in expired if (usage := (table.root / path).usage()).files}
+
+
+def _segment_uses(table: VersionedTable, oldest: int) -> DataFrame:
+    """Each ``path`` that a commit lists, and whether it ``is_needed`` from the oldest version on.
+
+    A pruned segment of a keyed table is not, once a snapshot stands in for it in all those
+    versions.
+    """
+    snapshot_through = max((s.version for s in table.record_of(oldest).snapshots), default=None)
+    is_retained, is_newest = F.col("version") >= oldest, F.col("version") >= table.version
+    is_replaced = holds(F.col("use.version") <= F.lit(snapshot_through)) & ~is_newest
+
+    def uses(kind: str, is_needed: Column) -> DataFrame:
+        listed = table.commits.read().select("version", F.explode(kind).alias("use"))
+        return listed.select("use.path", is_needed.alias("is_needed"))
+
+    return uses("segments", is_retained & ~is_replaced).union(uses("snapshots", is_retained))

@@ -111,6 +111,7 @@ def test_upkeep_between_steps_keeps_a_week_and_the_history(spark, frame, landing
     assert bag(table.read()) == bag([(1, 3, MONDAY, times[3])])
     assert table.read(table.version_at(times[3] - timedelta(days=7))).first().value == 2
     assert table.history().where("operation = 'MERGE'").count() == 4
-    assert cleared[:2] == [0, 0] and cleared[3] > 0
+    # First the two oldest merges go, then the third and the snapshot that had replaced those.
+    assert cleared == [0, 0, 2, 2]
     with pytest.raises(VersionUnavailable, match="cleaned up"):
         table.read(table.version_at(times[1]))
