@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
-folder before the next begins. So a lost executor costs at most a part of one stage.
+Each stage takes all that the one before it kept, and its result is stored as Parquet before the
+next begins. So a lost executor costs at most a part of one stage.
 
 Every stage accepts an empty table, nulls in any column and repeated rows, and leaves out columns
 other than those of ``documents``.
@@ -17,7 +17,8 @@ from strata.llm.corpus import DOCUMENT_COLUMNS, on_all_cores
 from strata.llm.pii import fit_tagger, mask_personal_data
 from strata.llm.quality import assess_quality
 from strata.llm.simhash import drop_near_duplicates
-from strata.workspace import materialize
+from strata.storage import Location, OwnFolder
+from strata.workspace import new_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +57,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``<sf_dir>/documents.parquet`` through all stages, and return the packing."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take ``<sf_dir>/documents.parquet`` through all stages, and return the packing.
+
+    Each stage writes a folder below ``target``, by default a new shared one, and then names it in
+    ``<stage>.finished``. A run with the same target goes on after those stages. The texts that were
+    packed are the result of ``source_mix``.
+    """
+    results = Location(spark, target or new_path(spark, "pipeline"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        finished = results / f"{name}.finished"
+        if not finished.exists():
+            folder = OwnFolder(results, name)
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+            finished.create_text(folder.name)
+        docs = spark.read.parquet((results / finished.read_text()).path)
     return docs
 
 
