@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from strata.llm.corpus import DOCUMENT_COLUMNS
 from strata.workspace import materialize
@@ -45,3 +47,19 @@ def test_the_decisions_of_each_stage_reach_the_next(spark, frame, tmp_path):
 def test_an_empty_corpus_packs_nothing(spark, frame, tmp_path):
     frame(DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_second_run_goes_on_after_the_finished_stages(spark, frame, tmp_path, monkeypatch):
+    def run(first, second):
+        def selecting(column):
+            return lambda spark, docs, sf_dir: docs.selectExpr(f"{column} AS doc_id")
+
+        stages = [("first", selecting(first)), ("second", selecting(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "target")).collect()
+
+    frame("doc_id long", (1,)).write.parquet(str(tmp_path / "documents.parquet"))
+    failure = "int(raise_error('stopped'))"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id + 1", failure)
+    assert run(failure, "doc_id * 10") == [(20,)]
