@@ -49,9 +49,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the smallest id."""
     leaders = _leaders(_fingerprints(docs, shingle_words), radius)
-    kept = leaders.where(F.col("key") == F.col("leader")).select("key")
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    kept = leaders.where(F.col("key") == F.col("leader")).select("key.*")
+    # With plain columns as the key, both steps share one shuffle of the texts.
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
+    return keyed.dropDuplicates(kept.columns).join(kept, kept.columns, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
