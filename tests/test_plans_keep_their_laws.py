@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from strata.operators import k_means
 from strata.plans import (
     backlogs,
     backlogs_sql,
@@ -304,6 +305,13 @@ def test_segments_are_settled_and_tighter_than_revenue_quartiles(spark, data_dir
     assert_never_falls(connection, "mean", ["segment"], means)
 
 
+def test_segments_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(k_means, "_MAX_PASSES", 1)
+    points = spark.range(100)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        k_means.k_means(points, ["id"], points.id % 2, k=2)
+
+
 @pytest.mark.parametrize("outliers", [[], [50.0], [1.0, 50.0, 900.0]])
 def test_nearly_equal_customers_fill_as_many_segments_as_they_can(spark, frame, target, outliers):
     amounts = [10.0] * 60 + outliers
