@@ -14,10 +14,13 @@ from strata.llm.arrays import changes, offsets_of, ranges, runs
 from strata.llm.hnsw import NO_NODE, Graph
 from strata.llm.tasks import LARGE_ROW_OPTIONS, Batches, map_batches, map_groups
 from strata.operators.joins import broadcast_if_small
-from strata.workspace import materialize
+from strata.workspace import materialize, materialized, new_path
 
 _INDEX_SCHEMA = """dimension int, shard long, degree long, layer_sizes array<long>,
     neighbours array<int>, vectors array<double>, id_offsets array<long>, ids array<long>"""
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
+# What a query takes in a block beside its components: its id, offsets and null bits.
+_QUERY_OVERHEAD_BYTES = 64
 
 
 def build_index(
@@ -30,44 +33,48 @@ def build_index(
     repeated rows count once. Vectors of each length are indexed apart. A row takes no part if its
     id is null, or its vector is null, empty, zero, or has a null or non-finite component.
     """
-    dealt = _dealt(_usable(vectors), "shard", shard_rows)
+    dealt = _in_shards(_usable(vectors), shard_rows)
     build = partial(_build_shard, degree=degree, beam=beam)
     shards = map_groups(dealt, ["dimension", "shard"], build, _INDEX_SCHEMA)
     shards.write.options(**LARGE_ROW_OPTIONS).parquet(path)
 
 
 def search_index(
-    queries: DataFrame, path: str, k: int = 10, beam: int = 160, block_rows: int = 4096
+    queries: DataFrame, path: str, k: int = 10, beam: int = 160, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Queries have the columns of indexed rows and take part on the same terms. They go to every shard
-    in blocks. The score is the exact Euclidean distance, and ties go to the smaller id. Rows with
-    the query's own id are no candidates; queries that share an id share one list. A wider ``beam``
-    raises recall. An empty index or no queries give no rows.
+    The index is never shuffled. Queries go to its shards in blocks of a measured size, and each
+    block's answers are stored before the next starts, so a lost executor costs a part of one block.
+
+    Queries have the columns of indexed rows and take part on the same terms. The score is the exact
+    Euclidean distance, and ties go to the smaller id. Rows with the query's own id are no
+    candidates; queries that share an id share one list. A wider ``beam`` raises recall. An empty
+    index or no queries give no rows.
     """
-    shards = queries.sparkSession.read.schema(_INDEX_SCHEMA).parquet(path)
-    dealt = _dealt(_usable(queries), "block", block_rows)
+    spark = queries.sparkSession
+    shards = spark.read.schema(_INDEX_SCHEMA).parquet(path)
+    search = partial(_search_shards, k=k, beam=max(beam, k + 1))
     members = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-    blocks = materialize(dealt.groupBy("dimension", "block").agg(members), "query-blocks")
+    answers = new_path(spark, "answers")
+    with materialized(_usable(queries).distinct(), "queries") as asked:
+        blocks = _block_count(asked, block_bytes)
+        for number in range(blocks):
+            block = asked.where(_part_among(blocks) == number).groupBy("dimension").agg(members)
+            found = map_batches(shards.join(F.broadcast(block), "dimension"), search, _FOUND_SCHEMA)
+            _nearest(found, k).write.parquet(f"{answers}/block={number}")
+    return _nearest(spark.read.schema(_FOUND_SCHEMA).parquet(answers), k)
 
-    def for_each(rows: DataFrame, parts: DataFrame, name: str) -> DataFrame:
-        last = materialize(parts.groupBy("dimension").agg(F.max(name).alias("last")), "parts")
-        numbers = F.explode(F.sequence(F.lit(0), "last")).alias(name)
-        counted = rows.join(broadcast_if_small(last, last.count()), "dimension")
-        return counted.select(*rows.columns, numbers)
 
-    work = for_each(shards, blocks, "block").join(
-        for_each(blocks, shards, "shard"), ["dimension", "shard", "block"]
-    )
-    search = partial(_search_shards, k=k, beam=max(beam, k + 1))
-    found = map_batches(work, search, "query_id long, vec_id long, score double")
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, each with its ``dimension``."""
+
     def is_finite(component: Column) -> Column:
         return F.abs(component) < math.inf
 
@@ -76,17 +83,30 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull()
         & F.forall("embedding", is_finite)
         & F.exists("embedding", lambda component: component != 0)
-    )
+    ).withColumn("dimension", F.size("embedding"))
+
+
+def _part_among(parts: Column | int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
+
+
+def _in_shards(vectors: DataFrame, shard_rows: int) -> DataFrame:
+    """Add the number of each vector's ``shard`` among those of its dimension."""
+    counts = vectors.groupBy("dimension").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    counts = materialize(counts, "dimensions")
+    counted = vectors.join(broadcast_if_small(counts, counts.count()), "dimension")
+    return counted.select(*vectors.columns, _part_among(F.col("shards")).alias("shard"))
 
 
-def _dealt(vectors: DataFrame, name: str, part_rows: int) -> DataFrame:
-    """Add each vector's ``dimension``, and the number of its part among those of that dimension."""
-    sized = vectors.withColumn("dimension", F.size("embedding"))
-    parts = sized.groupBy("dimension").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    parts = materialize(parts, "dimensions")
-    number = F.pmod(F.xxhash64("vec_id", "embedding"), "parts").alias(name)
-    counted = sized.join(broadcast_if_small(parts, parts.count()), "dimension")
-    return counted.select(*sized.columns, number)
+def _block_count(queries: DataFrame, block_bytes: int) -> int:
+    """Enough blocks for none to exceed ``block_bytes`` by more than one query, as measured."""
+    size, blocks = 8 * F.col("dimension").cast("long") + _QUERY_OVERHEAD_BYTES, 1
+    while True:
+        sizes = queries.groupBy(_part_among(blocks)).agg((F.sum(size) - F.max(size)).alias("size"))
+        [largest] = sizes.agg(F.max("size")).first()
+        if not largest or largest <= block_bytes:
+            return blocks
+        blocks = math.ceil(blocks * max(largest / block_bytes, 1.1))
 
 
 def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:

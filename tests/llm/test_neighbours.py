@@ -41,7 +41,7 @@ def test_recall_holds_over_shards_with_copies_and_tight_clusters(spark, frame, t
     points[1::3] = points[random.integers(9, size=1500)] + random.normal(0, 0.01, (1500, 32))
     vectors = frame(VECTORS, *enumerate(points.tolist()))
     build_index(vectors, target, shard_rows=1500)
-    found = search_index(vectors.where("vec_id % 100 = 0"), target, block_rows=20).collect()
+    found = search_index(vectors.where("vec_id % 100 = 0"), target, block_bytes=10_000).collect()
 
     assert recall(found, points) >= 0.95
     indexed = [row.ids for row in spark.read.parquet(target).select("ids").collect()]
@@ -68,6 +68,15 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame, targ
     )
 
 
+def test_queries_that_share_an_id_share_one_list_across_blocks(frame, target):
+    build_index(frame(VECTORS, *[(n, [10.0 * n]) for n in range(1, 9)]), target)
+    asked = frame(VECTORS, *[(0, [10.0 * n + n / 8]) for n in range(1, 9)] * 50)
+    found = search_index(asked, target, k=8, block_bytes=400)
+    nearest = [(0, n, n, n / 8) for n in range(1, 9)]
+    assert bag(found) == bag(nearest)
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) > 1
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(frame, target, rows):
     build_index(frame(VECTORS, *rows), target)
