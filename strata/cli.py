@@ -163,18 +163,12 @@ def _optimize(spark: SparkSession, args: Namespace) -> None:
     maintenance.optimize(table)
 
 
-def _set_retention(spark: SparkSession, args: Namespace) -> None:
-    """Set for how long a table's replaced versions stay readable."""
-    cleanup.set_retention(_files_of(_open(spark, args.table)), args.hours)
-
-
 def _vacuum(spark: SparkSession, args: Namespace) -> DataFrame:
     """Expire old versions, and list the files that are no longer needed."""
     table = _open(spark, args.table)
-    files = _files_of(table)
-    retention = cleanup.retention_of(files) if args.retain_hours is None else args.retain_hours
+    files, retention = _files_of(table), args.retain_hours
     if not args.dry_run:
-        cleanup.vacuum(files, retention)
+        cleanup.vacuum(files, retention, force=args.force)
         if isinstance(table, KeyedTable):
             table.prune(retention)
     return cleanup.expired_files(files, retention)
@@ -284,9 +278,9 @@ def _add_table_commands(command: Callable[..., ArgumentParser], result: Argument
     order = command("optimize", _optimize, table).add_mutually_exclusive_group()
     order.add_argument("--zorder-by", nargs="+", metavar="COLUMN")
     order.add_argument("--cluster-by", nargs="+", metavar="COLUMN")
-    command("set-retention", _set_retention, table).add_argument("hours", type=_hours)
     vacuum = command("vacuum", _vacuum, table, result)
-    vacuum.add_argument("--retain-hours", type=_hours, help="by default the table's own retention")
+    vacuum.add_argument("--retain-hours", type=_hours, default=cleanup.DEFAULT_RETENTION)
+    vacuum.add_argument("--force", action="store_true", help="allow fewer than 168 hours")
     vacuum.add_argument("--dry-run", action="store_true")
 
 

@@ -38,14 +38,14 @@ def run_upserts(
 
 
 def keep_in_shape(table: KeyedTable) -> int:
-    """Compact the table and clear what its retention no longer needs; return how many files went.
+    """Compact the table and clear what a week of time travel can spare; count the files gone.
 
     The time of the last merge counts as now, so catching up on old deliveries expires versions just
     as merging them on time would have.
     """
     now = table.merge_time
     table.compact(now)
-    table.prune(cleanup.retention_of(table.log), now)
+    table.prune(cleanup.DEFAULT_RETENTION, now)
     cleanup.vacuum(table.log, now=now)
     return table.log.head.operation_metrics["numClearedFiles"]
 

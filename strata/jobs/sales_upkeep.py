@@ -28,6 +28,7 @@ def upkeep_stages(
 
     They are load, compact, zorder and vacuum on ``<schema_name>.sales_raw``, then cluster, which
     copies it to ``<schema_name>.sales_clustered``. Earlier content of both tables is replaced.
+    Any ``retention`` is obeyed, so give a short one only while nothing else reads the table.
     """
     table = replace_table(sales.limit(0), f"{target}/sales_raw", name=f"{schema_name}.sales_raw")
     table.append_deliveries(sales)
@@ -42,8 +43,7 @@ def upkeep_stages(
 
     dry_run = cleanup.expired_files(table, cleanup.DEFAULT_RETENTION)
     log.info("%d files are past the usual retention", dry_run.count())
-    cleanup.set_retention(table, retention)
-    cleanup.vacuum(table)
+    cleanup.vacuum(table, retention, force=True)
     yield "vacuum", table
 
     yield "cluster", maintenance.create_clustered(

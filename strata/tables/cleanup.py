@@ -25,13 +25,12 @@ log = logging.getLogger(__name__)
 
 # Long enough for running readers, and for a week of time travel.
 DEFAULT_RETENTION = timedelta(hours=168)
-_RETENTION_SECONDS = "retention_seconds"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class RetentionTooShort(ValueError):
-    """A clean-up would take files that the table has promised its readers to keep."""
+    """A clean-up would take files that running readers may still need."""
 
 
 class Vacuumed(NamedTuple):
@@ -60,43 +59,36 @@ def delete_keys(table: VersionedTable, keys: DataFrame) -> int:
         )
 
 
-def retention_of(table: VersionedTable) -> timedelta:
-    """For how long the table's replaced versions stay readable."""
-    seconds = table.head.properties.get(_RETENTION_SECONDS)
-    return DEFAULT_RETENTION if seconds is None else timedelta(seconds=seconds)
-
-
-def set_retention(table: VersionedTable, retention: timedelta) -> None:
-    """Change the retention. A short one lets a clean-up take files from under a running reader."""
-    if retention != retention_of(table):
-        table.set_properties(**{_RETENTION_SECONDS: retention.total_seconds()})
-
-
 def expired_files(
-    table: VersionedTable, retention: timedelta | None = None, now: datetime | None = None
+    table: VersionedTable, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None
 ) -> DataFrame:
     """A dry run of :func:`vacuum`: the ``file_path`` and ``size_bytes`` of each expired file."""
-    folders = _expired_folders(table, _cutoff(table, retention, now))
+    folders = _expired_folders(table, _cutoff(retention, now))
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load([(table.root / folder).path for folder in folders])
     return files.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
 
 
 def vacuum(
-    table: VersionedTable, retention: timedelta | None = None, now: datetime | None = None
+    table: VersionedTable,
+    retention: timedelta = DEFAULT_RETENTION,
+    now: datetime | None = None,
+    force: bool = False,
 ) -> Vacuumed:
     """Expire the versions replaced more than ``retention`` ago, and clear their files.
 
-    The retention is the table's own unless a longer one is given. Expired versions are refused from
-    this commit on, and what failed writes left behind expires with them. Only folders written
-    through this very handle are removed: a path read from storage is never trusted enough to be
-    deleted. The others are returned, for the storage's lifecycle rules or its owner to remove.
+    A retention under a week can take files from under a running reader, so it needs ``force``.
+    Expired versions are refused from this commit on, and what failed writes left behind expires
+    with them. Only folders written through this very handle are removed: a path read from storage
+    is never trusted enough to be deleted. The others are returned, for the storage's lifecycle
+    rules or its owner to remove.
     """
-    if retention is not None and retention < retention_of(table):
+    if retention < DEFAULT_RETENTION and not force:
         raise RetentionTooShort(
-            f"{table.root.path} keeps replaced files for {retention_of(table)}, not {retention}"
+            f"{table.root.path} keeps replaced files for {DEFAULT_RETENTION.days} days;"
+            f" a retention of {retention} must be forced"
         )
-    cutoff = _cutoff(table, retention, now)
+    cutoff = _cutoff(retention, now)
     folders = _expired_folders(table, cutoff)
     table.commit(
         "VACUUM",
@@ -147,8 +139,8 @@ def _rewritten_in_order(
     return table.store.write_ranges(in_order, table.bounded_columns, layout)
 
 
-def _cutoff(table: VersionedTable, retention: timedelta | None, now: datetime | None) -> datetime:
-    return earlier(now or utc_now(), retention_of(table) if retention is None else retention)
+def _cutoff(retention: timedelta, now: datetime | None) -> datetime:
+    return earlier(now or utc_now(), retention)
 
 
 def _oldest_to_keep(table: VersionedTable, cutoff: datetime) -> int:

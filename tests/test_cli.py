@@ -93,6 +93,5 @@ def test_a_plain_table_is_reordered_and_cleaned(spark, run, target):
     assert ".parquet" in run("vacuum", target, "--retain-hours", 0, "--dry-run")
     assert "7 days" in run("vacuum", target, "--retain-hours", 0, status=1)
     assert VersionedTable(spark, target).read(0).count() == 100
-    run("set-retention", target, 0)
-    assert ".parquet" in run("vacuum", target)
+    assert ".parquet" in run("vacuum", target, "--retain-hours", 0, "--force")
     assert "cleaned up" in run("show", target, "--version", 0, status=1)

@@ -163,8 +163,7 @@ def test_vacuum_spares_the_snapshots_in_use(table, frame):
     table.compact()
     table.merge(frame(COLUMNS, (5, 50)), set_or_delete)
     table.compact()
-    cleanup.set_retention(table.log, timedelta(0))
-    assert len(cleanup.vacuum(table.log).removed) == 1
+    assert len(cleanup.vacuum(table.log, timedelta(0), force=True).removed) == 1
     assert_holds(table.read(), {**STATES[2], 5: 50})
     assert_holds(table.read(3), STATES[2])
 

@@ -170,8 +170,7 @@ def test_vacuum_clears_replaced_files_only_after_the_retention(table, grid):
     assert {Path(urlparse(row.file_path).path) for row in dry_run} == replaced
     assert bag(table.read(2)) == bag(grid)
 
-    cleanup.set_retention(table, timedelta(0))
-    cleanup.vacuum(table)
+    cleanup.vacuum(table, timedelta(0), force=True)
     assert not any(file.exists() for file in replaced)
     assert bag(table.read()) == bag(grid)
     assert table.history().count() == table.version + 1
@@ -182,8 +181,7 @@ def test_vacuum_clears_replaced_files_only_after_the_retention(table, grid):
 def test_vacuum_spares_files_that_a_restore_brought_back(table, grid):
     maintenance.compact(table)
     table.restore(2)
-    cleanup.set_retention(table, timedelta(0))
-    assert len(cleanup.vacuum(table).removed) == 1
+    assert len(cleanup.vacuum(table, timedelta(0), force=True).removed) == 1
     assert bag(table.read()) == bag(grid)
 
 
@@ -191,15 +189,14 @@ def test_vacuum_only_reports_the_files_of_an_earlier_run(spark, table, target):
     replaced = files_of(table.read())
     later = VersionedTable(spark, target)
     maintenance.compact(later)
-    cleanup.set_retention(later, timedelta(0))
-    assert cleanup.vacuum(later) == ([], sorted({str(file.parent) for file in replaced}))
+    outcome = cleanup.vacuum(later, timedelta(0), force=True)
+    assert outcome == ([], sorted({str(file.parent) for file in replaced}))
     assert all(file.exists() for file in replaced)
 
 
 def test_vacuum_clears_deleted_rows_from_storage(table, target):
     cleanup.delete_where(table, F.col("batch_num") == 2)
-    cleanup.set_retention(table, timedelta(0))
-    cleanup.vacuum(table)
+    cleanup.vacuum(table, timedelta(0), force=True)
     assert set(Path(target, "data").rglob("*.parquet")) == files_of(table.read())
 
 

@@ -63,8 +63,7 @@ def test_changes_count_copies_and_leave_out_rows_that_only_move(table, numbers):
     assert bag(change_feed(table, 2, 3)) == bag(deletes)
     assert values(appended_rows(table, 1, 4)) == [3]
 
-    cleanup.set_retention(table, timedelta(0))
-    cleanup.vacuum(table)
+    cleanup.vacuum(table, timedelta(0), force=True)
     assert appended_rows(table, 0, 0).count() == 4
     for refused in (change_feed, appended_rows):
         with pytest.raises(VersionUnavailable, match="cleaned up"):
