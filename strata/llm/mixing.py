@@ -29,8 +29,8 @@ _STRATA_PER_DOUBLING = 2
 _STRATUM = ["source", "_stratum"]
 _QUOTA_SCHEMA = """source string, source_size long, target double, _stratum int, _documents long,
     _words long, _whole long, _quota long"""
-_PLAN_COLUMNS = "_stratum _documents _words _whole _quota _edge_bucket _left_to_take".split()
-_PLAN_ROW_BYTES = 128
+_ADDED_COLUMNS = ("source_size", "target", "copies")
+_PLAN_ROW_BYTES = 192
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
@@ -44,13 +44,9 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
     by_name = F.col("source").asc_nulls_last()
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranged = sources.repartitionByRange(by_name).withColumn("range", F.spark_partition_id())
-        ranged = materialize(ranged, "sources")
-        earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-        starts = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
-        place = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(by_name))
-        weight = F.get(F.lit(list(cycle)), ((place - 1) % len(cycle)).cast("int"))
-        return ranged.join(starts, "range").select(*sources.columns, weight.alias("weight"))
+        numbered = _numbered(sources.repartitionByRange(by_name), [], by_name)
+        weight = F.get(F.lit(list(cycle)), (F.col("_number") % len(cycle)).cast("int"))
+        return numbered.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -68,24 +64,25 @@ class Mix:
 
         They may carry any other columns, such as texts; columns of these names are replaced.
         """
-        ranked = _ranked(rows.drop("source_size", "target", *_PLAN_COLUMNS), self.strata, self.seed)
-        bucket, edge, left = F.col("_bucket"), F.col("_edge_bucket"), F.col("_left_to_take")
-        is_on_edge = holds((bucket == edge) & (left > 0))
-        place = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("_rank", "doc_id"))
-        decided = ranked.where(~is_on_edge).withColumn("_drawn", ~holds(bucket >= edge))
-        on_edge = ranked.where(is_on_edge).withColumn("_drawn", place <= left)
-        return (
-            decided.unionByName(on_edge)
-            .withColumn("copies", F.col("_whole") + F.col("_drawn").cast("long"))
-            .drop(*_PLAN_COLUMNS, "_rank", "_bucket", "_drawn")
-        )
+        return self._counted(rows.drop(*_ADDED_COLUMNS)).select("row.*", *_ADDED_COLUMNS)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that were planned, each as many times as the mix takes it."""
-        boxed = rows.select("doc_id", "source", "size", F.struct("*").alias("row"))
-        counted = self.with_copies(boxed)
         turns = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
-        return counted.select("row", F.explode(turns)).select("row.*")
+        return self._counted(rows).select("row", F.explode(turns)).select("row.*")
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """Each ``row`` with its ``copies``, in one pass unless a sample ends among repeats."""
+        boxed = rows.select("doc_id", "source", "size", F.struct("*").alias("row"))
+        place, edge, tied = F.col("_place"), F.col("_edge_place"), F.col("_left_in_place")
+        is_drawn = ~holds(F.col("_bucket") >= F.col("_edge_bucket")) | holds(place < edge)
+        decided = _ranked(boxed, self.strata, self.seed).withColumn("_drawn", is_drawn)
+        if not self.strata.where(tied > 0).isEmpty():
+            is_tied = holds((place == edge) & (tied > 0))
+            repeats = _numbered(decided.where(is_tied), _STRATUM, place)
+            repeats = repeats.withColumn("_drawn", F.col("_number") < tied).drop("_number")
+            decided = decided.where(~is_tied).unionByName(repeats)
+        return decided.withColumn("copies", F.col("_whole") + F.col("_drawn").cast("long"))
 
 
 def plan_mix(
@@ -111,8 +108,10 @@ def plan_mix(
     targets = _targets(materialize(sources, "weights"), share, max_epochs)
     targeted = join_on(strata, targets, ["source"])
     quotas = _stored_for_lookup(map_groups(targeted, ["source"], _allot, _QUOTA_SCHEMA))
-    ends = _sample_ends(_ranked(sizes, quotas, seed))
-    return Mix(sizes, _stored_for_lookup(join_on(quotas, ends, _STRATUM, "left")), seed)
+    by_bucket = _with_edge(quotas, _ranked(sizes, quotas, seed), "bucket", "_quota")
+    is_split = (F.col("_bucket") == F.col("_edge_bucket")) & (F.col("_left_in_bucket") > 0)
+    on_edge = _ranked(sizes, by_bucket, seed).where(is_split)
+    return Mix(sizes, _with_edge(by_bucket, on_edge, "place", "_left_in_bucket"), seed)
 
 
 def random_number(seed: int) -> Column:
@@ -164,7 +163,7 @@ def _allot(source: pa.Table) -> pa.Table:
 
 
 def _ranked(rows: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
-    """Add each row's stratum, its Pareto ``_rank`` and the ``_bucket`` of that rank.
+    """Add each row's stratum, its ``_place`` in the Pareto order and the ``_bucket`` of that.
 
     A stratum is never sorted: its buckets are counted, and only the one in which its sample ends is
     sorted. Either has about as many rows as the square root of the stratum's.
@@ -176,18 +175,38 @@ def _ranked(rows: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
         join_on(rows.withColumn("_stratum", _stratum()), strata, _STRATUM)
         .withColumn("_rank", F.coalesce(rank, F.lit(float("inf"))))
         .withColumn("_bucket", F.floor(buckets * (1 - 1 / (1 + F.col("_rank")))))
+        .withColumn("_place", F.struct("_rank", "doc_id"))
     )
 
 
-def _sample_ends(ranked: DataFrame) -> DataFrame:
-    """Per stratum, the first bucket that is not taken whole, if any, and the rows that it gives."""
-    counts = ranked.groupBy(*_STRATUM, "_quota", "_bucket").count()
-    lower = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("_bucket")) - F.col("count")
-    return (
-        counts.withColumn("_left_to_take", F.col("_quota") - lower)
-        .where(F.col("_left_to_take").between(0, F.col("count") - 1))
-        .select(*_STRATUM, F.col("_bucket").alias("_edge_bucket"), "_left_to_take")
+def _with_edge(strata: DataFrame, ranked: DataFrame, unit: str, wanted: str) -> DataFrame:
+    """Add to strata the first bucket or place that is not taken whole, and the rows it gives.
+
+    Both are null if all is taken. Rows are counted before they are shuffled, so that any number of
+    repeats is one row.
+    """
+    order, left = F.col(f"_{unit}"), f"_left_in_{unit}"
+    counts = ranked.groupBy(*_STRATUM, wanted, order).count()
+    lower = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy(order)) - F.col("count")
+    edges = (
+        counts.withColumn(left, F.col(wanted) - lower)
+        .where(F.col(left).between(0, F.col("count") - 1))
+        .select(*_STRATUM, order.alias(f"_edge_{unit}"), left)
     )
+    return _stored_for_lookup(join_on(strata, edges, _STRATUM, "left"))
+
+
+def _numbered(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
+    """Add each row's ``_number`` in its group, from zero, by partition and then by ``order``.
+
+    Partitions are numbered apart and offset by their counts, so no task gets a whole group.
+    """
+    parted = materialize(rows.withColumn("_part", F.spark_partition_id()), "numbered")
+    part = [*group, "_part"]
+    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("_part")) - F.col("count")
+    starts = parted.groupBy(*part).count().select(*part, earlier.alias("_earlier"))
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy(*part).orderBy(order)) - 1
+    return join_on(parted, starts, part).select(*rows.columns, number.alias("_number"))
 
 
 def _stored_for_lookup(strata: DataFrame) -> DataFrame:

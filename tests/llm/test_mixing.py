@@ -7,7 +7,7 @@ import pytest
 
 from strata.llm import queries
 from strata.llm.mixing import cyclic_weights, named_weights, plan_mix, random_number
-from tests.helpers import bag
+from tests.helpers import bag, largest_partition, plan_of
 from tests.llm.texts import stored_rows, with_clashing_columns
 
 SIZES = "doc_id long, source string, size long"
@@ -61,6 +61,21 @@ def test_repeated_empty_and_unweighted_rows(frame):
     assert targets == {"a": 300, "b": 0, "c": 0, None: 0}
 
 
+def test_a_sample_that_ends_among_many_repeats_keeps_them_apart(spark, fixed_partitions):
+    rows = spark.range(8000, numPartitions=16).selectExpr("7 doc_id", "'a' source", "10 size")
+    mixed = plan_mix(rows, named_weights({"a": 1}), 1.25, 2).with_copies(rows)
+    assert bag(mixed.select("copies")) == {(1,): 6000, (2,): 2000}
+    assert largest_partition(mixed) <= 3000
+
+
+def test_a_mix_reads_the_texts_once_and_shuffles_none(spark, target):
+    columns = ["id doc_id", "'a' source", "100 + id % 9 size", "'some text' text"]
+    spark.range(500).selectExpr(*columns).write.parquet(target)
+    rows = spark.read.parquet(target)
+    plan = plan_of(plan_mix(rows, named_weights({"a": 1}), 1.3, 2).apply(rows))
+    assert plan.count("text:string") == 1 and ") Exchange" not in plan
+
+
 def test_an_empty_table_gives_an_empty_mix(frame):
     assert plan_mix(frame(SIZES), cyclic_weights([1]), 1.5, 2).apply(frame(SIZES)).collect() == []
 
