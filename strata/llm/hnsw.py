@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 
-from strata.llm.arrays import offsets_of, ranges, runs
+from strata.llm.arrays import changes, offsets_of, ranges, runs
 
 NO_NODE = -1
 # Nodes of a beam whose neighbours are visited in one step.
@@ -19,6 +19,15 @@ _STEP_NODES = 4
 # Vectors that advance in step have about this many components together.
 _BATCH_COMPONENTS = 8192
 
+# A candidate is one integer, so that a plain sort ranks a beam: the leading bits of its squared
+# distance, then its node, then a bit that is set once its neighbours have been visited.
+_NODE_BITS = 24
+_LOW_BITS = (2 << _NODE_BITS) - 1
+_NO_CANDIDATE = np.iinfo(np.int64).max
+
+# Squared distances between components of these sizes stay within single precision.
+_SINGLE_RANGE = (1e-12, 1e12)
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -43,15 +52,22 @@ class Graph:
         return int(np.clip(_BATCH_COMPONENTS // self.vectors.shape[1], 16, 256))
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each of a batch of queries, the nearest nodes found and their squared distances."""
-        nodes = np.zeros((len(queries), 1), np.int32)
+        """For each of a batch of queries, the nearest nodes found and their squared distances.
+
+        The distances are measured on the original vectors, and are infinite for no node.
+        """
+        points, nodes = _narrowed(queries), np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:
-            nodes, _ = self._search_layer(layer, queries, nodes, _STEP_NODES)
-        return self._search_layer(self.layers[0], queries, nodes, beam)
+            nodes = _nodes_of(self._search_layer(layer, points, nodes, _STEP_NODES))
+        nodes = _nodes_of(self._search_layer(self.layers[0], points, nodes, beam))
+        gaps = self.vectors[nodes] - queries[:, None]
+        return nodes, np.where(nodes == NO_NODE, np.inf, np.einsum("ijk,ijk->ij", gaps, gaps))
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
         """Insert distinct vectors. Their order must be random, since it decides their levels."""
+        if len(vectors) >= 1 << _NODE_BITS:
+            raise ValueError(f"{len(vectors)} vectors are too many for one graph")
         sizes = [len(vectors)]
         while sizes[-1] > 1:
             sizes.append(max(sizes[-1] // degree, 1))
@@ -63,18 +79,21 @@ class Graph:
                 graph._insert(batch, level, beam)
         return graph
 
+    @cached_property
+    def _points(self) -> np.ndarray:
+        return _narrowed(self.vectors)
+
     def _insert(self, batch: np.ndarray, level: int, beam: int) -> None:
         """Link new nodes on their layers to what a search finds there, and to each other."""
-        points = self.vectors[batch]
-        peers = np.where(np.eye(len(batch), dtype=bool), NO_NODE, batch)
-        peer_distances = self._distances(points, peers)
+        points = self._points[batch]
+        peers = self._candidates(points, np.where(np.eye(len(batch), dtype=bool), NO_NODE, batch))
         nodes = np.zeros((len(batch), 1), np.int32)
         for height, layer in reversed(list(enumerate(self.layers))):
             width = beam if height <= level else _STEP_NODES
-            nodes, distances = self._search_layer(layer, points, nodes, width)
+            found = self._search_layer(layer, points, nodes, width)
+            nodes = _nodes_of(found)
             if height <= level:
-                known = np.hstack([nodes, peers]), np.hstack([distances, peer_distances])
-                chosen = self._diverse(points, *_nearest(*known, beam), self.degree)
+                chosen = self._diverse(points, _nodes_of(_best(beam, found, peers)), self.degree)
                 layer[batch, : chosen.shape[1]] = chosen
                 self._link_back(layer, batch, chosen)
 
@@ -90,59 +109,81 @@ class Graph:
         links = np.pad(layer[nodes], ((0, 0), (0, counts.max(initial=0))), constant_values=NO_NODE)
         links[np.repeat(np.arange(len(nodes)), counts), ranges(used, counts)] = sources[lacking]
         layer[nodes] = links[:, :width]
-        crowded = np.flatnonzero(used + counts > width)
+        totals = used + counts
+        crowded = np.argsort(totals, stable=True)[np.count_nonzero(totals <= width) :]
         for first in range(0, len(crowded), self.batch_rows):
             some = crowded[first : first + self.batch_rows]
-            points = self.vectors[nodes[some]]
-            ordered = _nearest(links[some], self._distances(points, links[some]), links.shape[1])
-            layer[nodes[some]] = self._diverse(points, *ordered, width)
+            points = self._points[nodes[some]]
+            ordered = _best(totals[some].max(), self._candidates(points, links[some]))
+            layer[nodes[some]] = self._diverse(points, _nodes_of(ordered), width)
 
-    def _diverse(
-        self, points: np.ndarray, nodes: np.ndarray, distances: np.ndarray, count: int
-    ) -> np.ndarray:
-        """Of candidates in order, prefer those nearer to the point than to one already chosen."""
+    def _diverse(self, points: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
+        """Of nodes in order, choose those nearer to the point than to any already chosen.
+
+        The others only make up a number of ``degree``, which leaves room for later links.
+        """
         with np.errstate(all="ignore"):
-            spokes = self.vectors[nodes] - points[:, None]
-            shadows = 2 * (spokes @ spokes.transpose(0, 2, 1)) > distances[:, :, None]
+            spokes = self._points[nodes] - points[:, None]
+            products = spokes @ spokes.transpose(0, 2, 1)
+            shadows = 2 * products > products.diagonal(axis1=1, axis2=2)[:, :, None]
         passed_over = nodes == NO_NODE
         for place in range(nodes.shape[1] - 1):
             later = slice(place + 1, None)
             passed_over[:, later] |= shadows[:, place, later] & ~passed_over[:, place, None]
-        return np.take_along_axis(nodes, np.argsort(passed_over, stable=True)[:, :count], axis=1)
+        order = np.argsort(passed_over, stable=True)[:, :count]
+        is_spare = np.take_along_axis(passed_over, order, axis=1)
+        is_spare[:, : self.degree] = False
+        return np.where(is_spare, NO_NODE, np.take_along_axis(nodes, order, axis=1))
 
     def _search_layer(
         self, layer: np.ndarray, points: np.ndarray, nodes: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Visit the neighbours of the nearest nodes until the whole beam has been expanded."""
+    ) -> np.ndarray:
+        """Visit the neighbours of the nearest candidates until the whole beam has been expanded."""
         rows = np.arange(len(points))[:, None]
-        # The extra column is where NO_NODE points.
-        seen, expanded = np.zeros((2, len(points), len(layer) + 1), bool)
-        seen[rows, nodes] = expanded[:, NO_NODE] = True
-        nodes, distances = _nearest(nodes, self._distances(points, nodes), beam)
-        while not (is_done := expanded[rows, nodes]).all():
-            current = nodes[rows, np.argsort(is_done, stable=True)[:, :_STEP_NODES]]
-            around = np.where(expanded[rows, current, None], NO_NODE, layer[current])
+        # Each point has a flag for NO_NODE, followed by one for each node.
+        seen = np.zeros(len(points) * (len(layer) + 1), bool)
+        first_flags = rows * (len(layer) + 1) + 1
+        seen[first_flags + nodes] = True
+        found = _best(beam, self._candidates(points, nodes))
+        while not (is_expanded := (found & 1).astype(bool)).all():
+            step = rows, np.argsort(is_expanded, stable=True)[:, :_STEP_NODES]
+            around = np.where(is_expanded[step][..., None], NO_NODE, layer[_nodes_of(found[step])])
+            found[step] |= 1
             around = np.sort(around.reshape(len(points), -1))
-            around[seen[rows, around] | (np.diff(around, prepend=NO_NODE) == 0)] = NO_NODE
-            seen[rows, around] = expanded[rows, current] = True
-            met = np.hstack([distances, self._distances(points, around)])
-            nodes, distances = _nearest(np.hstack([nodes, around]), met, beam)
-        return nodes, distances
-
-    def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The squared distance from each point to each of its nodes; infinite only for no node."""
+            flags = (first_flags + around).ravel()
+            is_new = (changes(flags) & ~seen.take(flags)).reshape(around.shape)
+            seen[flags] = True
+            found = _best(beam, found, self._candidates(points, np.where(is_new, around, NO_NODE)))
+        return found
+
+    def _candidates(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each point's nodes as candidates whose neighbours have yet to be visited."""
         cells = np.flatnonzero(nodes != NO_NODE)
-        gaps = self.vectors.take(nodes.take(cells), axis=0)
+        met, precision = nodes.take(cells), np.result_type(points, self._points)
+        gaps = self._points.take(met, axis=0).astype(precision, copy=False)
         gaps -= points.take(cells // nodes.shape[1], axis=0)
-        distances = np.full(nodes.shape, np.inf)
-        distances.put(cells, np.minimum(np.einsum("ij,ij->i", gaps, gaps), np.finfo(float).max))
-        return distances
+        squares = np.einsum("ij,ij->i", gaps, gaps).astype(np.float64)
+        candidates = np.full(nodes.size, _NO_CANDIDATE)
+        candidates[cells] = squares.view(np.int64) & ~_LOW_BITS | met << 1
+        return candidates.reshape(nodes.shape)
 
 
 def _row_widths(layers: int, degree: int) -> np.ndarray:
     return np.array([2 * degree] + [degree] * (layers - 1))
 
 
-def _nearest(nodes: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(distances)[:, :count]
-    return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(distances, order, axis=1)
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, which is faster to compare, if that holds them exactly."""
+    sizes, (least, most) = np.abs(vectors).max(axis=1), _SINGLE_RANGE
+    if sizes.min() < least or sizes.max() > most:
+        return vectors
+    single = vectors.astype(np.float32)
+    return single if np.array_equal(single, vectors) else vectors
+
+
+def _best(count: int, *candidates: np.ndarray) -> np.ndarray:
+    return np.sort(np.hstack(candidates))[:, :count]
+
+
+def _nodes_of(candidates: np.ndarray) -> np.ndarray:
+    return np.where(candidates == _NO_CANDIDATE, NO_NODE, (candidates & _LOW_BITS) >> 1)

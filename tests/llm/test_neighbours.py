@@ -57,6 +57,18 @@ def test_layers_shrink_and_link_only_their_own_nodes():
             assert node not in links and len(set(links)) == len(links) and max(links) < len(layer)
 
 
+@pytest.mark.parametrize("scale, shift", [(1, 0), (2.0**-100, 0), (2.0**100, 0), (1e-9, 1)])
+def test_recall_and_distances_hold_within_and_beyond_single_precision(scale, shift):
+    single = np.random.default_rng(3).standard_normal((1550, 16), np.float32)
+    asked, points = np.split(single.astype(float) * scale + shift, [50])
+    nodes, squares = Graph.build(points, degree=16, beam=64).search(asked, beam=40)
+
+    exact = np.square(asked[:, None] - points).sum(axis=2)
+    np.testing.assert_allclose(squares, np.take_along_axis(exact, nodes, axis=1), rtol=1e-12)
+    hits = [np.isin(true, found) for true, found in zip(np.argsort(exact)[:, :10], nodes)]
+    assert np.mean(hits) >= 0.95
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame, target):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 1.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [2.0, 1.0]), (9, [1.0, 1.0])]
