@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -173,8 +173,22 @@ def _segment_uses(table: VersionedTable, oldest: int) -> DataFrame:
     is_retained, is_newest = F.col("version") >= oldest, F.col("version") >= table.version
     is_replaced = holds(F.col("use.version") <= F.lit(snapshot_through)) & ~is_newest
 
-    def uses(kind: str, is_needed: Column) -> DataFrame:
-        listed = table.commits.read().select("version", F.explode(kind).alias("use"))
-        return listed.select("use.path", is_needed.alias("is_needed"))
+    def listed(kind: str) -> DataFrame:
+        return table.commits.read().select("version", F.explode(kind).alias("use"))
 
-    return uses("segments", is_retained & ~is_replaced).union(uses("snapshots", is_retained))
+    segments = listed("segments").union(_inherited_uses(table, {oldest, table.version}))
+    return segments.select("use.path", (is_retained & ~is_replaced).alias("is_needed")).union(
+        listed("snapshots").select("use.path", is_retained)
+    )
+
+
+def _inherited_uses(table: VersionedTable, versions: Iterable[int]) -> DataFrame:
+    """For each version, the segments in use from then on that only older records may list."""
+    uses = {
+        (version, segment.path, segment.version)
+        for version in versions
+        for commit in table.commits.based_before(version)
+        for segment in commit.segments
+    }
+    rows = literal_rows(table.spark, uses, "since bigint, path string, version bigint")
+    return rows.select(F.col("since").alias("version"), F.struct("path", "version").alias("use"))
