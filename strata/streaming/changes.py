@@ -12,6 +12,7 @@ from strata.operators.scd import ChangeSpec
 from strata.streaming.runs import STREAMING_UPDATE, run_in_batches
 from strata.tables.commits import NO_VERSION, WriteId
 from strata.tables.dimensions import CurrentTable, HistoryTable
+from strata.tables.row_changes import rows_ahead_of
 from strata.tables.versioned import VersionedTable
 
 
@@ -35,7 +36,8 @@ def capture_changes(
 
     Every row is appended to ``events`` as it is, and applied from there to ``current`` (type 1),
     ``history`` (type 2) or both. Rows that are not ``usable`` are copied to ``rejected`` instead.
-    A type that is added later starts from all events so far, and is kept up from then on.
+    A type that is added later starts from all events so far, and is kept up from then on. One that
+    was restored first gets back the stored events that it lacks.
     With a ``name`` such as ``crm.customers`` the catalog lists ``crm.customers_current`` and so on.
     """
 
@@ -55,6 +57,15 @@ def capture_changes(
     def only_usable(events: DataFrame) -> DataFrame:
         return events if usable is None else events.where(usable)
 
+    def update(scd_type: int, rows: DataFrame, write_id: WriteId, count: int | None = None) -> None:
+        events = only_usable(rows)
+        if scd_type == 1:
+            tables.current.apply(events, write_id=write_id, event_count=count)
+        else:
+            is_new = tables.history.version == NO_VERSION
+            so_far = tables.events.read() if is_new else tables.events.read_near(events, *order)
+            tables.history.apply(events, only_usable(so_far), write_id=write_id, event_count=count)
+
     def apply(batch: DataFrame, write_id: WriteId) -> None:
         is_repeat, stored_before = tables.events.has_applied(write_id), tables.events.row_count()
         if 2 in kept_up:
@@ -69,16 +80,11 @@ def capture_changes(
         if usable is not None:
             unusable = events.where(~holds(usable))
             tables.rejected.append(unusable, STREAMING_UPDATE, write_id=write_id)
-        events, so_far = only_usable(events), tables.events.read()
-        if 1 in kept_up and tables.current.version == NO_VERSION:
-            total = tables.events.row_count()
-            tables.current.apply(only_usable(so_far), write_id=write_id, event_count=total)
-        elif 1 in kept_up:
-            tables.current.apply(events, write_id=write_id, event_count=count)
-        if 2 in kept_up:
-            if tables.history.version != NO_VERSION:
-                so_far = tables.events.read_near(events, *order)
-            tables.history.apply(events, only_usable(so_far), write_id=write_id, event_count=count)
+        for scd_type in sorted(kept_up):
+            update(scd_type, events, write_id, count)
 
+    for scd_type in sorted(kept_up):
+        if ahead := rows_ahead_of(tables.events, dimensions[scd_type].log):
+            update(scd_type, *ahead)
     run_in_batches(stream, f"{target}/checkpoint", apply)
     return tables

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.change_log import DELETE, INSERT
-from strata.tables.commits import NO_VERSION, Commit, Segment
+from strata.tables.commits import NO_VERSION, Commit, Segment, WriteId
 from strata.tables.versioned import SchemaMismatch, VersionedTable
 
 # These operations only move rows to other files, or bring back rows that were added before.
@@ -38,6 +38,26 @@ def appended_rows(table: VersionedTable, first: int, last: int) -> DataFrame:
     return table.store.read([segment for _, added, _ in appends for segment in added], table.schema)
 
 
+def rows_ahead_of(
+    table: VersionedTable, follower: VersionedTable
+) -> tuple[DataFrame, WriteId] | None:
+    """The live rows of the writes that a follower lacks, and the last of those writes, if any.
+
+    Both tables must take their writes under the same ids. Older rows come along if a compaction or
+    a delete has rewritten them since, so applying a row twice must do no harm.
+    """
+    lacking, known = None, set()
+    for write_id, commit in _writes_newest_first(table):
+        if follower.has_applied(write_id):
+            known = set(commit.segments)
+            break
+        lacking = lacking or write_id
+    if not lacking:
+        return None
+    ahead = [segment for segment in table.live_segments if segment not in known]
+    return table.store.read(ahead, table.schema), lacking
+
+
 def change_feed(table: VersionedTable, first: int = 0, last: int | None = None) -> DataFrame:
     """Each row that a version from first to last inserted or deleted, once per copy.
 
@@ -71,6 +91,15 @@ def _read(table: VersionedTable, signed: Sequence[tuple]) -> DataFrame:
     return table.store.read_with_facts(signed, table.schema, _FACTS)
 
 
+def _writes_newest_first(table: VersionedTable) -> Iterator[tuple[WriteId, Commit]]:
+    """Each write that no restore has undone, with the commit that moved its writer there."""
+    for commit, before in pairwise(map(table.record_of, range(table.version, NO_VERSION - 1, -1))):
+        for writer, position in commit.positions.items():
+            write_id = WriteId(writer, tuple(position))
+            if position != before.positions.get(writer) and table.has_applied(write_id):
+                yield write_id, commit
+
+
 def _differences(table: VersionedTable, first: int, last: int) -> Iterator[_Difference]:
     table.check_version(last, NO_VERSION)
     for before, commit in pairwise(map(table.record_of, range(first - 1, last + 1))):

@@ -7,7 +7,7 @@ import pytest
 
 from strata.jobs import customers, keyed_values
 from strata.sources.backlog import Pace
-from strata.tables import cleanup
+from strata.tables import cleanup, maintenance
 from strata.tables.commits import VersionUnavailable
 from tests.helpers import bag, files_holding, spoil
 
@@ -45,6 +45,51 @@ def test_a_table_misses_no_event_when_the_types_change(spark, frame, landing, ta
     assert cities(tables.current) == cities(tables.history) == bag([(1, "Oslo"), (2, "Rome")])
 
 
+@pytest.fixture
+def three_deliveries(spark, frame, landing, target):
+    deliveries = [
+        [(1, "Oslo", "INSERT", 1), (2, "Bern", "INSERT", 2)],
+        [(1, "Rome", "UPDATE", 6), (2, None, "DELETE", 7)],
+        [(1, "Nice", "UPDATE", 4), (3, "Graz", "INSERT", 8)],
+    ]
+    for number, events in enumerate(deliveries):
+        landing.rows(number, frame(EVENTS, *events))
+        tables = customers.run_change_feed(spark, landing.path, target)
+    return tables
+
+
+def test_restored_tables_get_their_events_back_despite_a_crash(
+    spark, landing, target, three_deliveries, crash_at
+):
+    before = three_deliveries
+    expected = bag(before.current.read()), bag(before.history.read())
+    before.current.restore(1)
+    before.history.restore(0)
+    with crash_at("current"):
+        customers.run_change_feed(spark, landing.path, target)
+    after = customers.run_change_feed(spark, landing.path, target)
+
+    assert (bag(after.current.read()), bag(after.history.read())) == expected
+    assert (after.events.version, after.current.version, after.history.version) == (2, 4, 4)
+
+
+def test_events_undone_by_a_restore_stay_out_and_cleaned_ones_come_back(
+    spark, landing, target, three_deliveries
+):
+    before = three_deliveries
+    before.events.restore(1)
+    maintenance.compact(before.events)
+    cleanup.vacuum(before.events, timedelta(0), force=True)
+    before.current.restore(0)
+    before.history.restore(0)
+    after = customers.run_change_feed(spark, landing.path, target)
+
+    assert cities(after.current) == bag([(1, "Rome")])
+    assert cities(after.history, "__END_AT") == bag(
+        [(1, "Oslo", 6), (1, "Rome", None), (2, "Bern", 7)]
+    )
+
+
 def test_a_very_late_event_rereads_only_the_events_near_its_key(
     spark, frame, landing, target, fixed_partitions
 ):
