@@ -1,7 +1,8 @@
 """The main text of web pages, found by what their host does not repeat.
 
-The pages of a host are concatenated into one stream of markup and word tokens, and a suffix array
-finds the long substrings that distinct pages share. Blocks covered by those are boilerplate.
+The pages of a host are concatenated into bounded streams of markup and word tokens. A suffix array
+counts the pages of each long substring in a stream, and the counts are summed over the whole host.
+Blocks covered by substrings that distinct pages share are boilerplate.
 What repetition cannot reveal, such as reader comments or the menu of a host with one page, is then
 told from the article by markup.
 """
@@ -17,16 +18,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from strata.llm.arrays import covered, offsets_of
+from strata.llm.arrays import covered, offsets_of, runs
 from strata.llm.corpus import or_empty
 from strata.llm.html_blocks import Page, parse_page
-from strata.llm.suffix_array import pages_sharing
-from strata.llm.tasks import map_groups, per_text
+from strata.llm.suffix_array import pages_sharing, substring_hashes
+from strata.llm.tasks import map_groups, map_groups_with, per_text
 from strata.operators.joins import broadcast_if_small
 from strata.workspace import materialize
 
@@ -38,6 +40,12 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 _RESULT = "page_id long, url string, text string, n_chars long, n_blocks long, n_repeated long"
+_DIGESTS = "host long, group long, digest long"
+_COUNTS = "host long, group long, bucket long, hashes array<long>, counts array<int>"
+_SHARED = "host long, group long, hashes array<long>, counts array<long>"
+_SLOT_SUMS = ("blocks", "covered", "covered_pages", "own_words")
+_SLOTS = ", ".join(f"{name} long" for name in ("host", "groups", "slot", *_SLOT_SUMS))
+_GROUP = ("host", "group")
 
 
 @dataclass(frozen=True)
@@ -64,9 +72,10 @@ def extract_main_text(
     """Per input row: ``page_id``, ``url``, the ``text`` of its article and that one's ``n_chars``.
 
     Also the page's ``n_blocks``, and how many of them were found to be boilerplate, ``n_repeated``.
-    Pages are parsed before the only shuffle, which carries just their compressed blocks. A large
-    host is split by hash into groups of about ``group_pages`` and at most about ``group_bytes``,
-    each with its own suffix array; a template shows in every such group.
+    Pages are parsed before they are shuffled, as compressed blocks. A large host is split by hash
+    into groups of about ``group_pages`` and at most about ``group_bytes``, each with its own suffix
+    array. These sizes bound the tasks and do not bear on the result: copies, substrings and slots
+    are counted over the whole host, for which a 64-bit hash of each substring is shuffled.
 
     Null or empty ``html`` gives an empty text, and pages of any length are read whole. Pages
     without a ``url`` count as one host. Copies of a page count as one page and all keep their text.
@@ -84,22 +93,154 @@ def extract_main_text(
         F.xxhash64("page_id", "url", "html").alias("draw"),
         per_text(_packed_blocks, "binary", "html").alias("blocks"),
     )
-    grouped = parsed.join(broadcast_if_small(large, large.count()), "host", "left").withColumn(
-        "group", F.pmod("draw", F.coalesce("groups", F.lit(1)))
+    grouped = (
+        parsed.join(broadcast_if_small(large, large.count()), "host", "left")
+        .fillna(1, "groups")
+        .withColumn("group", F.pmod("draw", "groups"))
+        .drop("draw")
     )
-    return map_groups(grouped, ["host", "group"], partial(_extract_group, policy=policy), _RESULT)
+    # All steps stay in one plan, so that they read the same shuffle of the pages.
+    counted = _counted_pages(grouped)
+    counts = map_groups_with(grouped, counted, _GROUP, partial(_count, policy=policy), _COUNTS)
+    shared = map_groups(counts, ["host", "bucket"], _sum_counts, _SHARED)
+    facts = shared.unionByName(counted, allowMissingColumns=True)
+    slots = map_groups_with(grouped, facts, _GROUP, partial(_tally_slots, policy=policy), _SLOTS)
+    facts = shared.unionByName(_templates(slots, counted, policy), allowMissingColumns=True)
+    return map_groups_with(grouped, facts, _GROUP, partial(_extract_group, policy=policy), _RESULT)
 
 
 def _packed_blocks(html: bytes) -> bytes:
     return zstandard.compress(pickle.dumps(parse_page(html.decode(errors="replace"))), 1)
 
 
-def _extract_group(group: pa.Table, policy: RepeatPolicy) -> pa.Table:
-    copies = group["blocks"].combine_chunks().dictionary_encode()
-    pages = [pickle.loads(zstandard.decompress(packed)) for packed in copies.dictionary.to_pylist()]
-    furniture = [_furniture(page) for page in pages]
-    repeated = _boilerplate(pages, np.concatenate(furniture), policy)
-    texts = [_article(page, ~(a | b)) for page, a, b in zip(pages, repeated, furniture)]
+class _Stream:
+    """The distinct pages of a group as one stream of tokens, and the substrings within a page."""
+
+    def __init__(self, group: pa.Table, policy: RepeatPolicy) -> None:
+        self._policy = policy
+        self.copies = group["blocks"].combine_chunks().dictionary_encode()
+        packed = self.copies.dictionary.to_pylist()
+        self.pages = [pickle.loads(zstandard.decompress(blocks)) for blocks in packed]
+        words = [["<", *text.split(), ">"] for page in self.pages for text in page.texts]
+        self.lengths = np.array([len(block) for block in words], np.int64)
+        self.blocks_per_page = np.array([len(page.texts) for page in self.pages], np.int64)
+        self.page_of = np.repeat(np.arange(len(self.pages)), self.blocks_per_page)
+        slots = np.fromiter(chain.from_iterable(page.slots for page in self.pages), np.uint64)
+        self.slots = slots.view(np.int64)
+        # Words are tied to their slot, so that a teaser does not match the article that it quotes.
+        self.tokens = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
+        self.tokens ^= np.repeat(slots, self.lengths)
+        self.token_pages = np.repeat(self.page_of, self.lengths)
+        self.starts, self.hashes = substring_hashes(
+            self.tokens, self.token_pages, policy.min_tokens
+        )
+
+    def counted(self, facts: pa.Table) -> np.ndarray:
+        """Marks the pages that this group counts for its host."""
+        return np.isin(_digests(self.copies.dictionary), _flat(facts["counted"]))
+
+    def sharing(self, facts: pa.Table) -> np.ndarray:
+        """On how many pages of the host each substring occurs, or 0 if on only one."""
+        places = pc.index_in(self.hashes, pc.list_flatten(facts["hashes"]))
+        return np.append(_flat(facts["counts"]), 0)[places.fill_null(-1).to_numpy()]
+
+    def covered_by(self, is_chosen: np.ndarray) -> np.ndarray:
+        """Marks the blocks that some of the substrings cover."""
+        starts = self.starts[is_chosen]
+        hit = covered(len(self.tokens), starts, starts + self._policy.min_tokens)
+        hits = np.add.reduceat(hit, offsets_of(self.lengths)[:-1])
+        return hits >= self._policy.covered_share * self.lengths
+
+
+def _counted_pages(grouped: DataFrame) -> DataFrame:
+    """Per group, the digests of its ``counted`` pages: those that no earlier group has."""
+    digests = map_groups(grouped, _GROUP, _list_pages, _DIGESTS)
+    firsts = digests.groupBy("host", "digest").agg(F.min("group").alias("group"))
+    return firsts.groupBy(*_GROUP).agg(F.collect_list("digest").alias("counted"))
+
+
+def _list_pages(group: pa.Table) -> pa.Table:
+    return _keyed(group, _GROUP, digest=_digests(group["blocks"].unique()))
+
+
+def _count(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
+    """A group's substrings with their counted pages, in as many buckets as its host has groups."""
+    stream, groups = _Stream(group, policy), group["groups"][0].as_py()
+    is_counted = stream.counted(facts)[stream.token_pages]
+    sharing = np.zeros(len(stream.tokens), np.int32)
+    sharing[is_counted] = pages_sharing(
+        stream.tokens[is_counted], stream.token_pages[is_counted], policy.min_tokens
+    )
+    hashes, places = np.unique(stream.hashes, return_inverse=True)
+    counts = np.zeros(len(hashes), np.int32)
+    np.maximum.at(counts, places, sharing[stream.starts])
+    if groups == 1:
+        # This is the whole host, so what it has once is known to be unique.
+        hashes, counts = hashes[counts > 1], counts[counts > 1]
+    buckets = (hashes >> 32) * groups >> 32
+    return _keyed(group, _GROUP, **_lists_by("bucket", buckets, hashes=hashes, counts=counts))
+
+
+def _sum_counts(bucket: pa.Table) -> pa.Table:
+    """For each group, its substrings in a bucket that the host repeats, with the host's counts."""
+    hashes = _flat(bucket["hashes"])
+    groups = np.repeat(bucket["group"], pc.list_value_length(bucket["hashes"]))
+    places = np.unique(hashes, return_inverse=True)[1]
+    counts = np.bincount(places, _flat(bucket["counts"])).astype(np.int64)[places]
+    shared = counts > 1
+    lists = _lists_by("group", groups[shared], hashes=hashes[shared], counts=counts[shared])
+    return _keyed(bucket, ["host"], **lists)
+
+
+def _tally_slots(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
+    """What the counted pages of a group add to the sums of each slot."""
+    stream = _Stream(group, policy)
+    is_counted = stream.counted(facts)[stream.page_of]
+    is_covered = stream.covered_by(stream.sharing(facts) > 1)
+    is_furniture = np.concatenate([_furniture(page) for page in stream.pages])
+    slots, slot_of = np.unique(stream.slots, return_inverse=True)
+    slot_and_page = np.where(is_covered, slot_of * len(stream.pages) + stream.page_of, -1)
+    is_first = np.zeros(len(slot_of), bool)
+    is_first[np.unique(slot_and_page, return_index=True)[1]] = True
+    per_block = {
+        "blocks": 1,
+        "covered": is_covered,
+        "covered_pages": is_covered & is_first,
+        "own_words": stream.lengths * ~(is_covered | is_furniture),
+    }
+    sums = {
+        name: np.bincount(slot_of, values * is_counted).astype(np.int64)
+        for name, values in per_block.items()
+    }
+    return _keyed(group, ["host", "groups"], slot=slots, **sums)
+
+
+def _templates(slots: DataFrame, counted: DataFrame, policy: RepeatPolicy) -> DataFrame:
+    """For each group, its host's number of distinct ``pages`` and the slots of its ``template``."""
+    sums = slots.groupBy("host", "groups", "slot").agg(*(F.sum(n).alias(n) for n in _SLOT_SUMS))
+    is_template = (F.try_divide("covered", "blocks") >= policy.template_share) & (
+        F.col("covered_pages") >= policy.min_pages
+    )
+    hosts = sums.groupBy("host", "groups").agg(
+        F.collect_list(F.when(is_template, F.col("slot"))).alias("template"),
+        F.max(F.struct("own_words", "slot", is_template.alias("is_template"))).alias("article"),
+    )
+    sizes = counted.groupBy("host").agg(F.sum(F.size("counted")).alias("pages"))
+    has_few_words = F.col("article.own_words") < policy.min_tokens * F.col("pages")
+    return hosts.join(sizes, "host").select(
+        "host",
+        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"),
+        "pages",
+        "template",
+        (has_few_words | F.col("article.is_template")).alias("is_copied"),
+    )
+
+
+def _extract_group(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
+    stream = _Stream(group, policy)
+    removed = _boilerplate(stream, facts, policy)
+    repeated = np.split(removed, offsets_of(stream.blocks_per_page)[1:-1])
+    texts = [_article(page, ~(a | _furniture(page))) for page, a in zip(stream.pages, repeated)]
     found = pa.table(
         {
             "text": texts,
@@ -107,45 +248,45 @@ def _extract_group(group: pa.Table, policy: RepeatPolicy) -> pa.Table:
             "n_blocks": [len(blocks) for blocks in repeated],
             "n_repeated": [np.count_nonzero(blocks) for blocks in repeated],
         }
-    ).take(copies.indices)
+    ).take(stream.copies.indices)
     return found.add_column(0, "url", group["url"]).add_column(0, "page_id", group["page_id"])
 
 
-def _boilerplate(
-    pages: Sequence[Page], is_furniture: np.ndarray, policy: RepeatPolicy
-) -> list[np.ndarray]:
-    """For each of some distinct pages, marks the blocks that their shared template put there."""
-    words = [["<", *text.split(), ">"] for page in pages for text in page.texts]
-    blocks_per_page = [len(page.texts) for page in pages]
-    nothing = [np.zeros(count, bool) for count in blocks_per_page]
-    if len(pages) < policy.min_pages or not words:
+def _boilerplate(stream: _Stream, facts: pa.Table, policy: RepeatPolicy) -> np.ndarray:
+    """Marks the blocks that the template of their host put there."""
+    nothing = np.zeros(len(stream.slots), bool)
+    if not len(stream.slots):
         return nothing
-    lengths = np.array([len(block) for block in words])
-    page_of = np.repeat(np.arange(len(pages)), blocks_per_page)
-    slots = np.fromiter(chain.from_iterable(page.slots for page in pages), np.uint64)
-    # Words are tied to their slot, so that a teaser does not match the article that it quotes.
-    tokens = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-    tokens ^= np.repeat(slots, lengths)
-    sharing = pages_sharing(tokens, np.repeat(page_of, lengths), policy.min_tokens)
-
-    def covered_on(page_count: float) -> np.ndarray:
-        starts = np.flatnonzero(sharing >= page_count)
-        hit = covered(len(tokens), starts, starts + policy.min_tokens)
-        return np.add.reduceat(hit, offsets_of(lengths)[:-1]) >= policy.covered_share * lengths
-
-    is_covered, slot_of = covered_on(2), np.unique(slots, return_inverse=True)[1]
-    covered_share = np.bincount(slot_of, is_covered) / np.bincount(slot_of)
-    slot_and_page = np.unique((slot_of * len(pages) + page_of)[is_covered])
-    covered_pages = np.bincount(slot_and_page // len(pages), minlength=len(covered_share))
-    is_template = (covered_share >= policy.template_share) & (covered_pages >= policy.min_pages)
-
-    own_words = np.bincount(slot_of, lengths * ~(is_covered | is_furniture))
-    if own_words.max() < policy.min_tokens * len(pages) or is_template[own_words.argmax()]:
+    [host] = facts.filter(facts["pages"].is_valid()).to_pylist()
+    if host["is_copied"]:
         # The articles themselves are copies of each other, so repeats say nothing here.
         return nothing
-    on_most_pages = covered_on(max(policy.min_pages, policy.template_share * len(pages)))
-    removed = on_most_pages | is_covered & is_template[slot_of]
-    return np.split(removed, offsets_of(blocks_per_page)[1:-1])
+    sharing = stream.sharing(facts)
+    most_pages = max(policy.min_pages, policy.template_share * host["pages"])
+    in_template = stream.covered_by(sharing > 1) & np.isin(stream.slots, host["template"])
+    return stream.covered_by(sharing >= most_pages) | in_template
+
+
+def _digests(packed: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, packed.to_pylist()), np.uint64).view(np.int64)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Columns with one row for each run of equal keys, which lists the values of that run."""
+    starts, lengths = runs(keys)
+    offsets = pa.array(offsets_of(lengths), pa.int32())
+    lists = {column: pa.ListArray.from_arrays(offsets, flat) for column, flat in columns.items()}
+    return {name: pa.array(keys[starts]), **lists}
+
+
+def _keyed(source: pa.Table, keys: Sequence[str], **columns: np.ndarray | pa.Array) -> pa.Table:
+    """Some columns, after those whose value is the same throughout their source."""
+    size = len(next(iter(columns.values())))
+    return pa.table({**{key: pa.repeat(source[key][0], size) for key in keys}, **columns})
 
 
 def _furniture(page: Page) -> np.ndarray:

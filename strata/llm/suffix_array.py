@@ -6,6 +6,8 @@ import numpy as np
 
 from strata.llm.arrays import changes
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, ordered by the first ``depth`` tokens of each suffix.
@@ -39,3 +41,17 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     counts = np.zeros(len(tokens), np.int64)
     counts[whole] = np.bincount(distinct)[intervals]
     return counts
+
+
+def substring_hashes(
+    tokens: np.ndarray, pages: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``length`` tokens of one page start, and their hash, the same in any stream."""
+    size = max(len(tokens) - length + 1, 0)
+    hashes = np.zeros(size, np.uint64)
+    for step in range(length):
+        hashes ^= tokens[step : step + size]
+        hashes *= _MULTIPLIER
+        hashes ^= hashes >> 32
+    starts = np.flatnonzero(pages[:size] == pages[length - 1 :])
+    return starts, hashes[starts].view(np.int64)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -63,6 +63,23 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_groups_with(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_groups`, also passing the facts with a group's keys, which may be none."""
+    ship_library(rows.sparkSession)
+    nothing = pa.schema(arrow_type(schema)).empty_table()
+    # Naming the columns anew keeps the sides apart when the facts are derived from the rows.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (rows, facts))
+    return left.cogroup(right).applyInArrow(
+        lambda group, known: function(group, known) if len(group) else nothing, schema
+    )
+
+
 def per_text(function: Callable[[bytes], object], result_type: str, text: str = "text") -> Column:
     """A column of what a function makes of each text, given as UTF-8 with null as empty."""
     in_arrow = arrow_type(result_type)

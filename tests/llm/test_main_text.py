@@ -26,9 +26,10 @@ def article(number):
     return [prose(count, f"{count} of {number}") for count in (6, 40, 2, 30)]
 
 
-def unmarked_page(number, blocks, host):
+def unmarked_page(number, blocks, host, adverts=3):
     """No markup tells its article from the site's notice, rotating advert and footer."""
-    notice, advert, footer = (prose(25, f"{host} {part}") for part in ("notice", number % 3, "end"))
+    parts = ("notice", number % adverts, "end")
+    notice, advert, footer = (prose(25, f"{host} {part}") for part in parts)
     paragraphs = [f"<p>{text}</p>" for text in (notice, *blocks, footer)]
     paragraphs.insert(3, f'<div class="x">{advert}</div>')
     return number, f"https://{host}/{number}", "".join(paragraphs)
@@ -78,6 +79,20 @@ def test_repetition_alone_reveals_a_template(frame, as_if_huge, group_pages):
     assert bag(result.select("page_id", "text", "n_repeated")) == bag(expected)
 
 
+@pytest.mark.parametrize("group_pages", [1000, 128, 7])
+def test_rotating_adverts_are_found_however_their_host_is_split(frame, group_pages):
+    pages = [unmarked_page(n, article(n), "example.org", adverts=200) for n in range(400)]
+    result = extract_main_text(frame(PAGES, *pages), group_pages=group_pages)
+    assert texts_of(result) == {n: "\n".join(article(n)) for n in range(400)}
+
+
+def test_copies_in_different_groups_count_as_one_page(frame, as_if_huge):
+    numbers = [*range(10), *[0] * 40]
+    pages = [(i, *unmarked_page(n, article(n), "example.org")[1:]) for i, n in enumerate(numbers)]
+    result = extract_main_text(frame(PAGES, *pages), group_pages=1)
+    assert texts_of(result) == {i: "\n".join(article(n)) for i, n in enumerate(numbers)}
+
+
 def test_markup_decides_what_no_other_page_repeats(frame):
     title, first, short, last = article(0)
     body = f"<h1>{title}</h1><p>{first}</p><ul><li>{short}</ul><p>{last}</p>"
