@@ -13,7 +13,7 @@ import pickle
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -43,7 +43,7 @@ _RESULT = "page_id long, url string, text string, n_chars long, n_blocks long, n
 _DIGESTS = "host long, group long, digest long"
 _COUNTS = "host long, group long, bucket long, hashes array<long>, counts array<int>"
 _SHARED = "host long, group long, hashes array<long>, counts array<long>"
-_SLOT_SUMS = ("blocks", "covered", "covered_pages", "own_words")
+_SLOT_SUMS = ("blocks", "covered", "covered_pages", "own_words", "original", "original_covered")
 _SLOTS = ", ".join(f"{name} long" for name in ("host", "groups", "slot", *_SLOT_SUMS))
 _GROUP = ("host", "group")
 
@@ -55,6 +55,9 @@ class RepeatPolicy:
     A block is *covered* if shared substrings of ``min_tokens`` make up ``covered_share`` of it.
     Articles quote and copy each other too, so it is removed only if ``template_share`` of all pages
     have it, or of all blocks in its slot of the template are covered, on ``min_pages`` at least.
+
+    Where ``template_share`` of a host's article blocks are covered, its original pages tell which
+    slots are template. The copies lose just those, and never their article's slot or headings.
     """
 
     min_tokens: int = 6
@@ -151,6 +154,35 @@ class _Stream:
         hits = np.add.reduceat(hit, offsets_of(self.lengths)[:-1])
         return hits >= self._policy.covered_share * self.lengths
 
+    def on_original(self, is_covered: np.ndarray) -> np.ndarray:
+        """Marks the blocks of pages whose article is no copy, neither by blocks nor by words."""
+        is_original = np.ones(len(self.page_of), bool)
+        for weights in (self.in_article_slot, self.in_article_slot * self.lengths):
+            limit = self._policy.template_share * np.bincount(self.page_of, weights)
+            is_original &= (np.bincount(self.page_of, weights * is_covered) < limit)[self.page_of]
+        return is_original
+
+    @cached_property
+    def is_furniture(self) -> np.ndarray:
+        return np.concatenate([_furniture(page) for page in self.pages])
+
+    @cached_property
+    def is_heading(self) -> np.ndarray:
+        marked = np.zeros(len(self.page_of), bool)
+        for start, page in zip(offsets_of(self.blocks_per_page), self.pages):
+            marked[start:][page.titles + page.subheadings] = True
+        return marked
+
+    @cached_property
+    def in_article_slot(self) -> np.ndarray:
+        """Marks the blocks in the slot where their page has most words outside furniture."""
+        slot_of = np.unique(self.slots, return_inverse=True)[1]
+        places = np.unique(slot_of * len(self.pages) + self.page_of, return_inverse=True)[1]
+        words = np.bincount(places, self.lengths * ~self.is_furniture)[places]
+        most = np.zeros(len(self.pages))
+        np.maximum.at(most, self.page_of, words)
+        return words == most[self.page_of]
+
 
 def _counted_pages(grouped: DataFrame) -> DataFrame:
     """Per group, the digests of its ``counted`` pages: those that no earlier group has."""
@@ -197,7 +229,7 @@ def _tally_slots(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.T
     stream = _Stream(group, policy)
     is_counted = stream.counted(facts)[stream.page_of]
     is_covered = stream.covered_by(stream.sharing(facts) > 1)
-    is_furniture = np.concatenate([_furniture(page) for page in stream.pages])
+    on_original = stream.on_original(is_covered)
     slots, slot_of = np.unique(stream.slots, return_inverse=True)
     slot_and_page = np.where(is_covered, slot_of * len(stream.pages) + stream.page_of, -1)
     is_first = np.zeros(len(slot_of), bool)
@@ -206,7 +238,9 @@ def _tally_slots(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.T
         "blocks": 1,
         "covered": is_covered,
         "covered_pages": is_covered & is_first,
-        "own_words": stream.lengths * ~(is_covered | is_furniture),
+        "own_words": stream.lengths * ~(is_covered | stream.is_furniture),
+        "original": on_original,
+        "original_covered": on_original & is_covered,
     }
     sums = {
         name: np.bincount(slot_of, values * is_counted).astype(np.int64)
@@ -221,26 +255,30 @@ def _templates(slots: DataFrame, counted: DataFrame, policy: RepeatPolicy) -> Da
     is_template = (F.try_divide("covered", "blocks") >= policy.template_share) & (
         F.col("covered_pages") >= policy.min_pages
     )
+    on_originals = F.try_divide("original_covered", "original") >= policy.template_share
     hosts = sums.groupBy("host", "groups").agg(
         F.collect_list(F.when(is_template, F.col("slot"))).alias("template"),
+        F.collect_list(F.when(is_template & on_originals, F.col("slot"))).alias("confirmed"),
         F.max(F.struct("own_words", "slot", is_template.alias("is_template"))).alias("article"),
     )
     sizes = counted.groupBy("host").agg(F.sum(F.size("counted")).alias("pages"))
     has_few_words = F.col("article.own_words") < policy.min_tokens * F.col("pages")
+    is_copied = has_few_words | F.col("article.is_template")
     return hosts.join(sizes, "host").select(
         "host",
         F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"),
         "pages",
-        "template",
-        (has_few_words | F.col("article.is_template")).alias("is_copied"),
+        F.when(is_copied, F.col("confirmed")).otherwise(F.col("template")).alias("template"),
+        is_copied.alias("is_copied"),
     )
 
 
 def _extract_group(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
     stream = _Stream(group, policy)
     removed = _boilerplate(stream, facts, policy)
-    repeated = np.split(removed, offsets_of(stream.blocks_per_page)[1:-1])
-    texts = [_article(page, ~(a | _furniture(page))) for page, a in zip(stream.pages, repeated)]
+    cuts = offsets_of(stream.blocks_per_page)[1:-1]
+    repeated, left = np.split(removed, cuts), np.split(~(removed | stream.is_furniture), cuts)
+    texts = [_article(page, is_left) for page, is_left in zip(stream.pages, left)]
     found = pa.table(
         {
             "text": texts,
@@ -254,17 +292,19 @@ def _extract_group(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa
 
 def _boilerplate(stream: _Stream, facts: pa.Table, policy: RepeatPolicy) -> np.ndarray:
     """Marks the blocks that the template of their host put there."""
-    nothing = np.zeros(len(stream.slots), bool)
     if not len(stream.slots):
-        return nothing
+        return np.zeros(0, bool)
     [host] = facts.filter(facts["pages"].is_valid()).to_pylist()
-    if host["is_copied"]:
-        # The articles themselves are copies of each other, so repeats say nothing here.
-        return nothing
     sharing = stream.sharing(facts)
     most_pages = max(policy.min_pages, policy.template_share * host["pages"])
-    in_template = stream.covered_by(sharing > 1) & np.isin(stream.slots, host["template"])
-    return stream.covered_by(sharing >= most_pages) | in_template
+    is_covered = stream.covered_by(sharing > 1)
+    on_most_pages = stream.covered_by(sharing >= most_pages)
+    in_template = is_covered & np.isin(stream.slots, host["template"])
+    if not host["is_copied"]:
+        return on_most_pages | in_template
+    # A copied article may itself be on most pages, so that says nothing about its blocks.
+    beside_article = in_template & ~(stream.in_article_slot | stream.is_heading)
+    return np.where(stream.on_original(is_covered), on_most_pages | in_template, beside_article)
 
 
 def _digests(packed: pa.Array) -> np.ndarray:

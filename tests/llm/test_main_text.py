@@ -122,6 +122,32 @@ def test_an_article_that_is_on_every_page_of_its_host_stays(frame):
     assert set(texts_of(extract_main_text(frame(PAGES, *pages))).values()) == {text}
 
 
+@pytest.mark.parametrize("originals", [2, 8])
+def test_a_host_of_near_copies_loses_its_template_and_no_article(frame, originals):
+    def page(number, title, first, item, last):
+        notice, advert = prose(25, "notice"), prose(25, f"advert {number % 3}")
+        body = f"<h1>{title}</h1><p>{first}</p><ul><li>{item}</ul><p>{last}</p>"
+        html = f'<div class="x">{notice}</div>{body}<div class="y">{advert}</div>'
+        return number, f"https://example.org/{number}", html
+
+    articles = {n: article(min(n, originals)) for n in range(40)}
+    for number, blocks in articles.items():
+        blocks[-1] += f" {number}"
+    pages = frame(PAGES, *(page(number, *blocks) for number, blocks in articles.items()))
+    expected = {number: "\n".join(blocks) for number, blocks in articles.items()}
+    assert texts_of(extract_main_text(pages, group_pages=16)) == expected
+
+
+def test_originals_among_near_copies_lose_the_notices_in_their_article_slot(frame):
+    articles = {n: article(min(n, 4)) for n in range(40)}
+    for number, blocks in articles.items():
+        blocks[-1] += f" {number}"
+    pages = [unmarked_page(n, blocks, "example.org") for n, blocks in articles.items()]
+    texts = texts_of(extract_main_text(frame(PAGES, *pages)))
+    assert all(texts[n] == "\n".join(articles[n]) for n in range(4))
+    assert all("\n".join(blocks) in texts[n] for n, blocks in articles.items())
+
+
 def test_odd_rows_each_keep_their_row(frame):
     long = prose(100_000, 1)
     pages = [(1, None, None), (2, "", ""), (None, None, "😀"), (None, None, "😀"), (3, "::", long)]
