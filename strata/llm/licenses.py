@@ -26,8 +26,10 @@ _DENIAL = re.compile(r"\b(not|never|no longer)( \w+){0,2} \Z")
 _DENIAL_CHARS = 50
 # Spellings that make no difference.
 _VARIANTS = {"licence": "license", "licenced": "licensed", "v": "version"}
-# No standard notice has a word farther than this from a cue.
+_BETWEEN_WORDS = re.compile(r"(?<=[^\W_])[\W_]+(?=[^\W_])")
+# No standard notice has a word farther than this from a cue, if any gap counts as one character.
 _REACH_CHARS = 240
+_REACH = re.compile(rf"(?:[^\W_]|[\W_]+){{0,{_REACH_CHARS}}}")
 # The saving of a short notice is a few bytes, so it must not drown in noise. Negative levels leave
 # out entropy coding, long blocks are compressed in overlapping stretches, and a compressible tail
 # keeps zstandard from storing a stretch as it is.
@@ -84,7 +86,7 @@ class Scanner:
         self._plain = _compressor([])
         own_savings = [self.savings(words)[n] for n, words in enumerate(self._wordings)]
         self._least_savings = np.maximum(_LEAST_SHARE * np.array(own_savings), 1)
-        self._cues = [re.compile(re.escape(cue)) for cue in cues]
+        self._cues = {_however_spaced(cue) for cue in cues}
         self._min_similarity = min_similarity
 
     def scan(self, text: bytes) -> list[Notice]:
@@ -104,10 +106,13 @@ class Scanner:
 
     def _candidate_blocks(self, text: str) -> list[list[int]]:
         blocks: list[list[int]] = []
-        for place in sorted(hit.start() for cue in self._cues for hit in cue.finditer(text)):
-            if not blocks or place - _REACH_CHARS > blocks[-1][1]:
-                blocks.append([max(place - _REACH_CHARS, 0), 0])
-            blocks[-1][1] = place + _REACH_CHARS
+        places = sorted(hit.start() for cue in self._cues for hit in cue.finditer(text))
+        backward = text[::-1] if places else ""
+        for place in places:
+            start = len(text) - _REACH.match(backward, len(text) - place).end()
+            if not blocks or start > blocks[-1][1]:
+                blocks.append([start, 0])
+            blocks[-1][1] = _REACH.match(text, place).end()
         return blocks
 
     def _notices(self, text: str, block_start: int, block_end: int) -> Iterator[Notice]:
@@ -159,6 +164,10 @@ def _scanner(templates: tuple, cues: tuple, min_similarity: float) -> Scanner:
     return Scanner(templates, cues, min_similarity)
 
 
+def _however_spaced(cue: str) -> re.Pattern[str]:
+    return re.compile(r"[\W_]+".join(map(re.escape, _BETWEEN_WORDS.split(cue))))
+
+
 def _spelled(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 

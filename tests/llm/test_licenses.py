@@ -26,6 +26,16 @@ def test_every_template_is_told_from_all_others_inside_a_comment(scan):
         assert [(n.license, n.similarity) for n in notices] == [(license, 1.0)], wording
 
 
+@pytest.mark.parametrize("gap", ["\n", "  ", "\xa0", "\r\n * ", "\n" + " " * 300], ids=range(5))
+def test_every_template_is_found_however_it_is_spaced(scan, gap):
+    for license, wording in TEMPLATES:
+        words = wording.split()
+        once = [" ".join(words[:n]) + gap + " ".join(words[n:]) for n in range(1, len(words))]
+        for spaced in (*once, gap.join(words)):
+            notices = scan(f"{prose(80, 1)} {spaced} {prose(80, 2)}")
+            assert [(n.license, n.similarity) for n in notices] == [(license, 1.0)], spaced
+
+
 def test_a_reworded_notice_lists_its_differences(scan):
     reworded = grant("MIT").replace("any person", "anybody").replace("hereby", "now hereby")
     text = f"😀 {reworded}"
