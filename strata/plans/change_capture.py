@@ -14,7 +14,7 @@ from strata.operators.change_log import ACTION, DELETE, INSERT, UPDATE
 from strata.operators.scd import END_AT, START_AT
 from strata.sources.deliveries import DELIVERY, last_delivery
 from strata.sources.feeds import CDC_EVENTS, CDC_LANDING
-from strata.sources.landing import Replay
+from strata.sources.landing import land_lines, landing_folder
 from strata.streaming.changes import ChangeTables
 from strata.tables.dimensions import HistoryTable
 from strata.tables.versioned import replace_table
@@ -125,5 +125,6 @@ def scd2_as_of_sequence(spark: SparkSession, data_dir: str, delivery: int = 5) -
 
 def _capture_change_files(spark: SparkSession, data_dir: str, scd_type: int) -> ChangeTables:
     target = new_path(spark, "customer-files")
-    with Replay.of_lines(CDC_LANDING.read(spark, data_dir)) as feed:
-        return customers.run_change_files(spark, feed.land(), target, [scd_type])
+    with landing_folder(spark) as landing:
+        land_lines(CDC_LANDING.read(spark, data_dir), landing)
+        return customers.run_change_files(spark, landing, target, [scd_type])

@@ -16,7 +16,15 @@ from strata.operators.winners import greatest_per_key
 from strata.sources.deliveries import DELIVERY
 from strata.sources.feeds import ORDER_FEED, ORDER_LANDING
 from strata.sources.json_lines import CORRUPT, field_types
-from strata.sources.landing import LINE, Replay, stream_rows, with_source_file
+from strata.sources.landing import (
+    LINE,
+    land_lines,
+    land_rows,
+    landing_folder,
+    split_after,
+    stream_rows,
+    with_source_file,
+)
 from strata.streaming.sinks import route_stream
 from strata.tables.quality_gate import ExpectationFailed
 from strata.tables.row_changes import change_feed
@@ -54,9 +62,10 @@ def medallion_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     what readers of gold see after such a stop.
     """
     target = new_path(spark, "order-files")
-    with Replay.of_lines(ORDER_LANDING.read(spark, data_dir)) as feed:
+    with landing_folder(spark) as landing:
+        land_lines(ORDER_LANDING.read(spark, data_dir), landing)
         try:
-            medallion.run_order_files(spark, feed.land(), target)
+            medallion.run_order_files(spark, landing, target)
         except ExpectationFailed as failure:
             log.warning("the order job stopped: %s", failure)
     return OrderLayers(spark, target).gold.read().drop("gold_computed_at")
@@ -69,8 +78,8 @@ def fail_gate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     it from bronze, so no file is parsed again and no order counts twice.
     """
     target = new_path(spark, "order-files")
-    with Replay.of_lines(ORDER_LANDING.read(spark, data_dir)) as feed:
-        landing = feed.land()
+    with landing_folder(spark) as landing:
+        land_lines(ORDER_LANDING.read(spark, data_dir), landing)
         try:
             layers = medallion.run_order_files(spark, landing, target)
         except ExpectationFailed as failure:
@@ -87,11 +96,14 @@ def stream_restore_rerun(spark: SparkSession, data_dir: str, good_through: int =
     """
     target = new_path(spark, "orders")
     faulty_rules = [rule for rule in orders.SILVER_RULES if rule != orders.AMOUNT_RULE]
-    with Replay(ORDER_FEED.read(spark, data_dir)) as feed:
-        good = medallion.run_order_feed(spark, feed.land(through=good_through), target).silver
-        faulty = medallion.run_order_feed(spark, feed.land(), target, rules=faulty_rules).silver
+    earlier, later = split_after(ORDER_FEED.read(spark, data_dir), good_through)
+    with landing_folder(spark) as landing:
+        land_rows(earlier, landing)
+        good = medallion.run_order_feed(spark, landing, target).silver
+        land_rows(later, landing)
+        faulty = medallion.run_order_feed(spark, landing, target, rules=faulty_rules).silver
         faulty.restore(good.version)
-        layers = medallion.run_order_feed(spark, feed.land(), target)
+        layers = medallion.run_order_feed(spark, landing, target)
     kinds = {"undone_orders": DELETE, "reloaded_orders": INSERT}
     recovery = (
         change_feed(layers.silver, first=faulty.version)

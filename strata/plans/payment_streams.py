@@ -8,7 +8,7 @@ from strata.jobs import payments
 from strata.operators.windows import window_totals
 from strata.session import shuffle_tasks
 from strata.sources.feeds import SPEND_EVENTS
-from strata.sources.landing import Replay
+from strata.sources.landing import land_rows, landing_folder, one_by_one, split_after
 from strata.workspace import new_path
 
 # A state partition writes files in every micro-batch, so a tiny feed is better off with few.
@@ -22,10 +22,10 @@ def stream_append_restart(spark: SparkSession, data_dir: str, stop_after: int =
     its history names each delivery once.
     """
     target = new_path(spark, "payments")
-    with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
-        payments.archive_events(spark, feed.land(through=stop_after), target)
-        landing = feed.land()
-        payments.archive_events(spark, landing, target)
+    with landing_folder(spark) as landing:
+        for deliveries in split_after(SPEND_EVENTS.read(spark, data_dir), stop_after):
+            land_rows(deliveries, landing)
+            payments.archive_events(spark, landing, target)
         return payments.archive_events(spark, landing, target).read()
 
 
@@ -46,8 +46,9 @@ def watermarked_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     Payments for it in later deliveries are dropped; :func:`late_rows_stream` keeps those.
     """
     target, partitions = new_path(spark, "closed-windows"), _state_partitions(spark, data_dir)
-    with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
-        for landing in feed.one_by_one():
+    with landing_folder(spark) as landing:
+        for delivery in one_by_one(SPEND_EVENTS.read(spark, data_dir)):
+            land_rows(delivery, landing)
             closed = payments.close_spend_windows(spark, landing, target, partitions)
     return closed
 
@@ -59,8 +60,9 @@ def window_sums_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     windows are dropped.
     """
     target, partitions = new_path(spark, "live-windows"), _state_partitions(spark, data_dir)
-    with Replay(SPEND_EVENTS.read(spark, data_dir)) as feed:
-        for landing in feed.one_by_one():
+    with landing_folder(spark) as landing:
+        for delivery in one_by_one(SPEND_EVENTS.read(spark, data_dir)):
+            land_rows(delivery, landing)
             table = payments.track_spend_windows(spark, landing, target, partitions)
     return table.read()
 

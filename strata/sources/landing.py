@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from strata.sources.deliveries import DELIVERY
+from strata.sources.deliveries import DELIVERY, list_deliveries
 from strata.workspace import new_folder
 
 LINE = "raw_line"
@@ -52,42 +53,39 @@ def _delivery_of(file_path: Column) -> Column:
     return F.regexp_extract(folder_and_file, rf"^{DELIVERY}=([^/]+)/", 1).try_cast("int")
 
 
-class Replay:
-    """Lands a stored feed for a job that needs it as text files, or a few deliveries at a time.
+@contextmanager
+def landing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty landing folder, which is removed at the end of the block."""
+    folder = new_folder(spark, "landing")
+    folder.make_folder()
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def land_rows(rows: DataFrame, folder: str) -> None:
+    """Add deliveries as Parquet files. Call it between runs, so that none sees only a part."""
+    rows.write.partitionBy(DELIVERY).mode("append").parquet(folder)
+
+
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Like :func:`land_rows`, for the ``raw_line`` values as text files."""
+    _require_numbers(lines)
+    lines.select(LINE, DELIVERY).write.partitionBy(DELIVERY).mode("append").text(folder)
+
+
+def split_after(feed: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """The deliveries up to a number, and the later ones."""
+    _require_numbers(feed)
+    return feed.where(F.col(DELIVERY) <= number), feed.where(F.col(DELIVERY) > number)
+
+
+def one_by_one(feed: DataFrame) -> list[DataFrame]:
+    """Each delivery in ascending order, or just the feed if it is empty."""
+    return [feed.where(F.col(DELIVERY) == each.number) for each in list_deliveries(feed)] or [feed]
 
-    The rows are written once, to a waiting area; a delivery then arrives by one rename, and a
-    stream never sees part of it. Leaving the ``with`` block removes this copy of the feed.
-    """
 
-    def __init__(self, rows: DataFrame, file_format: str = "parquet") -> None:
-        self._folder = new_folder(rows.sparkSession, "replay")
-        self._waiting_area = self._folder / "waiting"
-        self._landing = self._folder / "landing"
-        rows.write.partitionBy(DELIVERY).format(file_format).save(self._waiting_area.path)
-        self._landing.make_folder()
-        names = self._waiting_area.names(f"{DELIVERY}=*")
-        self._waiting = sorted(int(name.partition("=")[2]) for name in names)
-
-    @classmethod
-    def of_lines(cls, lines: DataFrame) -> Replay:
-        """Land the ``raw_line`` values as text files."""
-        return cls(lines.select(LINE, DELIVERY), "text")
-
-    def __enter__(self) -> Replay:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._folder.remove()
-
-    def land(self, through: int | None = None) -> str:
-        """Land the deliveries up to a number, or all of them. Returns the landing folder."""
-        while self._waiting and (through is None or self._waiting[0] <= through):
-            name = f"{DELIVERY}={self._waiting.pop(0)}"
-            (self._waiting_area / name).move_to(self._landing / name)
-        return self._landing.path
-
-    def one_by_one(self) -> Iterator[str]:
-        """Yield the landing folder after each delivery, or once if the feed is empty."""
-        for number in self._waiting[:-1]:
-            yield self.land(through=number)
-        yield self.land()
+def _require_numbers(feed: DataFrame) -> None:
+    if not feed.where(F.isnull(DELIVERY)).isEmpty():
+        raise ValueError(f"some rows have no {DELIVERY}")
