@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import payments
@@ -92,5 +94,11 @@ def window_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    """At most one per core, and more only with the square root of the feed's size.
+
+    Every task of a stateful step sends the driver a metric for each state partition, so a
+    micro-batch costs the square of their number. This way that grows no faster than the feed.
+    """
     worthwhile = SPEND_EVENTS.size_bytes(spark, data_dir) // _MIN_BYTES_PER_STATE_PARTITION + 1
-    return min(worthwhile, shuffle_tasks(spark))
+    affordable = max(spark.sparkContext.defaultParallelism, isqrt(worthwhile))
+    return min(worthwhile, affordable, shuffle_tasks(spark))
