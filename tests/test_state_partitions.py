@@ -33,3 +33,9 @@ def test_closed_windows_of_a_large_feed_take_few_partitions(spark, run_as_if_128
     totals, partitions = run_as_if_128_mb(payment_streams.watermarked_window_sums)
     assert totals == bag([(EARLY, 1.0)])
     assert 16 <= partitions <= max(16, spark.sparkContext.defaultParallelism)
+
+
+def test_live_windows_of_a_large_feed_take_few_partitions(spark, run_as_if_128_mb):
+    totals, partitions = run_as_if_128_mb(payment_streams.window_sums_upsert_stream)
+    assert totals == bag([(EARLY, 1.0), (LATER, 2.0)])
+    assert 16 <= partitions <= max(16, spark.sparkContext.defaultParallelism)
