@@ -155,6 +155,8 @@ class _Reader:
         return element
 
     def _end_block(self) -> None:
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             page, element = self._page, self._stack[-1]
             if self._open_tags["h1"]:

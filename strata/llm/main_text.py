@@ -11,23 +11,24 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from strata.llm.arrays import covered, offsets_of, runs
+from strata.llm.arrays import covered, offsets_of
 from strata.llm.corpus import or_empty
-from strata.llm.html_blocks import Page, parse_page
-from strata.llm.suffix_array import pages_sharing, substring_hashes
+from strata.llm.hash_counts import count_lists, repeated_counts, repeated_places, sum_lists
+from strata.llm.html_blocks import Page
+from strata.llm.page_codec import PageCodec, fit_codec
+from strata.llm.suffix_array import pages_sharing, substring_hashes, word_hashes
 from strata.llm.tasks import map_groups, map_groups_with, per_text
 from strata.operators.joins import broadcast_if_small
 from strata.workspace import materialize
@@ -41,11 +42,16 @@ _COMMENTS_HEADING = re.compile(
 )
 _RESULT = "page_id long, url string, text string, n_chars long, n_blocks long, n_repeated long"
 _DIGESTS = "host long, group long, digest long"
-_COUNTS = "host long, group long, bucket long, hashes array<long>, counts array<int>"
-_SHARED = "host long, group long, hashes array<long>, counts array<long>"
+_COUNTS = "host long, group long, bucket long, keys binary, places binary, counts binary"
+_SHARED = "host long, group long, places binary, counts binary"
 _SLOT_SUMS = ("blocks", "covered", "covered_pages", "own_words", "original", "original_covered")
 _SLOTS = ", ".join(f"{name} long" for name in ("host", "groups", "slot", *_SLOT_SUMS))
 _GROUP = ("host", "group")
+# Each group sends a row to each bucket of its host. So beyond the first few buckets, there is only
+# one for several times the most bytes that a group may have.
+_FIRST_BUCKETS, _GROUPS_PER_BUCKET = 16, 4
+# A short hash has this many bits more than it takes to number the bytes of its host.
+_SPARE_BITS = 2
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,8 @@ def extract_main_text(
     Pages are parsed before they are shuffled, as compressed blocks. A large host is split by hash
     into groups of about ``group_pages`` and at most about ``group_bytes``, each with its own suffix
     array. These sizes bound the tasks and do not bear on the result: copies, substrings and slots
-    are counted over the whole host, for which a 64-bit hash of each substring is shuffled.
+    are counted over the whole host. Most substrings occur once, which the first few bits of their
+    hashes prove. Only the others are shuffled with all 64 bits, and those decide.
 
     Null or empty ``html`` gives an empty text, and pages of any length are read whole. Pages
     without a ``url`` count as one host. Copies of a page count as one page and all keep their text.
@@ -86,57 +93,64 @@ def extract_main_text(
     """
     host = F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1)).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", host)
-    needed = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / group_bytes)
-    large = hosted.groupBy("host").agg(F.ceil(needed).alias("groups")).where("groups > 1")
-    large = materialize(large, "large-hosts")
+    size = F.sum(F.octet_length("html"))
+    groups = F.ceil(F.greatest(F.count("*") / group_pages, size / group_bytes))
+    buckets = F.ceil(size / group_bytes / _GROUPS_PER_BUCKET)
+    hosts = hosted.groupBy("host").agg(
+        size.alias("host_bytes"),
+        groups.alias("groups"),
+        F.greatest(buckets, F.least(groups, F.lit(_FIRST_BUCKETS))).alias("buckets"),
+    )
+    large, codec = materialize(hosts.where("groups > 1"), "large-hosts"), fit_codec(pages)
     parsed = hosted.select(
         "page_id",
         "url",
         "host",
         F.xxhash64("page_id", "url", "html").alias("draw"),
-        per_text(_packed_blocks, "binary", "html").alias("blocks"),
+        per_text(codec.pack, "binary", "html").alias("blocks"),
     )
     grouped = (
         parsed.join(broadcast_if_small(large, large.count()), "host", "left")
-        .fillna(1, "groups")
+        .fillna(1, ["host_bytes", "groups", "buckets"])
         .withColumn("group", F.pmod("draw", "groups"))
         .drop("draw")
     )
-    # All steps stay in one plan, so that they read the same shuffle of the pages.
-    counted = _counted_pages(grouped)
-    counts = map_groups_with(grouped, counted, _GROUP, partial(_count, policy=policy), _COUNTS)
-    shared = map_groups(counts, ["host", "bucket"], _sum_counts, _SHARED)
-    facts = shared.unionByName(counted, allowMissingColumns=True)
-    slots = map_groups_with(grouped, facts, _GROUP, partial(_tally_slots, policy=policy), _SLOTS)
-    facts = shared.unionByName(_templates(slots, counted, policy), allowMissingColumns=True)
-    return map_groups_with(grouped, facts, _GROUP, partial(_extract_group, policy=policy), _RESULT)
 
+    def per_group(step: Callable[..., pa.Table], schema: str, *facts: DataFrame) -> DataFrame:
+        known = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
+        function = partial(step, policy=policy, codec=codec)
+        return map_groups_with(grouped, known, _GROUP, function, schema)
 
-def _packed_blocks(html: bytes) -> bytes:
-    return zstandard.compress(pickle.dumps(parse_page(html.decode(errors="replace"))), 1)
+    def repeated(counts: DataFrame) -> DataFrame:
+        return map_groups(counts, ["host", "bucket"], sum_lists, _SHARED)
+
+    # All steps stay in one plan, so that they read the same shuffle of the pages.
+    counted = _counted_pages(grouped, codec)
+    candidates = repeated(per_group(_screen, _COUNTS, counted)).drop("counts")
+    shared = repeated(per_group(_count, _COUNTS, candidates, counted))
+    slots = per_group(_tally_slots, _SLOTS, shared, counted)
+    return per_group(_extract_group, _RESULT, shared, _templates(slots, counted, policy))
 
 
 class _Stream:
     """The distinct pages of a group as one stream of tokens, and the substrings within a page."""
 
-    def __init__(self, group: pa.Table, policy: RepeatPolicy) -> None:
+    def __init__(self, group: pa.Table, policy: RepeatPolicy, codec: PageCodec) -> None:
         self._policy = policy
-        self.copies = group["blocks"].combine_chunks().dictionary_encode()
-        packed = self.copies.dictionary.to_pylist()
-        self.pages = [pickle.loads(zstandard.decompress(blocks)) for blocks in packed]
-        words = [["<", *text.split(), ">"] for page in self.pages for text in page.texts]
-        self.lengths = np.array([len(block) for block in words], np.int64)
+        self.copies = codec.unpack(group["blocks"]).dictionary_encode()
+        self.pages = [pickle.loads(page) for page in self.copies.dictionary.to_pylist()]
+        blocks = [f"< {text} > ".encode() for page in self.pages for text in page.texts]
+        self.lengths = np.array([block.count(b" ") for block in blocks], np.int64)
         self.blocks_per_page = np.array([len(page.texts) for page in self.pages], np.int64)
         self.page_of = np.repeat(np.arange(len(self.pages)), self.blocks_per_page)
         slots = np.fromiter(chain.from_iterable(page.slots for page in self.pages), np.uint64)
         self.slots = slots.view(np.int64)
         # Words are tied to their slot, so that a teaser does not match the article that it quotes.
-        self.tokens = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-        self.tokens ^= np.repeat(slots, self.lengths)
+        self.tokens = word_hashes(b"".join(blocks)) ^ np.repeat(slots, self.lengths)
         self.token_pages = np.repeat(self.page_of, self.lengths)
-        self.starts, self.hashes = substring_hashes(
-            self.tokens, self.token_pages, policy.min_tokens
-        )
+        self.starts, hashes = substring_hashes(self.tokens, self.token_pages, policy.min_tokens)
+        # Sorted, so that a place means the same in every step, in whatever order the pages come.
+        self.hashes, self.places = np.unique(hashes.view(np.uint64), return_inverse=True)
 
     def counted(self, facts: pa.Table) -> np.ndarray:
         """Marks the pages that this group counts for its host."""
@@ -144,8 +158,9 @@ class _Stream:
 
     def sharing(self, facts: pa.Table) -> np.ndarray:
         """On how many pages of the host each substring occurs, or 0 if on only one."""
-        places = pc.index_in(self.hashes, pc.list_flatten(facts["hashes"]))
-        return np.append(_flat(facts["counts"]), 0)[places.fill_null(-1).to_numpy()]
+        counts = np.zeros(len(self.hashes), np.int64)
+        counts[repeated_places(facts)] = repeated_counts(facts)
+        return counts[self.places]
 
     def covered_by(self, is_chosen: np.ndarray) -> np.ndarray:
         """Marks the blocks that some of the substrings cover."""
@@ -184,49 +199,51 @@ class _Stream:
         return words == most[self.page_of]
 
 
-def _counted_pages(grouped: DataFrame) -> DataFrame:
+def _counted_pages(grouped: DataFrame, codec: PageCodec) -> DataFrame:
     """Per group, the digests of its ``counted`` pages: those that no earlier group has."""
-    digests = map_groups(grouped, _GROUP, _list_pages, _DIGESTS)
+    digests = map_groups(grouped, _GROUP, partial(_list_pages, codec=codec), _DIGESTS)
     firsts = digests.groupBy("host", "digest").agg(F.min("group").alias("group"))
     return firsts.groupBy(*_GROUP).agg(F.collect_list("digest").alias("counted"))
 
 
-def _list_pages(group: pa.Table) -> pa.Table:
-    return _keyed(group, _GROUP, digest=_digests(group["blocks"].unique()))
+def _list_pages(group: pa.Table, codec: PageCodec) -> pa.Table:
+    return _keyed(group, _GROUP, digest=_digests(codec.unpack(group["blocks"]).unique()))
+
 
+def _screen(group: pa.Table, facts: pa.Table, policy: RepeatPolicy, codec: PageCodec) -> pa.Table:
+    """A short hash of each substring of a split host, and if it is counted never, once or more."""
+    if group["groups"][0].as_py() == 1:
+        nothing = np.zeros(0, np.uint64)
+        return _keyed(group, _GROUP, **count_lists(nothing, nothing, nothing, buckets=1))
+    stream, buckets = _Stream(group, policy, codec), group["buckets"][0].as_py()
+    is_counted = stream.counted(facts)[stream.token_pages[stream.starts]]
+    counts = np.bincount(stream.places[is_counted], minlength=len(stream.hashes)).clip(max=2)
+    bits = group["host_bytes"][0].as_py().bit_length() + _SPARE_BITS
+    lists = count_lists(stream.hashes, counts, np.arange(len(counts)), buckets, bits)
+    return _keyed(group, _GROUP, **lists)
 
-def _count(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
-    """A group's substrings with their counted pages, in as many buckets as its host has groups."""
-    stream, groups = _Stream(group, policy), group["groups"][0].as_py()
+
+def _count(group: pa.Table, facts: pa.Table, policy: RepeatPolicy, codec: PageCodec) -> pa.Table:
+    """Those substrings of a group that its host may repeat, with their counted pages."""
+    stream, buckets = _Stream(group, policy, codec), group["buckets"][0].as_py()
     is_counted = stream.counted(facts)[stream.token_pages]
     sharing = np.zeros(len(stream.tokens), np.int32)
     sharing[is_counted] = pages_sharing(
         stream.tokens[is_counted], stream.token_pages[is_counted], policy.min_tokens
     )
-    hashes, places = np.unique(stream.hashes, return_inverse=True)
-    counts = np.zeros(len(hashes), np.int32)
-    np.maximum.at(counts, places, sharing[stream.starts])
-    if groups == 1:
-        # This is the whole host, so what it has once is known to be unique.
-        hashes, counts = hashes[counts > 1], counts[counts > 1]
-    buckets = (hashes >> 32) * groups >> 32
-    return _keyed(group, _GROUP, **_lists_by("bucket", buckets, hashes=hashes, counts=counts))
-
-
-def _sum_counts(bucket: pa.Table) -> pa.Table:
-    """For each group, its substrings in a bucket that the host repeats, with the host's counts."""
-    hashes = _flat(bucket["hashes"])
-    groups = np.repeat(bucket["group"], pc.list_value_length(bucket["hashes"]))
-    places = np.unique(hashes, return_inverse=True)[1]
-    counts = np.bincount(places, _flat(bucket["counts"])).astype(np.int64)[places]
-    shared = counts > 1
-    lists = _lists_by("group", groups[shared], hashes=hashes[shared], counts=counts[shared])
-    return _keyed(bucket, ["host"], **lists)
-
-
-def _tally_slots(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
+    counts = np.zeros(len(stream.hashes), np.int32)
+    np.maximum.at(counts, stream.places, sharing[stream.starts])
+    may_repeat = counts > 1
+    may_repeat[repeated_places(facts)] = True
+    lists = count_lists(stream.hashes, counts, np.flatnonzero(may_repeat), buckets)
+    return _keyed(group, _GROUP, **lists)
+
+
+def _tally_slots(
+    group: pa.Table, facts: pa.Table, policy: RepeatPolicy, codec: PageCodec
+) -> pa.Table:
     """What the counted pages of a group add to the sums of each slot."""
-    stream = _Stream(group, policy)
+    stream = _Stream(group, policy, codec)
     is_counted = stream.counted(facts)[stream.page_of]
     is_covered = stream.covered_by(stream.sharing(facts) > 1)
     on_original = stream.on_original(is_covered)
@@ -273,8 +290,10 @@ def _templates(slots: DataFrame, counted: DataFrame, policy: RepeatPolicy) -> Da
     )
 
 
-def _extract_group(group: pa.Table, facts: pa.Table, policy: RepeatPolicy) -> pa.Table:
-    stream = _Stream(group, policy)
+def _extract_group(
+    group: pa.Table, facts: pa.Table, policy: RepeatPolicy, codec: PageCodec
+) -> pa.Table:
+    stream = _Stream(group, policy, codec)
     removed = _boilerplate(stream, facts, policy)
     cuts = offsets_of(stream.blocks_per_page)[1:-1]
     repeated, left = np.split(removed, cuts), np.split(~(removed | stream.is_furniture), cuts)
@@ -315,15 +334,7 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def _lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-    """Columns with one row for each run of equal keys, which lists the values of that run."""
-    starts, lengths = runs(keys)
-    offsets = pa.array(offsets_of(lengths), pa.int32())
-    lists = {column: pa.ListArray.from_arrays(offsets, flat) for column, flat in columns.items()}
-    return {name: pa.array(keys[starts]), **lists}
-
-
-def _keyed(source: pa.Table, keys: Sequence[str], **columns: np.ndarray | pa.Array) -> pa.Table:
+def _keyed(source: pa.Table, keys: Sequence[str], /, **columns: np.ndarray | pa.Array) -> pa.Table:
     """Some columns, after those whose value is the same throughout their source."""
     size = len(next(iter(columns.values())))
     return pa.table({**{key: pa.repeat(source[key][0], size) for key in keys}, **columns})
@@ -343,7 +354,7 @@ def _furniture(page: Page) -> np.ndarray:
 
 def _link_lists(page: Page) -> np.ndarray:
     """Marks links that stand next to other links. A lone one may belong to the article."""
-    is_link = np.pad(np.array(page.is_link, bool), 1)
+    is_link = np.array([False, *page.is_link, False])
     is_link[1:][page.titles] = False
     return is_link[1:-1] & (is_link[:-2] | is_link[2:])
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from strata.llm.arrays import changes
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LONG_WORD_BYTES = 32
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +45,29 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     return counts
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word, the same in any text. One space must follow every word.
+
+    All words are hashed together, eight bytes at a time. The few long ones are hashed singly.
+    """
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+    starts = np.append(0, ends + 1)[:-1]
+    lengths = ends - starts
+    eight_from = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+    hashes, unfinished = lengths.astype(np.uint64) * _MULTIPLIER, slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        bits_beyond = (8 * np.maximum(done + 8 - lengths[unfinished], 0)).astype(np.uint64)
+        mixed = hashes[unfinished] ^ (eight_from[starts[unfinished] + done] << bits_beyond)
+        for shift in (32, 29):
+            mixed ^= mixed >> shift
+            mixed *= _MULTIPLIER
+        hashes[unfinished] = mixed ^ (mixed >> 32)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxh3_64_intdigest(text[starts[word] : ends[word]])
+    return hashes
+
+
 def substring_hashes(
     tokens: np.ndarray, pages: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from strata.llm import queries
 from strata.llm.html_blocks import parse_page
 from strata.llm.main_text import extract_main_text
-from strata.llm.suffix_array import pages_sharing
+from strata.llm.suffix_array import pages_sharing, word_hashes
 from tests.helpers import bag
 from tests.llm.texts import prose, stored_rows, with_clashing_columns
 
@@ -51,6 +52,15 @@ def test_the_suffix_array_counts_the_pages_of_each_substring(pages, length):
     assert pages_sharing(tokens, numbers, length).tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.text("ab\0é", min_size=1, max_size=2))))
+def test_words_share_a_hash_just_if_they_are_equal(shapes):
+    words = ["a" * length + ending for length, ending in shapes]
+    hashes = word_hashes("".join(f"{word} " for word in words).encode()).tolist()
+    assert hashes == [word_hashes(f"{word} ".encode())[0] for word in words]
+    assert len(set(hashes)) == len(set(words))
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
@@ -93,6 +103,27 @@ def test_copies_in_different_groups_count_as_one_page(frame, as_if_huge):
     assert texts_of(result) == {i: "\n".join(article(n)) for i, n in enumerate(numbers)}
 
 
+def test_a_split_host_takes_less_disk_than_its_html(spark, frame, target):
+    def shuffle_files():
+        disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for top in disk.localDirsString() for file in Path(top).rglob("shuffle*.data")}
+
+    articles = {n: [*article(n), prose(1500, n)] for n in range(200)}
+    pages = [unmarked_page(n, blocks, "example.org", adverts=100) for n, blocks in articles.items()]
+    frame(PAGES, *pages).write.parquet(target)
+    earlier = shuffle_files()
+    result = extract_main_text(spark.read.parquet(target), group_pages=25)
+    assert texts_of(result) == {n: "\n".join(blocks) for n, blocks in articles.items()}
+    written = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert 0 < written < sum(len(html.encode()) for _, _, html in pages)
+
+
+def test_a_split_host_without_any_text_keeps_its_rows(frame):
+    pages = [(n, f"https://{n % 2}.example.org", "<p>a" if n % 2 else None) for n in range(12)]
+    result = extract_main_text(frame(PAGES, *pages), group_pages=2)
+    assert texts_of(result) == {n: "a" * (n % 2) for n in range(12)}
+
+
 def test_markup_decides_what_no_other_page_repeats(frame):
     title, first, short, last = article(0)
     body = f"<h1>{title}</h1><p>{first}</p><ul><li>{short}</ul><p>{last}</p>"
