@@ -15,6 +15,8 @@ from strata.workspace import new_path
 
 # A state partition writes files in every micro-batch, so a tiny feed is better off with few.
 _MIN_BYTES_PER_STATE_PARTITION = 512 * 1024
+# Up to this many state partitions, the metrics that their tasks report cost next to nothing.
+_FEW_STATE_PARTITIONS = 8
 
 
 def stream_append_restart(spark: SparkSession, data_dir: str, stop_after: int = 5) -> DataFrame:
@@ -94,11 +96,11 @@ def window_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_partitions(spark: SparkSession, data_dir: str) -> int:
-    """At most one per core, and more only with the square root of the feed's size.
+    """A few, and more only with the square root of the feed's size, however many cores there are.
 
-    Every task of a stateful step sends the driver a metric for each state partition, so a
-    micro-batch costs the square of their number. This way that grows no faster than the feed.
+    Every task of a stateful step reports a metric for each state partition, so a micro-batch
+    costs the square of their number. This way that grows no faster than the feed.
     """
     worthwhile = SPEND_EVENTS.size_bytes(spark, data_dir) // _MIN_BYTES_PER_STATE_PARTITION + 1
-    affordable = max(spark.sparkContext.defaultParallelism, isqrt(worthwhile))
+    affordable = max(_FEW_STATE_PARTITIONS, isqrt(worthwhile))
     return min(worthwhile, affordable, shuffle_tasks(spark))

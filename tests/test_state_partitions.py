@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import SparkContext
 
 from strata.plans import payment_streams
 from strata.session import SHUFFLE_TASKS, overridden
@@ -39,3 +40,10 @@ def test_live_windows_of_a_large_feed_take_few_partitions(spark, run_as_if_128_m
     totals, partitions = run_as_if_128_mb(payment_streams.window_sums_upsert_stream)
     assert totals == bag([(EARLY, 1.0), (LATER, 2.0)])
     assert 16 <= partitions <= max(16, spark.sparkContext.defaultParallelism)
+
+
+def test_live_windows_take_no_more_partitions_on_many_cores(run_as_if_128_mb, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    totals, partitions = run_as_if_128_mb(payment_streams.window_sums_upsert_stream)
+    assert totals == bag([(EARLY, 1.0), (LATER, 2.0)])
+    assert partitions == 16
